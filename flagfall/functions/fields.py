@@ -23,7 +23,8 @@ def parse_integer(field: Column) -> Column:
 def parse_number(field: Column) -> Column:
     """A finite decimal number with optional sign, exponent and surrounding spaces."""
     number = _cast_if_matching(field, _NUMBER, "double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # An overflow to infinity turns into NaN here. Unlike a `when`, this parses the field once.
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
 def parse_time(field: Column) -> Column:

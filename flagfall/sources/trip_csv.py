@@ -9,29 +9,31 @@ from flagfall.functions.fields import parse_fields, split_csv
 from flagfall.schema import TRIP_SCHEMA
 from flagfall.sources.lines import open_lines
 
-# Spark's defaults would cut times to milliseconds and trim the spaces around text.
-_EXPORT_FORMAT = {
-    "header": "true",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+_DIALECT = {
+    "header": True,
     "escape": '"',
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_WRITE_OPTIONS = {
+    # The default format would cut times to milliseconds.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # Text may hold line breaks, so a file is read back by one task and has to stay small.
+    "maxRecordsPerFile": 1_000_000,
 }
-# Exported text may hold line breaks, so a file is read back by one task and has to stay small.
-_ROWS_PER_FILE = 1_000_000
 
 
 def write_trips_csv(trips: DataFrame, path: str) -> None:
     """Replace `path` with CSV files of the 19 trip columns. Null is an empty field."""
-    writer = trips.select(TRIP_SCHEMA.names).write.options(**_EXPORT_FORMAT)
-    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, mode="overwrite")
+    writer = trips.select(TRIP_SCHEMA.names).write.options(**_DIALECT, **_WRITE_OPTIONS)
+    writer.csv(path, mode="overwrite")
 
 
 def read_exported_trips(spark: SparkSession, path: str) -> DataFrame:
     """Read back exactly what `write_trips_csv` wrote, failing on a damaged row."""
     # A null marker that no field equals keeps a quoted empty string apart from null.
-    reader = spark.read.options(**_EXPORT_FORMAT, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex)
     return reader.csv(path, schema=TRIP_SCHEMA, multiLine=True, mode="FAILFAST")
 
 

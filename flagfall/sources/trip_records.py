@@ -4,13 +4,14 @@ A line is valid if its three integer fields are integers or empty, which means 0
 number fields are finite numbers. No other field matters.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.fields import parse_integer, parse_number
+from flagfall.tuning import computed_once
 
 # Where a line holds each field of the record, counting from 0.
 _TIME_FIELD = 1
@@ -42,21 +43,21 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     The reason is the first that applies of `too_few_fields`, `bad_integer` and `bad_number`.
     `date` is the first ten characters of the pickup time and is not checked.
     """
-    fields = F.split("line", ",", _FIELDS_NEEDED + 1)
-    record = F.struct(
-        *(_integer_or_zero(F.get(fields, at)).alias(name) for name, at in _INTEGER_FIELDS.items()),
-        *(parse_number(F.get(fields, at)).alias(name) for name, at in _NUMBER_FIELDS.items()),
-        F.substring(F.get(fields, _TIME_FIELD), 1, 10).alias("date"),
-        F.size(fields).alias("field_count"),
+    split = lines.withColumn("fields", F.split("line", ",", _FIELDS_NEEDED + 1))
+    field = partial(F.get, "fields")
+    parsed = split.select(
+        *lines.columns,
+        *(_integer_or_zero(field(at)).alias(name) for name, at in _INTEGER_FIELDS.items()),
+        *(parse_number(field(at)).alias(name) for name, at in _NUMBER_FIELDS.items()),
+        F.substring(field(_TIME_FIELD), 1, 10).alias("date"),
+        F.size("fields").alias("field_count"),
     )
-    # Filters cannot be pushed through `inline`. Without it, each one would parse the line anew.
-    parsed = lines.withColumn("record", F.array(record)).select(*lines.columns, F.inline("record"))
     reason = (
         F.when(F.col("field_count") < _FIELDS_NEEDED, "too_few_fields")
         .when(reduce(or_, map(F.isnull, _INTEGER_FIELDS)), "bad_integer")
         .when(reduce(or_, map(F.isnull, _NUMBER_FIELDS)), "bad_number")
     )
-    return parsed.withColumn("reason", reason).drop("field_count")
+    return computed_once(parsed).withColumn("reason", reason).drop("field_count")
 
 
 def sort_out_lines(lines: DataFrame, is_header: Column) -> DataFrame:

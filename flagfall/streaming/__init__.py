@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving trip files.
 
 Trips arrive days late and some carry times that are years off, so no watermark could drop state
-without dropping rows. Most jobs therefore keep their state in the Parquet table that they
+without dropping rows. The jobs therefore keep their state in the Parquet tables that they
 maintain, where days that no batch touches cost nothing.
 """

@@ -57,13 +57,9 @@ def run_stream(writer: DataStreamWriter, output: str, pace: Pace) -> None:
 
 
 def apply_batches(
-    stream: DataFrame,
-    write: Callable[[DataFrame, Change], None],
-    output: str,
-    pace: Pace,
-    mode: str = "append",
+    stream: DataFrame, write: Callable[[DataFrame, Change], None], output: str, pace: Pace
 ) -> Store:
-    """Run a stream that turns each batch into one change of the store at `output`.
+    """Run a stateless stream and turn each batch into one change of the store at `output`.
 
     A batch is already planned when `write` sees it, so select and filter on `stream` beforehand.
     """
@@ -72,7 +68,7 @@ def apply_batches(
     def apply(batch: DataFrame, number: int) -> None:
         store.apply(f"batch-{number}", partial(write, batch))
 
-    run_stream(stream.writeStream.outputMode(mode).foreachBatch(apply), output, pace)
+    run_stream(stream.writeStream.foreachBatch(apply), output, pace)
     return store
 
 

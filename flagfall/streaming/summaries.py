@@ -36,12 +36,9 @@ SPELLS = Table(
 def stream_daily_demand(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep daily trip counts and their centred moving average in `<output>/daily_demand`.
-
-    The stream's state is one count per day, from which each batch derives the series anew.
-    """
-    counts = daily_trips(_timed_trips(spark, trips_path, pace))
-    store = apply_batches(counts, _revise_series, output, pace, mode="complete")
+    """Keep daily trip counts and their centred moving average in `<output>/daily_demand`."""
+    pickups = _timed_trips(spark, trips_path, pace).select(PICKUP_TIME)
+    store = apply_batches(pickups, _revise_series, output, pace)
     return store.read(DAILY_DEMAND).drop("month_start")
 
 
@@ -73,7 +70,11 @@ def _timed_trips(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return trip_stream(spark, path, pace).where(F.col(PICKUP_TIME).isNotNull())
 
 
-def _revise_series(counts: DataFrame, change: Change) -> None:
+def _revise_series(batch: DataFrame, change: Change) -> None:
+    """A new date shifts its neighbours' frames, so the series, one row per day, is derived anew."""
+    stored = change.store.read(DAILY_DEMAND).select("trip_date", "daily_trips")
+    by_date = stored.union(daily_trips(batch)).groupBy("trip_date")
+    counts = by_date.agg(F.sum("daily_trips").alias("daily_trips"))
     series = with_moving_avg(counts).withColumn("month_start", F.trunc("trip_date", "month"))
     change.replace_days(DAILY_DEMAND, series)
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("trips", "next_trips", "zones", "trip_lines", "zone_lines")
 
@@ -49,6 +49,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the query and return the most rows that any one of its shuffles moved."""
+
+    def most(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return most(node.plan())
+        children = [most(node.children().apply(at)) for at in range(node.children().size())]
+        written = node.metrics().get("shuffleRecordsWritten")
+        return max([written.get().value() if written.isDefined() else 0, *children])
+
+    frame.collect()
+    return most(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def nothing_is_cached(spark: SparkSession) -> bool:
+    return spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     rows = rows_of(rows) if isinstance(rows, DataFrame) else [tuple(row) for row in rows]
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
