@@ -47,7 +47,9 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run one query on a data folder, and save its result if there is an output."""
     result = find_queries()[name](spark, data_dir)
     if output is None:
@@ -105,7 +107,7 @@ _OPTIONS = {
     "size": ("--size", {"help": "trips to draw per zone", "type": int}),
     "seed": ("--seed", {"help": "seed of the random draw", "type": int}),
     "target": ("--target", {"help": "what to predict", "choices": modelling.TARGETS}),
-    "name": ("--name", {"help": "%(choices)s", "choices": sorted(find_queries()), "metavar": "NAME"}),
+    "name": ("--name", {"help": "%(choices)s", "choices": find_queries(), "metavar": "NAME"}),
 }
 
 
@@ -114,8 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flagfall", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
     return parser

@@ -1,0 +1,16 @@
+"""Model parameters as column values."""
+
+import json
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: np.ndarray) -> Column:
+    """A small array of any number of dimensions as a constant of nested arrays of doubles.
+
+    `lit` handles only one dimension and sends each element to the JVM in a call of its own.
+    """
+    nested_type = "array<" * values.ndim + "double" + ">" * values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), nested_type)

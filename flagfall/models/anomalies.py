@@ -5,6 +5,7 @@ score is the Mahalanobis distance from that cloud. It is high for a fare that do
 ride even where every single value is common, which no fixed threshold can see.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -12,11 +13,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.arrays import array_literal
 from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.functions.times import trip_seconds
+from flagfall.storage.scratch import materialize
 
 MEASURES = ("fare", "distance", "duration", "tip")
 
+# Trips whose measures differ by less than about 5% are counted together for fitting.
+_GRID_STEP = 0.05
 # 99% of a normal cloud in four dimensions lies within this distance of its centre.
 _ORDINARY_DISTANCE = 3.64
 # Added to every variance, so that a constant measure leaves the covariance invertible.
@@ -31,6 +36,20 @@ class Cloud:
     centre: np.ndarray
     covariance: np.ndarray
 
+    def offsets(self) -> list[Column]:
+        """How far each measure of a row lies from the centre; 0 if it is unknown."""
+        return [F.zeroifnull(F.col(name) - at) for name, at in zip(MEASURES, self.centre.tolist())]
+
+    def precisions(self) -> np.ndarray:
+        """The inverse covariance for each bit pattern of known measures, 0 for unknown ones."""
+        size = len(MEASURES)
+        precisions = np.zeros((2**size, size, size))
+        for pattern in range(1, 2**size):
+            known = [at for at in range(size) if pattern >> at & 1]
+            block = np.ix_(known, known)
+            precisions[pattern][block] = np.linalg.inv(self.covariance[block])
+        return precisions
+
 
 def trip_anomaly_scores(trips: DataFrame, rule: FraudRule = STRICT_RULE) -> DataFrame:
     """Add `anomaly_score`, `main_cause` and `flagged_by_rule` to every trip.
@@ -38,22 +57,56 @@ def trip_anomaly_scores(trips: DataFrame, rule: FraudRule = STRICT_RULE) -> Data
     Ordinary trips score below about 4. `main_cause` is the measure that fits the others least. A
     trip is scored on the measures that it has; with none, it scores 0 and has no cause.
     """
-    scored = _with_scores(_with_measures(trips), fit_cloud(trips))
-    flagged = rule.matches().eqNullSafe(True).alias("flagged_by_rule")
-    return scored.select(*trips.columns, "anomaly_score", "main_cause", flagged)
+    cloud = fit_cloud(trips)
+    pattern = sum(F.isnotnull(name).cast("int") * 2**at for at, name in enumerate(MEASURES))
+    offsets, precision = cloud.offsets(), F.col("precision")
+    pulls = {f"{name}_pull": _dot(precision[at], offsets) for at, name in enumerate(MEASURES)}
+    # How many standard deviations each measure lies from what the others predict for it.
+    misfits = [
+        F.try_divide(F.abs(pull), F.sqrt(precision[at][at])) for at, pull in enumerate(pulls)
+    ]
+    measured = (
+        _with_measures(trips)
+        .withColumn("precision", array_literal(cloud.precisions())[pattern])
+        .withColumns(pulls)
+        .withColumn("misfits", F.array(*misfits))
+    )
+    squared = _dot([F.col(pull) for pull in pulls], offsets)
+    worst = F.array_position("misfits", F.array_max("misfits")).cast("int")
+    return measured.select(
+        *trips.columns,
+        F.sqrt(F.greatest(squared, F.lit(0.0))).alias("anomaly_score"),
+        F.element_at(F.lit(list(MEASURES)), worst).alias("main_cause"),
+        rule.matches().eqNullSafe(True).alias("flagged_by_rule"),
+    )
 
 
 def fit_cloud(trips: DataFrame) -> Cloud:
-    """Fit all complete trips, then refit those near the centre, so that outliers cannot hide."""
-    complete = _with_measures(trips).select(*MEASURES)
-    known = F.col("fare") + F.col("distance") + F.col("duration") + F.col("tip")
-    cloud = _moments(complete, known.isNotNull())
+    """Fit all complete trips, then refit those near the centre, so that outliers cannot hide.
+
+    The trips are read once, into counts on a fine grid, and every fit works on those counts.
+    """
+    grid = ((F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in MEASURES)
+    cells = materialize(_with_measures(trips).groupBy(*grid).count(), "measures").dropna()
+    cloud = _cloud_of(cells)
     for _ in range(_REFITS):
-        ordinary = known.isNotNull() & (F.col("anomaly_score") <= _ORDINARY_DISTANCE)
-        cloud = _moments(_with_scores(complete, cloud), ordinary)
+        offsets = cloud.offsets()
+        pulls = [_dot(row, offsets) for row in np.linalg.inv(cloud.covariance).tolist()]
+        cloud = _cloud_of(cells.where(_dot(pulls, offsets) <= _ORDINARY_DISTANCE**2))
     return cloud
 
 
+def _cloud_of(cells: DataFrame) -> Cloud:
+    size, measures = len(MEASURES), [F.col(name) for name in MEASURES]
+    terms = measures + [one * other for one, other in combinations_with_replacement(measures, 2)]
+    means = cells.agg(*(F.sum(term * F.col("count")) / F.sum("count") for term in terms)).first()
+    means = np.array([mean or 0.0 for mean in means])
+    centre, products = means[:size], np.zeros((size, size))
+    upper = np.triu_indices(size)
+    products[upper] = products.T[upper] = means[size:]
+    return Cloud(centre, products - np.outer(centre, centre) + _VARIANCE_FLOOR * np.eye(size))
+
+
 def _with_measures(trips: DataFrame) -> DataFrame:
     """A refund mirrors its charge, so amounts count without their sign."""
     fare = F.abs("fare_amount")
@@ -71,58 +124,5 @@ def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def _moments(rows: DataFrame, included: Column) -> Cloud:
-    """The cloud of the `included` rows. Masking them, unlike a filter, computes no value twice."""
-    size = len(MEASURES)
-    pairs = list(combinations_with_replacement(MEASURES, 2))
-    masked = rows.withColumn("included", included).select(
-        *(F.when(F.col("included"), F.col(name)).alias(name) for name in MEASURES)
-    )
-    terms = [*MEASURES, *(F.col(one) * F.col(other) for one, other in pairs)]
-    means = np.array(masked.agg(*(F.zeroifnull(F.avg(term)) for term in terms)).first())
-    centre, products = means[:size], np.zeros((size, size))
-    upper = np.triu_indices(size)
-    products[upper] = products.T[upper] = means[size:]
-    return Cloud(centre, products - np.outer(centre, centre) + _VARIANCE_FLOOR * np.eye(size))
-
-
-def _with_scores(rows: DataFrame, cloud: Cloud) -> DataFrame:
-    """Add `anomaly_score` and `main_cause` to rows that have the `MEASURES`."""
-    size = len(MEASURES)
-    pattern = sum(F.isnotnull(name).cast("int") * 2**at for at, name in enumerate(MEASURES))
-    offsets = {
-        f"{name}_offset": F.zeroifnull(F.col(name) - float(centre))
-        for name, centre in zip(MEASURES, cloud.centre)
-    }
-    precisions = F.lit(_precisions(cloud.covariance).ravel())
-
-    def precision(row: int, column: int) -> Column:
-        return F.get(precisions, F.col("pattern") * size**2 + (row * size + column))
-
-    pulls = {
-        f"{name}_pull": sum(precision(row, at) * F.col(offset) for at, offset in enumerate(offsets))
-        for row, name in enumerate(MEASURES)
-    }
-    squared = sum(F.col(offset) * F.col(pull) for offset, pull in zip(offsets, pulls))
-    # How many standard deviations each measure lies from what the others predict for it.
-    misfits = F.array(
-        *(F.try_divide(F.abs(pull), F.sqrt(precision(at, at))) for at, pull in enumerate(pulls))
-    )
-    worst = F.array_position(misfits, F.array_max(misfits)).cast("int")
-    return (
-        rows.withColumns({"pattern": pattern, **offsets})
-        .withColumns(pulls)
-        .withColumn("anomaly_score", F.sqrt(F.greatest(squared, F.lit(0.0))))
-        .withColumn("main_cause", F.element_at(F.lit(list(MEASURES)), worst))
-    )
-
-
-def _precisions(covariance: np.ndarray) -> np.ndarray:
-    """The inverse covariance for each bit pattern of known measures, 0 for the unknown ones."""
-    size = len(covariance)
-    precisions = np.zeros((2**size, size, size))
-    for pattern in range(1, 2**size):
-        known = [at for at in range(size) if pattern >> at & 1]
-        block = np.ix_(known, known)
-        precisions[pattern][block] = np.linalg.inv(covariance[block])
-    return precisions
+def _dot(weights: Column | Sequence[Column | float], values: Sequence[Column]) -> Column:
+    return sum(value * weights[at] for at, value in enumerate(values))

@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.arrays import array_literal
 from flagfall.schema import PICKUP_TIME
 from flagfall.storage.scratch import materialize
 
@@ -23,7 +24,7 @@ def zone_demand_clusters(trips: DataFrame, k: int = 4, min_trips: int = 24) -> D
     if k > 1:
         points = profiles.withColumn("features", array_to_vector("profile"))
         model = _fit_without_empty_cluster(points, k)
-        centres = F.array(*(F.lit(np.asarray(centre)) for centre in model.clusterCenters()))
+        centres = array_literal(np.array(model.clusterCenters()))
         gaps = F.zip_with("profile", F.get(centres, "prediction"), lambda a, b: (a - b) * (a - b))
         distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
         members = model.transform(points).withColumn("distance", distance)
@@ -37,14 +38,16 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 1) -> DataFrame:
     """Each zone's `trip_count` and `profile`, its share of pickups in each hour of the day."""
     pickups = trips.dropna(subset=["pulocationid", PICKUP_TIME])
     hours = pickups.groupBy("pulocationid", F.hour(PICKUP_TIME).alias("hour")).count()
-    shares = (
-        F.sum(F.when(hours.hour == hour, hours["count"]).otherwise(0)) / F.sum("count")
-        for hour in range(24)
-    )
     zones = hours.groupBy("pulocationid").agg(
-        F.sum("count").alias("trip_count"), F.array(*shares).alias("profile")
+        F.sum("count").alias("trip_count"),
+        F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
+    )
+    profile = F.transform(
+        F.sequence(F.lit(0), F.lit(23)),
+        lambda hour: F.zeroifnull(F.try_element_at("by_hour", hour)) / F.col("trip_count"),
     )
-    return zones.where(zones.trip_count >= min_trips)
+    busy = zones.where(zones.trip_count >= min_trips)
+    return busy.select("pulocationid", "trip_count", profile.alias("profile"))
 
 
 def _fit_without_empty_cluster(points: DataFrame, k: int) -> KMeansModel:

@@ -58,11 +58,13 @@ class EffectsModel:
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
         """Add each trip's `estimate` under the model saved at `path`. It is never null."""
-        read = trips.sparkSession.read.parquet
-        mean = F.lit(read(f"{path}/mean").first().mean)
-        scored = trips.withColumns({**self.features, "estimate": mean})
+        spark = trips.sparkSession
+        mean = spark.read.schema("mean double").parquet(f"{path}/mean").first().mean
+        scored = trips.withColumns({**self.features, "estimate": F.lit(mean)})
         for factor in self.factors:
-            scored = _add_effects(scored, read(f"{path}/{factor.table}"), factor)
+            schema = scored.select(*factor.features, F.lit(0.0).alias("effect")).schema
+            effects = spark.read.schema(schema).parquet(f"{path}/{factor.table}")
+            scored = _add_effects(scored, effects, factor)
         return scored.select(*trips.columns, "estimate")
 
 

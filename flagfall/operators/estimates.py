@@ -6,29 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.money import money_mean
-from flagfall.functions.rules import has_fare, has_route
+from flagfall.functions.rules import has_route
 from flagfall.functions.times import pickup_date
 from flagfall.joins import broadcast_if_small, join_null_safe
 from flagfall.schema import PICKUP_TIME, ROUTE
 from flagfall.storage.scratch import materialize
 
-_FARE_QUANTILES = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
 # 2^14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
 
 
-def approx_fare_quantiles(trips: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """Each pickup zone's median, 90th and 99th percentile of positive fares.
-
-    An estimate is a real fare whose rank is off by at most `1 / accuracy` of the zone's trips.
-    """
-    fares = F.percentile_approx("fare_amount", list(_FARE_QUANTILES.values()), accuracy)
-    return trips.where(has_fare()).groupBy("pulocationid").agg(
-        F.count("*").alias("trip_count"),
-        *(fares[index].alias(name) for index, name in enumerate(_FARE_QUANTILES)),
-    )
-
-
 def approx_distinct_routes(trips: DataFrame) -> DataFrame:
     """The estimated number of different routes on each date, and in the week that ends on it.
 

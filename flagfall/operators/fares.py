@@ -1,5 +1,8 @@
 """Counts and statistics of fares."""
 
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from flagfall.functions.rules import (
     is_long,
     tip_pct,
 )
+from flagfall.operators.ranking import exact_quantiles
 from flagfall.storage.scratch import materialize
 
 _BANDS_PER_DOUBLING = 8
@@ -50,6 +54,16 @@ def avg_fare_by_payment(trips: DataFrame) -> DataFrame:
     return trips.groupBy("payment_type").agg(money_mean("fare_amount").alias("avg_fare"))
 
 
+def zone_fare_quantiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of each pickup zone's positive fares, in columns named like `p50_fare`.
+
+    A meter shows few different prices, so counting them is faster than a sketch, and exact.
+    """
+    shares = {f"p{percent}_fare": Fraction(percent, 100) for percent in percents}
+    charged = positive_fare_trips(trips)
+    return exact_quantiles(charged, ["pulocationid"], F.col("fare_amount"), shares)
+
+
 def fare_decile_revenue(trips: DataFrame) -> DataFrame:
     """Fare income and tipping per tenth of the positive fares, 1 being the cheapest.
 

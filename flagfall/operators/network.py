@@ -4,6 +4,8 @@ Each analysis reads the trips once, to store the edges, and then iterates over t
 pass is stored as well, so losing an executor costs at most one pass.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +33,11 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     zones = edges.where(edges.pulocationid == edges.dolocationid)
     scores = zones.select(edges.pulocationid.alias("zone_id"), F.lit(0.0).alias("score"))
 
-    edges = broadcast_if_small(edges)
+    walk_one_step = _walk_along(broadcast_if_small(edges))
     error = float("inf")
     while error > tolerance:
         for _ in range(_WALK_STEPS_PER_PASS):
-            scores = _walk_one_step(scores, edges)
+            scores = walk_one_step(scores)
         scores = materialize(scores, "flow-rank")
         last_move = scores.agg(F.sum(F.abs(scores.score - scores.previous))).first()[0] or 0.0
         # Each step shrinks the error by the factor `damping` or more, which gives both bounds.
@@ -96,16 +98,20 @@ def _flows(trips: DataFrame) -> DataFrame:
     return routes.groupBy(*ROUTE).agg(F.sum("trip_count").alias("trip_count"))
 
 
-def _walk_one_step(scores: DataFrame, edges: DataFrame) -> DataFrame:
-    """Move the scores along the edges and spread whatever did not arrive evenly over the zones."""
-    moves = scores.join(edges, F.col("zone_id") == F.col("pulocationid"))
-    own_score = F.when(F.col("pulocationid") == F.col("dolocationid"), F.col("score"))
-    arrivals = moves.groupBy(F.col("dolocationid").alias("zone_id")).agg(
-        F.sum(F.col("score") * F.col("chance")).alias("inflow"), F.max(own_score).alias("previous")
-    )
-    all_zones = Window.partitionBy()
+def _walk_along(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """One step: move the scores along the edges, and spread what did not arrive over all zones."""
+    score, all_zones = F.col("score"), Window.partitionBy()
+    departs = F.col("zone_id") == F.col("pulocationid")
+    inflow = F.sum(score * F.col("chance")).alias("inflow")
+    previous = F.max(F.when(F.col("zone_id") == F.col("dolocationid"), score)).alias("previous")
     jump = (1 - F.sum("inflow").over(all_zones)) / F.count("*").over(all_zones)
-    return arrivals.select("zone_id", "previous", (F.col("inflow") + jump).alias("score"))
+    outcome = [F.col("dolocationid").alias("zone_id"), (F.col("inflow") + jump).alias("score")]
+
+    def step(scores: DataFrame) -> DataFrame:
+        arrivals = scores.join(edges, departs).groupBy("dolocationid").agg(inflow, previous)
+        return arrivals.select(*outcome, "previous")
+
+    return step
 
 
 def _double_reach(paths: DataFrame, reach: int) -> DataFrame:
@@ -114,6 +120,8 @@ def _double_reach(paths: DataFrame, reach: int) -> DataFrame:
     A longer best path begins with a best path of exactly `reach` legs, so only those are extended.
     """
     heads = paths.where(paths.legs == reach).toDF("from_zone", "via", "head_seconds", "head_legs")
+    # The join multiplies the heads, so they need more tasks than their size would get them.
+    heads = heads.repartition(paths.sparkSession.sparkContext.defaultParallelism, "from_zone")
     tails = broadcast_if_small(paths.withColumnRenamed("from_zone", "via"))
     longer = heads.join(tails, "via").select(
         "from_zone",

@@ -7,30 +7,25 @@ per ride and amount instead of being joined, so repeated rows never multiply.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flagfall.functions.money import cents, money_sum
 from flagfall.schema import RIDE
 
 
-def ride_ledger(trips: DataFrame) -> DataFrame:
-    """The numbers of `charges` and `refunds` per ride and positive `amount`."""
-    total = F.col("total_amount")
-    entries = trips.where(total != 0).groupBy(*RIDE, F.abs(total).alias("amount"))
-    return entries.agg(
-        F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("refunds")
-    )
-
-
 def refund_matching(trips: DataFrame) -> DataFrame:
     """Per pickup zone, the refunds that cancel a charge, the money cancelled, and the orphans.
 
     Each row is used at most once, and a ride with a null in it matches nothing.
     """
+    total = F.col("total_amount")
+    rides = _by_ride_and_amount(trips).agg(
+        F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("refunds")
+    )
     identified = reduce(and_, map(F.isnotnull, RIDE))
     pairs = F.when(identified, F.least("charges", "refunds")).otherwise(0)
-    return ride_ledger(trips).groupBy("pulocationid").agg(
+    return rides.groupBy("pulocationid").agg(
         F.sum("charges").alias("charge_count"),
         F.sum("refunds").alias("refund_count"),
         F.sum(pairs).alias("matched_count"),
@@ -39,16 +34,26 @@ def refund_matching(trips: DataFrame) -> DataFrame:
     )
 
 
+def ledger_entries(trips: DataFrame) -> DataFrame:
+    """The ride and `total_amount` of each trip that could be matched. `trips` may be a stream."""
+    return trips.select(*RIDE, "total_amount").dropna()
+
+
 def newly_refunded(earlier: DataFrame, latest: DataFrame) -> DataFrame:
     """The rides and amounts that have both a charge and a refund only thanks to `latest`.
 
-    Both arguments hold rows of `ride_ledger`; `earlier` may hold a ride any number of times.
+    Both arguments hold `ledger_entries`.
     """
     entries = earlier.withColumn("old", F.lit(True)).unionByName(
         latest.withColumn("old", F.lit(False))
     )
-    charged, refunded = entries.charges > 0, entries.refunds > 0
+    charged, refunded = entries.total_amount > 0, entries.total_amount < 0
     matched_now = F.bool_or(charged) & F.bool_or(refunded)
     matched_before = F.bool_or(charged & entries.old) & F.bool_or(refunded & entries.old)
-    rides = entries.groupBy(*RIDE, "amount").agg((matched_now & ~matched_before).alias("is_new"))
+    rides = _by_ride_and_amount(entries).agg((matched_now & ~matched_before).alias("is_new"))
     return rides.where("is_new").drop("is_new")
+
+
+def _by_ride_and_amount(trips: DataFrame) -> GroupedData:
+    total = F.col("total_amount")
+    return trips.where(total != 0).groupBy(*RIDE, F.abs(total).alias("amount"))

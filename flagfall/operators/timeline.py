@@ -127,14 +127,9 @@ def join_spells(spells: DataFrame, max_gap_seconds: int = LONG_GAP_SECONDS) -> D
 
 def _events(trips: DataFrame) -> DataFrame:
     """Two rows per trip, each with the `change` that it makes to the trips under way."""
-
-    def event(zone: str, time: str, change: int) -> Column:
-        return F.struct(
-            F.col(zone).alias("zone_id"), F.col(time).alias("time"), F.lit(change).alias("change")
-        )
-
-    both = F.array(event("pulocationid", PICKUP_TIME, 1), event("dolocationid", DROPOFF_TIME, -1))
-    return trips.select(F.inline(both))
+    pickups = trips.select("pulocationid", PICKUP_TIME, F.lit(1))
+    dropoffs = trips.select("dolocationid", DROPOFF_TIME, F.lit(-1))
+    return pickups.union(dropoffs).toDF("zone_id", "time", "change")
 
 
 def _merge_spans(spans: DataFrame, period: Column) -> DataFrame:

@@ -14,11 +14,12 @@ from flagfall.storage.files import check_locations
 from flagfall.storage.scratch import materialize
 from flagfall.storage.store import Store, Table
 
+# A day has only one row per zone, so a whole month shares a folder.
 DAILY_ZONE_TOTALS = Table(
     "",
-    "pulocationid bigint, trip_count bigint, revenue double, "
-    "first_delivery string, last_delivery string, trip_date date",
-    day_column="trip_date",
+    "trip_date date, pulocationid bigint, trip_count bigint, revenue double, "
+    "first_delivery string, last_delivery string, month_start date",
+    day_column="month_start",
 )
 
 
@@ -58,13 +59,17 @@ def upsert_daily_zone_totals(
     """
     check_locations(spark, [trips_path], output)
     totals = daily_zone_totals(read_trips(spark, trips_path)).withColumns(
-        {"first_delivery": F.lit(None).cast("string"), "last_delivery": F.lit(delivery)}
+        {
+            "first_delivery": F.lit(None).cast("string"),
+            "last_delivery": F.lit(delivery),
+            "month_start": F.trunc("trip_date", "month"),
+        }
     )
     touched = F.col("last_delivery") == delivery
 
     def combine(rows: DataFrame) -> DataFrame:
         last = F.when(F.bool_or(touched), delivery).otherwise(F.max("last_delivery"))
-        return rows.groupBy("trip_date", "pulocationid").agg(
+        return rows.groupBy("month_start", "trip_date", "pulocationid").agg(
             *summed_count_and_revenue(),
             F.coalesce(F.max("first_delivery"), F.lit(delivery)).alias("first_delivery"),
             last.alias("last_delivery"),

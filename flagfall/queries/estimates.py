@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.models import anomalies, clusters, forecast, predictors
-from flagfall.operators import estimates
+from flagfall.operators import estimates, fares
 from flagfall.plans.audits import draw_audit_sample
 from flagfall.queries.folder import DELIVERY_MONTH, table_path, trips_in, zones_in
 from flagfall.storage.scratch import scratch_path
@@ -11,7 +11,7 @@ from flagfall.storage.scratch import scratch_path
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup zone's median and high fares, as a basis for fraud thresholds."""
-    return estimates.approx_fare_quantiles(trips_in(spark, data_dir))
+    return fares.zone_fare_quantiles(trips_in(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:

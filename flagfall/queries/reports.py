@@ -49,7 +49,11 @@ _SHARED_SECTIONS = (
         "zone_payment", "revenue", revenue.ZONE_PAYMENT_REVENUE_SQL, "pulocationid, payment_type"
     ),
     _listing(
-        "moving_avg", "moving_avg", demand.DAILY_MOVING_AVG_SQL, "trip_date", "trip_date NULLS FIRST"
+        "moving_avg",
+        "moving_avg",
+        demand.DAILY_MOVING_AVG_SQL,
+        "trip_date",
+        order="trip_date NULLS FIRST",
     ),
 )
 TRIP_ANALYSIS_REPORT_SQL = " UNION ALL ".join(

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. Library calls work with any session."""
+"""Spark sessions with settings that suit these jobs. The library works with any other session."""
 
 from collections.abc import Mapping
 
@@ -10,13 +10,31 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column costs more than planning a short query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat query shapes; a larger cache saves compiling their generated code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+# On one machine with little data, fixed costs per task outweigh the work itself.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
+    "spark.driver.memory": "6g",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
-def build_session(
-    app_name: str = "flagfall", settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and cluster sizing come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName("flagfall")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session on this machine, tuned for up to some millions of trips."""
+    return build_session({"spark.master": f"local[{cores}]", **LOCAL_SETTINGS, **(settings or {})})

@@ -76,13 +76,17 @@ class Store:
         self._pending = f"{root}/_changes/pending"
         self._applied = f"{root}/_changes/applied"
 
+    def is_unwritten(self, table: Table) -> bool:
+        """Whether no change has put anything into the table yet."""
+        return not self._files.names(f"{self._root}/{table.name}")
+
     def read(self, table: Table, days: Iterable[Day] | None = None) -> DataFrame:
         """The table as it is now, or only some of its days. A table never written is empty."""
         path = f"{self._root}/{table.name}"
         if days is not None:
             return read_days(self._spark, path, table.schema, table.day_column, days)
         reader = self._spark.read.schema(table.schema)
-        return reader.parquet(path) if self._files.exists(path) else reader.parquet()
+        return reader.parquet() if self.is_unwritten(table) else reader.parquet(path)
 
     def apply(self, change_id: str, write: Callable[[Change], None]) -> None:
         """Make the change that `write` describes, unless `change_id` was applied before."""

@@ -7,25 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.joins import is_small, join_null_safe
-from flagfall.operators.refunds import newly_refunded, ride_ledger
+from flagfall.operators.refunds import ledger_entries, newly_refunded
 from flagfall.operators.repeats import distinct_new_rows
-from flagfall.schema import PICKUP_TIME, RIDE
+from flagfall.schema import PICKUP_TIME
 from flagfall.sources.parquet import DATED_TRIP_SCHEMA, with_pickup_date
 from flagfall.storage.days import days_in
 from flagfall.storage.scratch import cached
 from flagfall.storage.store import Change, Store, Table
 from flagfall.streaming.runner import CATCH_UP, Pace, apply_batches, trip_stream
 
-_RIDE_AND_AMOUNT = (
+_RIDE_SCHEMA = (
     "vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
-    "pulocationid bigint, dolocationid bigint, amount double"
+    "pulocationid bigint, dolocationid bigint"
 )
 
 DISTINCT_TRIPS = Table("trips", DATED_TRIP_SCHEMA, "pickup_date")
-LEDGER = Table(
-    "ledger", f"{_RIDE_AND_AMOUNT}, charges bigint, refunds bigint, pickup_date date", "pickup_date"
-)
-REFUNDED = Table("refunded", _RIDE_AND_AMOUNT)
+LEDGER = Table("ledger", f"{_RIDE_SCHEMA}, total_amount double, pickup_date date", "pickup_date")
+REFUNDED = Table("refunded", f"{_RIDE_SCHEMA}, amount double")
 
 
 def stream_distinct_trips(
@@ -44,7 +42,7 @@ def stream_refunded_charges(
 
     Either may come first, any time apart, so `<output>/ledger` remembers all that was seen.
     """
-    entries = trip_stream(spark, trips_path, pace).select(*RIDE, "total_amount").dropna()
+    entries = with_pickup_date(ledger_entries(trip_stream(spark, trips_path, pace)))
     return apply_batches(entries, _append_refunded, output, pace).read(REFUNDED)
 
 
@@ -54,12 +52,9 @@ def _append_unseen(batch: DataFrame, change: Change) -> None:
 
 
 def _append_refunded(batch: DataFrame, change: Change) -> None:
-    with (
-        cached(with_pickup_date(ride_ledger(batch))) as latest,
-        _possible_partners(latest, change.store, LEDGER) as earlier,
-    ):
-        change.append(REFUNDED, newly_refunded(earlier, latest))
-        change.append(LEDGER, latest)
+    with _possible_partners(batch, change.store, LEDGER) as earlier:
+        change.append(REFUNDED, newly_refunded(earlier, batch))
+    change.append(LEDGER, batch)
 
 
 @contextmanager
@@ -69,6 +64,9 @@ def _possible_partners(batch: DataFrame, store: Store, table: Table) -> Iterator
     Only the batch's days are read. If its times are few enough to broadcast, rows with other
     times are dropped during the scan, so a small batch does not shuffle whole days.
     """
+    if store.is_unwritten(table):
+        yield store.read(table)
+        return
     with cached(batch.select("pickup_date", PICKUP_TIME).distinct()) as times:
         stored = store.read(table, days_in(times, "pickup_date"))
         if is_small(times):

@@ -23,7 +23,9 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def trip(pickup: datetime | str | None = "2024-01-10 12:00", seconds: float = 600, **changes) -> dict:
+def trip(
+    pickup: datetime | str | None = "2024-01-10 12:00", seconds: float = 600, **changes
+) -> dict:
     """An ordinary trip, with the given columns changed."""
     pickup = at(pickup) if isinstance(pickup, str) else pickup
     dropoff = pickup and pickup + timedelta(seconds=seconds)
@@ -39,7 +41,8 @@ def route_trips(origin: int | None, target: int | None, count: int = 1, **change
 
 def refund_of(charge: dict) -> dict:
     amounts = ("fare_amount", "tip_amount", "total_amount")
-    return {**charge, **{name: -charge[name] for name in amounts if charge[name]}, "payment_type": 4}
+    negated = {name: -charge[name] for name in amounts if charge[name]}
+    return {**charge, **negated, "payment_type": 4}
 
 
 def line_of(row: Mapping[str, object] | None = None, **fields: str) -> str:
@@ -49,7 +52,7 @@ def line_of(row: Mapping[str, object] | None = None, **fields: str) -> str:
         return value.isoformat() if isinstance(value, datetime) else str(value)
 
     values = {**(row or trip()), **fields}
-    return ",".join("" if values[name] is None else text(values[name]) for name in TRIP_SCHEMA.names)
+    return ",".join("" if value is None else text(value) for value in values.values())
 
 
 def write_table(path: Path, rows: Sequence[dict], schema: StructType, files: int = 1) -> str:
@@ -161,6 +164,7 @@ def odd_trips(seed: int, count: int = 400) -> list[dict]:
         *map(at, ("1969-12-31 23:55:30", "2009-01-01 08:00", "2023-11-05 01:30", "2031-05-18")),
     ]
     ids = [1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 998, 2**53 + 1, 2**53 + 2]
+    fares = [0.0, 0.1, 7.1, 7.1, 21.3, 20.0, 20.01, 50.0, 50.01, 100.0, 9e4]
     rows = []
     for _ in range(count):
         near_midnight = at(draw.choice(["2024-01-03", "2024-01-15", "2024-01-16", "2024-01-31"]))
@@ -176,7 +180,7 @@ def odd_trips(seed: int, count: int = 400) -> list[dict]:
             pulocationid=draw.choice([*ids, 700]),
             dolocationid=draw.choice([*ids, 800]),
             payment_type=draw.randrange(5),
-            fare_amount=draw.choice([0.0, 0.1, 7.1, 7.1, 21.3, 20.0, 20.01, 50.0, 50.01, 100.0, 9e4]),
+            fare_amount=draw.choice(fares),
             tip_amount=draw.randrange(900) / 100,
             total_amount=draw.choice([0.0, draw.randrange(9000) / 100, draw.randrange(9000) / 100]),
         )

@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from flagfall.session import build_session
+from flagfall.session import local_session
 from flagfall.sources.parquet import read_trips
 from flagfall.sources.zones import read_zones
 from tests.builders import write_data_folder, write_odd_folder, write_trips, write_zones
@@ -12,14 +12,7 @@ from tests.builders import write_data_folder, write_odd_folder, write_trips, wri
 @pytest.fixture(scope="session")
 def spark():
     """A session in a time zone with daylight saving, on which no result may depend."""
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("flagfall-tests", settings)
+    session = local_session(settings={"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -48,14 +41,14 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def make_trips(spark, tmp_path):
     """Turn rows into trips that come from several Parquet files."""
-    numbers = itertools.count()
-    return lambda rows: read_trips(spark, write_trips(tmp_path / f"t{next(numbers)}", rows, files=2))
+    folders = (tmp_path / f"trips-{number}" for number in itertools.count())
+    return lambda rows: read_trips(spark, write_trips(next(folders), rows, files=2))
 
 
 @pytest.fixture
 def make_zones(spark, tmp_path):
-    numbers = itertools.count()
-    return lambda rows: read_zones(spark, write_zones(tmp_path / f"z{next(numbers)}", rows))
+    folders = (tmp_path / f"zones-{number}" for number in itertools.count())
+    return lambda rows: read_zones(spark, write_zones(next(folders), rows))
 
 
 @pytest.fixture

@@ -8,6 +8,8 @@ import pytest
 
 from flagfall.storage.files import Files
 
+_MESSAGE = "stopped by the test"
+
 
 @contextmanager
 def stopped_at_move(number: int) -> Iterator[None]:
@@ -16,9 +18,9 @@ def stopped_at_move(number: int) -> Iterator[None]:
 
     def failing_move(files: Files, source: str, target: str) -> None:
         if next(numbers) == number:
-            raise OSError("stopped by the test")
+            raise OSError(_MESSAGE)
         move(files, source, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
         patch.setattr(Files, "move", failing_move)
         yield

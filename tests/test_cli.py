@@ -23,7 +23,8 @@ def test_a_command_asks_for_everything_that_its_job_needs(capsys, command):
 
 def test_a_query_is_shown_and_saved(spark, capsys, small_dir, tmp_path):
     output = str(tmp_path / "result")
-    assert cli.main(["query", "--name", "fare_summary", "--data-dir", small_dir, "--output", output]) == 0
+    options = ["--name", "fare_summary", "--data-dir", small_dir, "--output", output]
+    assert cli.main(["query", *options]) == 0
     assert "total_fare" in capsys.readouterr().out
     assert_rows(spark.read.parquet(output), cli.find_queries()["fare_summary"](spark, small_dir))
 
@@ -40,4 +41,5 @@ def test_options_are_converted_for_the_job(spark, odd_dir, tmp_path):
 
 def test_failed_reports_give_a_failing_exit_status(small_dir, tmp_path):
     zones = table_path(small_dir, "zones")
-    assert cli.main(["all-reports", "--trips", zones, "--zones", zones, "--output", str(tmp_path)]) == 1
+    options = ["--trips", zones, "--zones", zones, "--output", str(tmp_path)]
+    assert cli.main(["all-reports", *options]) == 1

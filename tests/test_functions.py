@@ -77,7 +77,8 @@ def test_numbers_must_be_finite(spark):
 def test_times_need_a_full_valid_date_and_time_without_zone(spark):
     valid = ["2024-02-29T23:59:59", "2024-01-09T17:04:31.000001", SKIPPED_TIME.isoformat()]
     invalid = ["2023-02-29T00:00:00", "0000-01-01T00:00:00", "2024-01-09", "2024-01-09T17:04:31Z"]
-    assert converted(spark, parse_time, valid + invalid) == [*map(at, valid), *[None] * len(invalid)]
+    assert converted(spark, parse_time, valid) == [at(text) for text in valid]
+    assert converted(spark, parse_time, invalid) == [None] * len(invalid)
 
 
 @few_examples

@@ -87,7 +87,8 @@ def test_the_named_cache_is_used_and_released_even_after_an_error(spark, make_tr
 
 def test_the_text_report_reads_real_files(spark, tmp_path, zones_path, output):
     write_text(tmp_path / "raw" / "a.csv", [TRIP_HEADER, line_of(), line_of(fare_amount="x")])
-    write_text(tmp_path / "raw" / "b.csv", [TRIP_HEADER, line_of(pulocationid="", total_amount="99")])
+    without_zone = line_of(pulocationid="", total_amount="99")
+    write_text(tmp_path / "raw" / "b.csv", [TRIP_HEADER, without_zone])
     report = run_text_report(spark, str(tmp_path / "raw"), zones_path, output)
     assert section(report, "revenue") == [("Unknown", 99), ("Quay", 13.7)]
     assert section(report, "activity") == [("0", 2), ("1", 2)]

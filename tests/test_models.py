@@ -80,8 +80,8 @@ def test_a_saved_model_scores_odd_trips_and_equal_rows_alike(spark, tmp_path, ta
     unseen = [trip("2024-02-02", pulocationid=-1, dolocationid=-2, ratecodeid=77)] * 4
     trips_path = write_trips(tmp_path / "later", odd_trips(seed=32, count=80) + unseen, files=3)
     scored = score_trips(spark, target, model, trips_path, output).collect()
-    assert all(math.isfinite(row[-1]) and row[-1] > 0 or target == "tip" for row in scored)
-    assert all(0 <= row[-1] <= 1 for row in scored if target == "tip")
+    for *_, prediction in scored:
+        assert 0 <= prediction <= 1 if target == "tip" else 0 < prediction < math.inf
     assert len({row[-1] for row in scored if row.pulocationid == -1}) == 1
 
 
@@ -97,7 +97,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     zones = pd.read_parquet(table_path(data_dir, "zones"))
     assert set(week.hour_start) == set(pd.date_range("2024-02-01", periods=168, freq="h"))
     assert len(week) == len(week.drop_duplicates(["locationid", "hour_start"])) == 168 * len(zones)
-    assert (week.actual_trips == counted("next_trips", 0)).all() and (week.forecast_trips >= 0).all()
+    assert (week.actual_trips == counted("next_trips", 0)).all()
+    assert (week.forecast_trips >= 0).all()
     error = ((week.forecast_trips - week.actual_trips) ** 2).mean()
     assert error <= ((counted("trips", 7) - week.actual_trips) ** 2).mean()
 
@@ -116,7 +117,8 @@ def test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(spark, request, fo
     trips = pd.read_parquet(table_path(data_dir, "trips"), dtype_backend="pyarrow")
     hours = trips[PICKUP_TIME].dropna().dt.hour.groupby(trips.pulocationid)
     counts = {zone: np.bincount(seen, minlength=24) for zone, seen in hours if len(seen) >= 24}
-    assert dict(zip(zones.pulocationid, zones.trip_count)) == {z: c.sum() for z, c in counts.items()}
+    sizes = {zone: by_hour.sum() for zone, by_hour in counts.items()}
+    assert dict(zip(zones.pulocationid, zones.trip_count)) == sizes
     profiles = np.stack(zones.profile)
     assert np.allclose(profiles, [counts[zone] / counts[zone].sum() for zone in zones.pulocationid])
 
@@ -146,10 +148,11 @@ def test_planted_anomalies_outscore_all_ordinary_trips(make_trips):
         seconds = 240 * miles * draw.uniform(0.8, 1.25)
         fare = round(3 + 2.5 * miles + seconds / 200, 2)
         tip = round(fare * draw.uniform(0, 0.3), 2)
-        return trip(seconds=seconds, trip_distance=miles, fare_amount=fare, tip_amount=tip) | changes
+        ride = trip(seconds=seconds, trip_distance=miles, fare_amount=fare, tip_amount=tip)
+        return ride | changes
 
     ordinary = [metered(draw.uniform(0.5, 12)) for _ in range(1000)]
-    ordinary += [metered(9, trip_distance=None), metered(9, fare_amount=None), metered(9, **{DROPOFF_TIME: None})]
+    ordinary += [metered(9) | {gap: None} for gap in ("trip_distance", "fare_amount", DROPOFF_TIME)]
     planted = [
         metered(1.5, vendorid=2, fare_amount=30.0),
         metered(1.5, vendorid=3, fare_amount=30.0, **{DROPOFF_TIME: None}),

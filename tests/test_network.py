@@ -74,7 +74,9 @@ def test_fastest_paths_match_dijkstra_on_odd_trips(make_trips):
 def test_fastest_paths_follow_long_chains_and_prefer_fewer_legs_on_ties(make_trips):
     draw = random.Random(4)
     legs = {(zone, (zone + 1) % 21): draw.choice([0.5, 10, 20]) for zone in range(21)}
-    legs |= {(draw.randrange(21), draw.randrange(21)): 10 * draw.randrange(1, 30) for _ in range(12)}
+    for _ in range(12):
+        shortcut = draw.randrange(21), draw.randrange(21)
+        legs[shortcut] = 10 * draw.randrange(1, 30)
     legs |= {(30, 31): 10, (31, 32): 10, (30, 32): 20}
     rows = [row for route, cost in legs.items() for row in route_trips(*route, 3, seconds=cost)]
     expected = list(dijkstra_paths(rows))

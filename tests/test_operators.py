@@ -134,7 +134,7 @@ def test_exactly_three_times_the_median_is_no_outlier(make_trips):
     rows = [trip(fare_amount=fare) for fare in [7.1] * 8 + [21.3, 21.31]]
     rare_route = route_trips(5, 6, 8, fare_amount=1.0) + route_trips(5, 6, fare_amount=99.0)
     outliers = route_fare_outliers(make_trips(rows + rare_route))
-    assert rows_of(outliers.select("fare_amount", "median_fare", "route_trips")) == [(21.31, 7.1, 10)]
+    assert_rows(outliers.select("fare_amount", "median_fare", "route_trips"), [(21.31, 7.1, 10)])
 
 
 def test_a_route_with_exactly_the_minimum_share_is_heavy(make_trips):

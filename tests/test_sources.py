@@ -147,10 +147,11 @@ def test_parsing_splits_each_line_only_once(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_zone_csv_is_read_as_it_is_or_with_one_row_per_id(spark, tmp_path, line_end):
-    lines = [ZONE_HEADER, '1,"A","Old","S"', "", 'x,"N/A","",', ZONE_HEADER, ' 1 ,"A","Bay, upper "']
-    path = write_text(tmp_path / "zones.csv", lines, line_end)
+    lines = ['1,"A","Old","S"', "", 'x,"N/A","",', ZONE_HEADER, ' 1 ,"A","Bay, upper "']
+    path = write_text(tmp_path / "zones.csv", [ZONE_HEADER, *lines], line_end)
     latest = (1, "A", "Bay, upper ", None)
-    assert_rows(read_zones_csv(spark, path), [(1, "A", "Old", "S"), (None, "N/A", None, None), latest])
+    earlier = [(1, "A", "Old", "S"), (None, "N/A", None, None)]
+    assert_rows(read_zones_csv(spark, path), [*earlier, latest])
     assert_rows(read_zones(spark, path), [latest])
 
 

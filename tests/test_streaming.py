@@ -90,9 +90,10 @@ def test_a_late_pickup_joins_two_spells_across_midnight(spark, tmp_path):
 def test_a_refund_may_come_first_and_is_reported_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("flagfall.joins.BROADCAST_LIMIT_BYTES", -1)
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
-    charge = trip()
-    for arriving, reported in [([refund_of(charge)], 0), ([charge], 1), ([charge, refund_of(charge)], 1)]:
-        assert stream_refunded_charges(spark, write_trips(inbox, arriving), output).count() == reported
+    charge, refund = trip(), refund_of(trip())
+    for arriving, reported in [([refund], 0), ([charge], 1), ([charge, refund], 1)]:
+        refunded = stream_refunded_charges(spark, write_trips(inbox, arriving), output)
+        assert refunded.count() == reported
 
 
 def test_text_files_are_ingested_with_their_bad_lines_set_aside(spark, tmp_path):
