@@ -93,16 +93,13 @@ def _duration_model() -> EffectsModel:
             "hour": F.hour(PICKUP_TIME),
             "origin": F.col("pulocationid"),
             "destination": F.col("dolocationid"),
-            # A ride takes about as long in both directions, so the two learn from each other.
-            "lower_zone": F.least(*ROUTE),
-            "higher_zone": F.greatest(*ROUTE),
         },
         factors=[
             Factor(("same_zone",), prior_rows=1),
             Factor(("weekend", "hour"), prior_rows=20),
             Factor(("origin",), prior_rows=5),
             Factor(("destination",), prior_rows=5),
-            Factor(("lower_zone", "higher_zone"), prior_rows=0.5),
+            Factor(("origin", "destination"), prior_rows=0.5),
         ],
     )
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,27 @@ def table_size(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: its nulls, its exact number of different values, and its extremes.
 
-    Each column is scanned and reduced to its different values separately. On columnar files that
-    reads every byte once and keeps the grouping keys narrow.
+    The table is read once, and each task counts equal values before they are shuffled.
     """
-    return reduce(DataFrame.union, (_profile(rows, field) for field in rows.schema))
+    values = _value_counts(rows)
+    slots = values.drop("column_name", "count").schema
+
+    def value_as(kind: type[T.DataType], data_type: str) -> Column:
+        of_kind = [F.col(slot.name) for slot in slots if isinstance(slot.dataType, kind)]
+        return F.coalesce(*(value.cast(data_type) for value in [*of_kind, F.lit(None)]))
+
+    is_null = reduce(and_, map(F.isnull, slots.names))
+    number = value_as(T.NumericType, "double")
+    time = value_as(T.TimestampNTZType, "timestamp_ntz")
+    return values.groupBy("column_name").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+        F.min(time).alias("min_time"),
+        F.max(time).alias("max_time"),
+    )
 
 
 def with_verdict(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
@@ -55,21 +72,22 @@ def verdicts_by_vendor(judged: DataFrame) -> DataFrame:
     return judged.groupBy("vendorid", "verdict").agg(*count_and_revenue())
 
 
-def _profile(rows: DataFrame, field: T.StructField) -> DataFrame:
-    values = rows.groupBy(rows[field.name].alias("value")).count()
-
-    def value_if(kind: type[T.DataType], data_type: str) -> Column:
-        return (values.value if isinstance(field.dataType, kind) else F.lit(None)).cast(data_type)
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The `count` of each value of each `column_name`, with a count for null even if it is 0.
 
-    number = value_if(T.NumericType, "double")
-    time = value_if(T.TimestampNTZType, "timestamp_ntz")
-    return values.agg(
-        F.lit(field.name.lower()).alias("column_name"),
-        F.zeroifnull(F.sum("count")).alias("row_count"),
-        F.zeroifnull(F.sum(F.when(values.value.isNull(), F.col("count")))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.min(time).alias("min_time"),
-        F.max(time).alias("max_time"),
+    A value stands in the slot column of its own type, since any shared type would merge some.
+    """
+    types = list(dict.fromkeys(field.dataType for field in rows.schema))
+    slots, empty = [f"slot_{at}" for at in range(len(types))], F.lit(None)
+    cells = []
+    for index, field in enumerate(rows.schema):
+        cells.append(F.lit(index))
+        cells.extend(field.name if kind == field.dataType else empty for kind in types)
+    null_row = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_weight"))
+    weighted = rows.withColumn("_weight", F.lit(1)).unionByName(null_row, allowMissingColumns=True)
+    stacked = F.stack(F.lit(len(rows.columns)), *cells).alias("index", *slots)
+    counts = weighted.select(stacked, "_weight").groupBy("index", *slots).agg(
+        F.sum("_weight").alias("count")
     )
+    names = F.lit([name.lower() for name in rows.columns])
+    return counts.select(F.get(names, "index").alias("column_name"), *slots, "count")

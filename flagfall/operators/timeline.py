@@ -127,9 +127,9 @@ def join_spells(spells: DataFrame, max_gap_seconds: int = LONG_GAP_SECONDS) -> D
 
 def _events(trips: DataFrame) -> DataFrame:
     """Two rows per trip, each with the `change` that it makes to the trips under way."""
-    pickups = trips.select("pulocationid", PICKUP_TIME, F.lit(1))
-    dropoffs = trips.select("dolocationid", DROPOFF_TIME, F.lit(-1))
-    return pickups.union(dropoffs).toDF("zone_id", "time", "change")
+    pickup = ("pulocationid", PICKUP_TIME, F.lit(1))
+    dropoff = ("dolocationid", DROPOFF_TIME, F.lit(-1))
+    return trips.select(F.stack(F.lit(2), *pickup, *dropoff)).toDF("zone_id", "time", "change")
 
 
 def _merge_spans(spans: DataFrame, period: Column) -> DataFrame:

@@ -1,4 +1,4 @@
 -- The mean fare per payment type, with zero and negative fares included.
-SELECT payment_type, try_divide(sum(cents(fare_amount)) / 100, count(fare_amount)) AS avg_fare
+SELECT payment_type, avg(rint(100 * fare_amount)) / 100 AS avg_fare
 FROM taxi_trips
 GROUP BY payment_type

@@ -1,9 +1,8 @@
 -- Five figures over the positive fares.
 SELECT
-    sum(cents(fare_amount)) / 100 AS total_fare,
-    total_fare / nullif(count(*), 0) AS avg_fare,
-    count(*) AS trip_count,
-    max(fare_amount) AS max_fare,
-    min(fare_amount) AS min_fare
-FROM taxi_trips
-WHERE fare_amount > 0
+    sum(fare_cents) / 100 AS total_fare,
+    try_divide(total_fare, sum(fares)) AS avg_fare,
+    zeroifnull(sum(fares)) AS trip_count,
+    max(highest_fare) AS max_fare,
+    min(lowest_fare) AS min_fare
+FROM trip_totals

@@ -1,4 +1,3 @@
 -- The number of suspicious trips.
-SELECT count(*) AS fraud_count
-FROM taxi_trips
-WHERE fare_amount > :fraud_fare AND trip_distance < :fraud_distance AND passenger_count > 0
+SELECT zeroifnull(sum(suspicious_trips)) AS fraud_count
+FROM trip_totals

@@ -1,6 +1,6 @@
 -- The busiest pickup zones.
-SELECT pulocationid, count(*) AS trip_count
-FROM taxi_trips
+SELECT pulocationid, sum(trips) AS trip_count
+FROM trip_totals
 GROUP BY pulocationid
 ORDER BY trip_count DESC, pulocationid
 LIMIT :top

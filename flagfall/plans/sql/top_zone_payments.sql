@@ -2,10 +2,10 @@
 SELECT
     pulocationid,
     payment_type,
-    sum(cents(total_amount)) / 100 AS revenue,
-    count(*) AS trip_count,
-    try_divide(revenue, count(total_amount)) AS avg_fare
-FROM taxi_trips
+    sum(total_cents) / 100 AS revenue,
+    sum(trips) AS trip_count,
+    try_divide(revenue, sum(totals)) AS avg_fare
+FROM trip_totals
 GROUP BY pulocationid, payment_type
 ORDER BY revenue DESC, pulocationid, payment_type
 LIMIT :top

@@ -1,13 +1,10 @@
--- The busiest zones among those with both pickups and drop-offs, from one scan.
-SELECT
-    zone_id,
-    count_if(side = 0) AS pickup_count,
-    count_if(side = 1) AS dropoff_count,
-    count(*) AS total_activity
-FROM taxi_trips
-LATERAL VIEW posexplode(array(pulocationid, dolocationid)) AS side, zone_id
-WHERE zone_id IS NOT NULL
-GROUP BY zone_id
-HAVING pickup_count > 0 AND dropoff_count > 0
+-- The busiest zones among those with both pickups and drop-offs.
+-- Both counts arrive partitioned by id, so a sort-merge join needs no further shuffle.
+SELECT /*+ MERGE(arrivals) */ *, pickup_count + dropoff_count AS total_activity
+FROM (SELECT pulocationid, sum(trips) FROM trip_totals GROUP BY ALL)
+    AS departures(zone_id, pickup_count)
+JOIN (SELECT dolocationid, count(*) FROM taxi_trips GROUP BY ALL)
+    AS arrivals(zone_id, dropoff_count)
+USING (zone_id)
 ORDER BY total_activity DESC, zone_id
 LIMIT :top

@@ -1,11 +1,6 @@
--- The places that earn the most. Summing per id first leaves one row per zone to join.
-WITH takings AS (
-    SELECT pulocationid AS locationid, sum(cents(total_amount)) AS taken
-    FROM taxi_trips
-    GROUP BY pulocationid
-)
-SELECT zone, borough, sum(taken) / 100 AS revenue
-FROM takings LEFT JOIN zone_lookup USING (locationid)
+-- The places that earn the most. Ids merge if they share both name and borough.
+SELECT zone, borough, sum(total_cents) / 100 AS revenue
+FROM trip_totals LEFT JOIN zone_lookup ON pulocationid = locationid
 GROUP BY zone, borough
 ORDER BY revenue DESC, zone, borough
 LIMIT :top

@@ -1,5 +1,8 @@
--- The mean tip percentage per pickup zone.
-SELECT pulocationid, avg(100 * tip_amount / fare_amount) AS tip_pct, count(*) AS trip_count
-FROM taxi_trips
-WHERE fare_amount > 0
+-- The mean tip percentage per pickup zone, over the positive fares.
+SELECT
+    pulocationid,
+    try_divide(sum(tip_pct_sum), sum(tip_pcts)) AS tip_pct,
+    sum(fares) AS trip_count
+FROM trip_totals
+WHERE fares > 0
 GROUP BY pulocationid

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.plans.report import REPORT_DAYS, save_report
-from flagfall.plans.views import cached_table_counts, register_views, run_statement
+from flagfall.plans.views import cached_table_counts, register_totals, register_views, run_statement
 from flagfall.sources.parquet import read_trips
 from flagfall.sources.zones import read_zones
 from flagfall.storage.files import check_locations
@@ -28,6 +28,7 @@ def run_sql_report(
     """
     check_locations(spark, [trips_path, zones_path], output)
     register_views(read_trips(spark, trips_path), read_zones(spark, zones_path))
+    register_totals(spark)
     ask = partial(run_statement, spark, top=top)
     questions = {
         "size": ask("row_count"),
@@ -36,7 +37,7 @@ def run_sql_report(
         "fares": ask("fare_summary"),
         "zone_payment": ask("top_zone_payments"),
         "pickups": ask("top_pickup_zones"),
-        "moving_avg": ask("daily_moving_avg").orderBy("trip_date").limit(top),
+        "moving_avg": ask("first_days_moving_avg"),
         "tip_mean": ask("tip_pct_zone_mean"),
         "tips": ask("zones_above_zone_mean_tip"),
         "revenue": ask("zone_revenue_by_name_borough"),

@@ -3,9 +3,15 @@
     taxi_trips        the trips
     zone_lookup       the zones
     taxi_partitioned  the trips with their `pickup_date`
+
+After `register_totals`:
+
+    trip_totals       additive figures per pickup zone, payment type and pickup date
     zone_tips         `tip_pct` and `trip_count` per pickup zone
-    cached_trips      the expensive trips, while a `cached_trips` block is open
-    cents(amount)     a function that gives whole cents, whose sums are exact
+
+Inside a `cached_trips` block:
+
+    cached_trips      the expensive trips
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,23 +31,23 @@ _DEFAULT_PARAMETERS = {
     "min_distance": LONG_DISTANCE,
     "top": 10,
 }
-_CREATE_CENTS = """
-    CREATE OR REPLACE TEMPORARY FUNCTION cents(amount DOUBLE) RETURNS BIGINT
-    RETURN CAST(rint(amount * 100) AS BIGINT)
-"""
 
 
 def register_views(trips: DataFrame, zones: DataFrame | None = None) -> None:
     """Expose the tables to SQL in their session, replacing earlier views. Nothing is stored."""
-    spark = trips.sparkSession
-    spark.sql(_CREATE_CENTS)
     trips.createOrReplaceTempView("taxi_trips")
     with_pickup_date(trips).createOrReplaceTempView("taxi_partitioned")
-    run_statement(spark, "zone_tip_pct").createOrReplaceTempView("zone_tips")
     if zones is not None:
         zones.createOrReplaceTempView("zone_lookup")
 
 
+def register_totals(spark: SparkSession) -> None:
+    """Compute `trip_totals` in one pass over the trips, for the statements that build on it."""
+    totals = materialize(run_statement(spark, "trip_totals"), "trip-totals")
+    totals.createOrReplaceTempView("trip_totals")
+    run_statement(spark, "zone_tip_pct").createOrReplaceTempView("zone_tips")
+
+
 def run_statement(spark: SparkSession, name: str, **parameters: object) -> DataFrame:
     """Run `sql/<name>.sql` over the views, with the default thresholds unless others are given."""
     statement = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

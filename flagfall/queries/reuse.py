@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.operators import reuse
 from flagfall.plans import views
 from flagfall.queries.folder import trips_in, zones_in
-from flagfall.queries.revenue import ZONE_REVENUE_BY_NAME_BOROUGH_SQL
-from flagfall.queries.sql_terms import PICKUP_DATE
+from flagfall.queries.sql_terms import NAMED_TRIPS, PICKUP_DATE, REVENUE
 
-TOP_PLACES_SQL = f"{ZONE_REVENUE_BY_NAME_BOROUGH_SQL} LIMIT 10"
+REVENUE_PER_ZONE_NAME_SQL = f"SELECT zone, {REVENUE} AS revenue FROM {NAMED_TRIPS} GROUP BY ALL"
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-earning places, asked in SQL over `taxi_trips` and `zone_lookup`."""
+    """The revenue of each zone name, asked in SQL over `taxi_trips` and `zone_lookup`."""
     views.register_views(trips_in(spark, data_dir), zones_in(spark, data_dir))
-    return views.run_statement(spark, "zone_revenue_by_name_borough")
+    return views.run_statement(spark, "zone_revenue_by_name")
 
 
 DATED_TRIPS_VIEW_SQL = f"SELECT *, {PICKUP_DATE} AS pickup_date FROM trips"

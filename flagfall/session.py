@@ -1,4 +1,4 @@
-"""Spark sessions with settings that suit these jobs. The library works with any other session."""
+"""Spark sessions with settings that suit these jobs. Any other classic session works too."""
 
 from collections.abc import Mapping
 

@@ -3,8 +3,9 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flagfall.schema import LINE_SCHEMA, conform
 from flagfall.sources.parquet import holds_parquet
@@ -44,9 +45,7 @@ class TextFiles(LineSource):
 
     def __init__(self, spark: SparkSession, path: str):
         self._listing = spark.read.format("binaryFile").load(path)
-        self._splits = spark.read.text(path).select(
-            "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("line")
-        )
+        self._splits = read_text(spark.read, path)
 
     def file_names(self) -> DataFrame:
         return self._listing.select("_metadata.file_name")
@@ -115,6 +114,17 @@ def open_lines(spark: SparkSession, path: str) -> LineSource:
     return TextFiles(spark, path)
 
 
+def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Each `line` with its `file_name` and the `file_block_start` of its split.
+
+    Lines end in LF or CRLF. A stray carriage return stays in its line instead of breaking it.
+    """
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    rows = reader.text(path, lineSep="\n")
+    return rows.select("_metadata.file_name", "_metadata.file_block_start", line.alias("line"))
+
+
 def file_batches(file_names: DataFrame, size: int) -> Iterator[list[str]]:
     """The names in ascending order, fetched `size` at a time."""
     remaining = file_names

@@ -14,6 +14,7 @@ Day = date | str | None
 
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_SALTS = 8
 
 
 def day_folder(day_column: str, day: Day) -> str:
@@ -30,9 +31,11 @@ def days_in(rows: DataFrame, day_column: str) -> list[Day]:
 def day_writer(rows: DataFrame, day_column: str) -> DataFrameWriter:
     """A writer that stores `rows` in one folder per day, in files of a useful size.
 
-    Rebalancing gathers each quiet day in one file and splits a busy day over many tasks.
+    Rebalancing gathers a quiet day in a few files and splits a busy one over many tasks. It goes
+    by compressed size and would underrate a day full of copies, so days are also salted.
     """
-    return rows.hint("rebalance", day_column).write.partitionBy(day_column)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.hint("rebalance", day_column, "_salt").drop("_salt").write.partitionBy(day_column)
 
 
 def read_days(

@@ -1,5 +1,6 @@
 """File operations on whatever storage the cluster is set up for."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -47,8 +48,20 @@ class Files:
         return self._system.makeQualified(self._path(path)).toString()
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free `path` for a new output by moving what is there to a `_replaced` folder beside it.
+
+    Spark's overwrite mode deletes first, so a failed job or a mistyped path would lose data.
+    """
+    files = Files(spark, path)
+    if files.exists(path):
+        parent, _, name = files.absolute(path).rpartition("/")
+        files.make_folder(f"{parent}/_replaced")
+        files.move(path, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+
+
 def check_locations(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
-    """Fail before any work if an input is missing or writing `output` would destroy one."""
+    """Fail before any work if an input is missing or `output` overlaps one."""
     target = Files(spark, output).absolute(output).rstrip("/") + "/"
     for path in inputs:
         files = Files(spark, path)

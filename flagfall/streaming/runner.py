@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from flagfall.schema import LINE_SCHEMA, TRIP_SCHEMA
+from flagfall.sources.lines import read_text
 from flagfall.sources.parquet import holds_parquet
 from flagfall.storage.files import Files
 from flagfall.storage.store import Change, Store
@@ -40,7 +40,7 @@ def line_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     reader, watched = _reader(spark, pace), _watchable(spark, path)
     if holds_parquet(spark, path):
         return reader.schema(LINE_SCHEMA).parquet(watched).select("file_name", "line")
-    return reader.text(watched).select("_metadata.file_name", F.col("value").alias("line"))
+    return read_text(reader, watched).select("file_name", "line")
 
 
 def run_stream(writer: DataStreamWriter, output: str, pace: Pace) -> None:

@@ -126,6 +126,7 @@ ODD_ZONE_LINES = [
     '60,"South","Quay, upper",""',
     "61,South,N/A",
 ]
+# Deliberately damaged lines, made up for the tests.
 ODD_TRIP_LINES = [
     "",
     "   ",
@@ -134,6 +135,7 @@ ODD_TRIP_LINES = [
     ",".join(line_of().split(",")[:16]),
     ",".join(line_of().split(",")[:17]),
     line_of() * 500,
+    line_of(store_and_fwd_flag="a\rb") + "\r",
     *(
         line_of(passenger_count=text, pulocationid=text)
         for text in ("", " ", " 3 ", "+3", "-3", "3.0", "x", "\t3", "٣", "9" * 19, '"3"')

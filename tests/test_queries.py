@@ -37,7 +37,7 @@ STATED_IN_SQL = {
     files.load_trip_files: files.LOAD_TRIP_FILES_SQL,
     deliveries.merge_next_delivery: deliveries.MERGE_NEXT_DELIVERY_SQL,
     deliveries.upsert_daily_zone_totals: deliveries.UPSERT_DAILY_ZONE_TOTALS_SQL,
-    reuse.sql_over_views: reuse.TOP_PLACES_SQL,
+    reuse.sql_over_views: reuse.REVENUE_PER_ZONE_NAME_SQL,
     reuse.dated_trips_view: reuse.DATED_TRIPS_VIEW_SQL,
     reuse.cached_subset_counts: reuse.EXPENSIVE_TRIP_COUNTS_SQL,
     reuse.cached_table_counts: reuse.EXPENSIVE_TRIP_COUNTS_SQL,
@@ -110,7 +110,6 @@ STATED_IN_SQL = {
 NOT_STATED = [query for query in find_queries().values() if query not in STATED_IN_SQL]
 ORDERED = [
     demand.first_days_moving_avg,
-    reuse.sql_over_views,
     revenue.top_zone_payments,
     revenue.zone_revenue_by_id,
     revenue.zone_revenue_by_name_borough,

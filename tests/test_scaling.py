@@ -11,8 +11,9 @@ from flagfall.operators.tips import zones_above_mean_tip
 from flagfall.plans.views import register_views, run_statement
 from flagfall.queries.folder import trips_in, zones_in
 from flagfall.queries.routes import ROUTE_FARE_OUTLIERS_SQL
-from tests.builders import odd_trips, trip
-from tests.comparing import assert_matches_sql, nothing_is_cached, plan_of, shuffled_rows
+from flagfall.sources.parquet import read_trips, write_trips_by_date
+from tests.builders import odd_trips, trip, write_trips
+from tests.comparing import assert_matches_sql, nothing_is_cached, plan_of, rows_of, shuffled_rows
 
 
 @pytest.fixture
@@ -65,6 +66,26 @@ def test_results_are_the_same_without_any_broadcast(spark, odd_dir, configure, m
     assert "Broadcast" not in plan_of(outliers)
 
 
+def test_the_copies_of_a_hot_delivered_row_are_split_over_tasks(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    stored = odd_trips(seed=52, count=30)
+    hot = trip("2024-01-20 08:17:31", fare_amount=12.34)
+    delivered = write_trips(tmp_path / "delivered", stored + [hot] * 30_000, files=8)
+    earlier = read_trips(spark, write_trips(tmp_path / "stored", stored))
+    added = repeats.new_rows(read_trips(spark, delivered), earlier).groupBy().count()
+    assert rows_of(added) == [(30_000,)] and "skew=true" in plan_of(added)
+
+
+def test_a_day_full_of_copies_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    trips = read_trips(spark, write_trips(tmp_path / "copies", [trip()] * 800, files=8))
+    configure("spark.sql.files.minPartitionNum", "8")
+    write_trips_by_date(trips, str(tmp_path / "stored"))
+    assert len(list(tmp_path.glob("stored/pickup_date=2024-01-10/*.parquet"))) > 2
+
+
 def test_questions_about_the_subset_are_answered_from_its_cache(spark, trips):
     with expensive_subset(trips) as subset:
         assert "InMemoryTableScan" in plan_of(subset.where(F.col("trip_distance") > 5))

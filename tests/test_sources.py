@@ -72,6 +72,7 @@ def test_storing_by_date_replaces_days_that_the_new_trips_lack(spark, tmp_path,
     stored = store_by_date(spark, write_trips(tmp_path / "new", [trip(), trip(None)]), str(output))
     assert_rows(stored.select("pickup_date"), [(date(2024, 1, 10),), (None,)])
     assert not (output / "pickup_date=2024-01-05").exists()
+    assert list(tmp_path.glob("_replaced/stored-*/pickup_date=2024-01-05/*.parquet"))
 
 
 def test_reading_some_days_leaves_the_other_folders_alone(spark, tmp_path):
