@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -25,7 +26,11 @@ from flagfall.plans import (
     trip_report,
 )
 from flagfall.queries import folder
+from flagfall.schema import SchemaError
 from flagfall.session import build_session
+from flagfall.sources.parquet import save_table
+from flagfall.sources.zones import BadZoneLine
+from flagfall.storage.files import check_locations
 from flagfall.streaming import alerts, ingest, matching, summaries
 from flagfall.streaming.runner import CATCH_UP, Pace
 
@@ -51,11 +56,11 @@ def run_query(
     spark: SparkSession, name: str, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Run one query on a data folder, and save its result if there is an output."""
-    result = find_queries()[name](spark, data_dir)
+    query = find_queries()[name]
     if output is None:
-        return result
-    result.write.parquet(output)
-    return spark.read.parquet(output)
+        return query(spark, data_dir)
+    check_locations(spark, [data_dir], output)
+    return save_table(query(spark, data_dir), output)
 
 
 def month(text: str) -> date:
@@ -131,7 +136,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("files_per_batch"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
-    result = job(build_session(), **arguments)
+    try:
+        result = job(build_session(), **arguments)
+    except (FileNotFoundError, SchemaError, BadZoneLine) as bad_input:
+        print(f"flagfall: {bad_input}", file=sys.stderr)
+        return 1
     if result is not None:
         result.show(_ROWS_SHOWN, truncate=80)
     return int(job is all_reports.run_all_reports and not result.where("NOT succeeded").isEmpty())

@@ -4,46 +4,16 @@ Each analysis reads the trips once, to store the edges, and then iterates over t
 pass is stored as well, so losing an executor costs at most one pass.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.times import ends_after_start, trip_seconds
 from flagfall.joins import broadcast_if_small
 from flagfall.operators.ranking import MEDIAN, exact_quantiles
-from flagfall.operators.routes import trips_by_route
+from flagfall.operators.routes import zone_flows
 from flagfall.schema import ROUTE
 from flagfall.storage.scratch import materialize
 
-_WALK_STEPS_PER_PASS = 8
-
-
-def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Each zone's PageRank `score`: the share of time that a cab following passengers is there.
-
-    With probability `damping` the cab takes one of its zone's trips; otherwise, or if the zone
-    has no pickups, it jumps to any zone. All scores together are off by at most `tolerance`.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    leaving = F.sum("trip_count").over(Window.partitionBy("pulocationid"))
-    chance = F.zeroifnull(F.try_divide(damping * F.col("trip_count"), leaving))
-    edges = materialize(_flows(trips).select(*ROUTE, chance.alias("chance")), "flows")
-    zones = edges.where(edges.pulocationid == edges.dolocationid)
-    scores = zones.select(edges.pulocationid.alias("zone_id"), F.lit(0.0).alias("score"))
-
-    walk_one_step = _walk_along(broadcast_if_small(edges))
-    error = float("inf")
-    while error > tolerance:
-        for _ in range(_WALK_STEPS_PER_PASS):
-            scores = walk_one_step(scores)
-        scores = materialize(scores, "flow-rank")
-        last_move = scores.agg(F.sum(F.abs(scores.score - scores.previous))).first()[0] or 0.0
-        # Each step shrinks the error by the factor `damping` or more, which gives both bounds.
-        error = min(last_move * damping / (1 - damping), error * damping**_WALK_STEPS_PER_PASS)
-    return scores.select("zone_id", "score")
-
 
 def zone_fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """The fastest chain of legs between every two zones that have one.
@@ -68,7 +38,7 @@ def zone_markets(trips: DataFrame) -> DataFrame:
     A market is a connected set of zones and is named after its lowest id.
     """
     strongest = F.when(F.col("trip_count") > 0, F.struct(-F.col("trip_count"), "dolocationid"))
-    links = _flows(_between_zones(trips)).groupBy(F.col("pulocationid").alias("zone_id")).agg(
+    links = zone_flows(_between_zones(trips)).groupBy(F.col("pulocationid").alias("zone_id")).agg(
         F.min(strongest)["dolocationid"].alias("top_destination")
     )
     itself = F.col("zone_id")
@@ -89,31 +59,6 @@ def _between_zones(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("pulocationid") != F.col("dolocationid"))
 
 
-def _flows(trips: DataFrame) -> DataFrame:
-    """Trips per route, where every zone has a route to itself, if need be with 0 trips."""
-    route = F.struct(*ROUTE, "trip_count")
-    no_trips = F.lit(0).alias("trip_count")
-    loops = [F.struct(*(F.col(zone).alias(end) for end in ROUTE), no_trips) for zone in ROUTE]
-    routes = trips_by_route(trips).select(F.inline(F.array(route, *loops)))
-    return routes.groupBy(*ROUTE).agg(F.sum("trip_count").alias("trip_count"))
-
-
-def _walk_along(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """One step: move the scores along the edges, and spread what did not arrive over all zones."""
-    score, all_zones = F.col("score"), Window.partitionBy()
-    departs = F.col("zone_id") == F.col("pulocationid")
-    inflow = F.sum(score * F.col("chance")).alias("inflow")
-    previous = F.max(F.when(F.col("zone_id") == F.col("dolocationid"), score)).alias("previous")
-    jump = (1 - F.sum("inflow").over(all_zones)) / F.count("*").over(all_zones)
-    outcome = [F.col("dolocationid").alias("zone_id"), (F.col("inflow") + jump).alias("score")]
-
-    def step(scores: DataFrame) -> DataFrame:
-        arrivals = scores.join(edges, departs).groupBy("dolocationid").agg(inflow, previous)
-        return arrivals.select(*outcome, "previous")
-
-    return step
-
-
 def _double_reach(paths: DataFrame, reach: int) -> DataFrame:
     """From the best paths of up to `reach` legs, find those of up to twice as many.
 

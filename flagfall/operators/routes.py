@@ -19,6 +19,15 @@ def trips_by_route(trips: DataFrame) -> DataFrame:
     return trips.where(has_route()).groupBy(*ROUTE).agg(F.count("*").alias("trip_count"))
 
 
+def zone_flows(trips: DataFrame) -> DataFrame:
+    """`trips_by_route`, where each zone also has a route to itself, if need be with 0 trips."""
+    route = F.struct(*ROUTE, "trip_count")
+    no_trips = F.lit(0).alias("trip_count")
+    loops = [F.struct(*(F.col(zone).alias(end) for end in ROUTE), no_trips) for zone in ROUTE]
+    routes = trips_by_route(trips).select(F.inline(F.array(route, *loops)))
+    return routes.groupBy(*ROUTE).agg(F.sum("trip_count").alias("trip_count"))
+
+
 def heavy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The routes that carry at least `min_share` of all trips with a route.
 

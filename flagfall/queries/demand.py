@@ -136,7 +136,7 @@ def zone_pickup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZONE_BUSY_SPELLS_SQL = f"""
     WITH numbered AS (
-        SELECT *, count(*) FILTER (gap_us > 600000000) OVER in_order AS spell
+        SELECT *, sum(if(gap_us > 600000000, 1, 0)) OVER in_order AS spell
         FROM {_PICKUP_GAPS}
         WINDOW in_order AS (PARTITION BY pulocationid ORDER BY time)
     )

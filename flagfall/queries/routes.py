@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.operators import network, routes
+from flagfall.operators import flow_rank, network, routes
 from flagfall.queries.folder import trips_in
 from flagfall.queries.sql_terms import HAS_ROUTE, SECONDS
 
@@ -64,7 +64,7 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a cab that keeps following passengers would spend its time."""
-    return network.zone_flow_rank(trips_in(spark, data_dir))
+    return flow_rank.zone_flow_rank(trips_in(spark, data_dir))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,11 +90,22 @@ def _upsert_hours(batch: DataFrame, change: Change) -> None:
 
 
 def _extend_spells(batch: DataFrame, change: Change) -> None:
-    """Merge the batch into the stored spells. Those that ended well before it cannot change."""
-    with cached(spell_pieces(batch)) as pieces:
-        earliest = F.min("first_pickup") - F.lit(timedelta(seconds=LONG_GAP_SECONDS))
-        first_day = pieces.agg(earliest.cast("date").cast("string")).first()[0]
-        within_reach = change.store.read(SPELLS).where(F.col("end_date") >= first_day)
-        spells = join_spells(within_reach.drop("end_date").unionByName(pieces))
-        dated = spells.withColumn("end_date", F.col("last_pickup").cast("date"))
-        change.replace_days(SPELLS, dated, days_in(within_reach, "end_date"))
+    """Merge the batch into the stored spells, rewriting only the days on which one may change."""
+    with cached(_with_end_date(spell_pieces(batch))) as pieces:
+        neighbours = _within_reach(change.store.read(SPELLS), pieces)
+        days = days_in(pieces.unionByName(neighbours), "end_date")
+        spells = join_spells(pieces.unionByName(change.store.read(SPELLS, days)))
+        change.replace_days(SPELLS, _with_end_date(spells), days)
+
+
+def _within_reach(spells: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The spells that run through, or nearly touch, a day on which their zone has a new piece."""
+    gap = F.lit(timedelta(seconds=LONG_GAP_SECONDS))
+    ends = (F.col("first_pickup") - gap).cast("date"), (F.col("last_pickup") + gap).cast("date")
+    reached = spells.withColumn("day", F.explode(F.sequence(*ends)))
+    arrived = pieces.select("pulocationid", F.col("end_date").alias("day")).distinct()
+    return reached.join(arrived, ["pulocationid", "day"], "left_semi").drop("day")
+
+
+def _with_end_date(spells: DataFrame) -> DataFrame:
+    return spells.withColumn("end_date", F.col("last_pickup").cast("date"))

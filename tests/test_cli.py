@@ -43,3 +43,8 @@ def test_failed_reports_give_a_failing_exit_status(small_dir, tmp_path):
     zones = table_path(small_dir, "zones")
     options = ["--trips", zones, "--zones", zones, "--output", str(tmp_path)]
     assert cli.main(["all-reports", *options]) == 1
+
+
+def test_a_bad_input_is_reported_in_one_line(capsys, tmp_path):
+    assert cli.main(["export-csv", "--trips", "absent", "--output", str(tmp_path)]) == 1
+    assert capsys.readouterr().err == "flagfall: input absent does not exist\n"

@@ -8,7 +8,8 @@ from statistics import median_low
 import numpy as np
 import pytest
 
-from flagfall.operators.network import zone_fastest_paths, zone_flow_rank, zone_markets
+from flagfall.operators.flow_rank import zone_flow_rank
+from flagfall.operators.network import zone_fastest_paths, zone_markets
 from flagfall.schema import DROPOFF_TIME, PICKUP_TIME
 from tests.builders import odd_trips, route_trips
 from tests.comparing import assert_rows
@@ -58,6 +59,7 @@ def dijkstra_paths(rows):
         pytest.param(odd_trips(seed=21), 0.85, id="odd trips"),
         pytest.param(route_trips(1, 2) + route_trips(2, 1) + route_trips(3, 1), 0.5, id="shuttle"),
         pytest.param([route_trips(0, zone)[0] for zone in range(1, 9)], 0.85, id="dead ends"),
+        pytest.param([route_trips(zone, zone + 1)[0] for zone in range(45)], 0.6, id="chain"),
         pytest.param(route_trips(4, 4) + route_trips(None, 5), 0.85, id="one zone"),
     ],
 )

@@ -71,17 +71,19 @@ def test_alerts_are_raised_once_also_for_files_with_an_old_date(spark, tmp_path,
         assert_matches_sql(alerts, streams.SUSPICIOUS_ALERTS_SQL, all_at_once)
 
 
-def test_a_late_pickup_joins_two_spells_across_midnight(spark, tmp_path):
+def test_late_pickups_join_spells_across_midnight_and_spare_other_days(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
-    early = [trip("2024-01-01 12:00"), trip("2024-01-02 23:52"), trip("2024-01-03 00:12")]
-    assert stream_busy_spells(spark, write_trips(inbox, early), output).count() == 3
+    early = ["2024-01-01 12:00", "2024-01-02 23:52", "2024-01-03 00:12", "2024-01-06 00:05"]
+    late = ["2024-01-03 00:02", "2024-01-05 23:55", "2009-01-01"]
+    stream_busy_spells(spark, write_trips(inbox, [trip(time) for time in early]), output)
     finished_day = set(Path(output).glob("spells/*2024-01-01/*"))
-    spells = stream_busy_spells(spark, write_trips(inbox, [trip("2024-01-03 00:02")]), output)
     assert_rows(
-        spells,
+        stream_busy_spells(spark, write_trips(inbox, [trip(time) for time in late]), output),
         [
+            (1, at("2009-01-01"), at("2009-01-01"), 1, 13.7),
             (1, at("2024-01-01 12:00"), at("2024-01-01 12:00"), 1, 13.7),
             (1, at("2024-01-02 23:52"), at("2024-01-03 00:12"), 3, 41.1),
+            (1, at("2024-01-05 23:55"), at("2024-01-06 00:05"), 2, 27.4),
         ],
     )
     assert set(Path(output).glob("spells/*2024-01-01/*")) == finished_day != set()
