@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.times import HOUR_SECONDS, ends_after_start, interval_seconds, slot_start
 from flagfall.operators.revenue import count_and_revenue, summed_count_and_revenue
-from flagfall.schema import DROPOFF_TIME, PICKUP_TIME
+from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, ROUTE
 
 LONG_GAP_SECONDS = 600
 
@@ -22,7 +22,7 @@ _CITY_SLOT_SECONDS = 60
 
 def zone_hourly_balance(trips: DataFrame) -> DataFrame:
     """Pickups and drop-offs per zone and clock hour, with the net and running inflow of cabs."""
-    events = _events(trips).where(F.col("zone_id").isNotNull())
+    events = _events(trips, zone_id=ROUTE).where(F.col("zone_id").isNotNull())
     hourly = events.withColumn("hour_start", slot_start("time", HOUR_SECONDS))
     hours = hourly.groupBy("zone_id", "hour_start").agg(
         F.count_if(F.col("change") > 0).alias("pickup_count"),
@@ -125,11 +125,14 @@ def join_spells(spells: DataFrame, max_gap_seconds: int = LONG_GAP_SECONDS) -> D
     return merged.drop("spell")
 
 
-def _events(trips: DataFrame) -> DataFrame:
-    """Two rows per trip, each with the `change` that it makes to the trips under way."""
-    pickup = ("pulocationid", PICKUP_TIME, F.lit(1))
-    dropoff = ("dolocationid", DROPOFF_TIME, F.lit(-1))
-    return trips.select(F.stack(F.lit(2), *pickup, *dropoff)).toDF("zone_id", "time", "change")
+def _events(trips: DataFrame, **columns: tuple[str, str]) -> DataFrame:
+    """Two rows per trip, each with its `time` and the `change` it makes to the trips under way.
+
+    Each of the further `columns` names where the pickup and the drop-off take its value from.
+    """
+    sources = {"time": (PICKUP_TIME, DROPOFF_TIME), "change": (F.lit(1), F.lit(-1)), **columns}
+    pickup, dropoff = zip(*sources.values())
+    return trips.select(F.stack(F.lit(2), *pickup, *dropoff)).toDF(*sources)
 
 
 def _merge_spans(spans: DataFrame, period: Column) -> DataFrame:

@@ -33,6 +33,7 @@ def quarantine_lines(spark: SparkSession, lines_path: str, output: str) -> DataF
     """Save the trip lines that parsing would drop, with their place and the reason."""
     check_locations(spark, [lines_path], output)
     source = open_lines(spark, lines_path)
+    source.check_unique_names()
     lines = sort_out_lines(source.lines(), F.col("line") == source.header())
     return save_table(_rejected(source, lines), output)
 
@@ -47,6 +48,7 @@ def load_trip_files(
     """
     check_locations(spark, [lines_path], output)
     source, store = open_lines(spark, lines_path), Store(spark, output)
+    source.check_unique_names()
     store.recover()
     is_header = F.col("line") == source.header()
     missing = source.file_names().join(store.read(LOADED_FILES), "file_name", "left_anti")

@@ -1,4 +1,4 @@
--- Additive figures from which most questions can be answered. Money is in whole cents.
+-- Additive figures from which most questions can be answered. Whole cents add up exactly.
 SELECT
     pulocationid,
     payment_type,
@@ -6,9 +6,9 @@ SELECT
     count(*) AS trips,
     count_if(suspicious) AS suspicious_trips,
     count(total_amount) AS totals,
-    sum(bigint(rint(100 * total_amount))) AS total_cents,
+    sum(rint(100 * total_amount)) AS total_cents,
     count(fare) AS fares,
-    sum(bigint(rint(100 * fare))) AS fare_cents,
+    sum(rint(100 * fare)) AS fare_cents,
     max(fare) AS highest_fare,
     min(fare) AS lowest_fare,
     count(tip_pct) AS tip_pcts,

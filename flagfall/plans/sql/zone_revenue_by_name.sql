@@ -1,6 +1,6 @@
 -- Revenue per zone name, across boroughs. Summing per id first leaves one row per zone to join.
 WITH takings AS (
-    SELECT pulocationid AS locationid, sum(bigint(rint(100 * total_amount))) AS cents
+    SELECT pulocationid AS locationid, sum(rint(100 * total_amount)) AS cents
     FROM taxi_trips
     GROUP BY pulocationid
 )

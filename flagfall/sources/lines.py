@@ -31,13 +31,16 @@ class LineSource(ABC):
     def pick_numbered(self, lines: DataFrame, wanted: Column) -> DataFrame:
         """The `wanted` rows, with their `line_no`. `lines` must hold every line of its files."""
 
+    def check_unique_names(self) -> None:
+        """Fail unless a `file_name` tells every file apart, as it always does in an archive."""
+
     def data_lines(self) -> DataFrame:
         """All lines that differ from the header, which removes the header of every file."""
         return self.lines().where(~F.col("line").eqNullSafe(self.header()))
 
 
 class TextFiles(LineSource):
-    """One text file or a flat folder of them, with LF or CRLF line ends.
+    """A text file, or a folder or glob of them. File names are spelt as in a URL.
 
     Large files are read in splits, side by side, so no task knows a line's number. A `position`
     is the split's byte offset and a counter, and is turned into a number only on request.
@@ -50,6 +53,11 @@ class TextFiles(LineSource):
     def file_names(self) -> DataFrame:
         return self._listing.select("_metadata.file_name")
 
+    def check_unique_names(self) -> None:
+        shared = self.file_names().groupBy("file_name").count().where("count > 1").first()
+        if shared:
+            raise ValueError(f"several input files are named {shared.file_name}")
+
     def header(self) -> str | None:
         for one_file in file_batches(self.file_names(), 1):
             first = _of_files(self._splits, one_file).where(F.col("file_block_start") == 0).first()

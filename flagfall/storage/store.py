@@ -34,7 +34,7 @@ class Table:
 
 
 class Change:
-    """Collects the new rows of one change. Readers see none of them until it is complete."""
+    """Collects the new rows of one change. None reaches a table until all are written."""
 
     def __init__(self, store: "Store", files: Files, stage: str):
         self.store = store
@@ -88,12 +88,16 @@ class Store:
         reader = self._spark.read.schema(table.schema)
         return reader.parquet() if self.is_unwritten(table) else reader.parquet(path)
 
+    def has_applied(self, change_id: str) -> bool:
+        """Whether the change is complete."""
+        return self._files.exists(f"{self._applied}/{change_id}")
+
     def apply(self, change_id: str, write: Callable[[Change], None]) -> None:
         """Make the change that `write` describes, unless `change_id` was applied before."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", change_id):
             raise ValueError(f"{change_id!r} must consist of letters, digits, '.', '_' and '-'")
         self.recover()
-        if self._files.exists(f"{self._applied}/{change_id}"):
+        if self.has_applied(change_id):
             return
         stage = f"{self._root}/_changes/staging/{uuid.uuid4().hex}"
         for folder in (stage, self._pending, self._applied):
@@ -114,6 +118,7 @@ class Store:
         self._files.move(change, f"{self._applied}/{change_id}")
 
     def _swap_days(self, source: str, target: str, superseded: str) -> None:
+        """Put each day folder below `source` in its place, setting the old one aside."""
         for name in self._files.names(source):
             new, old, aside = f"{source}/{name}", f"{target}/{name}", f"{superseded}/{name}"
             if not self._files.exists(old):
@@ -126,6 +131,7 @@ class Store:
                 self._swap_days(new, old, aside)
 
     def _add_files(self, source: str, target: str) -> None:
+        """Move in whatever is still below `source`, by the folder where that is new."""
         for name in self._files.names(source):
             if self._files.exists(f"{target}/{name}"):
                 self._add_files(f"{source}/{name}", f"{target}/{name}")

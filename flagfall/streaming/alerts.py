@@ -19,5 +19,5 @@ def stream_alerts(
     """Append an alert to `<output>/alerts` for each suspicious trip that arrives."""
     trips, zones = trip_stream(spark, trips_path, pace), read_zones(spark, zones_path)
     alerts, table = suspicious_alerts(trips, zones, rule), f"{output}/alerts"
-    run_stream(alerts.writeStream.format("parquet").option("path", table), output, pace)
+    run_stream("alerts", alerts.writeStream.format("parquet").option("path", table), output, pace)
     return spark.read.schema(alerts.schema).parquet(table)

@@ -21,7 +21,7 @@ def stream_records(
 
     Returns the trips and revenue of all stored records per `day_text` and `zone`.
     """
-    store = apply_batches(line_stream(spark, lines_path, pace), _ingest, output, pace)
+    store = apply_batches("lines", line_stream(spark, lines_path, pace), _ingest, output, pace)
     return store.read(RECORDS).groupBy(F.col("date").alias("day_text"), "zone").agg(
         F.count("*").alias("trip_count"), money_sum("total").alias("revenue")
     )

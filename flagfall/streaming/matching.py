@@ -31,7 +31,7 @@ def stream_distinct_trips(
 ) -> DataFrame:
     """Append each arriving trip record to `<output>/trips` unless it is already there."""
     trips = with_pickup_date(trip_stream(spark, trips_path, pace))
-    store = apply_batches(trips, _append_unseen, output, pace)
+    store = apply_batches("distinct", trips, _append_unseen, output, pace)
     return store.read(DISTINCT_TRIPS).drop("pickup_date")
 
 
@@ -43,7 +43,7 @@ def stream_refunded_charges(
     Either may come first, any time apart, so `<output>/ledger` remembers all that was seen.
     """
     entries = with_pickup_date(ledger_entries(trip_stream(spark, trips_path, pace)))
-    return apply_batches(entries, _append_refunded, output, pace).read(REFUNDED)
+    return apply_batches("refunds", entries, _append_refunded, output, pace).read(REFUNDED)
 
 
 def _append_unseen(batch: DataFrame, change: Change) -> None:

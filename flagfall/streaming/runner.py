@@ -43,13 +43,10 @@ def line_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return read_text(reader, watched).select("file_name", "line")
 
 
-def run_stream(writer: DataStreamWriter, output: str, pace: Pace) -> None:
-    """Run a stream until it stops, resuming where an earlier run into `output` left off.
-
-    The checkpoint lives inside `output`, so the two are always kept or discarded together.
-    """
+def run_stream(job: str, writer: DataStreamWriter, output: str, pace: Pace) -> None:
+    """Run a stream until it stops, resuming where the job's last run into `output` left off."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    query = writer.trigger(**trigger).start(checkpointLocation=_checkpoint(job, output))
     try:
         query.awaitTermination()
     finally:
@@ -57,21 +54,30 @@ def run_stream(writer: DataStreamWriter, output: str, pace: Pace) -> None:
 
 
 def apply_batches(
-    stream: DataFrame, write: Callable[[DataFrame, Change], None], output: str, pace: Pace
+    job: str, stream: DataFrame, write: Callable[[DataFrame, Change], None], output: str, pace: Pace
 ) -> Store:
     """Run a stateless stream and turn each batch into one change of the store at `output`.
 
     A batch is already planned when `write` sees it, so select and filter on `stream` beforehand.
     """
-    store = Store(stream.sparkSession, output)
+    spark, checkpoint = stream.sparkSession, _checkpoint(job, output)
+    store = Store(spark, output)
+    # A new checkpoint would count from 0 again, and its first batches would be taken for replays.
+    if store.has_applied(f"{job}-0") and not Files(spark, output).exists(checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone; restore it or start with a new output")
 
     def apply(batch: DataFrame, number: int) -> None:
-        store.apply(f"batch-{number}", partial(write, batch))
+        store.apply(f"{job}-{number}", partial(write, batch))
 
-    run_stream(stream.writeStream.foreachBatch(apply), output, pace)
+    run_stream(job, stream.writeStream.foreachBatch(apply), output, pace)
     return store
 
 
+def _checkpoint(job: str, output: str) -> str:
+    """The checkpoint lives inside the output, so that the two are kept or discarded together."""
+    return f"{output}/_checkpoints/{job}"
+
+
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     # By default Spark skips files that are a week older than the newest, as copied files can be.
     return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")

@@ -38,7 +38,7 @@ def stream_daily_demand(
 ) -> DataFrame:
     """Keep daily trip counts and their centred moving average in `<output>/daily_demand`."""
     pickups = _timed_trips(spark, trips_path, pace).select(PICKUP_TIME)
-    store = apply_batches(pickups, _revise_series, output, pace)
+    store = apply_batches("daily", pickups, _revise_series, output, pace)
     return store.read(DAILY_DEMAND).drop("month_start")
 
 
@@ -54,7 +54,8 @@ def stream_hourly_totals(
         "trip_distance",
         "passenger_count",
     )
-    return apply_batches(trips, _upsert_hours, output, pace).read(HOURLY_TOTALS).drop("trip_date")
+    store = apply_batches("hourly", trips, _upsert_hours, output, pace)
+    return store.read(HOURLY_TOTALS).drop("trip_date")
 
 
 def stream_busy_spells(
@@ -63,7 +64,8 @@ def stream_busy_spells(
     """Keep each zone's unbroken spells of pickups in `<output>/spells`."""
     trips = _timed_trips(spark, trips_path, pace)
     pickups = trips.select(PICKUP_TIME, "pulocationid", "total_amount")
-    return apply_batches(pickups, _extend_spells, output, pace).read(SPELLS).drop("end_date")
+    store = apply_batches("spells", pickups, _extend_spells, output, pace)
+    return store.read(SPELLS).drop("end_date")
 
 
 def _timed_trips(spark: SparkSession, path: str, pace: Pace) -> DataFrame:

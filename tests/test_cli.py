@@ -36,7 +36,7 @@ def test_options_are_converted_for_the_job(spark, odd_dir, tmp_path):
     assert {row.tpep_pickup_datetime.year for row in valid} == {2009}
 
     cli.main(["stream-alerts", *inputs, "--output", str(tmp_path), "--files-per-batch", "1"])
-    assert len(list(tmp_path.glob("_checkpoint/commits/[0-9]*"))) == 3
+    assert len(list(tmp_path.glob("_checkpoints/alerts/commits/[0-9]*"))) == 3
 
 
 def test_failed_reports_give_a_failing_exit_status(small_dir, tmp_path):

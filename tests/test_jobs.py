@@ -133,6 +133,14 @@ def test_a_stopped_load_goes_on_with_the_missing_files(spark, tmp_path, output,
     assert_rows(quarantine.drop("line"), rejected)
 
 
+@pytest.mark.parametrize("job", [load_trip_files, quarantine_lines])
+def test_files_that_share_a_name_cannot_be_accounted_for(spark, tmp_path, output, job):
+    for month in ("january", "february"):
+        write_text(tmp_path / "raw" / month / "part.csv", [TRIP_HEADER, line_of()])
+    with pytest.raises(ValueError, match="several input files are named part.csv"):
+        job(spark, str(tmp_path / "raw" / "*"), output)
+
+
 def test_rejected_lines_of_text_files_are_saved_whole(spark, tmp_path, output):
     long_line = line_of(tip_amount="?") * 400
     path = write_text(tmp_path / "a.csv", [TRIP_HEADER, line_of(), long_line, ""])

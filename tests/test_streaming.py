@@ -1,6 +1,7 @@
 """Arrival order, batch boundaries and restarts must not change what a stream ends up with."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -98,6 +99,20 @@ def test_a_refund_may_come_first_and_is_reported_once(spark, tmp_path, monkeypat
         assert refunded.count() == reported
 
 
+def test_two_jobs_may_take_turns_on_one_output(spark, tmp_path):
+    inbox, output = write_trips(tmp_path / "inbox", [trip()]), str(tmp_path / "output")
+    assert stream_daily_demand(spark, inbox, output).count() == 1
+    assert stream_hourly_totals(spark, inbox, output).count() == 1
+
+
+def test_a_stream_refuses_tables_that_came_without_their_checkpoint(spark, tmp_path):
+    inbox, copy = write_trips(tmp_path / "inbox", [trip()]), tmp_path / "copy"
+    stream_daily_demand(spark, inbox, str(tmp_path / "output"))
+    shutil.copytree(tmp_path / "output", copy, ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(FileNotFoundError, match="_checkpoints/daily is gone"):
+        stream_daily_demand(spark, inbox, str(copy))
+
+
 def test_text_files_are_ingested_with_their_bad_lines_set_aside(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     write_text(inbox / "a.csv", [TRIP_HEADER, line_of(), "cut short"])
