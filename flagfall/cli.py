@@ -1,17 +1,16 @@
 """Run a batch job, a streaming job or a single query from the command line."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall import queries
+from flagfall.errors import InputError
 from flagfall.plans import (
     all_reports,
     audits,
@@ -25,42 +24,31 @@ from flagfall.plans import (
     text_report,
     trip_report,
 )
-from flagfall.queries import folder
-from flagfall.schema import SchemaError
+from flagfall.queries.catalog import QUERIES
 from flagfall.session import build_session
 from flagfall.sources.parquet import save_table
-from flagfall.sources.zones import BadZoneLine
 from flagfall.storage.files import check_locations
 from flagfall.streaming import alerts, ingest, matching, summaries
-from flagfall.streaming.runner import CATCH_UP, Pace
 
 _ROWS_SHOWN = 100
 
 
-def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of `flagfall.queries`, by name."""
-    modules = (
-        importlib.import_module(module.name)
-        for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    )
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ != folder.__name__
-        and tuple(inspect.signature(function).parameters) == ("spark", "data_dir")
-    }
-
-
 def run_query(
-    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None, explain: bool = False
 ) -> DataFrame:
     """Run one query on a data folder, and save its result if there is an output."""
-    query = find_queries()[name]
-    if output is None:
-        return query(spark, data_dir)
-    check_locations(spark, [data_dir], output)
-    return save_table(query(spark, data_dir), output)
+    if output is not None:
+        check_locations(spark, [data_dir], output)
+    result = QUERIES[name](spark, data_dir)
+    if explain:
+        result.explain("formatted")
+    return result if output is None else save_table(result, output)
+
+
+def list_queries() -> None:
+    """Show the name and purpose of every query."""
+    width = max(map(len, QUERIES))
+    print("\n".join(f"{name:{width}}  {inspect.getdoc(QUERIES[name])}" for name in sorted(QUERIES)))
 
 
 def month(text: str) -> date:
@@ -112,44 +100,63 @@ _OPTIONS = {
     "size": ("--size", {"help": "trips to draw per zone", "type": int}),
     "seed": ("--seed", {"help": "seed of the random draw", "type": int}),
     "target": ("--target", {"help": "what to predict", "choices": modelling.TARGETS}),
-    "name": ("--name", {"help": "%(choices)s", "choices": find_queries(), "metavar": "NAME"}),
+    "steps_at_once": ("--steps-at-once", {"help": "steps to run side by side", "type": int}),
+    "name": ("--name", {"help": "see `flagfall list`", "choices": QUERIES, "metavar": "NAME"}),
+    "explain": ("--explain", {"help": "also show the plan", "action": "store_true"}),
+}
+# A parameter that bundles settings gets one option for each of these fields.
+_FIELD_OPTIONS = {
+    "pace": {
+        "interval": ("--every", {"help": "keep running with this interval, like '1 minute'"}),
+        "files_per_batch": ("--files-per-batch", {"help": "files to take at a time", "type": int}),
+    },
+    "rule": {
+        "min_fare": ("--fraud-fare", {"help": "suspicious above this fare", "type": float}),
+        "max_distance": ("--fraud-miles", {"help": "suspicious below this length", "type": float}),
+    },
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand for each of the `COMMANDS`."""
+    """One subcommand for each of the `COMMANDS`, and `list`."""
     parser = argparse.ArgumentParser(prog="flagfall", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
-            _add_option(command, parameter)
+            _add_options(command, parameter)
+    commands.add_parser("list", help=inspect.getdoc(list_queries))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and show the start of its result. The exit status is 1 if a job failed."""
-    arguments = vars(build_parser().parse_args(argv))
-    job = COMMANDS[arguments.pop("command")]
-    if "every" in arguments:
-        arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("files_per_batch"))
+    arguments = _bundled(vars(build_parser().parse_args(argv)))
+    command = arguments.pop("command")
+    if command == "list":
+        list_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **arguments)
-    except (FileNotFoundError, SchemaError, BadZoneLine) as bad_input:
+        result = COMMANDS[command](build_session(), **arguments)
+    except (FileNotFoundError, InputError) as bad_input:
         print(f"flagfall: {bad_input}", file=sys.stderr)
         return 1
     if result is not None:
         result.show(_ROWS_SHOWN, truncate=80)
-    return int(job is all_reports.run_all_reports and not result.where("NOT succeeded").isEmpty())
+    if command == "all-reports" and not result.where("NOT succeeded").isEmpty():
+        return 1
+    return 0
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name == "pace":
-        command.add_argument("--every", help="keep running with this interval, like '1 minute'")
-        command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
+def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name in _FIELD_OPTIONS:
+        command.set_defaults(**{parameter.name: parameter.default})
+        for field, (flag, settings) in _FIELD_OPTIONS[parameter.name].items():
+            default = getattr(parameter.default, field)
+            command.add_argument(flag, dest=field, default=default, **settings)
     elif parameter.name in _OPTIONS:
         flag, settings = _OPTIONS[parameter.name]
         required = parameter.default is parameter.empty
@@ -157,3 +164,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(
             flag, dest=parameter.name, required=required, default=default, **settings
         )
+
+
+def _bundled(arguments: dict[str, object]) -> dict[str, object]:
+    """Move the values of the `_FIELD_OPTIONS` into the parameters that they belong to."""
+    for name, fields in _FIELD_OPTIONS.items():
+        if name in arguments:
+            values = {field: arguments.pop(field) for field in fields}
+            arguments[name] = replace(arguments[name], **values)
+    return arguments

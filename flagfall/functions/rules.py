@@ -1,12 +1,16 @@
-"""The business rules that several analyses share. Every threshold is strict."""
+"""The business rules that several analyses share. Fare and distance thresholds are strict."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flagfall.functions.times import trip_seconds
+
 EXPENSIVE_FARE = 20.0
 LONG_DISTANCE = 5.0
+# Longer than this, a meter was left running.
+LONGEST_RIDE_SECONDS = 10_800
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,11 @@ def has_route() -> Column:
     return F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull()
 
 
+def has_plausible_duration() -> Column:
+    """Whether the trip took from one second to `LONGEST_RIDE_SECONDS`, both included."""
+    return trip_seconds().between(1, LONGEST_RIDE_SECONDS)
+
+
 def if_positive(name: str) -> Column:
     """The column's value where it is above 0 and null elsewhere, so that aggregates skip it."""
     return F.when(F.col(name) > 0, F.col(name))

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+from flagfall.storage.scratch import materialize
+from flagfall.tuning import MEGABYTE, planned_bytes
 
+BROADCAST_LIMIT_BYTES = 16 * MEGABYTE
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planned size of `rows` is within the broadcast limit.
 
-    The size comes from the files or the cache behind the rows, so the check runs no job.
-    """
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planned size of `rows` is within the broadcast limit."""
+    return planned_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -29,3 +29,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def mark_possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `may_match`, which is false only for a row whose `keys` do not occur in `others`.
+
+    This tells, without shuffling `rows`, which of them an exact comparison can leave out. The
+    keys of `others` are broadcast as 64-bit hashes; if they are too many, every row may match.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = materialize(others.select(key_hash.alias("other_hash")).distinct(), "key-hashes")
+    if not is_small(hashes):
+        return rows.withColumn("may_match", F.lit(True))
+    probed = rows.join(F.broadcast(hashes), key_hash == hashes.other_hash, "left")
+    return probed.select(*rows.columns, hashes.other_hash.isNotNull().alias("may_match"))

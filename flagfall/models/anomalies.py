@@ -7,13 +7,13 @@ ride even where every single value is common, which no fixed threshold can see.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.arrays import array_literal
+from flagfall.functions.literals import literal_table
 from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.functions.times import trip_seconds
 from flagfall.storage.scratch import materialize
@@ -38,7 +38,8 @@ class Cloud:
 
     def offsets(self) -> list[Column]:
         """How far each measure of a row lies from the centre; 0 if it is unknown."""
-        return [F.zeroifnull(F.col(name) - at) for name, at in zip(MEASURES, self.centre.tolist())]
+        centres = zip(MEASURES, self.centre.tolist())
+        return [F.coalesce(F.col(name) - centre, F.lit(0.0)) for name, centre in centres]
 
     def precisions(self) -> np.ndarray:
         """The inverse covariance for each bit pattern of known measures, 0 for unknown ones."""
@@ -57,27 +58,28 @@ def trip_anomaly_scores(trips: DataFrame, rule: FraudRule = STRICT_RULE) -> Data
     Ordinary trips score below about 4. `main_cause` is the measure that fits the others least. A
     trip is scored on the measures that it has; with none, it scores 0 and has no cause.
     """
-    cloud = fit_cloud(trips)
-    pattern = sum(F.isnotnull(name).cast("int") * 2**at for at, name in enumerate(MEASURES))
-    offsets, precision = cloud.offsets(), F.col("precision")
-    pulls = {f"{name}_pull": _dot(precision[at], offsets) for at, name in enumerate(MEASURES)}
-    # How many standard deviations each measure lies from what the others predict for it.
-    misfits = [
-        F.try_divide(F.abs(pull), F.sqrt(precision[at][at])) for at, pull in enumerate(pulls)
-    ]
-    measured = (
-        _with_measures(trips)
-        .withColumn("precision", array_literal(cloud.precisions())[pattern])
-        .withColumns(pulls)
-        .withColumn("misfits", F.array(*misfits))
+    return score_anomalies(trips, fit_cloud(trips)).withColumn(
+        "flagged_by_rule", rule.matches().eqNullSafe(True)
     )
+
+
+def score_anomalies(trips: DataFrame, cloud: Cloud) -> DataFrame:
+    """Add the `anomaly_score` and `main_cause` under a cloud fitted to these or other trips."""
+    pattern = sum(F.when(F.isnull(name), 0).otherwise(2**at) for at, name in enumerate(MEASURES))
+    centred = _with_measures(trips).withColumns(
+        {"pattern": pattern, **dict(zip(MEASURES, cloud.offsets()))}
+    )
+    weighed = centred.join(F.broadcast(_weights_by_pattern(trips.sparkSession, cloud)), "pattern")
+    offsets = [F.col(name) for name in MEASURES]
+    pulls = {
+        f"{name}_pull": _dot([F.col(f"{name}_by_{other}") for other in MEASURES], offsets)
+        for name in MEASURES
+    }
     squared = _dot([F.col(pull) for pull in pulls], offsets)
-    worst = F.array_position("misfits", F.array_max("misfits")).cast("int")
-    return measured.select(
+    return weighed.withColumns(pulls).select(
         *trips.columns,
         F.sqrt(F.greatest(squared, F.lit(0.0))).alias("anomaly_score"),
-        F.element_at(F.lit(list(MEASURES)), worst).alias("main_cause"),
-        rule.matches().eqNullSafe(True).alias("flagged_by_rule"),
+        _worst_fitting_measure().alias("main_cause"),
     )
 
 
@@ -107,6 +109,26 @@ def _cloud_of(cells: DataFrame) -> Cloud:
     return Cloud(centre, products - np.outer(centre, centre) + _VARIANCE_FLOOR * np.eye(size))
 
 
+def _weights_by_pattern(spark: SparkSession, cloud: Cloud) -> DataFrame:
+    """The cloud's precisions as a table of 16 rows, with columns named like `fare_by_tip`."""
+    names = [f"{one}_by_{other}" for one, other in product(MEASURES, repeat=2)]
+    rows = (
+        dict(zip(names, precision.flat), pattern=pattern)
+        for pattern, precision in enumerate(cloud.precisions())
+    )
+    schema = ", ".join(["pattern int", *(f"{name} double" for name in names)])
+    return literal_table(spark, rows, schema)
+
+
+def _worst_fitting_measure() -> Column:
+    """The known measure that is the most standard deviations from what the others predict."""
+    misfits = {
+        name: F.try_divide(F.abs(f"{name}_pull"), F.sqrt(f"{name}_by_{name}")) for name in MEASURES
+    }
+    worst = F.greatest(*misfits.values())
+    return F.coalesce(*(F.when(misfit == worst, name) for name, misfit in misfits.items()))
+
+
 def _with_measures(trips: DataFrame) -> DataFrame:
     """A refund mirrors its charge, so amounts count without their sign."""
     fare = F.abs("fare_amount")
@@ -124,5 +146,5 @@ def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def _dot(weights: Column | Sequence[Column | float], values: Sequence[Column]) -> Column:
-    return sum(value * weights[at] for at, value in enumerate(values))
+def _dot(weights: Sequence[Column | float], values: Sequence[Column]) -> Column:
+    return sum(value * weight for weight, value in zip(weights, values))

@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.arrays import array_literal
+from flagfall.functions.literals import array_literal
 from flagfall.schema import PICKUP_TIME
 from flagfall.storage.scratch import materialize
 

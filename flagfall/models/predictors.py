@@ -7,14 +7,11 @@ and durations are learned as logarithms, where outliers weigh little and effects
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.rules import has_fare, has_route
+from flagfall.functions.rules import has_fare, has_plausible_duration, has_route
 from flagfall.functions.times import is_weekend, pickup_date, trip_seconds
 from flagfall.models.effects import EffectsModel, Factor
 from flagfall.schema import PICKUP_TIME, ROUTE
 
-# Longer than this, a meter was left running.
-LONGEST_RIDE_SECONDS = 10_800
-
 _CARD = 1
 _LONGEST_RIDE_MILES = 100
 
@@ -60,8 +57,7 @@ def _metered(trips: DataFrame) -> DataFrame:
 
 
 def _timed(trips: DataFrame) -> DataFrame:
-    timed = trips.where(has_route()).withColumn("seconds", trip_seconds())
-    return timed.where(timed.seconds.between(1, LONGEST_RIDE_SECONDS))
+    return trips.where(has_route() & has_plausible_duration()).withColumn("seconds", trip_seconds())
 
 
 def _paid_by_card(trips: DataFrame) -> DataFrame:
@@ -70,7 +66,7 @@ def _paid_by_card(trips: DataFrame) -> DataFrame:
 
 
 def _fare_model() -> EffectsModel:
-    minutes = F.when(trip_seconds().between(1, LONGEST_RIDE_SECONDS), trip_seconds() / 60)
+    minutes = F.when(has_plausible_duration(), trip_seconds() / 60)
     return EffectsModel(
         features={
             "tariff": F.col("ratecodeid"),

@@ -1,10 +1,11 @@
 """Checks to run on a delivery before trusting it."""
 
+from collections import defaultdict
 from datetime import date
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,27 +28,14 @@ def table_size(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: its nulls, its exact number of different values, and its extremes.
 
-    The table is read once, and each task counts equal values before they are shuffled.
+    Each column is read once, together with the others of its type, and each task counts equal
+    values before they are shuffled.
     """
-    values = _value_counts(rows)
-    slots = values.drop("column_name", "count").schema
-
-    def value_as(kind: type[T.DataType], data_type: str) -> Column:
-        of_kind = [F.col(slot.name) for slot in slots if isinstance(slot.dataType, kind)]
-        return F.coalesce(*(value.cast(data_type) for value in [*of_kind, F.lit(None)]))
-
-    is_null = reduce(and_, map(F.isnull, slots.names))
-    number = value_as(T.NumericType, "double")
-    time = value_as(T.TimestampNTZType, "timestamp_ntz")
-    return values.groupBy("column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.min(time).alias("min_time"),
-        F.max(time).alias("max_time"),
-    )
+    columns_by_type = defaultdict(list)
+    for field in rows.schema:
+        columns_by_type[field.dataType].append(field.name)
+    profiles = (_profile_of(rows.select(names), kind) for kind, names in columns_by_type.items())
+    return reduce(DataFrame.union, profiles)
 
 
 def with_verdict(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
@@ -72,22 +60,24 @@ def verdicts_by_vendor(judged: DataFrame) -> DataFrame:
     return judged.groupBy("vendorid", "verdict").agg(*count_and_revenue())
 
 
-def _value_counts(rows: DataFrame) -> DataFrame:
-    """The `count` of each value of each `column_name`, with a count for null even if it is 0.
-
-    A value stands in the slot column of its own type, since any shared type would merge some.
-    """
-    types = list(dict.fromkeys(field.dataType for field in rows.schema))
-    slots, empty = [f"slot_{at}" for at in range(len(types))], F.lit(None)
-    cells = []
-    for index, field in enumerate(rows.schema):
-        cells.append(F.lit(index))
-        cells.extend(field.name if kind == field.dataType else empty for kind in types)
-    null_row = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_weight"))
-    weighted = rows.withColumn("_weight", F.lit(1)).unionByName(null_row, allowMissingColumns=True)
-    stacked = F.stack(F.lit(len(rows.columns)), *cells).alias("index", *slots)
-    counts = weighted.select(stacked, "_weight").groupBy("index", *slots).agg(
-        F.sum("_weight").alias("count")
+def _profile_of(rows: DataFrame, kind: T.DataType) -> DataFrame:
+    """`column_profile` for columns that are all of one `kind`."""
+    cells = rows.select(F.posexplode(F.array(*rows.columns)).alias("index", "value"))
+    # These add nothing to the counts, but give each column its row even if the table is empty.
+    no_nulls = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
+        F.col("id").cast("int"), F.lit(None), F.lit(0)
+    )
+    values = cells.groupBy("index", "value").count().union(no_nulls)
+    number = values.value if isinstance(kind, T.NumericType) else F.lit(None)
+    time = values.value if isinstance(kind, T.TimestampNTZType) else F.lit(None)
+    profile = values.groupBy("index").agg(
+        F.get(F.lit([name.lower() for name in rows.columns]), "index").alias("column_name"),
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(values.value.isNull(), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.min(number.cast("double")).alias("min_number"),
+        F.max(number.cast("double")).alias("max_number"),
+        F.min(time.cast("timestamp_ntz")).alias("min_time"),
+        F.max(time.cast("timestamp_ntz")).alias("max_time"),
     )
-    names = F.lit([name.lower() for name in rows.columns])
-    return counts.select(F.get(names, "index").alias("column_name"), *slots, "count")
+    return profile.drop("index")

@@ -7,30 +7,35 @@ per ride and amount instead of being joined, so repeated rows never multiply.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.money import cents, money_sum
+from flagfall.functions.money import cents, money_sum_or_zero
+from flagfall.joins import mark_possible_matches
 from flagfall.schema import RIDE
 
 
 def refund_matching(trips: DataFrame) -> DataFrame:
     """Per pickup zone, the refunds that cancel a charge, the money cancelled, and the orphans.
 
-    Each row is used at most once, and a ride with a null in it matches nothing.
+    Each row is used at most once, and a ride with a null in it matches nothing. Refunds are rare,
+    so the rides without one are kept out of the shuffle where possible.
     """
-    total = F.col("total_amount")
-    rides = _by_ride_and_amount(trips).agg(
-        F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("refunds")
+    entries = trips.where(_is_charge() | _is_refund()).withColumn("amount", F.abs("total_amount"))
+    marked = mark_possible_matches(entries, entries.where(_is_refund()), RIDE)
+    matchable = reduce(and_, map(F.isnotnull, RIDE), F.col("may_match"))
+    # All other rows lose their ride and amount, and so add up to one row per zone.
+    keys = (F.when(matchable, F.col(name)).alias(name) for name in (*RIDE, "amount"))
+    rides = marked.groupBy(F.col("pulocationid").alias("zone_id"), *keys).agg(
+        F.count_if(_is_charge()).alias("charges"), F.count_if(_is_refund()).alias("refunds")
     )
-    identified = reduce(and_, map(F.isnotnull, RIDE))
-    pairs = F.when(identified, F.least("charges", "refunds")).otherwise(0)
-    return rides.groupBy("pulocationid").agg(
+    pairs = F.when(rides.amount.isNotNull(), F.least("charges", "refunds")).otherwise(0)
+    return rides.groupBy(rides.zone_id.alias("pulocationid")).agg(
         F.sum("charges").alias("charge_count"),
         F.sum("refunds").alias("refund_count"),
         F.sum(pairs).alias("matched_count"),
-        F.sum(F.col("refunds") - pairs).alias("orphan_count"),
-        money_sum(pairs * cents("amount") / 100).alias("cancelled_amount"),
+        F.sum(rides.refunds - pairs).alias("orphan_count"),
+        money_sum_or_zero(pairs * cents("amount") / 100).alias("cancelled_amount"),
     )
 
 
@@ -47,13 +52,17 @@ def newly_refunded(earlier: DataFrame, latest: DataFrame) -> DataFrame:
     entries = earlier.withColumn("old", F.lit(True)).unionByName(
         latest.withColumn("old", F.lit(False))
     )
-    charged, refunded = entries.total_amount > 0, entries.total_amount < 0
-    matched_now = F.bool_or(charged) & F.bool_or(refunded)
-    matched_before = F.bool_or(charged & entries.old) & F.bool_or(refunded & entries.old)
-    rides = _by_ride_and_amount(entries).agg((matched_now & ~matched_before).alias("is_new"))
+    matched_now = F.bool_or(_is_charge()) & F.bool_or(_is_refund())
+    matched_before = F.bool_or(_is_charge() & entries.old) & F.bool_or(_is_refund() & entries.old)
+    rides = entries.groupBy(*RIDE, F.abs("total_amount").alias("amount")).agg(
+        (matched_now & ~matched_before).alias("is_new")
+    )
     return rides.where("is_new").drop("is_new")
 
 
-def _by_ride_and_amount(trips: DataFrame) -> GroupedData:
-    total = F.col("total_amount")
-    return trips.where(total != 0).groupBy(*RIDE, F.abs(total).alias("amount"))
+def _is_charge() -> Column:
+    return F.col("total_amount") > 0
+
+
+def _is_refund() -> Column:
+    return F.col("total_amount") < 0

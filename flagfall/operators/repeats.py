@@ -7,7 +7,7 @@ each task before any shuffle, so one record repeated without end does no harm.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.joins import join_null_safe
+from flagfall.joins import join_null_safe, mark_possible_matches
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
@@ -18,23 +18,18 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
 
 def distinct_new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each delivered row that is not stored yet."""
-    return _origins(delivered, stored).where(~F.col("is_stored")).select(*delivered.columns)
+    columns = delivered.columns
+    both = delivered.withColumn("old", F.lit(False)).union(stored.select(*columns, F.lit(True)))
+    records = both.groupBy(*columns).agg(F.bool_or("old").alias("is_stored"))
+    return records.where(~records.is_stored).drop("is_stored")
 
 
 def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Every copy of each delivered row that is not stored yet.
 
-    The anti-join's right side holds each resent row once, so Spark is free to split a hot row's
-    copies on the left side over many tasks.
+    The anti-join's right side holds each row once, so Spark is free to split a hot row's copies
+    on the left side over many tasks.
     """
-    resent = _origins(delivered, stored).where(F.col("is_stored") & F.col("is_delivered"))
-    return join_null_safe(delivered, resent, delivered.columns, "left_anti")
-
-
-def _origins(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each different row of either table, and whether it `is_delivered` and `is_stored`."""
     columns = delivered.columns
-    both = delivered.withColumn("old", F.lit(False)).union(stored.select(*columns, F.lit(True)))
-    return both.groupBy(*columns).agg(
-        F.bool_or(~both.old).alias("is_delivered"), F.bool_or(both.old).alias("is_stored")
-    )
+    candidates = mark_possible_matches(stored, delivered, columns).where("may_match")
+    return join_null_safe(delivered, candidates.select(columns).distinct(), columns, "left_anti")

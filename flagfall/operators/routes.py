@@ -1,15 +1,16 @@
-"""Statistics per route, which is an ordered pair of pickup and drop-off zone."""
+"""Statistics of travel. A route is an ordered pair of pickup and drop-off zone."""
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.money import cents
-from flagfall.functions.rules import has_fare, has_route, if_positive
-from flagfall.functions.times import ends_after_start, trip_seconds
+from flagfall.functions.rules import has_fare, has_plausible_duration, has_route, if_positive
+from flagfall.functions.times import HOUR_SECONDS, ends_after_start, trip_seconds
 from flagfall.joins import broadcast_if_small
 from flagfall.operators.ranking import MEDIAN, exact_quantiles
+from flagfall.operators.zones import with_zone_names
 from flagfall.schema import PICKUP_TIME, ROUTE
 from flagfall.storage.scratch import materialize
 
@@ -83,3 +84,23 @@ def route_fare_outliers(trips: DataFrame, factor: float = 3, min_trips: int = 10
         "median_fare",
         F.col("trip_count").alias("route_trips"),
     )
+
+
+def borough_hour_speeds(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """How fast trips move, by pickup borough and hour of the day, to a tenth of a mile per hour.
+
+    `slow_mph` is the 10th percentile. `relative_speed` divides the median by the borough's
+    mean median, weighted by trips, so congestion shows as a value below 1. Only trips with a
+    distance and a plausible duration count.
+    """
+    moving = trips.where((F.col("trip_distance") > 0) & has_plausible_duration())
+    hours = exact_quantiles(
+        with_zone_names(moving, zones, ["borough"]).withColumn("pickup_hour", F.hour(PICKUP_TIME)),
+        ["borough", "pickup_hour"],
+        F.rint(F.col("trip_distance") * (10 * HOUR_SECONDS) / trip_seconds()) / 10,
+        {"median_mph": MEDIAN, "slow_mph": Fraction(1, 10)},
+    )
+    borough = Window.partitionBy("borough")
+    weighted_medians = F.sum(hours.median_mph * hours.trip_count).over(borough)
+    usual = weighted_medians / F.sum("trip_count").over(borough)
+    return hours.withColumn("relative_speed", F.try_divide("median_mph", usual))

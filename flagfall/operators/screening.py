@@ -95,3 +95,28 @@ def suspicious_rate_by_vendor_day(trips: DataFrame, rule: FraudRule = STRICT_RUL
             "others_rate": F.try_divide(of_others("fraud_count"), of_others("trip_count")),
         }
     )
+
+
+def suspicious_hotspots(
+    trips: DataFrame, rule: FraudRule = STRICT_RULE, deviations: float = 3.0
+) -> DataFrame:
+    """Each pickup zone's share of flagged trips, and whether it is too high to be chance.
+
+    Counts single out busy zones and plain rates tiny ones. `rate_floor` is the lowest rate that
+    the zone's figures are within `deviations` standard deviations of, the lower Wilson bound. A
+    zone `is_hotspot` if even that is above the `city_rate`.
+    """
+    zones = trips.groupBy("pulocationid").agg(
+        F.count("*").alias("trip_count"), F.count_if(rule.matches()).alias("fraud_count")
+    )
+    flagged, rate = zones.fraud_count, zones.fraud_count / zones.trip_count
+    spread = deviations * F.sqrt(deviations**2 + 4 * flagged * (1 - rate))
+    city = Window.partitionBy()
+    rated = zones.withColumns(
+        {
+            "fraud_rate": rate,
+            "rate_floor": 2 * flagged * rate / (2 * flagged + deviations**2 + spread),
+            "city_rate": F.sum(flagged).over(city) / F.sum("trip_count").over(city),
+        }
+    )
+    return rated.withColumn("is_hotspot", rated.rate_floor > rated.city_rate)

@@ -130,9 +130,12 @@ def _events(trips: DataFrame, **columns: tuple[str, str]) -> DataFrame:
 
     Each of the further `columns` names where the pickup and the drop-off take its value from.
     """
-    sources = {"time": (PICKUP_TIME, DROPOFF_TIME), "change": (F.lit(1), F.lit(-1)), **columns}
-    pickup, dropoff = zip(*sources.values())
-    return trips.select(F.stack(F.lit(2), *pickup, *dropoff)).toDF(*sources)
+    sources = {"time": (PICKUP_TIME, DROPOFF_TIME), **columns}
+    values = (
+        F.when(F.col("change") > 0, F.col(pickup)).otherwise(F.col(dropoff)).alias(name)
+        for name, (pickup, dropoff) in sources.items()
+    )
+    return trips.withColumn("change", F.explode(F.lit([1, -1]))).select("change", *values)
 
 
 def _merge_spans(spans: DataFrame, period: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """Answering many questions about the same trips from a single pass over them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,15 +9,22 @@ from flagfall.functions.money import money_sum
 from flagfall.functions.rules import FraudRule, if_positive, is_expensive, is_long, tip_pct
 from flagfall.operators.revenue import ZONE_PAYMENT, count_and_revenue
 from flagfall.storage.scratch import materialize
+from flagfall.tuning import unsplit_if_tiny
 
 
+@dataclass(frozen=True)
 class TripTotals:
-    """Additive figures per pickup zone, payment type and day, stored when the object is made.
+    """Additive figures in one cell per pickup zone, payment type and day.
 
     Each method gives the same table as the operator of the same name, without reading a trip.
     """
 
-    def __init__(self, trips: DataFrame, day: Column, rule: FraudRule):
+    cells: DataFrame
+    column_count: int
+
+    @classmethod
+    def compute(cls, trips: DataFrame, day: Column, rule: FraudRule) -> "TripTotals":
+        """Read the trips once and store their totals in the scratch space."""
         fare = if_positive("fare_amount")
         cells = trips.groupBy(*ZONE_PAYMENT, day.alias("trip_date")).agg(
             *count_and_revenue(),
@@ -30,23 +39,22 @@ class TripTotals:
             F.sum(tip_pct()).alias("pct_sum"),
             F.count(tip_pct()).alias("pct_count"),
         )
-        self._cells = materialize(cells, "trip-totals")
-        self._column_count = len(trips.columns)
+        return cls(unsplit_if_tiny(materialize(cells, "trip-totals")), len(trips.columns))
 
     def table_size(self) -> DataFrame:
-        return self._cells.agg(
-            _total("trip_count").alias("row_count"), F.lit(self._column_count).alias("column_count")
+        return self.cells.agg(
+            _total("trip_count").alias("row_count"), F.lit(self.column_count).alias("column_count")
         )
 
     def suspicious_trip_count(self) -> DataFrame:
-        return self._cells.agg(_total("fraud_count"))
+        return self.cells.agg(_total("fraud_count"))
 
     def cached_subset_counts(self) -> DataFrame:
         expensive = _total("expensive_count").alias("trip_count")
-        return self._cells.agg(expensive, _total("long_trip_count"))
+        return self.cells.agg(expensive, _total("long_trip_count"))
 
     def fare_summary(self) -> DataFrame:
-        return self._cells.agg(
+        return self.cells.agg(
             money_sum("total_fare").alias("total_fare"),
             _mean("total_fare", "fare_count").alias("avg_fare"),
             _total("fare_count").alias("trip_count"),
@@ -55,23 +63,23 @@ class TripTotals:
         )
 
     def zone_payment_revenue(self) -> DataFrame:
-        return self._cells.groupBy(*ZONE_PAYMENT).agg(
+        return self.cells.groupBy(*ZONE_PAYMENT).agg(
             money_sum("revenue").alias("revenue"),
             _total("trip_count"),
             _mean("revenue", "amount_count").alias("avg_fare"),
         )
 
     def pickups_by_zone(self) -> DataFrame:
-        return self._cells.groupBy("pulocationid").agg(_total("trip_count"))
+        return self.cells.groupBy("pulocationid").agg(_total("trip_count"))
 
     def revenue_by_zone(self) -> DataFrame:
-        return self._cells.groupBy("pulocationid").agg(money_sum("revenue").alias("revenue"))
+        return self.cells.groupBy("pulocationid").agg(money_sum("revenue").alias("revenue"))
 
     def daily_trips(self) -> DataFrame:
-        return self._cells.groupBy("trip_date").agg(_total("trip_count").alias("daily_trips"))
+        return self.cells.groupBy("trip_date").agg(_total("trip_count").alias("daily_trips"))
 
     def zone_tip_sums(self) -> DataFrame:
-        charged = self._cells.where(F.col("fare_count") > 0)
+        charged = self.cells.where(F.col("fare_count") > 0)
         return charged.groupBy("pulocationid").agg(
             F.sum("pct_sum").alias("pct_sum"),
             _total("pct_count"),

@@ -2,9 +2,9 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.functions.literals import literal_table
 from flagfall.plans.comparison import run_comparison
 from flagfall.plans.report import read_report
 from flagfall.plans.sql_report import run_sql_report
@@ -13,7 +13,7 @@ from flagfall.sources.parquet import save_table
 from flagfall.storage.files import check_locations
 
 _log = logging.getLogger(__name__)
-_STATUS_TYPE = "struct<job string, run_order int, succeeded boolean, trip_count long, over_20 long>"
+_STATUS_SCHEMA = "job string, run_order int, succeeded boolean, trip_count bigint, over_20 bigint"
 
 
 def run_all_reports(
@@ -26,29 +26,28 @@ def run_all_reports(
     """
     check_locations(spark, [trips_path, zones_path], output)
     jobs = (
-        ("trip_analysis_report", run_trip_report, _report_figures()),
-        ("sql_analysis_report", run_sql_report, _report_figures()),
-        ("api_comparison_report", run_comparison, _comparison_figures()),
+        ("trip_analysis_report", run_trip_report, _report_figures),
+        ("sql_analysis_report", run_sql_report, _report_figures),
+        ("api_comparison_report", run_comparison, _comparison_figures),
     )
     statuses = []
-    for run_order, (name, job, figures) in enumerate(jobs, start=1):
+    for run_order, (name, job, figures_of) in enumerate(jobs, start=1):
+        folder = f"{output}/{name}"
         try:
-            job(spark, trips_path, zones_path, f"{output}/{name}")
-            outcome = (True, *read_report(spark, f"{output}/{name}").agg(*figures).first())
+            job(spark, trips_path, zones_path, folder)
+            outcome = {"succeeded": True, **figures_of(read_report(spark, folder))}
         except Exception:
             _log.exception("%s failed", name)
-            outcome = (False, None, None)
-        statuses.append(F.struct(*map(F.lit, (name, run_order, *outcome))).cast(_STATUS_TYPE))
-    return save_table(spark.tvf.inline(F.array(*statuses)), f"{output}/status")
+            outcome = {"succeeded": False}
+        statuses.append({"job": name, "run_order": run_order, **outcome})
+    return save_table(literal_table(spark, statuses, _STATUS_SCHEMA), f"{output}/status")
 
 
-def _report_figures() -> list[Column]:
-    sections = ("rows", "over_20")
-    return [F.max(F.when(F.col("section") == name, F.col("amount"))) for name in sections]
+def _report_figures(report: DataFrame) -> dict[str, int]:
+    amounts = {row.section: row.amount for row in report.where(report.pos == 1).collect()}
+    return {"trip_count": int(amounts["rows"]), "over_20": int(amounts["over_20"])}
 
 
-def _comparison_figures() -> list[Column]:
-    return [
-        F.max(F.when((F.col("test") == test) & (F.col("variant") == variant), F.col("row_count")))
-        for test, variant in (("format", "parquet"), ("filter", "api"))
-    ]
+def _comparison_figures(report: DataFrame) -> dict[str, int]:
+    counts = {(row.test, row.variant): row.row_count for row in report.collect()}
+    return {"trip_count": counts["format", "parquet"], "over_20": counts["filter", "api"]}

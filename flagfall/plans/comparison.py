@@ -1,60 +1,102 @@
-"""A check that DataFrame calls, SQL, file formats and partition counts give the same answers."""
+"""Comparing DataFrame calls with SQL, Parquet with CSV, and different partition counts."""
 
-from functools import reduce
+import time
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.literals import literal_table
 from flagfall.functions.money import money_sum
 from flagfall.operators.demand import daily_moving_avg
 from flagfall.operators.fares import avg_fare_by_payment, fare_threshold_count
-from flagfall.operators.reuse import format_row_counts, repartitioned_counts
+from flagfall.operators.reuse import PARTITION_COUNTS
 from flagfall.operators.revenue import zone_revenue_by_id_unhinted
 from flagfall.operators.screening import sorted_suspicious_zones
+from flagfall.plans.steps import STEPS_AT_ONCE, run_steps
 from flagfall.plans.views import register_views, run_statement
 from flagfall.sources.parquet import read_trips, save_table
 from flagfall.sources.trip_csv import read_exported_trips, write_trips_csv
 from flagfall.sources.zones import read_zones
 from flagfall.storage.files import check_locations
 
+_REPORT_SCHEMA = "test string, variant string, row_count bigint, total double, seconds double"
 
-def run_comparison(spark: SparkSession, trips_path: str, zones_path: str, output: str) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Trial:
+    """One variant of a test. Without a `measure` to total, its result is a single count."""
+
+    test: str
+    variant: str
+    result: DataFrame
+    measure: str | None = None
+
+    @property
+    def name(self) -> str:
+        return f"{self.test} ({self.variant})"
+
+    def run(self) -> dict[str, object]:
+        """Compute the result in a query of its own, and return its row of the report."""
+        started = time.perf_counter()
+        if self.measure:
+            row_count, total = self.result.agg(F.count("*"), money_sum(self.measure)).first()
+        else:
+            row_count, total = self.result.first()[0], None
+        return {
+            "test": self.test,
+            "variant": self.variant,
+            "row_count": row_count,
+            "total": total,
+            "seconds": time.perf_counter() - started,
+        }
+
+
+def run_comparison(
+    spark: SparkSession,
+    trips_path: str,
+    zones_path: str,
+    output: str,
+    steps_at_once: int = STEPS_AT_ONCE,
+) -> DataFrame:
     """Run five analyses as calls and as SQL, and count across formats and partition counts.
 
     Saves one row per `test` and `variant` to `<output>/report`: the `row_count` that it counted
-    or returned, and the `total` of its measure. The CSV copy goes to `<output>/trips_csv`. All
-    variants of a test agree, except that the SQL join merges zones of the same name.
+    or returned, the `total` of its measure, and the `seconds` that it took. All variants of a
+    test agree, except that the SQL join merges zones of the same name. Times can be compared only
+    with one step at once. The CSV copy goes to `<output>/trips_csv`.
     """
     check_locations(spark, [trips_path, zones_path], output)
     trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
     register_views(trips, zones)
-    write_trips_csv(trips, f"{output}/trips_csv")
-    copies = {"parquet": trips, "csv": read_exported_trips(spark, f"{output}/trips_csv")}
-    outcomes = [
-        _counted("filter", F.lit("api"), fare_threshold_count(trips)),
-        _counted("filter", F.lit("sql"), run_statement(spark, "fare_threshold_count")),
-        *_paired("aggregation", avg_fare_by_payment(trips), "avg_fare_by_payment", "avg_fare"),
-        *_paired(
-            "join", zone_revenue_by_id_unhinted(trips, zones), "zone_revenue_by_name", "revenue"
-        ),
-        *_paired("window", daily_moving_avg(trips), "daily_moving_avg", "moving_avg"),
-        *_paired(
-            "complex", sorted_suspicious_zones(trips), "sorted_suspicious_zones", "avg_fraud_fare"
-        ),
-        _counted("format", F.col("format"), format_row_counts(copies), "row_count"),
-        _counted("partitions", F.col("partitions").cast("string"), repartitioned_counts(trips)),
-    ]
-    report = reduce(DataFrame.union, outcomes).toDF("test", "variant", "row_count", "total")
-    return save_table(report.repartition(1), f"{output}/report")
-
-
-def _counted(test: str, variant: Column, counts: DataFrame, count: str = "trip_count") -> DataFrame:
-    return counts.select(F.lit(test), variant, count, F.lit(None).cast("double"))
-
-
-def _paired(test: str, called: DataFrame, statement: str, measure: str) -> list[DataFrame]:
-    results = {"api": called, "sql": run_statement(called.sparkSession, statement)}
-    return [
-        result.agg(F.lit(test), F.lit(variant), F.count("*"), money_sum(measure))
-        for variant, result in results.items()
-    ]
+    csv_path = f"{output}/trips_csv"
+
+    def export_and_count() -> dict[str, object]:
+        write_trips_csv(trips, csv_path)
+        return _Trial("format", "csv", read_exported_trips(spark, csv_path).groupBy().count()).run()
+
+    steps = {"format (csv, with its export)": export_and_count}
+    for trial in (*_layout_trials(trips), *_call_and_sql_trials(trips, zones)):
+        steps[trial.name] = trial.run
+    rows = run_steps(spark, steps, steps_at_once).values()
+    return save_table(literal_table(spark, rows, _REPORT_SCHEMA), f"{output}/report")
+
+
+def _layout_trials(trips: DataFrame) -> Iterator[_Trial]:
+    yield _Trial("format", "parquet", trips.groupBy().count())
+    for size in PARTITION_COUNTS:
+        yield _Trial("partitions", str(size), fare_threshold_count(trips.repartition(size)))
+
+
+def _call_and_sql_trials(trips: DataFrame, zones: DataFrame) -> Iterator[_Trial]:
+    tests = (
+        ("filter", fare_threshold_count(trips), "fare_threshold_count", None),
+        ("aggregation", avg_fare_by_payment(trips), "avg_fare_by_payment", "avg_fare"),
+        ("join", zone_revenue_by_id_unhinted(trips, zones), "zone_revenue_by_name", "revenue"),
+        ("window", daily_moving_avg(trips), "daily_moving_avg", "moving_avg"),
+        ("complex", sorted_suspicious_zones(trips), "sorted_suspicious_zones", "avg_fraud_fare"),
+    )
+    for test, called, statement, measure in tests:
+        yield _Trial(test, "api", called, measure)
+        yield _Trial(test, "sql", run_statement(trips.sparkSession, statement), measure)

@@ -9,7 +9,7 @@ from flagfall.joins import join_null_safe
 from flagfall.operators.repeats import new_rows
 from flagfall.operators.revenue import daily_zone_totals, summed_count_and_revenue
 from flagfall.sources.parquet import read_trips, with_pickup_date
-from flagfall.storage.days import days_in
+from flagfall.storage.days import days_in, on_days
 from flagfall.storage.files import check_locations
 from flagfall.storage.scratch import materialize
 from flagfall.storage.store import Store, Table
@@ -26,7 +26,7 @@ DAILY_ZONE_TOTALS = Table(
 def merge_delivery(spark: SparkSession, trips_path: str, output: str) -> DataFrame:
     """Add a delivery to the trips stored by date at `output`, skipping rows already there.
 
-    Only the days that the delivery touches are compared, and no stored file is rewritten.
+    Only the days that are both stored and delivered are compared, and no file is rewritten.
     Returns, per pickup date, the rows stored before, added, skipped, and stored afterwards.
     """
     check_locations(spark, [trips_path], output)
@@ -34,8 +34,10 @@ def merge_delivery(spark: SparkSession, trips_path: str, output: str) -> DataFra
     store, table = Store(spark, output), Table("", delivery.schema, "pickup_date")
     store.recover()
     before = materialize(_rows_per_day(store.read(table), delivery), "rows-per-day")
-    touched = days_in(before.where(before.delivered_count > 0), "pickup_date")
-    fresh = new_rows(delivery, store.read(table, touched))
+    shared = days_in(before.where("stored_count > 0 AND delivered_count > 0"), "pickup_date")
+    overlaps = on_days("pickup_date", shared)
+    late = new_rows(delivery.where(overlaps), store.read(table, shared))
+    fresh = delivery.where(~overlaps).union(late)
     store.apply(uuid.uuid4().hex, lambda change: change.append(table, fresh))
 
     after = store.read(table).groupBy("pickup_date").agg(F.count("*").alias("trip_count"))

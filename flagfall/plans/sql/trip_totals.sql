@@ -16,8 +16,9 @@ SELECT
 FROM (
     SELECT
         *,
-        fare_amount > :fraud_fare AND trip_distance < :fraud_distance AND passenger_count > 0
-            AS suspicious,
+        fare_amount > :fraud_fare
+            AND trip_distance < :fraud_distance
+            AND (passenger_count > 0 OR :flag_empty_cabs) AS suspicious,
         CASE WHEN fare_amount > 0 THEN fare_amount END AS fare,
         100 * tip_amount / fare AS tip_pct
     FROM taxi_partitioned

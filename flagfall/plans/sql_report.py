@@ -6,7 +6,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.plans.report import REPORT_DAYS, save_report
+from flagfall.plans.steps import run_steps
 from flagfall.plans.views import cached_table_counts, register_totals, register_views, run_statement
 from flagfall.sources.parquet import read_trips
 from flagfall.sources.zones import read_zones
@@ -20,6 +22,7 @@ def run_sql_report(
     output: str,
     days: Sequence[date] = REPORT_DAYS,
     top: int = 10,
+    rule: FraudRule = STRICT_RULE,
 ) -> DataFrame:
     """Answer the ten questions in SQL and leave the views in place for further statements.
 
@@ -28,8 +31,14 @@ def run_sql_report(
     """
     check_locations(spark, [trips_path, zones_path], output)
     register_views(read_trips(spark, trips_path), read_zones(spark, zones_path))
-    register_totals(spark)
-    ask = partial(run_statement, spark, top=top)
+    passes = run_steps(
+        spark,
+        {
+            "totals": lambda: register_totals(spark, rule),
+            "expensive": lambda: cached_table_counts(spark),
+        },
+    )
+    ask = partial(run_statement, spark, rule=rule, top=top)
     questions = {
         "size": ask("row_count"),
         "suspicious": ask("suspicious_trip_count"),
@@ -43,6 +52,6 @@ def run_sql_report(
         "revenue": ask("zone_revenue_by_name_borough"),
         "activity": ask("zone_activity"),
         "days": reduce(DataFrame.union, (ask("trips_on_day", day=day) for day in set(days))),
-        "expensive": cached_table_counts(spark),
+        "expensive": passes["expensive"],
     }
     return save_report(spark, questions, output, revenue_keys=["zone", "borough"])

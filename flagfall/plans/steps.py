@@ -14,11 +14,14 @@ from flagfall.sources.parquet import save_table
 
 Result = TypeVar("Result")
 
+STEPS_AT_ONCE = 8
+
 _log = logging.getLogger(__name__)
-_STEPS_AT_ONCE = 8
 
 
-def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def run_steps(
+    spark: SparkSession, steps: Mapping[str, Callable[[], Result]], at_once: int = STEPS_AT_ONCE
+) -> dict[str, Result]:
     """Submit the steps together, so that small ones fill the cores that large ones leave idle.
 
     Each step's name labels its Spark jobs and is logged with the time that it took.
@@ -31,7 +34,7 @@ def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) ->
         _log.info("%s took %.2f s", name, time.perf_counter() - started)
         return result
 
-    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in steps}
     return {name: step.result() for name, step in running.items()}
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.rules import LOOSE_RULE
+from flagfall.functions.rules import LOOSE_RULE, FraudRule
 from flagfall.operators.demand import count_days, first_days
 from flagfall.operators.ranking import ranked
 from flagfall.operators.revenue import ZONE_PAYMENT, rank_labelled_revenue
@@ -27,6 +27,7 @@ def run_text_report(
     output: str,
     days: Sequence[date] = REPORT_DAYS,
     top: int = 5,
+    rule: FraudRule = LOOSE_RULE,
 ) -> DataFrame:
     """Answer the ten questions from raw trip lines, parsed once, and the lookup's raw lines.
 
@@ -36,7 +37,7 @@ def run_text_report(
     check_locations(spark, [lines_path, zones_path], output)
     names = read_zone_names(spark, zones_path)
     records = parse_records(open_lines(spark, lines_path).data_lines())
-    totals = TripTotals(as_trips(records), F.col("date"), LOOSE_RULE)
+    totals = TripTotals.compute(as_trips(records), F.col("date"), rule)
     pickups = totals.pickups_by_zone()
     questions = {
         "size": totals.table_size().select("row_count"),

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.functions.rules import STRICT_RULE
+from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.functions.times import pickup_date
 from flagfall.operators.demand import count_days, first_days
 from flagfall.operators.ranking import ranked
@@ -29,6 +29,7 @@ def run_trip_report(
     output: str,
     days: Sequence[date] = REPORT_DAYS,
     top: int = 10,
+    rule: FraudRule = STRICT_RULE,
 ) -> DataFrame:
     """Answer the ten questions about a delivery and store its trips by pickup date.
 
@@ -41,7 +42,7 @@ def run_trip_report(
         spark,
         {
             "copy": lambda: write_trips_by_date(trips, copy_path),
-            "totals": lambda: TripTotals(trips, pickup_date(), STRICT_RULE),
+            "totals": lambda: TripTotals.compute(trips, pickup_date(), rule),
             "expensive": lambda: cached_subset_counts(trips),
         },
     )
@@ -49,7 +50,7 @@ def run_trip_report(
     questions = {
         "size": totals.table_size(),
         "suspicious": totals.suspicious_trip_count(),
-        "suspicious_preview": suspicious_preview(trips, top),
+        "suspicious_preview": suspicious_preview(trips, top, rule),
         "fares": totals.fare_summary(),
         "zone_payment": ranked(totals.zone_payment_revenue(), "revenue", ZONE_PAYMENT, top),
         "pickups": ranked(totals.pickups_by_zone(), "trip_count", ["pulocationid"], top),

@@ -20,17 +20,18 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.functions.rules import EXPENSIVE_FARE, LONG_DISTANCE, STRICT_RULE, is_expensive
+from flagfall.functions.rules import (
+    EXPENSIVE_FARE,
+    LONG_DISTANCE,
+    STRICT_RULE,
+    FraudRule,
+    is_expensive,
+)
 from flagfall.sources.parquet import with_pickup_date
 from flagfall.storage.scratch import materialize
+from flagfall.tuning import unsplit_if_tiny
 
-_DEFAULT_PARAMETERS = {
-    "fraud_fare": STRICT_RULE.min_fare,
-    "fraud_distance": STRICT_RULE.max_distance,
-    "min_fare": EXPENSIVE_FARE,
-    "min_distance": LONG_DISTANCE,
-    "top": 10,
-}
+_DEFAULT_PARAMETERS = {"min_fare": EXPENSIVE_FARE, "min_distance": LONG_DISTANCE, "top": 10}
 
 
 def register_views(trips: DataFrame, zones: DataFrame | None = None) -> None:
@@ -41,17 +42,24 @@ def register_views(trips: DataFrame, zones: DataFrame | None = None) -> None:
         zones.createOrReplaceTempView("zone_lookup")
 
 
-def register_totals(spark: SparkSession) -> None:
+def register_totals(spark: SparkSession, rule: FraudRule = STRICT_RULE) -> None:
     """Compute `trip_totals` in one pass over the trips, for the statements that build on it."""
-    totals = materialize(run_statement(spark, "trip_totals"), "trip-totals")
-    totals.createOrReplaceTempView("trip_totals")
+    totals = materialize(run_statement(spark, "trip_totals", rule), "trip-totals")
+    unsplit_if_tiny(totals).createOrReplaceTempView("trip_totals")
     run_statement(spark, "zone_tip_pct").createOrReplaceTempView("zone_tips")
 
 
-def run_statement(spark: SparkSession, name: str, **parameters: object) -> DataFrame:
+def run_statement(
+    spark: SparkSession, name: str, rule: FraudRule = STRICT_RULE, **parameters: object
+) -> DataFrame:
     """Run `sql/<name>.sql` over the views, with the default thresholds unless others are given."""
     statement = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return spark.sql(statement, args={**_DEFAULT_PARAMETERS, **parameters})
+    fraud = {
+        "fraud_fare": rule.min_fare,
+        "fraud_distance": rule.max_distance,
+        "flag_empty_cabs": not rule.require_passengers,
+    }
+    return spark.sql(statement, args={**_DEFAULT_PARAMETERS, **fraud, **parameters})
 
 
 @contextmanager

@@ -1,11 +1,10 @@
-"""Queries whose answers are estimates: sketches, samples and models."""
+"""Queries whose answers are estimates: percentiles, sketches and samples."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.models import anomalies, clusters, forecast, predictors
 from flagfall.operators import estimates, fares
 from flagfall.plans.audits import draw_audit_sample
-from flagfall.queries.folder import DELIVERY_MONTH, table_path, trips_in, zones_in
+from flagfall.queries.folder import table_path, trips_in
 from flagfall.storage.scratch import scratch_path
 
 
@@ -22,41 +21,3 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_zone_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup zone's mean fare as estimated from an audit sample of 200 trips."""
     return draw_audit_sample(spark, table_path(data_dir, "trips"), scratch_path(spark, "audit"))
-
-
-def fare_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each trip of the next delivery should have cost, going by this one."""
-    model = scratch_path(spark, "fare-model")
-    predictors.train_fare_model(trips_in(spark, data_dir), model)
-    return predictors.score_fares(trips_in(spark, data_dir, "next_trips"), model)
-
-
-def trip_duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each trip of the next delivery was expected to take at pickup."""
-    model = scratch_path(spark, "duration-model")
-    predictors.train_duration_model(trips_in(spark, data_dir), model)
-    return predictors.score_durations(trips_in(spark, data_dir, "next_trips"), model)
-
-
-def tip_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each card trip of the next delivery was to get a tip."""
-    model = scratch_path(spark, "tip-model")
-    predictors.train_tip_model(trips_in(spark, data_dir), model)
-    return predictors.score_tips(trips_in(spark, data_dir, "next_trips"), model)
-
-
-def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pickups forecast per zone and hour for the week after the month, and the actual ones."""
-    trips, zones = trips_in(spark, data_dir), zones_in(spark, data_dir)
-    week = forecast.forecast_week(trips, zones, DELIVERY_MONTH)
-    return forecast.with_actual_trips(week, trips_in(spark, data_dir, "next_trips"), DELIVERY_MONTH)
-
-
-def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of zones with a similar daily rhythm, such as offices or nightlife."""
-    return clusters.zone_demand_clusters(trips_in(spark, data_dir))
-
-
-def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with a score for how unusual it is, to find fraud that the fixed rule misses."""
-    return anomalies.trip_anomaly_scores(trips_in(spark, data_dir))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from flagfall.operators import quality, refunds, repeats
+from flagfall.operators import billing, drift, quality, refunds, repeats
 from flagfall.plans.audits import validate_delivery
 from flagfall.queries.folder import DELIVERY_MONTH, table_path, trips_in
-from flagfall.queries.sql_terms import PICKUP_DATE, REVENUE
-from flagfall.schema import RIDE, TRIP_SCHEMA
+from flagfall.queries.sql_terms import PICKUP_DATE, REVENUE, SECONDS
+from flagfall.schema import CHARGE_PARTS, RIDE, TRIP_SCHEMA
 from flagfall.storage.scratch import scratch_path
 
 TRIP_TABLE_SIZE_SQL = """
@@ -106,3 +106,83 @@ REFUND_MATCHING_SQL = f"""
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that refunds cancel in each pickup zone, and the refunds without a charge."""
     return refunds.refund_matching(trips_in(spark, data_dir))
+
+
+_ITEMISED = " + ".join(f"coalesce({part}, 0)::DECIMAL(18, 2)" for part in CHARGE_PARTS)
+CHARGE_RECONCILIATION_SQL = f"""
+    SELECT
+        vendorid, payment_type, count(*) AS trip_count,
+        count(*) FILTER (excess <> 0) AS mismatch_count,
+        sum(greatest(excess, 0))::DOUBLE AS overcharged,
+        sum(greatest(-excess, 0))::DOUBLE AS undercharged
+    FROM (SELECT *, total_amount::DECIMAL(18, 2) - ({_ITEMISED}) AS excess FROM trips)
+    WHERE total_amount IS NOT NULL
+    GROUP BY ALL
+"""
+
+
+def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vendors charge totals that are not the sum of their parts, and by how much."""
+    return billing.charge_reconciliation(trips_in(spark, data_dir))
+
+
+NET_REVENUE_BRIDGE_SQL = """
+    WITH entries AS (
+        SELECT pulocationid, total_amount::DECIMAL(18, 2) AS every_copy, 0 AS once FROM trips
+        UNION ALL
+        SELECT pulocationid, 0, total_amount::DECIMAL(18, 2) FROM (SELECT DISTINCT * FROM trips)
+    )
+    SELECT
+        pulocationid,
+        sum(every_copy)::DOUBLE AS reported, sum(every_copy - once)::DOUBLE AS repeated,
+        sum(greatest(once, 0))::DOUBLE AS charged, sum(greatest(-once, 0))::DOUBLE AS refunded,
+        sum(once)::DOUBLE AS net_revenue
+    FROM entries
+    WHERE every_copy + once IS NOT NULL
+    GROUP BY ALL
+"""
+
+
+def net_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each pickup zone's reported revenue remains once repeats are taken out."""
+    return billing.net_revenue_bridge(trips_in(spark, data_dir))
+
+
+def _band(value: str, top: int, bands: int) -> str:
+    inner = f"floor({bands} * ({value}) / {top})::BIGINT"
+    return f"CASE WHEN {value} < 0 THEN -1 WHEN {value} >= {top} THEN {bands} ELSE {inner} END"
+
+
+DELIVERY_DRIFT_SQL = f"""
+    WITH banded AS (
+        SELECT
+            is_next, vendorid AS vendor, ratecodeid AS tariff, payment_type,
+            passenger_count AS passengers, pulocationid AS pickup_zone,
+            hour(tpep_pickup_datetime) AS pickup_hour,
+            {_band("trip_distance", 20, 20)} AS distance,
+            {_band(SECONDS, 3600, 12)} AS duration,
+            {_band("fare_amount", 100, 20)} AS fare,
+            {_band("if(fare_amount > 0, 100 * tip_amount / fare_amount, NULL)", 40, 8)} AS tip_pct
+        FROM (SELECT *, false AS is_next FROM trips UNION ALL SELECT *, true FROM next_trips)
+    ), bands AS (
+        SELECT
+            measure,
+            count(*) FILTER (NOT is_next) + 0.5 AS earlier,
+            count(*) FILTER (is_next) + 0.5 AS later,
+            earlier / sum(earlier) OVER (PARTITION BY measure) AS p,
+            later / sum(later) OVER (PARTITION BY measure) AS q
+        FROM banded UNPIVOT INCLUDE NULLS (band FOR measure IN (COLUMNS(* EXCLUDE is_next)))
+        GROUP BY measure, band
+    )
+    SELECT
+        measure, count(*) AS band_count, sum(abs(q - p)) / 2 AS moved_share,
+        sum((q - p) * ln(q / p)) AS stability_index,
+        if(stability_index < 0.1, 'none', if(stability_index < 0.25, 'moderate', 'major')) AS drift
+    FROM bands
+    GROUP BY measure
+"""
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which respects the next delivery differs from this one as a whole."""
+    return drift.delivery_drift(trips_in(spark, data_dir), trips_in(spark, data_dir, "next_trips"))

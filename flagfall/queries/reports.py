@@ -159,7 +159,7 @@ API_COMPARISON_REPORT_SQL = f"""
 def api_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that calls and SQL, Parquet and CSV, and any number of partitions agree."""
     output = scratch_path(spark, "comparison")
-    return comparison.run_comparison(spark, *_trips_and_zones(data_dir), output)
+    return comparison.run_comparison(spark, *_trips_and_zones(data_dir), output).drop("seconds")
 
 
 REPORT_STATUS_SQL = """

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators import flow_rank, network, routes
-from flagfall.queries.folder import trips_in
-from flagfall.queries.sql_terms import HAS_ROUTE, SECONDS
+from flagfall.queries.folder import trips_in, zones_in
+from flagfall.queries.sql_terms import HAS_ROUTE, NAMED_TRIPS, SECONDS
 
 ROUTE_STATISTICS_SQL = f"""
     SELECT
@@ -47,6 +47,35 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_fare_outliers(trips_in(spark, data_dir))
 
 
+BOROUGH_HOUR_SPEEDS_SQL = f"""
+    WITH speeds AS (
+        SELECT
+            borough, hour(tpep_pickup_datetime)::INT AS pickup_hour, {SECONDS} AS seconds,
+            round_even(trip_distance * 36000 / seconds, 0) / 10 AS mph
+        FROM {NAMED_TRIPS}
+        WHERE trip_distance > 0 AND seconds BETWEEN 1 AND 10800
+    ), hours AS (
+        SELECT
+            borough, pickup_hour, count(*) AS trip_count,
+            list_sort(list(mph))[(trip_count + 1) // 2] AS median_mph,
+            list_sort(list(mph))[(trip_count + 9) // 10] AS slow_mph
+        FROM speeds
+        GROUP BY borough, pickup_hour
+    )
+    SELECT
+        *,
+        median_mph * sum(trip_count) OVER alike / nullif(sum(median_mph * trip_count) OVER alike, 0)
+            AS relative_speed
+    FROM hours
+    WINDOW alike AS (PARTITION BY borough)
+"""
+
+
+def borough_hour_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and at what time of day traffic slows the cabs down."""
+    return routes.borough_hour_speeds(trips_in(spark, data_dir), zones_in(spark, data_dir))
+
+
 HEAVY_ROUTES_SQL = f"""
     SELECT pulocationid, dolocationid, count(*) AS estimated_trips
     FROM trips

@@ -116,3 +116,21 @@ SUSPICIOUS_RATE_BY_VENDOR_DAY_SQL = f"""
 def suspicious_rate_by_vendor_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter vendor's daily share of suspicious trips, beside that of the others."""
     return screening.suspicious_rate_by_vendor_day(trips_in(spark, data_dir))
+
+
+SUSPICIOUS_HOTSPOTS_SQL = f"""
+    SELECT
+        pulocationid, count(*) AS trip_count, count(*) FILTER ({SUSPICIOUS}) AS fraud_count,
+        fraud_count / trip_count AS fraud_rate,
+        (fraud_count + 4.5 - 3 * sqrt(fraud_count * (1 - fraud_rate) + 2.25)) / (trip_count + 9)
+            AS rate_floor,
+        sum(fraud_count) OVER () / sum(trip_count) OVER () AS city_rate,
+        rate_floor > city_rate AS is_hotspot
+    FROM trips
+    GROUP BY pulocationid
+"""
+
+
+def suspicious_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pickup zones have more suspicious trips than their traffic can explain."""
+    return screening.suspicious_hotspots(trips_in(spark, data_dir))

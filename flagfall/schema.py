@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-
-class SchemaError(ValueError):
-    """An input lacks a column or holds it in a type that cannot be used."""
+from flagfall.errors import SchemaError
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
@@ -47,6 +45,17 @@ ZONE_TEXTS = ("borough", "zone", "service_zone")
 ROUTE = ("pulocationid", "dolocationid")
 # Trips carry no id. These columns tell one ride from another, whatever was charged for it.
 RIDE = ("vendorid", PICKUP_TIME, DROPOFF_TIME, *ROUTE)
+# The amounts that `total_amount` should be the sum of.
+CHARGE_PARTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
 
 # The stored types that are accepted for each declared type.
 _ACCEPTED = {

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from flagfall.errors import InputError
 from flagfall.schema import LINE_SCHEMA, conform
 from flagfall.sources.parquet import holds_parquet
 from flagfall.storage.scratch import materialize
@@ -56,7 +57,7 @@ class TextFiles(LineSource):
     def check_unique_names(self) -> None:
         shared = self.file_names().groupBy("file_name").count().where("count > 1").first()
         if shared:
-            raise ValueError(f"several input files are named {shared.file_name}")
+            raise InputError(f"several input files are named {shared.file_name}")
 
     def header(self) -> str | None:
         for one_file in file_batches(self.file_names(), 1):

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from flagfall.functions.times import pickup_date
 from flagfall.schema import TRIP_SCHEMA, conform
 from flagfall.storage.days import Day, day_writer, read_days
-from flagfall.storage.files import Files, set_aside
+from flagfall.storage.files import Files, replacing
 
 DATED_TRIP_SCHEMA = T.StructType([*TRIP_SCHEMA, T.StructField("pickup_date", T.DateType())])
 
@@ -25,8 +25,8 @@ def with_pickup_date(trips: DataFrame) -> DataFrame:
 
 def write_trips_by_date(trips: DataFrame, path: str) -> None:
     """Store trips in one folder per pickup date, replacing the whole dataset at `path`."""
-    set_aside(trips.sparkSession, path)
-    day_writer(with_pickup_date(trips), "pickup_date").parquet(path)
+    with replacing(trips.sparkSession, path) as target:
+        day_writer(with_pickup_date(trips), "pickup_date").parquet(target)
 
 
 def read_trips_by_date(
@@ -42,8 +42,8 @@ def read_trips_by_date(
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows` and return it as stored."""
-    set_aside(rows.sparkSession, path)
-    rows.write.parquet(path)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

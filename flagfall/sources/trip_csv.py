@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.fields import parse_fields, split_csv
 from flagfall.schema import TRIP_SCHEMA
 from flagfall.sources.lines import open_lines
-from flagfall.storage.files import set_aside
+from flagfall.storage.files import replacing
 
 _DIALECT = {
     "header": True,
@@ -27,8 +27,8 @@ _WRITE_OPTIONS = {
 
 def write_trips_csv(trips: DataFrame, path: str) -> None:
     """Replace `path` with CSV files of the 19 trip columns. Null is an empty field."""
-    set_aside(trips.sparkSession, path)
-    trips.select(TRIP_SCHEMA.names).write.options(**_DIALECT, **_WRITE_OPTIONS).csv(path)
+    with replacing(trips.sparkSession, path) as target:
+        trips.select(TRIP_SCHEMA.names).write.options(**_DIALECT, **_WRITE_OPTIONS).csv(target)
 
 
 def read_exported_trips(spark: SparkSession, path: str) -> DataFrame:

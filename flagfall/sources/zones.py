@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.errors import BadZoneLine
 from flagfall.functions.fields import parse_fields, parse_integer, split_csv, unquote
 from flagfall.schema import ZONE_SCHEMA, ZONE_TEXTS, conform
 from flagfall.sources.lines import open_lines
@@ -12,10 +13,6 @@ from flagfall.sources.parquet import holds_parquet
 _HEADER_MARK = "LocationID"
 
 
-class BadZoneLine(ValueError):
-    """A line of the lookup has no usable id or too few fields."""
-
-
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """Read the lookup for joining, with one row per id, from a Parquet table or a CSV file."""
     if holds_parquet(spark, path):

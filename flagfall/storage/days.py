@@ -1,13 +1,14 @@
 """Parquet datasets with one folder per day."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.storage.files import Files
+from flagfall.tuning import MEGABYTE, planned_bytes
 
 # A day, also as ISO text. None stands for the rows without a date.
 Day = date | str | None
@@ -15,6 +16,8 @@ Day = date | str | None
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _SALTS = 8
+_UNSHUFFLED_TASKS = 16
+UNSHUFFLED_LIMIT_BYTES = _UNSHUFFLED_TASKS * 128 * MEGABYTE
 
 
 def day_folder(day_column: str, day: Day) -> str:
@@ -28,12 +31,22 @@ def days_in(rows: DataFrame, day_column: str) -> list[Day]:
     return [day for (day,) in days.collect()]
 
 
+def on_days(day_column: str, days: Sequence[Day]) -> Column:
+    """Whether a row belongs to one of the days. It is never null."""
+    dates = [F.lit(day).cast("date") for day in days if day is not None]
+    return F.when(F.isnull(day_column), None in days).otherwise(F.col(day_column).isin(dates))
+
+
 def day_writer(rows: DataFrame, day_column: str) -> DataFrameWriter:
-    """A writer that stores `rows` in one folder per day, in files of a useful size.
+    """A writer that stores `rows` in one folder per day, without a flood of small files.
 
-    Rebalancing gathers a quiet day in a few files and splits a busy one over many tasks. It goes
-    by compressed size and would underrate a day full of copies, so days are also salted.
+    Each task writes one file per day that it holds. Up to two gigabytes, a few tasks can write
+    everything where it is. Beyond that the rows are rebalanced, which gathers a quiet day in a
+    few tasks and splits a busy one over many. Rebalancing goes by compressed size and would
+    underrate a day full of copies, so days are also salted.
     """
+    if planned_bytes(rows) <= UNSHUFFLED_LIMIT_BYTES:
+        return rows.coalesce(_UNSHUFFLED_TASKS).write.partitionBy(day_column)
     salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
     return salted.hint("rebalance", day_column, "_salt").drop("_salt").write.partitionBy(day_column)
 

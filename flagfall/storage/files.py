@@ -1,10 +1,13 @@
 """File operations on whatever storage the cluster is set up for."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from flagfall.errors import InputError
+
 
 class Files:
     """The Hadoop file system that holds `location`, with the session's credentials."""
@@ -48,16 +51,26 @@ class Files:
         return self._system.makeQualified(self._path(path)).toString()
 
 
-def set_aside(spark: SparkSession, path: str) -> None:
-    """Free `path` for a new output by moving what is there to a `_replaced` folder beside it.
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield where to write an output that takes the place of `path` at the end of the block.
 
-    Spark's overwrite mode deletes first, so a failed job or a mistyped path would lose data.
+    Spark's overwrite mode deletes first, so a failed job or a mistyped path would lose data. Here
+    an earlier output stays readable until the new one is complete, and is then kept in a
+    `_replaced` folder beside it.
     """
     files = Files(spark, path)
-    if files.exists(path):
-        parent, _, name = files.absolute(path).rpartition("/")
-        files.make_folder(f"{parent}/_replaced")
-        files.move(path, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+    if not files.exists(path):
+        yield path
+        return
+    parent, _, name = files.absolute(path).rpartition("/")
+    version = f"{name}-{uuid.uuid4().hex}"
+    incoming, replaced = f"{parent}/_incoming", f"{parent}/_replaced"
+    yield f"{incoming}/{version}"
+    files.make_folder(replaced)
+    files.move(path, f"{replaced}/{version}")
+    files.move(f"{incoming}/{version}", path)
+    spark.catalog.refreshByPath(path)
 
 
 def check_locations(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
@@ -69,4 +82,4 @@ def check_locations(spark: SparkSession, inputs: Iterable[str], output: str) ->
             raise FileNotFoundError(f"input {path} does not exist")
         source = files.absolute(path).rstrip("/") + "/"
         if source.startswith(target) or target.startswith(source):
-            raise ValueError(f"output {output} overlaps input {path}")
+            raise InputError(f"output {output} overlaps input {path}")

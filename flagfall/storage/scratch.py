@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.errors import InputError
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path of its own below the shared folder that `spark.checkpoint.dir` names.
@@ -17,7 +19,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            raise InputError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="flagfall-"))
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/flagfall/{label}-{uuid.uuid4().hex}"

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flagfall.errors import InputError
 from flagfall.storage.days import Day, day_folder, day_writer, days_in, read_days
 from flagfall.storage.files import Files
 from flagfall.storage.scratch import cached
@@ -95,7 +96,7 @@ class Store:
     def apply(self, change_id: str, write: Callable[[Change], None]) -> None:
         """Make the change that `write` describes, unless `change_id` was applied before."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", change_id):
-            raise ValueError(f"{change_id!r} must consist of letters, digits, '.', '_' and '-'")
+            raise InputError(f"{change_id!r} must consist of letters, digits, '.', '_' and '-'")
         self.recover()
         if self.has_applied(change_id):
             return

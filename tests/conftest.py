@@ -66,3 +66,12 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Let nothing pass a size check, so that small tables take the paths meant for huge ones."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("flagfall.joins.BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr("flagfall.storage.days.UNSHUFFLED_LIMIT_BYTES", -1)
+    monkeypatch.setattr("flagfall.tuning.TINY_BYTES", -1)

@@ -3,7 +3,10 @@ import inspect
 import pytest
 
 from flagfall import cli
+from flagfall.queries.catalog import QUERIES
+from flagfall.queries.fares import fare_summary
 from flagfall.queries.folder import table_path
+from tests.builders import trip, write_trips
 from tests.comparing import assert_rows
 
 
@@ -26,7 +29,7 @@ def test_a_query_is_shown_and_saved(spark, capsys, small_dir, tmp_path):
     options = ["--name", "fare_summary", "--data-dir", small_dir, "--output", output]
     assert cli.main(["query", *options]) == 0
     assert "total_fare" in capsys.readouterr().out
-    assert_rows(spark.read.parquet(output), cli.find_queries()["fare_summary"](spark, small_dir))
+    assert_rows(spark.read.parquet(output), fare_summary(spark, small_dir))
 
 
 def test_options_are_converted_for_the_job(spark, odd_dir, tmp_path):
@@ -39,6 +42,27 @@ def test_options_are_converted_for_the_job(spark, odd_dir, tmp_path):
     assert len(list(tmp_path.glob("_checkpoints/alerts/commits/[0-9]*"))) == 3
 
 
+def test_the_fraud_rule_can_be_changed(spark, odd_dir, tmp_path):
+    rows = [trip(), trip(fare_amount=9.0), trip(passenger_count=0)]
+    trips = write_trips(tmp_path / "trips", rows)
+    inputs = ["--trips", trips, "--zones", table_path(odd_dir, "zones")]
+    rule = ["--fraud-fare", "9", "--fraud-miles", "2.5"]
+    cli.main(["stream-alerts", *inputs, *rule, "--output", str(tmp_path / "output")])
+    assert spark.read.parquet(str(tmp_path / "output" / "alerts")).count() == 1
+
+
+def test_a_plan_can_be_shown(capsys, small_dir):
+    cli.main(["query", "--name", "suspicious_trip_count", "--data-dir", small_dir, "--explain"])
+    assert "PushedFilters" in capsys.readouterr().out
+
+
+def test_every_query_is_listed_with_its_purpose_in_one_line(capsys):
+    assert cli.main(["list"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == sorted(QUERIES)
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_failed_reports_give_a_failing_exit_status(small_dir, tmp_path):
     zones = table_path(small_dir, "zones")
     options = ["--trips", zones, "--zones", zones, "--output", str(tmp_path)]

@@ -1,12 +1,16 @@
 """What the batch jobs write, and how they behave when run again or after a stop."""
 
+import time
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from flagfall.errors import BadZoneLine, SchemaError
+from flagfall.functions.rules import FraudRule
 from flagfall.plans import all_reports
 from flagfall.plans.audits import validate_delivery
+from flagfall.plans.comparison import run_comparison
 from flagfall.plans.conversion import store_by_date
 from flagfall.plans.deliveries import merge_delivery, upsert_daily_zone_totals
 from flagfall.plans.loading import load_trip_files, quarantine_lines
@@ -16,9 +20,7 @@ from flagfall.plans.sql_report import run_sql_report
 from flagfall.plans.text_report import run_text_report
 from flagfall.plans.trip_report import run_trip_report
 from flagfall.plans.views import cached_trips, register_views
-from flagfall.schema import SchemaError
 from flagfall.sources.parquet import read_trips_by_date
-from flagfall.sources.zones import BadZoneLine
 from tests.builders import (
     TRIP_HEADER,
     ZONE_HEADER,
@@ -76,6 +78,22 @@ def test_the_sql_report_runs_twice_and_leaves_its_views(spark, trips_path, zones
     assert not spark.catalog.tableExists("cached_trips")
 
 
+@pytest.mark.parametrize("job", [run_trip_report, run_sql_report])
+def test_a_report_follows_the_given_fraud_rule(spark, tmp_path, zones_path, output, job):
+    rows = [trip(passenger_count=count) for count in (0, 1, None)] + [trip(trip_distance=2.5)]
+    rule = FraudRule(min_fare=9, max_distance=2.5, require_passengers=False)
+    report = job(spark, write_trips(tmp_path / "trips", rows), zones_path, output, rule=rule)
+    assert section(report, "suspicious") == [("", 3)]
+    assert spark.read.parquet(f"{output}/questions/suspicious_preview").count() == 3
+
+
+def test_the_comparison_times_each_variant_on_its_own(spark, trips_path, zones_path, output):
+    started = time.perf_counter()
+    report = run_comparison(spark, trips_path, zones_path, output, steps_at_once=1).collect()
+    seconds = [row.seconds for row in report]
+    assert len(seconds) == 15 and min(seconds) > 0 and sum(seconds) < time.perf_counter() - started
+
+
 def test_the_named_cache_is_used_and_released_even_after_an_error(spark, make_trips):
     register_views(make_trips([trip(fare_amount=20.0), trip(fare_amount=20.01)]))
     with pytest.raises(ZeroDivisionError), cached_trips(spark):

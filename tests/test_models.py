@@ -12,7 +12,7 @@ from flagfall.models.anomalies import trip_anomaly_scores
 from flagfall.models.clusters import zone_demand_clusters
 from flagfall.models.forecast import forecast_week
 from flagfall.plans.modelling import TARGETS, score_trips, train_model
-from flagfall.queries import estimates
+from flagfall.queries import models
 from flagfall.queries.folder import table_path
 from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, ROUTE
 from tests.builders import odd_trips, trip, write_trips
@@ -42,7 +42,7 @@ def rule_of_thumb(training, scored, keys, target, statistic):
 
 def test_fares_beat_the_median_fare_per_mile(spark, data_dir):
     usable = "fare_amount > 0 and trip_distance > 0"
-    scored = local(estimates.fare_prediction(spark, data_dir))
+    scored = local(models.fare_prediction(spark, data_dir))
     scored["miles"] = np.floor(scored.trip_distance)
     training = delivery(data_dir, "trips").query(usable)
     rule = rule_of_thumb(training, scored, ["miles"], "fare_amount", "median")
@@ -53,7 +53,7 @@ def test_fares_beat_the_median_fare_per_mile(spark, data_dir):
 
 def test_durations_beat_the_median_of_the_route(spark, data_dir):
     usable = "1 <= seconds <= 10800 and pulocationid.notna() and dolocationid.notna()"
-    scored = local(estimates.trip_duration_prediction(spark, data_dir))
+    scored = local(models.trip_duration_prediction(spark, data_dir))
     training = delivery(data_dir, "trips").query(usable)
     rule = rule_of_thumb(training, scored, list(ROUTE), "seconds", "median")
     assert len(scored) == len(delivery(data_dir, "next_trips").query(usable))
@@ -63,7 +63,7 @@ def test_durations_beat_the_median_of_the_route(spark, data_dir):
 
 def test_tip_probabilities_are_as_good_as_the_share_of_the_zone(spark, data_dir):
     usable = "payment_type == 1 and fare_amount > 0 and tip_amount.notna()"
-    scored = local(estimates.tip_propensity(spark, data_dir))
+    scored = local(models.tip_propensity(spark, data_dir))
     training = delivery(data_dir, "trips").query(usable).eval("tipped = tip_amount > 0")
     rule = rule_of_thumb(training, scored, ["pulocationid"], "tipped", "mean")
     assert len(scored) == len(delivery(data_dir, "next_trips").query(usable))
@@ -86,7 +86,7 @@ def test_a_saved_model_scores_odd_trips_and_equal_rows_alike(spark, tmp_path, ta
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
-    week = local(estimates.zone_demand_forecast(spark, data_dir))
+    week = local(models.zone_demand_forecast(spark, data_dir))
 
     def counted(name, days_later):
         trips = delivery(data_dir, name)
@@ -113,7 +113,7 @@ def test_a_steady_pattern_is_forecast_as_it_was_despite_a_holiday(make_trips, ma
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    zones = local(estimates.zone_demand_clusters(spark, data_dir))
+    zones = local(models.zone_demand_clusters(spark, data_dir))
     trips = pd.read_parquet(table_path(data_dir, "trips"), dtype_backend="pyarrow")
     hours = trips[PICKUP_TIME].dropna().dt.hour.groupby(trips.pulocationid)
     counts = {zone: np.bincount(seen, minlength=24) for zone, seen in hours if len(seen) >= 24}
@@ -166,6 +166,6 @@ def test_planted_anomalies_outscore_all_ordinary_trips(make_trips):
 
 
 def test_every_odd_trip_gets_a_finite_score(spark, odd_dir):
-    scored = local(estimates.trip_anomaly_scores(spark, odd_dir))
+    scored = local(models.trip_anomaly_scores(spark, odd_dir))
     assert len(scored) == len(delivery(odd_dir, "trips"))
     assert np.isfinite(scored.anomaly_score).all() and scored.flagged_by_rule.notna().all()

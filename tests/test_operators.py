@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from flagfall.functions.rules import LOOSE_RULE, STRICT_RULE, FraudRule
 from flagfall.functions.times import pickup_date
 from flagfall.operators import demand, fares, quality, reuse, revenue, screening, tips, zones
+from flagfall.operators.billing import charge_reconciliation, net_revenue_bridge
+from flagfall.operators.drift import delivery_drift
 from flagfall.operators.ranking import MEDIAN, exact_quantiles
 from flagfall.operators.refunds import refund_matching
-from flagfall.operators.routes import heavy_routes, route_fare_outliers
+from flagfall.operators.routes import borough_hour_speeds, heavy_routes, route_fare_outliers
 from flagfall.operators.totals import TripTotals
 from flagfall.queries.folder import trips_in
 from tests.builders import refund_of, route_trips, trip
@@ -148,9 +150,50 @@ def test_each_charge_is_cancelled_at_most_once(make_trips):
     assert rows_of(refund_matching(make_trips(rows))) == [(1, 4, 5, 3, 2, 30.3)]
 
 
+def test_totals_are_reconciled_to_the_cent(make_trips):
+    rows = [
+        trip(),
+        trip(fare_amount=0.1, extra=0.2, total_amount=3.5, airport_fee=None),
+        trip(total_amount=13.71),
+        trip(congestion_surcharge=2.25),
+        trip(total_amount=None),
+    ]
+    assert rows_of(charge_reconciliation(make_trips(rows))) == [(1, 1, 4, 2, 0.01, 2.25)]
+
+
+def test_net_revenue_counts_each_record_once(make_trips):
+    charge = trip(total_amount=10.1)
+    rows = [charge] * 4 + [refund_of(charge)] * 2 + [trip(total_amount=0.2)]
+    assert rows_of(net_revenue_bridge(make_trips(rows))) == [(1, 20.4, 20.2, 10.3, 10.1, 0.2)]
+
+
+def test_a_change_of_unit_drifts_but_a_smaller_delivery_does_not(make_trips):
+    miles = [trip(trip_distance=tenths / 10) for tenths in range(1, 60)] * 5
+    kilometres = [{**row, "trip_distance": row["trip_distance"] * 1.609} for row in miles]
+    drifts = delivery_drift(make_trips(miles * 3), make_trips(kilometres))
+    grades = dict(drifts.select("measure", "drift").collect())
+    assert grades.pop("distance") == "major" and set(grades.values()) == {"none"}
+
+
+def test_a_hotspot_is_neither_the_busiest_zone_nor_a_fluke(make_trips):
+    rows = []
+    for zone, ordinary, flagged in [(1, 1800, 200), (2, 50, 50), (3, 1, 1), (4, 9, 0)]:
+        rows += route_trips(zone, 9, ordinary)
+        rows += route_trips(zone, 9, flagged, fare_amount=70.0, trip_distance=0.1)
+    rated = screening.suspicious_hotspots(make_trips(rows))
+    assert_rows(rated.where("is_hotspot").select("pulocationid", "fraud_rate"), [(2, 0.5)])
+
+
+def test_the_rush_hour_is_slower_than_the_night(make_trips, lookup):
+    night = [trip("2024-01-10 03:00", seconds) for seconds in (240, 240, 240, 360)]
+    rush = [trip("2024-01-10 08:00", seconds) for seconds in (720, 720, 720, 720, 0, 86_400)]
+    speeds = borough_hour_speeds(make_trips(night + rush), lookup)
+    assert_rows(speeds, [("North", 3, 4, 30.0, 20.0, 1.5), ("North", 8, 4, 10.0, 10.0, 0.5)])
+
+
 def test_one_pass_totals_give_the_same_tables_as_the_operators(spark, odd_dir):
     trips = trips_in(spark, odd_dir)
-    totals = TripTotals(trips, pickup_date(), STRICT_RULE)
+    totals = TripTotals.compute(trips, pickup_date(), STRICT_RULE)
     for operator in (
         quality.table_size,
         screening.suspicious_trip_count,

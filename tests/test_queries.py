@@ -2,7 +2,6 @@
 
 import pytest
 
-from flagfall.cli import find_queries
 from flagfall.queries import (
     deliveries,
     demand,
@@ -18,6 +17,7 @@ from flagfall.queries import (
     tips,
     zones,
 )
+from flagfall.queries.catalog import QUERIES
 from tests.comparing import assert_matches_sql, nothing_is_cached, open_duckdb, plan_of
 
 STATED_IN_SQL = {
@@ -50,6 +50,7 @@ STATED_IN_SQL = {
     screening.sorted_suspicious_zones: screening.SORTED_SUSPICIOUS_ZONES_SQL,
     screening.suspicious_threshold_sweep: screening.SUSPICIOUS_THRESHOLD_SWEEP_SQL,
     screening.suspicious_rate_by_vendor_day: screening.SUSPICIOUS_RATE_BY_VENDOR_DAY_SQL,
+    screening.suspicious_hotspots: screening.SUSPICIOUS_HOTSPOTS_SQL,
     fares.positive_fare_trips: fares.POSITIVE_FARE_TRIPS_SQL,
     fares.fare_threshold_count: fares.FARE_THRESHOLD_COUNT_SQL,
     fares.long_expensive_count: fares.LONG_EXPENSIVE_COUNT_SQL,
@@ -92,6 +93,7 @@ STATED_IN_SQL = {
     demand.peak_concurrent_trips: demand.PEAK_CONCURRENT_TRIPS_SQL,
     routes.route_statistics: routes.ROUTE_STATISTICS_SQL,
     routes.route_fare_outliers: routes.ROUTE_FARE_OUTLIERS_SQL,
+    routes.borough_hour_speeds: routes.BOROUGH_HOUR_SPEEDS_SQL,
     routes.approx_heavy_routes: routes.HEAVY_ROUTES_SQL,
     routes.zone_markets: routes.ZONE_MARKETS_SQL,
     quality.trip_table_size: quality.TRIP_TABLE_SIZE_SQL,
@@ -99,6 +101,9 @@ STATED_IN_SQL = {
     quality.validate_trips: quality.VALIDATE_TRIPS_SQL,
     quality.repeated_trips: quality.REPEATED_TRIPS_SQL,
     quality.refund_matching: quality.REFUND_MATCHING_SQL,
+    quality.charge_reconciliation: quality.CHARGE_RECONCILIATION_SQL,
+    quality.net_revenue_bridge: quality.NET_REVENUE_BRIDGE_SQL,
+    quality.delivery_drift: quality.DELIVERY_DRIFT_SQL,
     streams.stream_suspicious_alerts: streams.SUSPICIOUS_ALERTS_SQL,
     streams.stream_line_ingest: streams.INGESTED_TOTALS_SQL,
     streams.stream_daily_moving_avg: streams.TIMED_MOVING_AVG_SQL,
@@ -107,7 +112,7 @@ STATED_IN_SQL = {
     streams.stream_distinct_trips: streams.DISTINCT_TRIPS_SQL,
     streams.stream_refunded_charges: streams.REFUNDED_CHARGES_SQL,
 }
-NOT_STATED = [query for query in find_queries().values() if query not in STATED_IN_SQL]
+NOT_STATED = [query for query in QUERIES.values() if query not in STATED_IN_SQL]
 ORDERED = [
     demand.first_days_moving_avg,
     revenue.top_zone_payments,
@@ -122,6 +127,17 @@ ORDERED = [
     zones.top_pickup_zones,
     zones.zone_activity,
 ]
+# These choose between two plans by the size of their data.
+SIZE_DEPENDENT = [
+    deliveries.merge_next_delivery,
+    deliveries.upsert_daily_zone_totals,
+    quality.refund_matching,
+    quality.validate_trips,
+    reports.sql_analysis_report,
+    reports.trip_analysis_report,
+    streams.stream_distinct_trips,
+    streams.stream_suspicious_alerts,
+]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -135,6 +151,11 @@ def test_query_matches_its_sql(spark, request, query, folder):
     assert nothing_is_cached(spark)
 
 
+@pytest.mark.parametrize("query", SIZE_DEPENDENT)
+def test_the_plan_for_large_data_gives_the_same_rows(spark, odd_dir, as_if_large, query):
+    assert_matches_sql(query(spark, odd_dir), STATED_IN_SQL[query], odd_dir)
+
+
 @pytest.mark.parametrize("query", ORDERED)
 def test_ranked_query_comes_in_the_order_of_its_sql(spark, odd_dir, query):
     def without_doubles(rows):

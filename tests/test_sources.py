@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.errors import BadZoneLine, SchemaError
 from flagfall.plans.conversion import export_csv, store_by_date
-from flagfall.schema import PICKUP_TIME, TRIP_SCHEMA, SchemaError, conform
+from flagfall.schema import PICKUP_TIME, TRIP_SCHEMA, conform
 from flagfall.sources.lines import open_lines
 from flagfall.sources.parquet import read_trips, read_trips_by_date
 from flagfall.sources.trip_csv import read_trips_csv
 from flagfall.sources.trip_records import inspect_lines, parse_records
-from flagfall.sources.zones import BadZoneLine, read_zone_names, read_zones, read_zones_csv
+from flagfall.sources.zones import read_zone_names, read_zones, read_zones_csv
 from tests.builders import (
     TRIP_HEADER,
     ZONE_HEADER,

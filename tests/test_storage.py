@@ -4,6 +4,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.sources.parquet import save_table
 from flagfall.storage.files import check_locations
 from flagfall.storage.scratch import materialize, scratch_path
 from flagfall.storage.store import Store, Table
@@ -73,6 +74,26 @@ def test_an_output_may_not_overlap_an_input(spark, tmp_path, output):
         check_locations(spark, [f"file://{tmp_path}/in"], f"{tmp_path}/{output}")
 
 
+def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
+    path = str(tmp_path / "table")
+    save_table(spark.range(2), path)
+    failing = spark.range(1).select(F.raise_error("made-up failure").cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        save_table(failing, path)
+    assert_rows(spark.read.parquet(path), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("move", [1, 2])
+def test_a_replacement_that_stopped_is_made_good_by_the_next(spark, tmp_path, move):
+    path = str(tmp_path / "table")
+    save_table(spark.range(2), path)
+    with stopped_at_move(move):
+        save_table(spark.range(5), path)
+    assert_rows(save_table(spark.range(7, 8), path), [(7,)])
+    (kept,) = tmp_path.glob("_replaced/table-*")
+    assert_rows(spark.read.parquet(str(kept)), [(0,), (1,)])
+
+
 def test_materialized_rows_live_in_the_scratch_folder(spark):
     root = scratch_path(spark, "any").rsplit("/", 1)[0].removeprefix("file:")
     stored = materialize(spark.range(3), "numbers")
