@@ -22,6 +22,8 @@ MEASURES = ("fare", "distance", "duration", "tip")
 
 # Trips whose measures differ by less than about 5% are counted together for fitting.
 _GRID_STEP = 0.05
+# No cell weighs more than this share of the trips, so a flood of one odd record stays odd.
+_MAX_CELL_SHARE = 0.005
 # 99% of a normal cloud in four dimensions lies within this distance of its centre.
 _ORDINARY_DISTANCE = 3.64
 # Added to every variance, so that a constant measure leaves the covariance invertible.
@@ -90,6 +92,8 @@ def fit_cloud(trips: DataFrame) -> Cloud:
     """
     grid = ((F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in MEASURES)
     cells = materialize(_with_measures(trips).groupBy(*grid).count(), "measures").dropna()
+    all_trips = cells.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    cells = cells.withColumn("weight", F.least("count", F.lit(_MAX_CELL_SHARE * all_trips)))
     cloud = _cloud_of(cells)
     for _ in range(_REFITS):
         offsets = cloud.offsets()
@@ -101,7 +105,7 @@ def fit_cloud(trips: DataFrame) -> Cloud:
 def _cloud_of(cells: DataFrame) -> Cloud:
     size, measures = len(MEASURES), [F.col(name) for name in MEASURES]
     terms = measures + [one * other for one, other in combinations_with_replacement(measures, 2)]
-    means = cells.agg(*(F.sum(term * F.col("count")) / F.sum("count") for term in terms)).first()
+    means = cells.agg(*(F.sum(term * cells.weight) / F.sum("weight") for term in terms)).first()
     means = np.array([mean or 0.0 for mean in means])
     centre, products = means[:size], np.zeros((size, size))
     upper = np.triu_indices(size)

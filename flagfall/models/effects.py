@@ -16,6 +16,8 @@ from flagfall.joins import broadcast_if_small, join_null_safe
 from flagfall.sources.parquet import save_table
 from flagfall.storage.scratch import materialize
 
+_MAX_CELL_WEIGHT = 50
+
 
 @dataclass(frozen=True)
 class Factor:
@@ -23,10 +25,15 @@ class Factor:
 
     Each effect is pulled towards 0 as if `prior_rows` further rows had shown none, so a rare
     combination mostly falls back on the earlier factors, and an unseen one wholly.
+
+    Trips that agree in all of the model's features form a cell, which weighs as much as it has
+    rows, up to `max_cell_weight`. One record repeated without end thus cannot bend an effect
+    that it shares with unrelated trips.
     """
 
     features: tuple[str, ...]
     prior_rows: float
+    max_cell_weight: float = _MAX_CELL_WEIGHT
 
     @property
     def table(self) -> str:
@@ -44,16 +51,15 @@ class EffectsModel:
     def fit(self, trips: DataFrame, target: Column, path: str) -> None:
         """Learn `target` from the trips and save the model at `path`."""
         cells = trips.withColumns(dict(self.features)).groupBy(*self.features).agg(
-            F.count("*").alias("rows"), F.sum(target).alias("target_sum")
+            F.count("*").alias("rows"), F.avg(target).alias("target")
         )
         cells = materialize(cells, "training")
-        mean = cells.agg(F.zeroifnull(F.sum("target_sum") / F.sum("rows")).alias("mean"))
+        mean = cells.agg(_mean_of_cells(F.col("target"), _MAX_CELL_WEIGHT).alias("mean"))
         cells = cells.withColumn("estimate", F.lit(save_table(mean, f"{path}/mean").first().mean))
-        unexplained = F.sum(F.col("target_sum") - F.col("rows") * F.col("estimate"))
+        unexplained = F.col("target") - F.col("estimate")
         for factor in self.factors:
-            effects = cells.groupBy(*factor.features).agg(
-                (unexplained / (F.sum("rows") + factor.prior_rows)).alias("effect")
-            )
+            effect = _mean_of_cells(unexplained, factor.max_cell_weight, factor.prior_rows)
+            effects = cells.groupBy(*factor.features).agg(effect.alias("effect"))
             cells = _add_effects(cells, save_table(effects, f"{path}/{factor.table}"), factor)
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
@@ -68,6 +74,11 @@ class EffectsModel:
         return scored.select(*trips.columns, "estimate")
 
 
+def _mean_of_cells(value: Column, max_weight: float, prior_rows: float = 0) -> Column:
+    weight = F.least("rows", F.lit(max_weight))
+    return F.zeroifnull(F.sum(weight * value) / (F.sum(weight) + prior_rows))
+
+
 def _add_effects(rows: DataFrame, effects: DataFrame, factor: Factor) -> DataFrame:
     joined = join_null_safe(rows, broadcast_if_small(effects), factor.features, "left")
     return joined.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")

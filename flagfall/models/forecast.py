@@ -17,12 +17,14 @@ from flagfall.storage.scratch import materialize
 # At this many expected pickups, a count and the broader estimate weigh the same.
 _ZONE_PRIOR = 5
 _WEEKDAY_PRIOR = 100
+# A count is a spike if it exceeds the next highest by this many Poisson standard deviations.
+_SPIKE_DEVIATIONS = 3
 
 
 def forecast_week(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
     """`forecast_trips` for every listed zone and each hour of the seven days after `month`."""
     first, end = month_bounds(month)
-    history = materialize(_hourly_pickups(trips, first, end), "hourly-pickups")
+    history = materialize(_without_spikes(_hourly_pickups(trips, first, end)), "hourly-pickups")
     seen = history.groupBy("locationid", F.weekday("day").alias("weekday"), "hour").agg(
         F.sum("pickups").alias("pickups")
     )
@@ -66,6 +68,18 @@ def _hourly_pickups(trips: DataFrame, first: date, end: date) -> DataFrame:
     return hours.agg(F.count("*").alias("pickups"))
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Level a count that no other day comes near in the same zone and hour.
+
+    A one-off event, or a meter that sent one record without end, says nothing about next week.
+    """
+    highest_first = Window.partitionBy("locationid", "hour").orderBy(F.desc("pickups"))
+    all_days = highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runner_up = F.coalesce(F.nth_value("pickups", 2).over(all_days), F.lit(0))
+    plausible = runner_up + _SPIKE_DEVIATIONS * F.sqrt(runner_up + 1)
+    return history.withColumn("pickups", F.least("pickups", plausible))
+
+
 def _typical_day_shares(history: DataFrame, first: date, end: date) -> DataFrame:
     """Per weekday, the median day's share of its pickups. A holiday does not move a median."""
     calendar = history.sparkSession.range(1, numPartitions=1).select(_each_day(first, end))

@@ -4,6 +4,8 @@ Each `train_*` saves a model, and each `score_*` applies a saved one to any late
 and durations are learned as logarithms, where outliers weigh little and effects multiply.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +97,7 @@ def _duration_model() -> EffectsModel:
             Factor(("weekend", "hour"), prior_rows=20),
             Factor(("origin",), prior_rows=5),
             Factor(("destination",), prior_rows=5),
-            Factor(("origin", "destination"), prior_rows=0.5),
+            Factor(("origin", "destination"), prior_rows=0.5, max_cell_weight=math.inf),
         ],
     )
 
@@ -108,7 +110,7 @@ def _tip_model() -> EffectsModel:
             "hour": F.hour(PICKUP_TIME),
         },
         factors=[
-            Factor(("origin",), prior_rows=6),
+            Factor(("origin",), prior_rows=6, max_cell_weight=math.inf),
             Factor(("fare_band",), prior_rows=200),
             Factor(("hour",), prior_rows=200),
         ],

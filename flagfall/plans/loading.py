@@ -52,9 +52,10 @@ def load_trip_files(
     store.recover()
     is_header = F.col("line") == source.header()
     missing = source.file_names().join(store.read(LOADED_FILES), "file_name", "left_anti")
-    for file_names in file_batches(missing, files_per_step):
-        with cached(sort_out_lines(source.lines(file_names), is_header)) as lines:
-            store.apply(uuid.uuid4().hex, partial(_load, source, lines))
+    with cached(missing):
+        for file_names in file_batches(missing, files_per_step):
+            with cached(sort_out_lines(source.lines(file_names), is_header)) as lines:
+                store.apply(uuid.uuid4().hex, partial(_load, source, lines))
     return store.read(LOADED_FILES)
 
 

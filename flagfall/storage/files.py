@@ -75,11 +75,14 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 
 def check_locations(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
     """Fail before any work if an input is missing or `output` overlaps one."""
-    target = Files(spark, output).absolute(output).rstrip("/") + "/"
     for path in inputs:
-        files = Files(spark, path)
-        if not files.matches(path):
+        if not Files(spark, path).matches(path):
             raise FileNotFoundError(f"input {path} does not exist")
-        source = files.absolute(path).rstrip("/") + "/"
-        if source.startswith(target) or target.startswith(source):
-            raise InputError(f"output {output} overlaps input {path}")
+        check_apart(spark, path, output)
+
+
+def check_apart(spark: SparkSession, path: str, output: str) -> None:
+    """Fail if the input `path` and `output` are the same or one lies within the other."""
+    source, target = (Files(spark, one).absolute(one).rstrip("/") + "/" for one in (path, output))
+    if source.startswith(target) or target.startswith(source):
+        raise InputError(f"output {output} overlaps input {path}")

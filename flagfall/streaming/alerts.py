@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.operators.screening import suspicious_alerts
 from flagfall.sources.zones import read_zones
+from flagfall.storage.files import check_apart
 from flagfall.streaming.runner import CATCH_UP, Pace, run_stream, trip_stream
 
 
@@ -17,6 +18,7 @@ def stream_alerts(
     rule: FraudRule = STRICT_RULE,
 ) -> DataFrame:
     """Append an alert to `<output>/alerts` for each suspicious trip that arrives."""
+    check_apart(spark, trips_path, output)
     trips, zones = trip_stream(spark, trips_path, pace), read_zones(spark, zones_path)
     alerts, table = suspicious_alerts(trips, zones, rule), f"{output}/alerts"
     run_stream("alerts", alerts.writeStream.format("parquet").option("path", table), output, pace)

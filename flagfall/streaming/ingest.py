@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.money import money_sum
 from flagfall.schema import TRIP_SCHEMA
 from flagfall.sources.trip_records import RECORD_SCHEMA, is_rejected, sort_out_lines, valid_records
+from flagfall.storage.files import check_apart
 from flagfall.storage.scratch import cached
 from flagfall.storage.store import Change, Table
 from flagfall.streaming.runner import CATCH_UP, Pace, apply_batches, line_stream
@@ -21,6 +22,7 @@ def stream_records(
 
     Returns the trips and revenue of all stored records per `day_text` and `zone`.
     """
+    check_apart(spark, lines_path, output)
     store = apply_batches("lines", line_stream(spark, lines_path, pace), _ingest, output, pace)
     return store.read(RECORDS).groupBy(F.col("date").alias("day_text"), "zone").agg(
         F.count("*").alias("trip_count"), money_sum("total").alias("revenue")

@@ -12,6 +12,7 @@ from flagfall.operators.repeats import distinct_new_rows
 from flagfall.schema import PICKUP_TIME
 from flagfall.sources.parquet import DATED_TRIP_SCHEMA, with_pickup_date
 from flagfall.storage.days import days_in
+from flagfall.storage.files import check_apart
 from flagfall.storage.scratch import cached
 from flagfall.storage.store import Change, Store, Table
 from flagfall.streaming.runner import CATCH_UP, Pace, apply_batches, trip_stream
@@ -30,6 +31,7 @@ def stream_distinct_trips(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each arriving trip record to `<output>/trips` unless it is already there."""
+    check_apart(spark, trips_path, output)
     trips = with_pickup_date(trip_stream(spark, trips_path, pace))
     store = apply_batches("distinct", trips, _append_unseen, output, pace)
     return store.read(DISTINCT_TRIPS).drop("pickup_date")
@@ -42,6 +44,7 @@ def stream_refunded_charges(
 
     Either may come first, any time apart, so `<output>/ledger` remembers all that was seen.
     """
+    check_apart(spark, trips_path, output)
     entries = with_pickup_date(ledger_entries(trip_stream(spark, trips_path, pace)))
     return apply_batches("refunds", entries, _append_refunded, output, pace).read(REFUNDED)
 

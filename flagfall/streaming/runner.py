@@ -4,15 +4,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from flagfall.schema import LINE_SCHEMA, TRIP_SCHEMA
 from flagfall.sources.lines import read_text
-from flagfall.sources.parquet import holds_parquet
+from flagfall.sources.parquet import holds_parquet, read_trips
 from flagfall.storage.files import Files
 from flagfall.storage.store import Change, Store
 
+_NO_FILE_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,7 +33,16 @@ CATCH_UP = Pace()
 
 
 def trip_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """The trips of the Parquet files that arrive at `path`, a file, folder or glob."""
+    """The trips of the Parquet files that arrive at `path`, a file, folder or glob.
+
+    A declared column that the files lack would read as null, so the columns are checked first if
+    there is a file to check.
+    """
+    try:
+        read_trips(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() not in _NO_FILE_YET:
+            raise
     reader = _reader(spark, pace).schema(TRIP_SCHEMA)
     return reader.parquet(_watchable(spark, path)).select(TRIP_SCHEMA.names)
 

@@ -10,6 +10,7 @@ from flagfall.operators.revenue import hourly_zone_totals, summed_count_and_reve
 from flagfall.operators.timeline import LONG_GAP_SECONDS, join_spells, spell_pieces
 from flagfall.schema import PICKUP_TIME
 from flagfall.storage.days import days_in
+from flagfall.storage.files import check_apart
 from flagfall.storage.scratch import cached
 from flagfall.storage.store import Change, Table
 from flagfall.streaming.runner import CATCH_UP, Pace, apply_batches, trip_stream
@@ -37,6 +38,7 @@ def stream_daily_demand(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily trip counts and their centred moving average in `<output>/daily_demand`."""
+    check_apart(spark, trips_path, output)
     pickups = _timed_trips(spark, trips_path, pace).select(PICKUP_TIME)
     store = apply_batches("daily", pickups, _revise_series, output, pace)
     return store.read(DAILY_DEMAND).drop("month_start")
@@ -46,6 +48,7 @@ def stream_hourly_totals(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep trips, revenue and suspicious trips per zone and hour in `<output>/hourly_totals`."""
+    check_apart(spark, trips_path, output)
     trips = _timed_trips(spark, trips_path, pace).select(
         PICKUP_TIME,
         "pulocationid",
@@ -62,6 +65,7 @@ def stream_busy_spells(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each zone's unbroken spells of pickups in `<output>/spells`."""
+    check_apart(spark, trips_path, output)
     trips = _timed_trips(spark, trips_path, pace)
     pickups = trips.select(PICKUP_TIME, "pulocationid", "total_amount")
     store = apply_batches("spells", pickups, _extend_spells, output, pace)

@@ -2,10 +2,12 @@
 
 import math
 import random
+import shutil
 from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from flagfall.models.anomalies import trip_anomaly_scores
@@ -19,7 +21,19 @@ from tests.builders import odd_trips, trip, write_trips
 from tests.comparing import assert_rows
 
 
-@pytest.fixture(params=["small_dir", "medium_dir"])
+@pytest.fixture(scope="module")
+def flooded_dir(small_dir, tmp_path_factory):
+    """The small tables, with one made-up record repeated until it is a third of the trips."""
+    folder = tmp_path_factory.mktemp("flooded")
+    for name in ("next_trips", "zones"):
+        shutil.copy(table_path(small_dir, name), folder)
+    rows = pq.read_table(table_path(small_dir, "trips")).to_pylist()
+    flood = trip("2024-01-10 17:30", 9000, trip_distance=30.0, fare_amount=95.0, tip_amount=0.0)
+    write_trips(folder / "trips.parquet", rows + [flood] * (len(rows) // 2))
+    return str(folder)
+
+
+@pytest.fixture(params=["small_dir", "medium_dir", "flooded_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -141,7 +155,8 @@ def test_few_different_profiles_get_a_cluster_each(make_trips, hours, clusters):
     assert_rows(found.select("pulocationid", "cluster_id", "distance"), expected)
 
 
-def test_planted_anomalies_outscore_all_ordinary_trips(make_trips):
+@pytest.mark.parametrize("flood", [0, 500])
+def test_planted_anomalies_outscore_all_ordinary_trips(make_trips, flood):
     draw = random.Random(2)
 
     def metered(miles, **changes):
@@ -159,7 +174,9 @@ def test_planted_anomalies_outscore_all_ordinary_trips(make_trips):
         metered(4, vendorid=4, tip_amount=60.0),
         metered(0.5, vendorid=5, fare_amount=90.0),
     ]
-    scored = local(trip_anomaly_scores(make_trips(ordinary + planted))).set_index("vendorid")
+    copies = [planted[0] | {"vendorid": 6}] * flood
+    scored = local(trip_anomaly_scores(make_trips(ordinary + planted + copies)))
+    scored = scored.set_index("vendorid")
     assert scored.anomaly_score[[2, 3, 4, 5]].min() > scored.anomaly_score[1].max()
     assert list(scored.main_cause[[2, 4, 5]]) == ["fare", "tip", "fare"]
     assert list(scored.flagged_by_rule[[2, 3, 4, 5]]) == [False, False, False, True]

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from flagfall.errors import InputError, SchemaError
 from flagfall.queries import streams
 from flagfall.queries.folder import table_path
 from flagfall.streaming.alerts import stream_alerts
@@ -28,6 +29,7 @@ from tests.builders import (
     write_data_folder,
     write_text,
     write_trips,
+    write_zones,
 )
 from tests.comparing import assert_matches_sql, assert_rows, nothing_is_cached
 from tests.stopping import stopped_at_move
@@ -113,6 +115,21 @@ def test_a_stream_refuses_tables_that_came_without_their_checkpoint(spark, tmp_p
         stream_daily_demand(spark, inbox, str(copy))
 
 
+def test_a_stream_may_start_before_the_first_file_arrives(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    assert stream_daily_demand(spark, str(inbox), output).count() == 0
+    assert stream_daily_demand(spark, write_trips(inbox, [trip()]), output).count() == 1
+
+
+def test_a_stream_refuses_other_files_and_an_output_that_it_would_read(spark, tmp_path):
+    with pytest.raises(SchemaError, match="fare_amount is missing"):
+        stream_hourly_totals(spark, write_zones(tmp_path / "zones", []), str(tmp_path / "output"))
+    inbox = write_trips(tmp_path / "inbox", [trip()])
+    with pytest.raises(InputError, match="overlaps"):
+        stream_distinct_trips(spark, inbox, f"{inbox}/output")
+
+
 def test_text_files_are_ingested_with_their_bad_lines_set_aside(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     write_text(inbox / "a.csv", [TRIP_HEADER, line_of(), "cut short"])
