@@ -9,6 +9,8 @@ from flagfall.storage.scratch import materialize
 from flagfall.tuning import MEGABYTE, planned_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * MEGABYTE
+# Beyond this size even a table's rare keys are too many to broadcast, so finding them is no use.
+_WORTH_HASHING_BYTES = 500 * BROADCAST_LIMIT_BYTES
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -31,15 +33,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def mark_possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `may_match`, which is false only for a row whose `keys` do not occur in `others`.
+def mark_possible_matches(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], min_count: int = 1
+) -> DataFrame:
+    """Add `may_match`, which is false only if `others` lacks `min_count` rows with these `keys`.
 
     This tells, without shuffling `rows`, which of them an exact comparison can leave out. The
     keys of `others` are broadcast as 64-bit hashes; if they are too many, every row may match.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = materialize(others.select(key_hash.alias("other_hash")).distinct(), "key-hashes")
-    if not is_small(hashes):
-        return rows.withColumn("may_match", F.lit(True))
-    probed = rows.join(F.broadcast(hashes), key_hash == hashes.other_hash, "left")
-    return probed.select(*rows.columns, hashes.other_hash.isNotNull().alias("may_match"))
+    if planned_bytes(others) <= _WORTH_HASHING_BYTES:
+        key_hash = F.xxhash64(*keys)
+        counts = others.groupBy(key_hash.alias("other_hash")).count()
+        hashes = materialize(counts.where(F.col("count") >= min_count).drop("count"), "key-hashes")
+        if is_small(hashes):
+            probed = rows.join(F.broadcast(hashes), key_hash == hashes.other_hash, "left")
+            return probed.select(*rows.columns, hashes.other_hash.isNotNull().alias("may_match"))
+    return rows.withColumn("may_match", F.lit(True))

@@ -11,8 +11,12 @@ from flagfall.joins import join_null_safe, mark_possible_matches
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
-    """Each row that comes at least twice, with its number of `copies`."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """Each row that comes at least twice, with its number of `copies`.
+
+    Where possible, only a hash of each row is shuffled, and then the few rows that share one.
+    """
+    candidates = mark_possible_matches(rows, rows, rows.columns, min_count=2).where("may_match")
+    counted = candidates.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return counted.where(counted.copies > 1)
 
 

@@ -132,6 +132,7 @@ SIZE_DEPENDENT = [
     deliveries.merge_next_delivery,
     deliveries.upsert_daily_zone_totals,
     quality.refund_matching,
+    quality.repeated_trips,
     quality.validate_trips,
     reports.sql_analysis_report,
     reports.trip_analysis_report,
