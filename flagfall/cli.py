@@ -61,6 +61,7 @@ COMMANDS = {
     "sql-report": sql_report.run_sql_report,
     "text-report": text_report.run_text_report,
     "compare": comparison.run_comparison,
+    "compare-cache": comparison.compare_caching,
     "all-reports": all_reports.run_all_reports,
     "export-csv": conversion.export_csv,
     "store-by-date": conversion.store_by_date,
@@ -73,6 +74,8 @@ COMMANDS = {
     "audit-sample": audits.draw_audit_sample,
     "train": modelling.train_model,
     "score": modelling.score_trips,
+    "forecast": modelling.forecast_demand,
+    "find-anomalies": modelling.find_anomalies,
     "stream-alerts": alerts.stream_alerts,
     "stream-lines": ingest.stream_records,
     "stream-daily": summaries.stream_daily_demand,
@@ -100,6 +103,7 @@ _OPTIONS = {
     "size": ("--size", {"help": "trips to draw per zone", "type": int}),
     "seed": ("--seed", {"help": "seed of the random draw", "type": int}),
     "target": ("--target", {"help": "what to predict", "choices": modelling.TARGETS}),
+    "min_score": ("--min-score", {"help": "lowest anomaly score to save", "type": float}),
     "steps_at_once": ("--steps-at-once", {"help": "steps to run side by side", "type": int}),
     "name": ("--name", {"help": "see `flagfall list`", "choices": QUERIES, "metavar": "NAME"}),
     "explain": ("--explain", {"help": "also show the plan", "action": "store_true"}),

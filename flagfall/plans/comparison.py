@@ -1,4 +1,4 @@
-"""Comparing DataFrame calls with SQL, Parquet with CSV, and different partition counts."""
+"""Comparing the answers and speed of calls and SQL, file formats, partition counts and caching."""
 
 import time
 from collections.abc import Iterator
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.literals import literal_table
 from flagfall.functions.money import money_sum
+from flagfall.functions.rules import is_expensive, is_long
 from flagfall.operators.demand import daily_moving_avg
 from flagfall.operators.fares import avg_fare_by_payment, fare_threshold_count
-from flagfall.operators.reuse import PARTITION_COUNTS
+from flagfall.operators.reuse import PARTITION_COUNTS, expensive_subset
 from flagfall.operators.revenue import zone_revenue_by_id_unhinted
 from flagfall.operators.screening import sorted_suspicious_zones
 from flagfall.plans.steps import STEPS_AT_ONCE, run_steps
@@ -83,6 +84,24 @@ def run_comparison(
     return save_table(literal_table(spark, rows, _REPORT_SCHEMA), f"{output}/report")
 
 
+def compare_caching(spark: SparkSession, trips_path: str, output: str) -> DataFrame:
+    """Count the expensive trips and the long ones among them, without and with a cache.
+
+    Saves rows like those of `run_comparison`. The first cached count pays for filling the cache.
+    """
+    check_locations(spark, [trips_path], output)
+    trips = read_trips(spark, trips_path)
+    rows = [trial.run() for trial in _subset_trials("direct", trips.where(is_expensive()))]
+    with expensive_subset(trips, columns=["trip_distance"]) as subset:
+        rows += [trial.run() for trial in _subset_trials("cached", subset)]
+    return save_table(literal_table(spark, rows, _REPORT_SCHEMA), output)
+
+
+def _subset_trials(variant: str, expensive: DataFrame) -> Iterator[_Trial]:
+    yield _Trial("expensive", variant, expensive.groupBy().count())
+    yield _Trial("expensive_long", variant, expensive.where(is_long()).groupBy().count())
+
+
 def _layout_trials(trips: DataFrame) -> Iterator[_Trial]:
     yield _Trial("format", "parquet", trips.groupBy().count())
     for size in PARTITION_COUNTS:

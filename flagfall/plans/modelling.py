@@ -1,9 +1,16 @@
-"""Jobs that train a model on one delivery and score later ones with it."""
+"""Jobs that learn from a delivery: to score trips, to forecast demand or to find anomalies."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.models import predictors
+from flagfall.models.anomalies import trip_anomaly_scores
+from flagfall.models.forecast import forecast_week
 from flagfall.sources.parquet import read_trips, save_table
+from flagfall.sources.zones import read_zones
 from flagfall.storage.files import check_locations
 
 # What can be predicted: name -> (train, score).
@@ -28,3 +35,31 @@ def score_trips(
     check_locations(spark, [model_path, trips_path], output)
     _, score = TARGETS[target]
     return save_table(score(read_trips(spark, trips_path), model_path), output)
+
+
+def forecast_demand(
+    spark: SparkSession, trips_path: str, zones_path: str, output: str, month: date
+) -> DataFrame:
+    """Save the pickups to expect per zone and hour in the week after the delivery's month."""
+    check_locations(spark, [trips_path, zones_path], output)
+    trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
+    return save_table(forecast_week(trips, zones, month), output)
+
+
+def find_anomalies(
+    spark: SparkSession,
+    trips_path: str,
+    output: str,
+    min_score: float = 6.0,
+    rule: FraudRule = STRICT_RULE,
+) -> DataFrame:
+    """Save the trips whose fare, distance, duration and tip do not fit together.
+
+    Returns how many there are for each main cause, and how many of them the fraud rule misses.
+    """
+    check_locations(spark, [trips_path], output)
+    scored = trip_anomaly_scores(read_trips(spark, trips_path), rule)
+    unusual = save_table(scored.where(scored.anomaly_score >= min_score), output)
+    return unusual.groupBy("main_cause").agg(
+        F.count("*").alias("trip_count"), F.count_if(~unusual.flagged_by_rule).alias("missed_count")
+    )

@@ -33,8 +33,8 @@ def days_in(rows: DataFrame, day_column: str) -> list[Day]:
 
 def on_days(day_column: str, days: Sequence[Day]) -> Column:
     """Whether a row belongs to one of the days. It is never null."""
-    dates = [F.lit(day).cast("date") for day in days if day is not None]
-    return F.when(F.isnull(day_column), None in days).otherwise(F.col(day_column).isin(dates))
+    on_a_date = F.col(day_column).isin([day for day in days if day is not None])
+    return F.when(F.isnull(day_column), None in days).otherwise(on_a_date)
 
 
 def day_writer(rows: DataFrame, day_column: str) -> DataFrameWriter:

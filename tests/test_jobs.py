@@ -10,7 +10,7 @@ from flagfall.errors import BadZoneLine, SchemaError
 from flagfall.functions.rules import FraudRule
 from flagfall.plans import all_reports
 from flagfall.plans.audits import validate_delivery
-from flagfall.plans.comparison import run_comparison
+from flagfall.plans.comparison import compare_caching, run_comparison
 from flagfall.plans.conversion import store_by_date
 from flagfall.plans.deliveries import merge_delivery, upsert_daily_zone_totals
 from flagfall.plans.loading import load_trip_files, quarantine_lines
@@ -94,6 +94,13 @@ def test_the_comparison_times_each_variant_on_its_own(spark, trips_path, zones_p
     assert len(seconds) == 15 and min(seconds) > 0 and sum(seconds) < time.perf_counter() - started
 
 
+def test_counts_are_the_same_with_and_without_a_cache(spark, tmp_path, output):
+    rows = [trip(), *(trip(fare_amount=21.0, trip_distance=miles) for miles in (5.0, 5.1, None))]
+    report = compare_caching(spark, write_trips(tmp_path / "trips", rows), output)
+    assert_rows(report.select("test", "row_count"), [("expensive", 3), ("expensive_long", 1)] * 2)
+    assert nothing_is_cached(spark)
+
+
 def test_the_named_cache_is_used_and_released_even_after_an_error(spark, make_trips):
     register_views(make_trips([trip(fare_amount=20.0), trip(fare_amount=20.01)]))
     with pytest.raises(ZeroDivisionError), cached_trips(spark):

@@ -13,11 +13,17 @@ import pytest
 from flagfall.models.anomalies import trip_anomaly_scores
 from flagfall.models.clusters import zone_demand_clusters
 from flagfall.models.forecast import forecast_week
-from flagfall.plans.modelling import TARGETS, score_trips, train_model
+from flagfall.plans.modelling import (
+    TARGETS,
+    find_anomalies,
+    forecast_demand,
+    score_trips,
+    train_model,
+)
 from flagfall.queries import models
 from flagfall.queries.folder import table_path
 from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, ROUTE
-from tests.builders import odd_trips, trip, write_trips
+from tests.builders import at, odd_trips, trip, write_trips, write_zones
 from tests.comparing import assert_rows
 
 
@@ -124,6 +130,14 @@ def test_a_steady_pattern_is_forecast_as_it_was_despite_a_holiday(make_trips, ma
         assert forecast == pytest.approx(10 if (zone, hour_start.hour) == (1, 8) else 0)
 
 
+def test_the_saved_forecast_covers_the_week_after_the_given_month(spark, tmp_path):
+    trips_path = write_trips(tmp_path / "trips", [trip(f"2023-12-{day}") for day in range(10, 32)])
+    zones_path, output = write_zones(tmp_path / "zones", [(1,)]), str(tmp_path / "forecast")
+    forecast_demand(spark, trips_path, zones_path, output, date(2023, 12, 1))
+    busy = spark.read.parquet(output).where("forecast_trips > 0").select("hour_start")
+    assert_rows(busy, [(at(f"2024-01-0{day}"),) for day in range(1, 8)])
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -186,3 +200,12 @@ def test_every_odd_trip_gets_a_finite_score(spark, odd_dir):
     scored = local(models.trip_anomaly_scores(spark, odd_dir))
     assert len(scored) == len(delivery(odd_dir, "trips"))
     assert np.isfinite(scored.anomaly_score).all() and scored.flagged_by_rule.notna().all()
+
+
+def test_saved_anomalies_are_few_and_cover_what_the_rule_finds(spark, medium_dir, tmp_path):
+    trips = delivery(medium_dir, "trips")
+    by_rule = len(trips.query("fare_amount > 50 and trip_distance < 1 and passenger_count > 0"))
+    causes = local(find_anomalies(spark, table_path(medium_dir, "trips"), str(tmp_path / "odd")))
+    found, beyond_rule = causes.trip_count.sum(), causes.missed_count.sum()
+    assert found == spark.read.parquet(str(tmp_path / "odd")).count() < 0.1 * len(trips)
+    assert found - beyond_rule >= 0.95 * by_rule and beyond_rule > 0
