@@ -15,13 +15,14 @@ def cents(amount: Column | str) -> Column:
 def money_sum(amount: Column | str) -> Column:
     """The sum of the non-null amounts, exact to the cent; null if there is none.
 
-    Whole cents are added as integers, which is exact and several times faster than decimal
-    arithmetic. Whatever is left, a fraction of a cent or an absurdly large amount, is added as
-    a double, so nothing is dropped. The result can itself be summed again without loss.
+    Whole cents add up without rounding up to a total of 9e13, where a double can no longer show
+    cents anyway. That is faster than decimals and, unlike integers, cannot overflow. Whatever is
+    left, a fraction of a cent or an absurdly large amount, is added on its own, so nothing is
+    dropped. The result can itself be summed again without loss.
     """
     amount = _column(amount)
     whole = F.when(F.abs(amount) < _LARGEST_EXACT_AMOUNT, cents(amount)).otherwise(0.0)
-    return F.sum(whole.cast("bigint")) / 100 + F.sum(amount - whole / 100)
+    return F.sum(whole) / 100 + F.sum(amount - whole / 100)
 
 
 def money_sum_or_zero(amount: Column | str) -> Column:

@@ -1,12 +1,11 @@
 """Finding trips that may be fraud, and where and how often they occur."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.money import money_mean, money_sum_or_zero
+from flagfall.functions.money import money_mean, money_sum
 from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.functions.times import pickup_date
 from flagfall.operators.ranking import ranked
@@ -62,22 +61,36 @@ def suspicious_threshold_sweep(
 
     `loose_count` ignores passengers; `strict_count` and `strict_fare` require them.
     """
+    widest = FraudRule(min(min_fares), max(max_distances), require_passengers=False)
+    fare, distance = F.col("fare_amount"), F.col("trip_distance")
+    occupied = F.col("passenger_count") > 0
+    # A trip is counted once, under the tightest pair of thresholds that it passes.
+    cells = suspicious_trips(trips, widest).groupBy(
+        F.coalesce(*(F.when(fare > at, at) for at in sorted(min_fares)[::-1])).alias("above"),
+        F.coalesce(*(F.when(distance < at, at) for at in sorted(max_distances))).alias("below"),
+    )
+    counts = cells.agg(
+        F.count("*").alias("loose_count"),
+        F.count_if(occupied).alias("strict_count"),
+        money_sum(F.when(occupied, fare)).alias("strict_fare"),
+    )
+    # A blank cell gives every pair its row even if no trip passes.
+    blank = trips.sparkSession.range(1, numPartitions=1).select()
+    grid = (
+        counts.unionByName(blank, allowMissingColumns=True)
+        .withColumn("min_fare", F.explode(F.lit(sorted(set(map(float, min_fares))))))
+        .withColumn("max_distance", F.explode(F.lit(sorted(set(map(float, max_distances))))))
+    )
+    passes = (grid.above >= grid.min_fare) & (grid.below <= grid.max_distance)
 
-    def outcome(min_fare: float, max_distance: float) -> Column:
-        loose = FraudRule(min_fare, max_distance, require_passengers=False).matches()
-        strict = FraudRule(min_fare, max_distance).matches()
-        return F.struct(
-            F.lit(float(min_fare)).alias("min_fare"),
-            F.lit(float(max_distance)).alias("max_distance"),
-            F.count_if(loose).alias("loose_count"),
-            F.count_if(strict).alias("strict_count"),
-            money_sum_or_zero(F.when(strict, F.col("fare_amount"))).alias("strict_fare"),
-        )
+    def if_passed(name: str) -> Column:
+        return F.zeroifnull(F.when(passes, F.col(name)))
 
-    widest = FraudRule(min(min_fares), max(max_distances), require_passengers=False)
-    outcomes = F.array(*(outcome(*pair) for pair in product(min_fares, max_distances)))
-    totals = suspicious_trips(trips, widest).agg(outcomes.alias("outcomes"))
-    return totals.select(F.inline("outcomes"))
+    return grid.groupBy("min_fare", "max_distance").agg(
+        F.sum(if_passed("loose_count")).alias("loose_count"),
+        F.sum(if_passed("strict_count")).alias("strict_count"),
+        money_sum(if_passed("strict_fare")).alias("strict_fare"),
+    )
 
 
 def suspicious_rate_by_vendor_day(trips: DataFrame, rule: FraudRule = STRICT_RULE) -> DataFrame:

@@ -41,6 +41,7 @@ def test_money_sum_is_exact_for_any_partitioning(spark, cents, partitions):
         ([0.1, 0.2, None], 0.3, 0.15),
         ([0.125, 0.001], 0.126, 0.063),
         ([1e300, 1.25, -1e300], 1.25, 1.25 / 3),
+        ([9e12] * 11_000, 9.9e16, 9e12),
         ([None], None, None),
     ],
 )
