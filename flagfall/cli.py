@@ -59,6 +59,7 @@ def month(text: str) -> date:
 COMMANDS = {
     "report": trip_report.run_trip_report,
     "sql-report": sql_report.run_sql_report,
+    "sql": sql_report.run_sql,
     "text-report": text_report.run_text_report,
     "compare": comparison.run_comparison,
     "compare-cache": comparison.compare_caching,
@@ -95,6 +96,7 @@ _OPTIONS = {
     "model_path": ("--model", {"help": "folder of a saved model"}),
     "data_dir": ("--data-dir", {"help": "folder that holds each table as <name>.parquet"}),
     "output": ("--output", {"help": "folder to write to"}),
+    "statement": ("--statement", {"help": "a query in Spark SQL"}),
     "days": ("--days", {"help": "days to count", "type": date.fromisoformat, "nargs": "+"}),
     "month": ("--month", {"help": "month of the delivery, like 2024-01", "type": month}),
     "top": ("--top", {"help": "length of the top lists", "type": int}),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flagfall.joins import broadcast_if_small, join_null_safe
 from flagfall.sources.parquet import save_table
+from flagfall.storage.files import replacing
 from flagfall.storage.scratch import materialize
 
 _MAX_CELL_WEIGHT = 50
@@ -49,18 +50,12 @@ class EffectsModel:
     factors: Sequence[Factor]
 
     def fit(self, trips: DataFrame, target: Column, path: str) -> None:
-        """Learn `target` from the trips and save the model at `path`."""
+        """Learn `target` from the trips and save the model at `path`, replacing any as a whole."""
         cells = trips.withColumns(dict(self.features)).groupBy(*self.features).agg(
             F.count("*").alias("rows"), F.avg(target).alias("target")
         )
-        cells = materialize(cells, "training")
-        mean = cells.agg(_mean_of_cells(F.col("target"), _MAX_CELL_WEIGHT).alias("mean"))
-        cells = cells.withColumn("estimate", F.lit(save_table(mean, f"{path}/mean").first().mean))
-        unexplained = F.col("target") - F.col("estimate")
-        for factor in self.factors:
-            effect = _mean_of_cells(unexplained, factor.max_cell_weight, factor.prior_rows)
-            effects = cells.groupBy(*factor.features).agg(effect.alias("effect"))
-            cells = _add_effects(cells, save_table(effects, f"{path}/{factor.table}"), factor)
+        with replacing(trips.sparkSession, path) as new_model:
+            self._fit_factors(materialize(cells, "training"), new_model)
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
         """Add each trip's `estimate` under the model saved at `path`. It is never null."""
@@ -73,6 +68,15 @@ class EffectsModel:
             scored = _add_effects(scored, effects, factor)
         return scored.select(*trips.columns, "estimate")
 
+    def _fit_factors(self, cells: DataFrame, path: str) -> None:
+        mean = cells.agg(_mean_of_cells(F.col("target"), _MAX_CELL_WEIGHT).alias("mean"))
+        cells = cells.withColumn("estimate", F.lit(save_table(mean, f"{path}/mean").first().mean))
+        unexplained = F.col("target") - F.col("estimate")
+        for factor in self.factors:
+            effect = _mean_of_cells(unexplained, factor.max_cell_weight, factor.prior_rows)
+            effects = cells.groupBy(*factor.features).agg(effect.alias("effect"))
+            cells = _add_effects(cells, save_table(effects, f"{path}/{factor.table}"), factor)
+
 
 def _mean_of_cells(value: Column, max_weight: float, prior_rows: float = 0) -> Column:
     weight = F.least("rows", F.lit(max_weight))

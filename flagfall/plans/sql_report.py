@@ -1,4 +1,4 @@
-"""The SQL edition of the ten-question report."""
+"""Jobs for SQL users: the SQL edition of the ten-question report, and their own statements."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,7 +10,7 @@ from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.plans.report import REPORT_DAYS, save_report
 from flagfall.plans.steps import run_steps
 from flagfall.plans.views import cached_table_counts, register_totals, register_views, run_statement
-from flagfall.sources.parquet import read_trips
+from flagfall.sources.parquet import read_trips, save_table
 from flagfall.sources.zones import read_zones
 from flagfall.storage.files import check_locations
 
@@ -55,3 +55,12 @@ def run_sql_report(
         "expensive": passes["expensive"],
     }
     return save_report(spark, questions, output, revenue_keys=["zone", "borough"])
+
+
+def run_sql(
+    spark: SparkSession, trips_path: str, zones_path: str, statement: str, output: str
+) -> DataFrame:
+    """Save the result of any query over `taxi_trips`, `taxi_partitioned` and `zone_lookup`."""
+    check_locations(spark, [trips_path, zones_path], output)
+    register_views(read_trips(spark, trips_path), read_zones(spark, zones_path))
+    return save_table(spark.sql(statement), output)

@@ -51,6 +51,17 @@ def test_the_fraud_rule_can_be_changed(spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "output" / "alerts")).count() == 1
 
 
+def test_any_sql_can_be_run_over_the_views(spark, odd_dir, tmp_path):
+    trips = write_trips(tmp_path / "trips", [trip(), trip(), trip(pulocationid=999)])
+    statement = """
+        SELECT Borough, count(*) AS trips
+        FROM taxi_trips LEFT JOIN zone_lookup ON PULocationID = LocationID GROUP BY Borough
+    """
+    inputs = ["--trips", trips, "--zones", table_path(odd_dir, "zones")]
+    cli.main(["sql", *inputs, "--statement", statement, "--output", str(tmp_path / "result")])
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), [("North", 2), (None, 1)])
+
+
 def test_a_plan_can_be_shown(capsys, small_dir):
     cli.main(["query", "--name", "suspicious_trip_count", "--data-dir", small_dir, "--explain"])
     assert "PushedFilters" in capsys.readouterr().out

@@ -4,12 +4,14 @@ import math
 import random
 import shutil
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from flagfall.models import effects
 from flagfall.models.anomalies import trip_anomaly_scores
 from flagfall.models.clusters import zone_demand_clusters
 from flagfall.models.forecast import forecast_week
@@ -105,6 +107,16 @@ def test_a_saved_model_scores_odd_trips_and_equal_rows_alike(spark, tmp_path, ta
     assert len({row[-1] for row in scored if row.pulocationid == -1}) == 1
 
 
+def test_training_that_fails_halfway_leaves_the_earlier_model_whole(spark, tmp_path, monkeypatch):
+    model, cheap = str(tmp_path / "model"), write_trips(tmp_path / "cheap", [trip()])
+    train_model(spark, "fare", cheap, model)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(effects, "_add_effects", Mock(side_effect=OSError("made-up failure")))
+        train_model(spark, "fare", write_trips(tmp_path / "dear", [trip(fare_amount=80.0)]), model)
+    scored = score_trips(spark, "fare", model, cheap, str(tmp_path / "scores"))
+    assert_rows(scored.select("predicted_fare"), [(10.0,)])
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     week = local(models.zone_demand_forecast(spark, data_dir))
 

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -122,6 +124,24 @@ def test_a_stream_may_start_before_the_first_file_arrives(spark, tmp_path):
     assert stream_daily_demand(spark, write_trips(inbox, [trip()]), output).count() == 1
 
 
+def test_a_stream_with_an_interval_takes_in_files_while_it_runs(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    write_trips(inbox, [trip()])
+    write_trips(tmp_path / "upload", [trip(), trip()])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_daily_demand, spark, str(inbox), output, Pace("1 second"))
+        while not (job.done() or spark.streams.active):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "upload" / "part-0.parquet").rename(inbox / "later.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result().select("daily_trips"), [(3,)])
+
+
 def test_a_stream_refuses_other_files_and_an_output_that_it_would_read(spark, tmp_path):
     with pytest.raises(SchemaError, match="fare_amount is missing"):
         stream_hourly_totals(spark, write_zones(tmp_path / "zones", []), str(tmp_path / "output"))
