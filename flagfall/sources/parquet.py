@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from flagfall.errors import InputError
 from flagfall.functions.times import pickup_date
 from flagfall.schema import TRIP_SCHEMA, conform
 from flagfall.storage.days import Day, day_writer, read_days
@@ -15,7 +17,13 @@ DATED_TRIP_SCHEMA = T.StructType([*TRIP_SCHEMA, T.StructField("pickup_date", T.D
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Read trips from a Parquet file, folder or glob, checking their columns."""
-    return conform(spark.read.parquet(path), TRIP_SCHEMA, f"trips at {path}")
+    try:
+        stored = spark.read.parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        raise InputError(f"trips at {path}: not readable as Parquet") from error
+    return conform(stored, TRIP_SCHEMA, f"trips at {path}")
 
 
 def with_pickup_date(trips: DataFrame) -> DataFrame:

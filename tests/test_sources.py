@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.errors import BadZoneLine, SchemaError
+from flagfall.errors import BadZoneLine, InputError, SchemaError
 from flagfall.plans.conversion import export_csv, store_by_date
 from flagfall.schema import PICKUP_TIME, TRIP_SCHEMA, conform
 from flagfall.sources.lines import open_lines
@@ -46,6 +46,11 @@ def test_all_missing_and_mistyped_columns_are_named(spark, make_trips, tmp_path)
         read_trips(spark, str(tmp_path / "broken"))
 
 
+def test_trips_that_are_not_parquet_are_refused_by_name(spark, tmp_path):
+    with pytest.raises(InputError, match="trips.csv: not readable as Parquet"):
+        read_trips(spark, write_text(tmp_path / "trips.csv", [TRIP_HEADER, line_of()]))
+
+
 def test_csv_export_replaces_the_target_and_loses_nothing(spark, tmp_path):
     flags = ["\n", "\r", "#", "\\N", "null", "\t", '""', "\U0001f695", "é"]
     rows = odd_trips(seed=5, count=60) + [trip(store_and_fwd_flag=flag) for flag in flags]
