@@ -46,6 +46,10 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Delete a folder that the caller itself made in this run."""
+        self._system.delete(self._path(path), True)
+
     def absolute(self, path: str) -> str:
         """The full URI of `path`."""
         return self._system.makeQualified(self._path(path)).toString()

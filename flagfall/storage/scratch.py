@@ -4,10 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.errors import InputError
+from flagfall.storage.files import Files
+
+# The folder behind each table that `materialize` wrote in this process.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -25,15 +30,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/flagfall/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage and tells the planner the true size of the rows, which it needs to
     decide whether they may be broadcast.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression=compression)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if path := _WRITTEN.pop(table, None):
+            Files(table.sparkSession, path).remove(path)
 
 
 @contextmanager
