@@ -4,15 +4,29 @@ The folder holds `documents`, `benchmark`, `pages` and `conversations`, each as
 Where an operator returns whole texts or files, its query returns their sizes and digests.
 """
 
+import logging
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm.decontamination import mark_contamination
+from flagfall.llm.pieces import encode_pieces
+from flagfall.llm.pii import replace_personal_data
 from flagfall.llm.quality import judge_quality
 from flagfall.llm.simhash import simhash_groups
 from flagfall.llm.substring_dedup import remove_repeated_passages
 from flagfall.llm.suffix_dedup import remove_repeated_bytes
+from flagfall.llm.token_files import read_token_files, write_token_files
+from flagfall.llm.tokenizing import tokenizer_file
+from flagfall.llm.warc import page_index, read_warc, write_warc
 from flagfall.queries.folder import table_path
+from flagfall.storage.scratch import scratch_path
+
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+SURROGATE_KEY_SETTING = "spark.flagfall.surrogate.secret"
 
 
 def table_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +34,14 @@ def table_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates, or else a public one that is fit only for trials."""
+    if secret := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return secret.encode()
+    logging.getLogger(__name__).warning("%s is not set: using a public key", SURROGATE_KEY_SETTING)
+    return b"flagfall public trial key"
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_in(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -30,6 +52,34 @@ def _removed_size() -> Column:
     )
 
 
+def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and where they stand."""
+    replaced = replace_personal_data(_texts(spark, data_dir), surrogate_key(spark))
+    return replaced.withColumn("n_entities", F.size("entities"))
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's four best SentencePiece segmentations, and whether the best decodes back."""
+    encoded = encode_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL))
+    return encoded.drop("text").withColumn("n_pieces", F.size("ids"))
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the token files, and the checksum of its ids as read back."""
+    folder = scratch_path(spark, "token-files")
+    write_token_files(_texts(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER), END_ID)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as read back from web archives that store repeated payloads once."""
+    folder = scratch_path(spark, "archives")
+    write_warc(table_in(spark, data_dir, "pages"), folder, fetched_at=datetime.now(timezone.utc))
+    return page_index(read_warc(spark, folder)).drop("url")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of 50 words from earlier documents."""
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
