@@ -7,7 +7,7 @@ ride even where every single value is common, which no fixed threshold can see.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from flagfall.functions.literals import literal_table
 from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.functions.times import trip_seconds
-from flagfall.storage.scratch import materialize
+from flagfall.storage.scratch import discard, materialize
 
 MEASURES = ("fare", "distance", "duration", "tip")
 
 # Trips whose measures differ by less than about 5% are counted together for fitting.
 _GRID_STEP = 0.05
-# No cell weighs more than this share of the trips, so a flood of one odd record stays odd.
-_MAX_CELL_SHARE = 0.005
+# The standard deviation of a normal distribution, in median absolute deviations.
+_DEVIATION_IN_MADS = 1.4826
 # 99% of a normal cloud in four dimensions lies within this distance of its centre.
 _ORDINARY_DISTANCE = 3.64
 # Added to every variance, so that a constant measure leaves the covariance invertible.
@@ -86,22 +86,41 @@ def score_anomalies(trips: DataFrame, cloud: Cloud) -> DataFrame:
 
 
 def fit_cloud(trips: DataFrame) -> Cloud:
-    """Fit all complete trips, then refit those near the centre, so that outliers cannot hide.
+    """Fit the complete trips of usual proportions, then refit those near the centre.
 
-    The trips are read once, into counts on a fine grid, and every fit works on those counts.
+    The trips are read once, into counts on a fine grid, and every fit weighs those counts in full.
     """
     grid = ((F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in MEASURES)
-    cells = materialize(_with_measures(trips).groupBy(*grid).count(), "measures").dropna()
-    all_trips = cells.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    cells = cells.withColumn("weight", F.least("count", F.lit(_MAX_CELL_SHARE * all_trips)))
-    cloud = _cloud_of(cells)
+    counts = _with_measures(trips).groupBy(*grid).agg(F.count("*").alias("weight"))
+    stored = materialize(counts, "measures")
+    cells = stored.dropna()
+    cloud = _cloud_of(_of_usual_proportions(cells))
     for _ in range(_REFITS):
         offsets = cloud.offsets()
         pulls = [_dot(row, offsets) for row in np.linalg.inv(cloud.covariance).tolist()]
         cloud = _cloud_of(cells.where(_dot(pulls, offsets) <= _ORDINARY_DISTANCE**2))
+    discard(stored)
     return cloud
 
 
+def _of_usual_proportions(cells: DataFrame) -> DataFrame:
+    """The cells whose fare per mile, fare per minute and speed all lie near the median.
+
+    Medians and median deviations hold even if nearly half of the trips are one odd record.
+    """
+
+    def medians(values: list[Column]) -> list[float]:
+        found = cells.agg(*(F.percentile(value, 0.5, cells.weight) for value in values)).first()
+        return [median or 0.0 for median in found]
+
+    ratios = [F.col(one) - F.col(other) for one, other in combinations(MEASURES[:3], 2)]
+    deviations = [F.abs(ratio - median) for ratio, median in zip(ratios, medians(ratios))]
+    for deviation, usual in zip(deviations, medians(deviations)):
+        reach = _ORDINARY_DISTANCE * _DEVIATION_IN_MADS * max(usual, _GRID_STEP)
+        cells = cells.where(deviation <= reach)
+    return cells
+
+
 def _cloud_of(cells: DataFrame) -> Cloud:
     size, measures = len(MEASURES), [F.col(name) for name in MEASURES]
     terms = measures + [one * other for one, other in combinations_with_replacement(measures, 2)]

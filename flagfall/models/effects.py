@@ -1,9 +1,9 @@
 """An additive model whose terms are lookup tables.
 
 An estimate is the overall mean plus one effect per factor, such as the pickup zone or the hour.
-Factors are fitted in turn, each to what the earlier ones left unexplained. Training reads the
-trips once, and scoring is a few joins to small tables. A saved model is a folder of Parquet
-tables that an analyst can open.
+Factors are fitted in turn, each to what the earlier ones left unexplained, and every trip weighs
+the same in each. Training reads the trips once, and scoring is a few joins to small tables. A
+saved model is a folder of Parquet tables that an analyst can open.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from flagfall.joins import broadcast_if_small, join_null_safe
 from flagfall.sources.parquet import save_table
 from flagfall.storage.files import replacing
-from flagfall.storage.scratch import materialize
-
-_MAX_CELL_WEIGHT = 50
+from flagfall.storage.scratch import discard, materialize
 
 
 @dataclass(frozen=True)
@@ -26,20 +24,14 @@ class Factor:
 
     Each effect is pulled towards 0 as if `prior_rows` further rows had shown none, so a rare
     combination mostly falls back on the earlier factors, and an unseen one wholly.
-
-    Trips that agree in all of the model's features form a cell, which weighs as much as it has
-    rows, up to `max_cell_weight`. One record repeated without end thus cannot bend an effect
-    that it shares with unrelated trips.
     """
 
     features: tuple[str, ...]
     prior_rows: float
-    max_cell_weight: float = _MAX_CELL_WEIGHT
 
-    @property
-    def table(self) -> str:
-        """The name of the factor's table in a saved model."""
-        return "by_" + "_and_".join(self.features)
+    def table(self, step: int) -> str:
+        """The name of the factor's table in a saved model that fits it at this step."""
+        return f"{step}_by_" + "_and_".join(self.features)
 
 
 @dataclass(frozen=True)
@@ -54,33 +46,34 @@ class EffectsModel:
         cells = trips.withColumns(dict(self.features)).groupBy(*self.features).agg(
             F.count("*").alias("rows"), F.avg(target).alias("target")
         )
+        cells = materialize(cells, "training")
         with replacing(trips.sparkSession, path) as new_model:
-            self._fit_factors(materialize(cells, "training"), new_model)
+            self._fit_factors(cells, new_model)
+        discard(cells)
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
         """Add each trip's `estimate` under the model saved at `path`. It is never null."""
         spark = trips.sparkSession
         mean = spark.read.schema("mean double").parquet(f"{path}/mean").first().mean
         scored = trips.withColumns({**self.features, "estimate": F.lit(mean)})
-        for factor in self.factors:
+        for step, factor in enumerate(self.factors, start=1):
             schema = scored.select(*factor.features, F.lit(0.0).alias("effect")).schema
-            effects = spark.read.schema(schema).parquet(f"{path}/{factor.table}")
+            effects = spark.read.schema(schema).parquet(f"{path}/{factor.table(step)}")
             scored = _add_effects(scored, effects, factor)
         return scored.select(*trips.columns, "estimate")
 
     def _fit_factors(self, cells: DataFrame, path: str) -> None:
-        mean = cells.agg(_mean_of_cells(F.col("target"), _MAX_CELL_WEIGHT).alias("mean"))
+        mean = cells.agg(_mean_of_cells(F.col("target")).alias("mean"))
         cells = cells.withColumn("estimate", F.lit(save_table(mean, f"{path}/mean").first().mean))
         unexplained = F.col("target") - F.col("estimate")
-        for factor in self.factors:
-            effect = _mean_of_cells(unexplained, factor.max_cell_weight, factor.prior_rows)
+        for step, factor in enumerate(self.factors, start=1):
+            effect = _mean_of_cells(unexplained, factor.prior_rows)
             effects = cells.groupBy(*factor.features).agg(effect.alias("effect"))
-            cells = _add_effects(cells, save_table(effects, f"{path}/{factor.table}"), factor)
+            cells = _add_effects(cells, save_table(effects, f"{path}/{factor.table(step)}"), factor)
 
 
-def _mean_of_cells(value: Column, max_weight: float, prior_rows: float = 0) -> Column:
-    weight = F.least("rows", F.lit(max_weight))
-    return F.zeroifnull(F.sum(weight * value) / (F.sum(weight) + prior_rows))
+def _mean_of_cells(value: Column, prior_rows: float = 0) -> Column:
+    return F.zeroifnull(F.sum(F.col("rows") * value) / (F.sum("rows") + prior_rows))
 
 
 def _add_effects(rows: DataFrame, effects: DataFrame, factor: Factor) -> DataFrame:

@@ -1,7 +1,12 @@
 """A forecast of next week's pickups per zone and hour.
 
-A month holds each hour of the week only four or five times, too few for a quiet zone. Its count
-is therefore blended with the zone's count for that hour over all working days, or all weekend
+A forecast is the zone's usual number of pickups on a working or weekend day, times how busy the
+whole city is on that weekday, times the hour's share of the day. The first two are medians, over
+the weeks and over like days, and in the third every day has the same say. So a holiday, an event
+or a meter that sends one record without end hardly moves it, at any size of data.
+
+A month holds each hour of the week only four or five times, too few for a quiet zone. Its share
+is therefore blended with the zone's share for that hour over all working days, or all weekend
 days, and that in turn with the shape of the whole city's day. Busy zones keep their own pattern.
 """
 
@@ -17,37 +22,43 @@ from flagfall.storage.scratch import materialize
 # At this many expected pickups, a count and the broader estimate weigh the same.
 _ZONE_PRIOR = 5
 _WEEKDAY_PRIOR = 100
-# A count is a spike if it exceeds the next highest by this many Poisson standard deviations.
-_SPIKE_DEVIATIONS = 3
 
 
 def forecast_week(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
     """`forecast_trips` for every listed zone and each hour of the seven days after `month`."""
     first, end = month_bounds(month)
-    history = materialize(_without_spikes(_hourly_pickups(trips, first, end)), "hourly-pickups")
-    seen = history.groupBy("locationid", F.weekday("day").alias("weekday"), "hour").agg(
-        F.sum("pickups").alias("pickups")
+    history = materialize(_hourly_pickups(trips, first, end), "hourly-pickups")
+    history = history.withColumns(_kinds_of_day())
+    levels = _usual_days(history, zones, first, end)
+    share_of_day = F.col("pickups") / F.sum("pickups").over(Window.partitionBy("locationid", "day"))
+    seen = (
+        history.withColumn("share", share_of_day)
+        .groupBy("locationid", "weekday", "hour")
+        .agg(F.sum("share").alias("shares"))
     )
     week = (
         zones.select("locationid", _each_day(end, end + timedelta(days=7)))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumns({"weekday": F.weekday("day"), "weekend": is_weekend("day")})
+        .withColumns(_kinds_of_day())
         .join(seen, ["locationid", "weekday", "hour"], "left")
-        .join(_typical_day_shares(history, first, end), "weekday")
-        .fillna({"pickups": 0})
+        .join(levels, ["locationid", "weekend"])
+        .join(_weekday_factors(history, first, end), "weekday")
+        .withColumn("pickups", F.zeroifnull("shares") * F.col("level"))
     )
 
     def pickups_by(*keys: str) -> Column:
         return F.sum("pickups").over(Window.partitionBy("weekend", *keys))
 
-    def share_of(key: str) -> Column:
-        return F.zeroifnull(F.try_divide(pickups_by(key), pickups_by()))
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.zeroifnull(F.try_divide(part, whole))
 
-    like_city = pickups_by("locationid") * share_of("hour")
+    in_zone, on_weekday = pickups_by("locationid"), pickups_by("locationid", "weekday")
+    like_city = in_zone * ratio(pickups_by("hour"), pickups_by())
     like_days = _blend(pickups_by("locationid", "hour"), like_city, _ZONE_PRIOR)
-    in_month = _blend(F.col("pickups"), like_days * share_of("weekday"), _WEEKDAY_PRIOR)
-    forecast = (in_month * F.col("typical_share")).alias("forecast_trips")
-    return week.select("locationid", _hour_start(), forecast)
+    in_hour = _blend(F.col("pickups"), like_days * ratio(on_weekday, in_zone), _WEEKDAY_PRIOR)
+    share = F.when(on_weekday > 0, ratio(in_hour, on_weekday)).otherwise(ratio(like_days, in_zone))
+    forecast = F.col("level") * F.col("weekday_factor") * share
+    return week.select("locationid", _hour_start(), forecast.alias("forecast_trips"))
 
 
 def with_actual_trips(forecast: DataFrame, later_trips: DataFrame, month: date) -> DataFrame:
@@ -68,26 +79,28 @@ def _hourly_pickups(trips: DataFrame, first: date, end: date) -> DataFrame:
     return hours.agg(F.count("*").alias("pickups"))
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Level a count that no other day comes near in the same zone and hour.
-
-    A one-off event, or a meter that sent one record without end, says nothing about next week.
-    """
-    highest_first = Window.partitionBy("locationid", "hour").orderBy(F.desc("pickups"))
-    all_days = highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runner_up = F.coalesce(F.nth_value("pickups", 2).over(all_days), F.lit(0))
-    plausible = runner_up + _SPIKE_DEVIATIONS * F.sqrt(runner_up + 1)
-    return history.withColumn("pickups", F.least("pickups", plausible))
+def _usual_days(history: DataFrame, zones: DataFrame, first: date, end: date) -> DataFrame:
+    """Per zone and kind of day, the `level`: the daily pickups of its median week."""
+    calendar = zones.select("locationid", _each_day(first, end), F.lit(0).alias("pickups"))
+    days = calendar.withColumn("days", F.lit(1)).union(history.select(*calendar.columns, F.lit(0)))
+    weeks = days.groupBy("locationid", is_weekend("day").alias("weekend"), F.weekofyear("day")).agg(
+        F.try_divide(F.sum("pickups"), F.sum("days")).alias("per_day")
+    )
+    return weeks.groupBy("locationid", "weekend").agg(F.median("per_day").alias("level"))
 
 
-def _typical_day_shares(history: DataFrame, first: date, end: date) -> DataFrame:
-    """Per weekday, the median day's share of its pickups. A holiday does not move a median."""
+def _weekday_factors(history: DataFrame, first: date, end: date) -> DataFrame:
+    """How the city's median day of each weekday compares with those of the same kind of day."""
     calendar = history.sparkSession.range(1, numPartitions=1).select(_each_day(first, end))
     counts = history.select("day", "pickups").union(calendar.withColumn("pickups", F.lit(0)))
-    days = counts.groupBy("day").agg(F.sum("pickups").alias("pickups"))
-    return days.groupBy(F.weekday("day").alias("weekday")).agg(
-        F.zeroifnull(F.try_divide(F.median("pickups"), F.sum("pickups"))).alias("typical_share")
-    )
+    days = counts.groupBy("day").agg(F.sum("pickups").alias("pickups")).withColumns(_kinds_of_day())
+    medians = days.groupBy("weekend", "weekday").agg(F.median("pickups").alias("pickups"))
+    factor = F.try_divide("pickups", F.avg("pickups").over(Window.partitionBy("weekend")))
+    return medians.select("weekday", F.coalesce(factor, F.lit(1.0)).alias("weekday_factor"))
+
+
+def _kinds_of_day() -> dict[str, Column]:
+    return {"weekday": F.weekday("day"), "weekend": is_weekend("day")}
 
 
 def _blend(count: Column, expected: Column, prior: float) -> Column:

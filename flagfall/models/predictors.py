@@ -4,8 +4,6 @@ Each `train_*` saves a model, and each `score_*` applies a saved one to any late
 and durations are learned as logarithms, where outliers weigh little and effects multiply.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from flagfall.models.effects import EffectsModel, Factor
 from flagfall.schema import PICKUP_TIME, ROUTE
 
 _CARD = 1
-_LONGEST_RIDE_MILES = 100
 
 
 def train_fare_model(trips: DataFrame, path: str) -> None:
@@ -72,11 +69,11 @@ def _fare_model() -> EffectsModel:
     return EffectsModel(
         features={
             "tariff": F.col("ratecodeid"),
-            "distance_band": _band(F.least("trip_distance", F.lit(_LONGEST_RIDE_MILES)), 8),
+            "distance_band": _band(F.col("trip_distance"), 8),
             "duration_band": _band(minutes, 5),
         },
         factors=[
-            Factor(("distance_band",), prior_rows=0.1),
+            Factor(("distance_band",), prior_rows=0),
             Factor(("tariff", "distance_band"), prior_rows=0.5),
             Factor(("tariff", "distance_band", "duration_band"), prior_rows=1),
         ],
@@ -93,11 +90,13 @@ def _duration_model() -> EffectsModel:
             "destination": F.col("dolocationid"),
         },
         factors=[
+            # Busy routes explain themselves first, so that none can bend the effects below.
+            Factor(("origin", "destination"), prior_rows=30),
             Factor(("same_zone",), prior_rows=1),
             Factor(("weekend", "hour"), prior_rows=20),
-            Factor(("origin",), prior_rows=5),
-            Factor(("destination",), prior_rows=5),
-            Factor(("origin", "destination"), prior_rows=0.5, max_cell_weight=math.inf),
+            Factor(("origin",), prior_rows=2),
+            Factor(("destination",), prior_rows=2),
+            Factor(("origin", "destination"), prior_rows=0.5),
         ],
     )
 
@@ -110,7 +109,7 @@ def _tip_model() -> EffectsModel:
             "hour": F.hour(PICKUP_TIME),
         },
         factors=[
-            Factor(("origin",), prior_rows=6, max_cell_weight=math.inf),
+            Factor(("origin",), prior_rows=6),
             Factor(("fare_band",), prior_rows=200),
             Factor(("hour",), prior_rows=200),
         ],

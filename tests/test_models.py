@@ -107,6 +107,23 @@ def test_a_saved_model_scores_odd_trips_and_equal_rows_alike(spark, tmp_path, ta
     assert len({row[-1] for row in scored if row.pulocationid == -1}) == 1
 
 
+@pytest.mark.parametrize("target", TARGETS)
+def test_repeating_every_row_leaves_the_base_estimate_as_it_is(spark, tmp_path, target):
+    rows = [trip()] * 9 + [trip(seconds=99, pulocationid=5, fare_amount=70.0, tip_amount=0.0)]
+    for copies in (1, 100):
+        trips_path = write_trips(tmp_path / f"trips-{copies}", rows * copies)
+        train_model(spark, target, trips_path, f"{tmp_path}/model-{copies}")
+    assert_rows(*(spark.read.parquet(f"{tmp_path}/model-{copies}/mean") for copies in (1, 100)))
+
+
+def test_very_long_rides_get_their_own_fares(spark, tmp_path):
+    rides = [trip(trip_distance=miles, fare_amount=3 * miles) for miles in (100.0, 200.0, 400.0)]
+    trips_path, model = write_trips(tmp_path / "trips", rides), str(tmp_path / "model")
+    train_model(spark, "fare", trips_path, model)
+    scored = score_trips(spark, "fare", model, trips_path, str(tmp_path / "scores"))
+    assert_rows(scored.select("predicted_fare"), [(300,), (600,), (1200,)])
+
+
 def test_training_that_fails_halfway_leaves_the_earlier_model_whole(spark, tmp_path, monkeypatch):
     model, cheap = str(tmp_path / "model"), write_trips(tmp_path / "cheap", [trip()])
     train_model(spark, "fare", cheap, model)
@@ -142,6 +159,17 @@ def test_a_steady_pattern_is_forecast_as_it_was_despite_a_holiday(make_trips, ma
         assert forecast == pytest.approx(10 if (zone, hour_start.hour) == (1, 8) else 0)
 
 
+def test_the_forecast_total_grows_in_step_with_the_trips(make_trips, make_zones):
+    draw = random.Random(3)
+    rows = [trip(f"2024-01-{draw.randint(1, 31):02} {draw.randint(10, 13)}:00") for _ in range(200)]
+    zones, month = make_zones([(1,)]), date(2024, 1, 1)
+    once, hundredfold = (
+        sum(row[-1] for row in forecast_week(make_trips(rows * copies), zones, month).collect())
+        for copies in (1, 100)
+    )
+    assert hundredfold == pytest.approx(100 * once, rel=0.01)
+
+
 def test_the_saved_forecast_covers_the_week_after_the_given_month(spark, tmp_path):
     trips_path = write_trips(tmp_path / "trips", [trip(f"2023-12-{day}") for day in range(10, 32)])
     zones_path, output = write_zones(tmp_path / "zones", [(1,)]), str(tmp_path / "forecast")
