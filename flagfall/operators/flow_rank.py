@@ -5,19 +5,18 @@ a fixed chance. A zone's share of all the visits made is its PageRank. The state
 `visits` so far and the cabs still `moving` from it; a step is one join and one aggregation.
 """
 
-from itertools import product
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.literals import array_literal
 from flagfall.joins import broadcast_if_small
 from flagfall.operators.routes import zone_flows
 from flagfall.schema import ROUTE
-from flagfall.storage.scratch import materialize
+from flagfall.storage.scratch import discard, materialize
 
-# The cabs moving at the start of a pass and after each of its ten steps. A pass is then stored.
-_WAVES = [f"wave_{step}" for step in range(11)]
+# The number of steps after which the state is stored and extrapolated.
+_STEPS = 8
 
 
 def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -34,49 +33,61 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     zones = edges.where("pulocationid = dolocationid").selectExpr(
         "pulocationid AS zone_id", "0D AS visits", "1D AS moving"
     )
+    steps = broadcast_if_small(edges)
     while True:
-        zones = _skip_ahead(materialize(_walk(zones, broadcast_if_small(edges)), "flow-rank"))
-        visits, moving = _sums(zones, ["visits", "abs(moving)"])
+        zones, visits, moving = _skip_ahead(materialize(_walk(zones, steps), "flow-rank"))
         visits_to_come = moving / (1 - damping)
         if 2 * visits_to_come <= tolerance * visits:
+            discard(edges)
             return zones.select("zone_id", (zones.visits / visits).alias("score"))
 
 
 def _walk(zones: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the `_WAVES`. A zone's other columns pass through each step along its edge to itself."""
-    zones = zones.withColumnRenamed("moving", _WAVES[0])
-    for wave, next_wave in zip(_WAVES, _WAVES[1:]):
-        kept = [f"max(if(zone_id = dolocationid, {name}, NULL))" for name in zones.columns[1:]]
-        moves = zones.join(edges, F.expr("zone_id = pulocationid")).groupBy("dolocationid")
-        arrivals = moves.agg(*map(F.expr, kept), F.expr(f"sum({wave} * chance)"))
-        zones = arrivals.toDF(*zones.columns, next_wave)
-    return zones
+    """Per zone, its `visits` and the `waves` of cabs that are moving before and after each step.
+
+    A zone's past passes through a step, as one array, along its edge to itself. All steps thus
+    have the same narrow shape and share their generated code.
+    """
+    zones = zones.selectExpr("zone_id", "array(visits) AS past", "moving")
+    is_edge, destination = F.expr("zone_id = pulocationid"), F.expr("dolocationid AS zone_id")
+    arrivals = (
+        F.expr("first(past || array(moving)) FILTER (WHERE pulocationid = dolocationid) AS past"),
+        F.expr("sum(moving * chance) AS moving"),
+    )
+    for _ in range(_STEPS):
+        zones = zones.join(edges, is_edge).groupBy(destination).agg(*arrivals)
+    waves = f"slice(past, 2, {_STEPS}) || array(moving) AS waves"
+    return zones.selectExpr("zone_id", "past[0] AS visits", waves)
 
 
-def _skip_ahead(walked: DataFrame) -> DataFrame:
-    """The mix of the pass's states that leaves the fewest cabs moving.
+def _skip_ahead(walked: DataFrame) -> tuple[DataFrame, float, float]:
+    """The mix of the pass's states that leaves the fewest cabs moving, with its two totals.
 
     The walk is linear, so any mix whose weights add up to 1 is a valid state too. Picking the best
     by least squares (reduced rank extrapolation) needs a fraction of the steps of plain walking.
     The last state is kept if it is better, so progress is never slower than that.
     """
-    size = len(_WAVES)
-    products = _sums(walked, [f"{one} * {other}" for one, other in product(_WAVES, repeat=2)])
-    gram = np.reshape(products, (size, size))
+    size = _STEPS + 1
+    products = F.expr("flatten(transform(waves, one -> transform(waves, other -> one * other)))")
+    gram = _sums(walked, products, size * size).reshape(size, size)
     weights = np.linalg.solve(gram / (gram.trace() or 1) + 1e-15 * np.eye(size), np.ones(size))
-    weights /= weights.sum()
-    mixed = walked.withColumn("moving", _mix(weights))
-    mixed_moving, last_moving = _sums(mixed, ["abs(moving)", f"abs({_WAVES[-1]})"])
-    if not mixed_moving < last_moving:
-        weights = np.eye(size)[-1]
-    visits = F.col("visits") + _mix(1 - weights.cumsum())
-    return walked.select("zone_id", visits.alias("visits"), _mix(weights).alias("moving"))
+    states = [
+        (F.col("visits") + _mix(1 - mix.cumsum()), _mix(mix))
+        for mix in (weights / weights.sum(), np.eye(size)[-1])
+    ]
+    measures = F.array(*(part for visits, moving in states for part in (visits, F.abs(moving))))
+    totals = _sums(walked, measures, 4).reshape(2, 2).tolist()
+    better = 0 if totals[0][1] < totals[1][1] else 1
+    state = walked.select("zone_id", *states[better]).toDF("zone_id", "visits", "moving")
+    return state, *totals[better]
 
 
 def _mix(weights: np.ndarray) -> Column:
-    return sum(F.col(wave) * weight for wave, weight in zip(_WAVES, weights.tolist()))
+    weighed = F.zip_with("waves", array_literal(weights), lambda wave, weight: wave * weight)
+    return F.aggregate(weighed, F.lit(0.0), lambda total, part: total + part)
 
 
-def _sums(rows: DataFrame, expressions: list[str]) -> list[float]:
-    totals = rows.selectExpr(*(f"sum({expression})" for expression in expressions)).first()
-    return [total or 0.0 for total in totals]
+def _sums(rows: DataFrame, values: Column, size: int) -> np.ndarray:
+    """The sum over all rows of an array of that size."""
+    totals = dict(rows.select(F.posexplode(values)).groupBy("pos").sum("col").collect())
+    return np.array([totals.get(place, 0.0) for place in range(size)])
