@@ -14,9 +14,12 @@ from flagfall.errors import InputError
 from flagfall.plans import (
     all_reports,
     audits,
+    compaction,
     comparison,
     conversion,
     deliveries,
+    editions,
+    explanations,
     loading,
     lookup,
     modelling,
@@ -28,6 +31,7 @@ from flagfall.queries.catalog import QUERIES
 from flagfall.session import build_session
 from flagfall.sources.parquet import save_table
 from flagfall.storage.files import check_locations
+from flagfall.storage.retention import expired_versions
 from flagfall.streaming import alerts, ingest, matching, summaries
 
 _ROWS_SHOWN = 100
@@ -56,22 +60,36 @@ def month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
 
+def named_path(text: str) -> tuple[str, str]:
+    """The two parts of a text like january=trips/2024-01."""
+    name, path = text.split("=", maxsplit=1)
+    return name, path
+
+
 COMMANDS = {
     "report": trip_report.run_trip_report,
     "sql-report": sql_report.run_sql_report,
     "sql": sql_report.run_sql,
     "text-report": text_report.run_text_report,
     "compare": comparison.run_comparison,
+    "compare-times": comparison.time_trials,
+    "compare-editions": editions.compare_editions,
+    "explain-report": explanations.explain_report,
     "compare-cache": comparison.compare_caching,
     "all-reports": all_reports.run_all_reports,
     "export-csv": conversion.export_csv,
     "store-by-date": conversion.store_by_date,
+    "unify": conversion.unify_deliveries,
+    "compact": compaction.compact_trips,
+    "list-expired": expired_versions,
     "load-files": loading.load_trip_files,
     "quarantine-lines": loading.quarantine_lines,
     "merge-delivery": deliveries.merge_delivery,
     "upsert-totals": deliveries.upsert_daily_zone_totals,
+    "load-zones": lookup.load_zone_lookup,
     "refresh-zones": lookup.refresh_zone_lookup,
     "validate": audits.validate_delivery,
+    "curate": audits.curate_month,
     "audit-sample": audits.draw_audit_sample,
     "train": modelling.train_model,
     "score": modelling.score_trips,
@@ -90,6 +108,8 @@ COMMANDS = {
 # A command gets the option of each parameter that its function has, with that default.
 _OPTIONS = {
     "trips_path": ("--trips", {"help": "Parquet file, folder or glob of trips"}),
+    "trips_paths": ("--trips", {"help": "one or more deliveries of trips", "nargs": "+"}),
+    "deliveries": ("--deliveries", {"help": "each as NAME=PATH", "type": named_path, "nargs": "+"}),
     "zones_path": ("--zones", {"help": "the zone lookup"}),
     "lines_path": ("--lines", {"help": "folder of raw trip CSV files, or an archive of lines"}),
     "edition_path": ("--edition", {"help": "new edition of the zone lookup as CSV"}),
@@ -106,7 +126,8 @@ _OPTIONS = {
     "seed": ("--seed", {"help": "seed of the random draw", "type": int}),
     "target": ("--target", {"help": "what to predict", "choices": modelling.TARGETS}),
     "min_score": ("--min-score", {"help": "lowest anomaly score to save", "type": float}),
-    "steps_at_once": ("--steps-at-once", {"help": "steps to run side by side", "type": int}),
+    "rows_per_file": ("--rows-per-file", {"help": "rows that a file should hold", "type": int}),
+    "keep_versions": ("--keep-versions", {"help": "old versions that do not expire", "type": int}),
     "name": ("--name", {"help": "see `flagfall list`", "choices": QUERIES, "metavar": "NAME"}),
     "explain": ("--explain", {"help": "also show the plan", "action": "store_true"}),
 }

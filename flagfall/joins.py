@@ -5,17 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.storage.scratch import materialize
 from flagfall.tuning import MEGABYTE, planned_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * MEGABYTE
-# Beyond this size even a table's rare keys are too many to broadcast, so finding them is no use.
-_WORTH_HASHING_BYTES = 500 * BROADCAST_LIMIT_BYTES
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planned size of `rows` is within the broadcast limit."""
-    return planned_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -23,7 +15,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
     A larger one stays unmarked and is joined by shuffle, where adaptive execution splits hot keys.
     """
-    return F.broadcast(side) if is_small(side) else side
+    return F.broadcast(side) if planned_bytes(side) <= BROADCAST_LIMIT_BYTES else side
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -31,21 +23,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
-def mark_possible_matches(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], min_count: int = 1
-) -> DataFrame:
-    """Add `may_match`, which is false only if `others` lacks `min_count` rows with these `keys`.
-
-    This tells, without shuffling `rows`, which of them an exact comparison can leave out. The
-    keys of `others` are broadcast as 64-bit hashes; if they are too many, every row may match.
-    """
-    if planned_bytes(others) <= _WORTH_HASHING_BYTES:
-        key_hash = F.xxhash64(*keys)
-        counts = others.groupBy(key_hash.alias("other_hash")).count()
-        hashes = materialize(counts.where(F.col("count") >= min_count).drop("count"), "key-hashes")
-        if is_small(hashes):
-            probed = rows.join(F.broadcast(hashes), key_hash == hashes.other_hash, "left")
-            return probed.select(*rows.columns, hashes.other_hash.isNotNull().alias("may_match"))
-    return rows.withColumn("may_match", F.lit(True))

@@ -11,11 +11,13 @@ from pyspark.sql import types as T
 
 from flagfall.functions.rules import has_fare
 from flagfall.functions.times import ends_after_start, month_bounds, picked_up_between
+from flagfall.operators.refunds import with_refunded
 from flagfall.operators.revenue import count_and_revenue
 from flagfall.operators.zones import with_zone_names
-from flagfall.schema import DROPOFF_TIME, PICKUP_TIME
+from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, ROUTE
 
 VALID = "valid"
+ROUTE_NAMES = ("pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough")
 
 _REQUIRED = (PICKUP_TIME, DROPOFF_TIME, "trip_distance", "fare_amount", "total_amount")
 
@@ -55,6 +57,17 @@ def with_verdict(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
     return located.select(*trips.columns, verdict.alias("verdict"))
 
 
+def curated_records(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
+    """Each different record once, with its `ROUTE_NAMES` and a `verdict` that can be `refunded`."""
+    records = with_verdict(with_refunded(trips.distinct(), trips), zones, month)
+    is_cancelled = (F.col("verdict") == VALID) & F.col("refunded")
+    verdict = F.when(is_cancelled, "refunded").otherwise(F.col("verdict"))
+    for key, names in zip(ROUTE, (ROUTE_NAMES[:2], ROUTE_NAMES[2:])):
+        lookup = zones.select("locationid", "zone", "borough").toDF("locationid", *names)
+        records = with_zone_names(records, lookup, names, key)
+    return records.select(*trips.columns, *ROUTE_NAMES, verdict.alias("verdict"))
+
+
 def verdicts_by_vendor(judged: DataFrame) -> DataFrame:
     """Trips and revenue per vendor and verdict, from the rows of `with_verdict`."""
     return judged.groupBy("vendorid", "verdict").agg(*count_and_revenue())

@@ -11,22 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.money import cents, money_sum_or_zero
-from flagfall.joins import mark_possible_matches
 from flagfall.schema import RIDE
 
 
 def refund_matching(trips: DataFrame) -> DataFrame:
     """Per pickup zone, the refunds that cancel a charge, the money cancelled, and the orphans.
 
-    Each row is used at most once, and a ride with a null in it matches nothing. Refunds are rare,
-    so the rides without one are kept out of the shuffle where possible.
+    Each row is used at most once, and a ride with a null in it matches nothing.
     """
     entries = trips.where(_is_charge() | _is_refund()).withColumn("amount", F.abs("total_amount"))
-    marked = mark_possible_matches(entries, entries.where(_is_refund()), RIDE)
-    matchable = reduce(and_, map(F.isnotnull, RIDE), F.col("may_match"))
+    matchable = reduce(and_, map(F.isnotnull, RIDE))
     # All other rows lose their ride and amount, and so add up to one row per zone.
     keys = (F.when(matchable, F.col(name)).alias(name) for name in (*RIDE, "amount"))
-    rides = marked.groupBy(F.col("pulocationid").alias("zone_id"), *keys).agg(
+    rides = entries.groupBy(F.col("pulocationid").alias("zone_id"), *keys).agg(
         F.count_if(_is_charge()).alias("charges"), F.count_if(_is_refund()).alias("refunds")
     )
     pairs = F.when(rides.amount.isNotNull(), F.least("charges", "refunds")).otherwise(0)
@@ -39,6 +36,14 @@ def refund_matching(trips: DataFrame) -> DataFrame:
     )
 
 
+def with_refunded(trips: DataFrame, all_trips: DataFrame) -> DataFrame:
+    """Add whether a trip is `refunded`: whether `all_trips` has its ride with the opposite total."""
+    refunds = all_trips.where(_is_refund()).withColumn("total_amount", -F.col("total_amount"))
+    marks = ledger_entries(refunds).distinct().withColumn("refunded", F.lit(True))
+    marked = trips.join(marks, [*RIDE, "total_amount"], "left")
+    return marked.select(*trips.columns, F.col("refunded").isNotNull().alias("refunded"))
+
+
 def ledger_entries(trips: DataFrame) -> DataFrame:
     """The ride and `total_amount` of each trip that could be matched. `trips` may be a stream."""
     return trips.select(*RIDE, "total_amount").dropna()

@@ -7,16 +7,12 @@ each task before any shuffle, so one record repeated without end does no harm.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.joins import join_null_safe, mark_possible_matches
+from flagfall.joins import join_null_safe
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
-    """Each row that comes at least twice, with its number of `copies`.
-
-    Where possible, only a hash of each row is shuffled, and then the few rows that share one.
-    """
-    candidates = mark_possible_matches(rows, rows, rows.columns, min_count=2).where("may_match")
-    counted = candidates.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """Each row that comes at least twice, with its number of `copies`."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return counted.where(counted.copies > 1)
 
 
@@ -35,5 +31,4 @@ def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     on the left side over many tasks.
     """
     columns = delivered.columns
-    candidates = mark_possible_matches(stored, delivered, columns).where("may_match")
-    return join_null_safe(delivered, candidates.select(columns).distinct(), columns, "left_anti")
+    return join_null_safe(delivered, stored.select(columns).distinct(), columns, "left_anti")

@@ -104,9 +104,14 @@ def revenue_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     levels = ("borough", *ZONE_PAYMENT)
     cells = trips.groupBy(*ZONE_PAYMENT).agg(*count_and_revenue())
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    subtotals = with_zone_names(cells, zones, ["borough"]).rollup(*levels)
-    return subtotals.agg(depth, *summed_count_and_revenue()).select(
-        "depth", *levels, "trip_count", "revenue"
+    # Unlike a rollup, a plain aggregate gives the city its row even without any trips.
+    city = cells.agg(F.lit(0).alias("depth"), *summed_count_and_revenue()).fillna({"trip_count": 0})
+    parts = [levels[:size] for size in range(1, len(levels) + 1)]
+    subtotals = with_zone_names(cells, zones, ["borough"]).groupingSets(parts, *levels)
+    return (
+        subtotals.agg(depth, *summed_count_and_revenue())
+        .unionByName(city, allowMissingColumns=True)
+        .select("depth", *levels, "trip_count", "revenue")
     )
 
 

@@ -25,10 +25,15 @@ def suspicious_trip_count(trips: DataFrame, rule: FraudRule = STRICT_RULE) -> Da
     return suspicious_trips(trips, rule).agg(F.count("*").alias("fraud_count"))
 
 
+def suspicious_evidence(trips: DataFrame, rule: FraudRule = STRICT_RULE) -> DataFrame:
+    """The flagged trips, with only their vendor, time and the columns that the rule tests."""
+    return suspicious_trips(trips, rule).select("vendorid", PICKUP_TIME, *_EVIDENCE)
+
+
 def suspicious_preview(trips: DataFrame, n: int = 10, rule: FraudRule = STRICT_RULE) -> DataFrame:
-    """The `n` dearest flagged trips, with their vendor, time and the columns the rule tests."""
-    columns = ("vendorid", PICKUP_TIME, *_EVIDENCE)
-    return ranked(suspicious_trips(trips, rule).select(*columns), "fare_amount", columns, n)
+    """The `n` dearest rows of `suspicious_evidence`."""
+    evidence = suspicious_evidence(trips, rule)
+    return ranked(evidence, "fare_amount", evidence.columns, n)
 
 
 def suspicious_alerts(

@@ -1,6 +1,7 @@
 """Answering many questions about the same trips from a single pass over them."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +10,35 @@ from flagfall.functions.money import money_sum
 from flagfall.functions.rules import FraudRule, if_positive, is_expensive, is_long, tip_pct
 from flagfall.operators.revenue import ZONE_PAYMENT, count_and_revenue
 from flagfall.storage.scratch import materialize
-from flagfall.tuning import unsplit_if_tiny
 
 
 @dataclass(frozen=True)
 class TripTotals:
-    """Additive figures in one cell per pickup zone, payment type and day.
+    """Additive figures in one cell per pickup zone, payment type and day, and per drop-off zone.
 
     Each method gives the same table as the operator of the same name, without reading a trip.
     """
 
-    cells: DataFrame
+    table: DataFrame
     column_count: int
 
     @classmethod
     def compute(cls, trips: DataFrame, day: Column, rule: FraudRule) -> "TripTotals":
         """Read the trips once and store their totals in the scratch space."""
+        return cls(materialize(cls.plan(trips, day, rule), "trip-totals"), len(trips.columns))
+
+    @staticmethod
+    def plan(trips: DataFrame, day: Column, rule: FraudRule) -> DataFrame:
+        """The pass over the trips that `compute` runs."""
         fare = if_positive("fare_amount")
-        cells = trips.groupBy(*ZONE_PAYMENT, day.alias("trip_date")).agg(
+        dated, keys = trips.withColumn("trip_date", day), [*ZONE_PAYMENT, "trip_date"]
+        if "dolocationid" in trips.columns:
+            grouped = dated.groupingSets([keys, ["dolocationid"]], *keys, "dolocationid")
+            is_dropoff = F.grouping("dolocationid") == 0
+        else:
+            grouped, is_dropoff = dated.groupBy(*keys), F.lit(False)
+        return grouped.agg(
+            is_dropoff.alias("is_dropoff"),
             *count_and_revenue(),
             F.count("total_amount").alias("amount_count"),
             F.count_if(rule.matches()).alias("fraud_count"),
@@ -39,7 +51,14 @@ class TripTotals:
             F.sum(tip_pct()).alias("pct_sum"),
             F.count(tip_pct()).alias("pct_count"),
         )
-        return cls(unsplit_if_tiny(materialize(cells, "trip-totals")), len(trips.columns))
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return self.table.where("NOT is_dropoff")
+
+    def dropoffs_by_zone(self) -> DataFrame:
+        counted = self.table.where("is_dropoff")
+        return counted.select("dolocationid", F.col("trip_count").alias("dropoff_count"))
 
     def table_size(self) -> DataFrame:
         return self.cells.agg(

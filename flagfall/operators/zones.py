@@ -53,6 +53,12 @@ def pickup_activity(trips: DataFrame, k: int | None = None) -> DataFrame:
     return rank_activity(pickups, pickups, k).select("zone_id", "total_activity")
 
 
+def rank_doubled_pickups(pickups: DataFrame, k: int | None = None) -> DataFrame:
+    """`pickup_activity`, from the rows of `pickups_by_zone` and without a join."""
+    doubled = pickups.selectExpr("pulocationid AS zone_id", "2 * trip_count AS total_activity")
+    return ranked(doubled.where("zone_id IS NOT NULL"), "total_activity", ["zone_id"], k)
+
+
 def rank_activity(pickups: DataFrame, dropoffs: DataFrame, k: int | None = None) -> DataFrame:
     """`zone_activity`, from two tables that each hold a zone id and a count.
 

@@ -1,17 +1,26 @@
 """Jobs that set trips aside for someone to check."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.estimates import sample_per_zone, zone_fare_estimates
 from flagfall.operators.fares import positive_fare_trips
-from flagfall.operators.quality import VALID, verdicts_by_vendor, with_verdict
-from flagfall.plans.steps import save_tables
-from flagfall.sources.parquet import read_trips, save_table
+from flagfall.operators.quality import (
+    ROUTE_NAMES,
+    VALID,
+    curated_records,
+    verdicts_by_vendor,
+    with_verdict,
+)
+from flagfall.schema import TRIP_SCHEMA
+from flagfall.sources.parquet import read_trips, save_table, with_pickup_date
 from flagfall.sources.zones import read_zones
-from flagfall.storage.files import check_locations
+from flagfall.storage.days import day_writer
+from flagfall.storage.files import Files, check_locations, replacing
 
 
 def validate_delivery(
@@ -20,17 +29,31 @@ def validate_delivery(
     """Split the delivery for a month into valid and faulty trips, and report on each vendor.
 
     Valid trips go to `<output>/valid`, the others with their verdict to `<output>/quarantine`.
-    The report is taken from those two tables, so it accounts for what was really written.
+    The delivery is read once and both tables are replaced together. The report is taken from
+    those tables, so it accounts for what was really written.
     """
     check_locations(spark, [trips_path, zones_path], output)
     judged = with_verdict(read_trips(spark, trips_path), read_zones(spark, zones_path), month)
-    parts = {
-        "valid": judged.where(judged.verdict == VALID).drop("verdict"),
-        "quarantine": judged.where(judged.verdict != VALID),
-    }
-    saved = save_tables(spark, parts, output)
-    valid = saved["valid"].withColumn("verdict", F.lit(VALID))
-    return verdicts_by_vendor(valid.unionByName(saved["quarantine"]))
+    valid, quarantine = _save_by_verdict(judged, judged.write.partitionBy("verdict"), output, "valid")
+    return verdicts_by_vendor(valid.withColumn("verdict", F.lit(VALID)).unionByName(quarantine))
+
+
+def curate_month(
+    spark: SparkSession, trips_paths: Sequence[str], zones_path: str, output: str, month: date
+) -> DataFrame:
+    """Build a month's trusted trips from deliveries that may repeat and overlap.
+
+    Each valid record that was not refunded goes once, with its zone names, to `<output>/trips`.
+    Every other record goes to `<output>/quarantine` with the `verdict` that says why. Both tables
+    have one folder per pickup date and are replaced together.
+    """
+    check_locations(spark, [*trips_paths, zones_path], output)
+    deliveries = (read_trips(spark, path).select(TRIP_SCHEMA.names) for path in trips_paths)
+    delivered, zones = reduce(DataFrame.union, deliveries), read_zones(spark, zones_path)
+    judged = with_pickup_date(curated_records(delivered, zones, month))
+    writer = day_writer(judged, "pickup_date").partitionBy("verdict", "pickup_date")
+    trips, _ = _save_by_verdict(judged, writer, output, "trips")
+    return trips.select(*TRIP_SCHEMA.names, "pickup_date", *ROUTE_NAMES)
 
 
 def draw_audit_sample(
@@ -40,3 +63,19 @@ def draw_audit_sample(
     check_locations(spark, [trips_path], output)
     sample = sample_per_zone(positive_fare_trips(read_trips(spark, trips_path)), size, seed)
     return zone_fare_estimates(save_table(sample, output))
+
+
+def _save_by_verdict(
+    judged: DataFrame, writer: DataFrameWriter, output: str, valid_table: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write one folder per verdict into the quarantine, and move that of the valid rows out."""
+    spark = judged.sparkSession
+    with replacing(spark, output) as target:
+        files, valid = Files(spark, target), f"{target}/quarantine/verdict={VALID}"
+        writer.parquet(f"{target}/quarantine")
+        files.make_folder(valid)
+        files.move(valid, f"{target}/{valid_table}")
+    return (
+        spark.read.schema(judged.drop("verdict").schema).parquet(f"{output}/{valid_table}"),
+        spark.read.schema(judged.schema).parquet(f"{output}/quarantine"),
+    )

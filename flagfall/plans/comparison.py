@@ -4,7 +4,7 @@ import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.literals import literal_table
@@ -15,14 +15,18 @@ from flagfall.operators.fares import avg_fare_by_payment, fare_threshold_count
 from flagfall.operators.reuse import PARTITION_COUNTS, expensive_subset
 from flagfall.operators.revenue import zone_revenue_by_id_unhinted
 from flagfall.operators.screening import sorted_suspicious_zones
-from flagfall.plans.steps import STEPS_AT_ONCE, run_steps
+from flagfall.plans.steps import run_steps
 from flagfall.plans.views import register_views, run_statement
 from flagfall.sources.parquet import read_trips, save_table
 from flagfall.sources.trip_csv import read_exported_trips, write_trips_csv
 from flagfall.sources.zones import read_zones
 from flagfall.storage.files import check_locations
 
-_REPORT_SCHEMA = "test string, variant string, row_count bigint, total double, seconds double"
+_REPORT_SCHEMA = "test string, variant string, row_count bigint, total double"
+_TIMING_SCHEMA = (
+    "test string, variant string, run_order int, row_count bigint, start_seconds double, "
+    "seconds double"
+)
 
 
 @dataclass(frozen=True)
@@ -50,23 +54,18 @@ class _Trial:
             "variant": self.variant,
             "row_count": row_count,
             "total": total,
+            "started": started,
             "seconds": time.perf_counter() - started,
         }
 
 
-def run_comparison(
-    spark: SparkSession,
-    trips_path: str,
-    zones_path: str,
-    output: str,
-    steps_at_once: int = STEPS_AT_ONCE,
-) -> DataFrame:
+def run_comparison(spark: SparkSession, trips_path: str, zones_path: str, output: str) -> DataFrame:
     """Run five analyses as calls and as SQL, and count across formats and partition counts.
 
     Saves one row per `test` and `variant` to `<output>/report`: the `row_count` that it counted
-    or returned, the `total` of its measure, and the `seconds` that it took. All variants of a
-    test agree, except that the SQL join merges zones of the same name. Times can be compared only
-    with one step at once. The CSV copy goes to `<output>/trips_csv`.
+    or returned, and the `total` of its measure. All variants of a test agree, except that the SQL
+    join merges zones of the same name. The CSV copy goes to `<output>/trips_csv`. The trials run
+    side by side; `time_trials` times them.
     """
     check_locations(spark, [trips_path, zones_path], output)
     trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
@@ -75,31 +74,72 @@ def run_comparison(
 
     def export_and_count() -> dict[str, object]:
         write_trips_csv(trips, csv_path)
-        return _Trial("format", "csv", read_exported_trips(spark, csv_path).groupBy().count()).run()
+        return _csv_trial(spark, csv_path).run()
 
     steps = {"format (csv, with its export)": export_and_count}
     for trial in (*_layout_trials(trips), *_call_and_sql_trials(trips, zones)):
         steps[trial.name] = trial.run
-    rows = run_steps(spark, steps, steps_at_once).values()
+    rows = run_steps(spark, steps).values()
     return save_table(literal_table(spark, rows, _REPORT_SCHEMA), f"{output}/report")
 
 
-def compare_caching(spark: SparkSession, trips_path: str, output: str) -> DataFrame:
-    """Count the expensive trips and the long ones among them, without and with a cache.
+def time_trials(spark: SparkSession, trips_path: str, zones_path: str, output: str) -> DataFrame:
+    """Time calls and SQL, formats, partition counts and caching, one trial at a time.
 
-    Saves rows like those of `run_comparison`. The first cached count pays for filling the cache.
+    Saves `<output>/timings`: each trial's `row_count`, when it started, its `seconds`, its
+    `slowdown` against the fastest variant of its test, and whether it is that `winner`.
     """
+    began = time.perf_counter()
+    check_locations(spark, [trips_path, zones_path], output)
+    trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
+    register_views(trips, zones)
+    write_trips_csv(trips, f"{output}/trips_csv")
+    as_csv = _csv_trial(spark, f"{output}/trips_csv")
+    as_parquet, *spread = _layout_trials(trips)
+    trials = [*_call_and_sql_trials(trips, zones), as_parquet, as_csv, *spread]
+    return _save_timings(spark, began, [*map(_Trial.run, trials), *_cache_trials(trips)], output)
+
+
+def compare_caching(spark: SparkSession, trips_path: str, output: str) -> DataFrame:
+    """Time two counts of the expensive trips without and with a cache, as `time_trials` does."""
+    began = time.perf_counter()
     check_locations(spark, [trips_path], output)
-    trips = read_trips(spark, trips_path)
-    rows = [trial.run() for trial in _subset_trials("direct", trips.where(is_expensive()))]
+    return _save_timings(spark, began, _cache_trials(read_trips(spark, trips_path)), output)
+
+
+def _save_timings(spark: SparkSession, began: float, rows: list[dict], output: str) -> DataFrame:
+    numbered = (
+        {**row, "run_order": run_order, "start_seconds": row["started"] - began}
+        for run_order, row in enumerate(rows, start=1)
+    )
+    fastest_first = Window.partitionBy("test").orderBy("seconds", F.desc("run_order"))
+    timings = literal_table(spark, numbered, _TIMING_SCHEMA).withColumns(
+        {
+            "slowdown": F.col("seconds") / F.first("seconds").over(fastest_first),
+            "winner": F.row_number().over(fastest_first) == 1,
+        }
+    )
+    return save_table(timings, f"{output}/timings")
+
+
+def _cache_trials(trips: DataFrame) -> list[dict]:
+    """Count the expensive trips and then the long ones. The cached trial pays for its cache."""
+
+    def both_counts(variant: str, expensive: DataFrame) -> dict:
+        first, second = (
+            _Trial("cache", variant, subset.groupBy().count()).run()
+            for subset in (expensive, expensive.where(is_long()))
+        )
+        seconds = second["started"] + second["seconds"] - first["started"]
+        return {**second, "started": first["started"], "seconds": seconds}
+
+    uncached = both_counts("uncached", trips.where(is_expensive()))
     with expensive_subset(trips, columns=["trip_distance"]) as subset:
-        rows += [trial.run() for trial in _subset_trials("cached", subset)]
-    return save_table(literal_table(spark, rows, _REPORT_SCHEMA), output)
+        return [uncached, both_counts("cached", subset)]
 
 
-def _subset_trials(variant: str, expensive: DataFrame) -> Iterator[_Trial]:
-    yield _Trial("expensive", variant, expensive.groupBy().count())
-    yield _Trial("expensive_long", variant, expensive.where(is_long()).groupBy().count())
+def _csv_trial(spark: SparkSession, path: str) -> _Trial:
+    return _Trial("format", "csv", read_exported_trips(spark, path).groupBy().count())
 
 
 def _layout_trials(trips: DataFrame) -> Iterator[_Trial]:

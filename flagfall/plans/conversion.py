@@ -1,8 +1,13 @@
 """Jobs that copy the trips into another layout."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flagfall.sources.parquet import read_trips, read_trips_by_date, write_trips_by_date
+from flagfall.sources.layouts import read_any_layout
+from flagfall.sources.parquet import read_trips, read_trips_by_date, save_table, write_trips_by_date
 from flagfall.sources.trip_csv import read_exported_trips, write_trips_csv
 from flagfall.storage.files import check_locations
 
@@ -19,3 +24,18 @@ def store_by_date(spark: SparkSession, trips_path: str, output: str) -> DataFram
     check_locations(spark, [trips_path], output)
     write_trips_by_date(read_trips(spark, trips_path), output)
     return read_trips_by_date(spark, output)
+
+
+def unify_deliveries(
+    spark: SparkSession, deliveries: Iterable[tuple[str, str]], output: str
+) -> DataFrame:
+    """Replace `output` with one typed table of deliveries whose layouts differ.
+
+    `deliveries` has the name and the path of each. The column `delivery` holds a row's name.
+    """
+    deliveries = list(deliveries)
+    check_locations(spark, [path for _, path in deliveries], output)
+    named = [
+        read_any_layout(spark, path).withColumn("delivery", F.lit(name)) for name, path in deliveries
+    ]
+    return save_table(reduce(DataFrame.union, named), output)

@@ -1,13 +1,19 @@
-"""The job that maintains the zone lookup."""
+"""The jobs that maintain the zone lookup."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.zones import merge_zone_edition, pickups_by_zone
 from flagfall.sources.parquet import read_trips, save_table
-from flagfall.sources.zones import read_zone_edition, read_zones
+from flagfall.sources.zones import read_zone_edition, read_zones, read_zones_by_header
 from flagfall.storage.files import check_locations
 
 
+def load_zone_lookup(spark: SparkSession, zones_path: str, output: str) -> DataFrame:
+    """Check a lookup CSV, finding its columns by name, and save it as a typed table."""
+    check_locations(spark, [zones_path], output)
+    return save_table(read_zones_by_header(spark, zones_path), output)
+
+
 def refresh_zone_lookup(
     spark: SparkSession, zones_path: str, edition_path: str, trips_path: str, output: str
 ) -> DataFrame:

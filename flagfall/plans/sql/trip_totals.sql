@@ -3,6 +3,8 @@ SELECT
     pulocationid,
     payment_type,
     pickup_date,
+    dolocationid,
+    grouping(dolocationid) = 0 AS is_dropoff,
     count(*) AS trips,
     count_if(suspicious) AS suspicious_trips,
     count(total_amount) AS totals,
@@ -23,4 +25,4 @@ FROM (
         100 * tip_amount / fare AS tip_pct
     FROM taxi_partitioned
 )
-GROUP BY pulocationid, payment_type, pickup_date
+GROUP BY GROUPING SETS ((pulocationid, payment_type, pickup_date), (dolocationid))

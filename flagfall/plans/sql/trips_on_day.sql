@@ -1,4 +1,4 @@
--- The trips of one day. Spark turns the test into a time range that reaches the scan.
-SELECT :day AS pickup_date, count(*) AS trip_count
-FROM taxi_partitioned
+-- The trips of one day.
+SELECT :day AS pickup_date, zeroifnull(sum(trips)) AS trip_count
+FROM trip_totals
 WHERE pickup_date = :day

@@ -1,9 +1,8 @@
 -- The busiest zones among those with both pickups and drop-offs.
--- Both counts arrive partitioned by id, so a sort-merge join needs no further shuffle.
-SELECT /*+ MERGE(arrivals) */ *, pickup_count + dropoff_count AS total_activity
+SELECT *, pickup_count + dropoff_count AS total_activity
 FROM (SELECT pulocationid, sum(trips) FROM trip_totals GROUP BY ALL)
     AS departures(zone_id, pickup_count)
-JOIN (SELECT dolocationid, count(*) FROM taxi_trips GROUP BY ALL)
+JOIN (SELECT dolocationid, trips FROM zone_dropoffs)
     AS arrivals(zone_id, dropoff_count)
 USING (zone_id)
 ORDER BY total_activity DESC, zone_id

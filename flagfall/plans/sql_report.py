@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.plans.report import REPORT_DAYS, save_report
 from flagfall.plans.steps import run_steps
-from flagfall.plans.views import cached_table_counts, register_totals, register_views, run_statement
+from flagfall.plans.views import (
+    cached_table_counts,
+    cached_trips,
+    register_totals,
+    register_views,
+    run_statement,
+)
 from flagfall.sources.parquet import read_trips, save_table
 from flagfall.sources.zones import read_zones
 from flagfall.storage.files import check_locations
@@ -60,7 +66,11 @@ def run_sql_report(
 def run_sql(
     spark: SparkSession, trips_path: str, zones_path: str, statement: str, output: str
 ) -> DataFrame:
-    """Save the result of any query over `taxi_trips`, `taxi_partitioned` and `zone_lookup`."""
+    """Save the result of any query over the trips, the lookup and a cache of the expensive trips.
+
+    The names are `taxi_trips`, `taxi_partitioned`, `zone_lookup` and `cached_trips`.
+    """
     check_locations(spark, [trips_path, zones_path], output)
     register_views(read_trips(spark, trips_path), read_zones(spark, zones_path))
-    return save_table(spark.sql(statement), output)
+    with cached_trips(spark):
+        return save_table(spark.sql(statement), output)

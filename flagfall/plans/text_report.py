@@ -12,12 +12,13 @@ from flagfall.operators.ranking import ranked
 from flagfall.operators.revenue import ZONE_PAYMENT, rank_labelled_revenue
 from flagfall.operators.tips import above_overall_mean, overall_mean
 from flagfall.operators.totals import TripTotals
-from flagfall.operators.zones import rank_activity
+from flagfall.operators.zones import rank_doubled_pickups
 from flagfall.plans.report import REPORT_DAYS, save_report
 from flagfall.sources.lines import open_lines
 from flagfall.sources.trip_records import as_trips, parse_records
 from flagfall.sources.zones import read_zone_names
 from flagfall.storage.files import check_locations
+from flagfall.storage.scratch import discard
 
 
 def run_text_report(
@@ -49,11 +50,13 @@ def run_text_report(
         "tip_mean": overall_mean(totals.zone_tip_sums(), "zone"),
         "tips": above_overall_mean(totals.zone_tip_sums(), "zone", top),
         "revenue": rank_labelled_revenue(totals.revenue_by_zone(), names, k=top),
-        "activity": rank_activity(pickups, pickups, top).select("zone_id", "total_activity"),
+        "activity": rank_doubled_pickups(pickups, top),
         "days": _count_text_days(totals.daily_trips(), days),
         "expensive": totals.cached_subset_counts(),
     }
-    return save_report(spark, questions, output, revenue_keys=["zone_id"], revenue_label=["zone"])
+    report = save_report(spark, questions, output, revenue_keys=["zone_id"], revenue_label=["zone"])
+    discard(totals.table)
+    return report
 
 
 def _count_text_days(daily: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The main edition of the ten-question report."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,19 @@ from flagfall.functions.rules import STRICT_RULE, FraudRule
 from flagfall.functions.times import pickup_date
 from flagfall.operators.demand import count_days, first_days
 from flagfall.operators.ranking import ranked
-from flagfall.operators.reuse import cached_subset_counts
 from flagfall.operators.revenue import ZONE_PAYMENT, rank_named_revenue
-from flagfall.operators.screening import suspicious_preview
+from flagfall.operators.screening import suspicious_evidence
 from flagfall.operators.tips import above_overall_mean, overall_mean
 from flagfall.operators.totals import TripTotals
-from flagfall.operators.zones import dropoffs_by_zone, rank_activity
+from flagfall.operators.zones import rank_activity
 from flagfall.plans.report import REPORT_DAYS, save_report
 from flagfall.plans.steps import run_steps
 from flagfall.sources.parquet import read_trips, read_trips_by_date, write_trips_by_date
 from flagfall.sources.zones import read_zones
 from flagfall.storage.files import check_locations
+from flagfall.storage.scratch import discard
+
+REVENUE_KEYS = ("pulocationid", "zone", "borough")
 
 
 def run_trip_report(
@@ -35,6 +38,21 @@ def run_trip_report(
 
     The copy goes to `<output>/trips_by_date`, and the chosen `days` are counted from it.
     """
+    with main_questions(spark, trips_path, zones_path, output, days, top, rule) as questions:
+        return save_report(spark, questions, output, REVENUE_KEYS)
+
+
+@contextmanager
+def main_questions(
+    spark: SparkSession,
+    trips_path: str,
+    zones_path: str,
+    output: str,
+    days: Sequence[date] = REPORT_DAYS,
+    top: int = 10,
+    rule: FraudRule = STRICT_RULE,
+) -> Iterator[dict[str, DataFrame]]:
+    """The table that answers each question, after one pass for the copy and one for the totals."""
     check_locations(spark, [trips_path, zones_path], output)
     trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
     copy_path = f"{output}/trips_by_date"
@@ -43,14 +61,13 @@ def run_trip_report(
         {
             "copy": lambda: write_trips_by_date(trips, copy_path),
             "totals": lambda: TripTotals.compute(trips, pickup_date(), rule),
-            "expensive": lambda: cached_subset_counts(trips),
         },
     )
     totals = passes["totals"]
-    questions = {
+    yield {
         "size": totals.table_size(),
         "suspicious": totals.suspicious_trip_count(),
-        "suspicious_preview": suspicious_preview(trips, top, rule),
+        "suspicious_preview": suspicious_evidence(trips, rule).limit(top),
         "fares": totals.fare_summary(),
         "zone_payment": ranked(totals.zone_payment_revenue(), "revenue", ZONE_PAYMENT, top),
         "pickups": ranked(totals.pickups_by_zone(), "trip_count", ["pulocationid"], top),
@@ -58,8 +75,8 @@ def run_trip_report(
         "tip_mean": overall_mean(totals.zone_tip_sums(), "trip"),
         "tips": above_overall_mean(totals.zone_tip_sums(), "trip", top),
         "revenue": rank_named_revenue(totals.revenue_by_zone(), zones, top),
-        "activity": rank_activity(totals.pickups_by_zone(), dropoffs_by_zone(trips), top),
+        "activity": rank_activity(totals.pickups_by_zone(), totals.dropoffs_by_zone(), top),
         "days": count_days(read_trips_by_date(spark, copy_path, days), days),
-        "expensive": passes["expensive"],
+        "expensive": totals.cached_subset_counts(),
     }
-    return save_report(spark, questions, output, revenue_keys=["pulocationid", "zone", "borough"])
+    discard(totals.table)

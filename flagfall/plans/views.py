@@ -7,11 +7,12 @@
 After `register_totals`:
 
     trip_totals       additive figures per pickup zone, payment type and pickup date
+    zone_dropoffs     the number of trips per drop-off zone
     zone_tips         `tip_pct` and `trip_count` per pickup zone
 
 Inside a `cached_trips` block:
 
-    cached_trips      the expensive trips
+    cached_trips      the expensive trips, with all their columns
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,7 +30,6 @@ from flagfall.functions.rules import (
 )
 from flagfall.sources.parquet import with_pickup_date
 from flagfall.storage.scratch import materialize
-from flagfall.tuning import unsplit_if_tiny
 
 _DEFAULT_PARAMETERS = {"min_fare": EXPENSIVE_FARE, "min_distance": LONG_DISTANCE, "top": 10}
 
@@ -45,7 +45,8 @@ def register_views(trips: DataFrame, zones: DataFrame | None = None) -> None:
 def register_totals(spark: SparkSession, rule: FraudRule = STRICT_RULE) -> None:
     """Compute `trip_totals` in one pass over the trips, for the statements that build on it."""
     totals = materialize(run_statement(spark, "trip_totals", rule), "trip-totals")
-    unsplit_if_tiny(totals).createOrReplaceTempView("trip_totals")
+    totals.where("NOT is_dropoff").createOrReplaceTempView("trip_totals")
+    totals.where("is_dropoff").createOrReplaceTempView("zone_dropoffs")
     run_statement(spark, "zone_tip_pct").createOrReplaceTempView("zone_tips")
 
 
@@ -64,16 +65,12 @@ def run_statement(
 
 @contextmanager
 def cached_trips(
-    spark: SparkSession,
-    name: str = "cached_trips",
-    min_fare: float = EXPENSIVE_FARE,
-    columns: Sequence[str] = ("*",),
+    spark: SparkSession, name: str = "cached_trips", min_fare: float = EXPENSIVE_FARE
 ) -> Iterator[None]:
-    """Cache the trips above `min_fare` at once and keep them queryable inside the block."""
-    expensive = spark.table("taxi_trips").where(is_expensive(min_fare))
-    expensive.select(*columns).createOrReplaceTempView(name)
+    """Keep the trips above `min_fare` queryable inside the block, cached from their first use."""
+    spark.table("taxi_trips").where(is_expensive(min_fare)).createOrReplaceTempView(name)
     try:
-        spark.sql("CACHE TABLE IDENTIFIER(:name)", args={"name": name})
+        spark.sql("CACHE LAZY TABLE IDENTIFIER(:name)", args={"name": name})
         yield
     finally:
         spark.catalog.dropTempView(name)
@@ -86,6 +83,6 @@ def cached_table_counts(
     min_distance: float = LONG_DISTANCE,
 ) -> DataFrame:
     """Count the expensive trips, and the long ones among them, in SQL on a named cache."""
-    with cached_trips(spark, name, min_fare, ["fare_amount", "trip_distance"]):
+    with cached_trips(spark, name, min_fare):
         counts = run_statement(spark, "cached_table_counts", cache=name, min_distance=min_distance)
         return materialize(counts, "table-counts")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.plans import deliveries
+from flagfall.plans import compaction, deliveries
 from flagfall.queries.folder import table_path, trips_in
 from flagfall.queries.sql_terms import PICKUP_DATE, REVENUE
 from flagfall.schema import TRIP_SCHEMA
-from flagfall.sources.parquet import write_trips_by_date
+from flagfall.sources.parquet import with_pickup_date, write_trips_by_date
+from flagfall.storage.days import day_writer
 from flagfall.storage.scratch import scratch_path
 
 _SAME_RECORD = " AND ".join(
@@ -52,3 +53,12 @@ def upsert_daily_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = table_path(data_dir, "trips"), table_path(data_dir, "next_trips")
     deliveries.upsert_daily_zone_totals(spark, first, table, delivery="trips")
     return deliveries.upsert_daily_zone_totals(spark, second, table, delivery="next_trips")
+
+
+def compact_trip_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored day after the next delivery was appended and the small files were merged."""
+    dataset = scratch_path(spark, "trips-by-date")
+    for name in ("trips", "next_trips"):
+        delivery = with_pickup_date(trips_in(spark, data_dir, name))
+        day_writer(delivery, "pickup_date").mode("append").parquet(dataset)
+    return compaction.compact_trips(spark, dataset)

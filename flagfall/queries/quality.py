@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from flagfall.operators import billing, drift, quality, refunds, repeats
-from flagfall.plans.audits import validate_delivery
+from flagfall.plans.audits import curate_month, validate_delivery
 from flagfall.queries.folder import DELIVERY_MONTH, table_path, trips_in
 from flagfall.queries.sql_terms import PICKUP_DATE, REVENUE, SECONDS
 from flagfall.schema import CHARGE_PARTS, RIDE, TRIP_SCHEMA
@@ -73,6 +73,30 @@ def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_delivery(spark, *inputs, scratch_path(spark, "validated"), DELIVERY_MONTH)
 
 
+CURATED_TRIPS_SQL = f"""
+    WITH records AS (FROM trips UNION FROM next_trips)
+    SELECT
+        records.*, {PICKUP_DATE} AS pickup_date,
+        origin.zone AS pickup_zone, origin.borough AS pickup_borough,
+        target.zone AS dropoff_zone, target.borough AS dropoff_borough
+    FROM records
+    ANTI JOIN (SELECT * REPLACE (-total_amount AS total_amount) FROM records)
+        USING ({", ".join(RIDE)}, total_amount)
+    JOIN zones AS origin ON pulocationid = origin.locationid
+    JOIN zones AS target ON dolocationid = target.locationid
+    WHERE {PICKUP_DATE} BETWEEN '2024-01-01' AND '2024-01-31'
+        AND tpep_dropoff_datetime > tpep_pickup_datetime
+        AND trip_distance > 0 AND fare_amount > 0 AND total_amount > 0
+"""
+
+
+def curate_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's sound, unrefunded records from both deliveries, each once, with zone names."""
+    deliveries = [table_path(data_dir, name) for name in ("trips", "next_trips")]
+    output = scratch_path(spark, "curated")
+    return curate_month(spark, deliveries, table_path(data_dir, "zones"), output, DELIVERY_MONTH)
+
+
 REPEATED_TRIPS_SQL = "SELECT *, count(*) AS copies FROM trips GROUP BY ALL HAVING copies > 1"
 
 

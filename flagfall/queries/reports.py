@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.plans import all_reports, comparison, sql_report, text_report, trip_report
+from flagfall.plans import (
+    all_reports,
+    comparison,
+    editions,
+    explanations,
+    sql_report,
+    text_report,
+    trip_report,
+)
 from flagfall.queries import demand, fares, quality, revenue, screening, tips, zones
 from flagfall.queries.folder import table_path
 from flagfall.queries.sql_terms import RECORD_REVENUE, RECORDS
@@ -159,7 +167,25 @@ API_COMPARISON_REPORT_SQL = f"""
 def api_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that calls and SQL, Parquet and CSV, and any number of partitions agree."""
     output = scratch_path(spark, "comparison")
-    return comparison.run_comparison(spark, *_trips_and_zones(data_dir), output).drop("seconds")
+    return comparison.run_comparison(spark, *_trips_and_zones(data_dir), output)
+
+
+def timed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long calls and SQL, each format, each partition count and the cache take, one by one."""
+    output = scratch_path(spark, "timings")
+    return comparison.time_trials(spark, *_trips_and_zones(data_dir), output)
+
+
+def compare_report_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the main, SQL and text editions of the report answer differently."""
+    output = scratch_path(spark, "editions")
+    return editions.compare_editions(spark, *_trips_and_zones(data_dir), output)
+
+
+def report_question_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How Spark executes each question of the main report."""
+    output = scratch_path(spark, "explained-report")
+    return explanations.explain_report(spark, *_trips_and_zones(data_dir), output)
 
 
 REPORT_STATUS_SQL = """

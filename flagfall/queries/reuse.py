@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators import reuse
-from flagfall.plans import views
-from flagfall.queries.folder import trips_in, zones_in
+from flagfall.plans import sql_report, views
+from flagfall.queries.folder import table_path, trips_in, zones_in
 from flagfall.queries.sql_terms import NAMED_TRIPS, PICKUP_DATE, REVENUE
+from flagfall.storage.scratch import scratch_path
 
 REVENUE_PER_ZONE_NAME_SQL = f"SELECT zone, {REVENUE} AS revenue FROM {NAMED_TRIPS} GROUP BY ALL"
 
@@ -43,6 +44,22 @@ def cached_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.cached_table_counts(spark)
 
 
+LONG_EXPENSIVE_TRIPS_SQL = f"""
+    SELECT trips.*, zone, borough FROM {NAMED_TRIPS} WHERE fare_amount > 20 AND trip_distance > 5
+"""
+
+
+def cached_trips_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long ones among the expensive trips, with their zone names, asked of `cached_trips`."""
+    statement = """
+        SELECT cached_trips.*, zone, borough
+        FROM cached_trips LEFT JOIN zone_lookup ON pulocationid = locationid
+        WHERE trip_distance > 5
+    """
+    inputs = table_path(data_dir, "trips"), table_path(data_dir, "zones")
+    return sql_report.run_sql(spark, *inputs, statement, scratch_path(spark, "answer"))
+
+
 REPARTITIONED_COUNTS_SQL = """
     SELECT unnest([4, 8, 16]) AS partitions, count(*) AS trip_count
     FROM trips

@@ -114,7 +114,6 @@ REVENUE_ROLLUP_SQL = f"""
         borough, pulocationid, payment_type, count(*) AS trip_count, {REVENUE} AS revenue
     FROM {NAMED_TRIPS}
     GROUP BY ROLLUP (borough, pulocationid, payment_type)
-    HAVING trip_count > 0
 """
 
 

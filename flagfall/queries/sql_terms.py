@@ -66,11 +66,17 @@ def csv_fields(line: str) -> str:
     return f"[{bare} FOR field IN {fields}]"
 
 
-# One row for each line of the lookup CSV that is neither a header nor blank.
-ZONE_CSV_ROWS = f"""(
+# Each line of the lookup CSV, with its fields by position.
+ZONE_CSV_LINES = f"""(
     SELECT
-        line_no, {integer("f[1]")} AS locationid,
+        line_no, line, {integer("f[1]")} AS locationid,
         f[2] AS borough, f[3] AS zone, f[4] AS service_zone
     FROM (SELECT *, {csv_fields("line")} AS f FROM zone_lines)
-    WHERE NOT contains(line, 'LocationID') AND trim(line, ' ') <> ''
+)"""
+# The last line of each id.
+ZONE_EDITION = f"""(
+    SELECT * EXCLUDE (line_no, line)
+    FROM {ZONE_CSV_LINES}
+    WHERE locationid IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY locationid)
 )"""

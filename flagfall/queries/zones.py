@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.operators import zones
 from flagfall.plans import lookup
 from flagfall.queries.folder import table_path, trips_in, zones_in
-from flagfall.queries.sql_terms import REVENUE, SUSPICIOUS, TIP_PCT, ZONE_CSV_ROWS
+from flagfall.queries.sql_terms import REVENUE, SUSPICIOUS, TIP_PCT, ZONE_EDITION
 from flagfall.storage.scratch import scratch_path
 
 PICKUPS_BY_ZONE_SQL = "SELECT pulocationid, count(*) AS trip_count FROM trips GROUP BY ALL"
@@ -113,12 +113,7 @@ def zone_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_ZONE_LOOKUP_SQL = f"""
-    WITH edition AS (
-        SELECT * EXCLUDE (line_no)
-        FROM {ZONE_CSV_ROWS}
-        WHERE locationid IS NOT NULL
-        QUALIFY line_no = max(line_no) OVER (PARTITION BY locationid)
-    ), merged AS (
+    WITH edition AS {ZONE_EDITION}, merged AS (
         SELECT *, 'kept' AS outcome FROM zones ANTI JOIN edition USING (locationid)
         UNION ALL SELECT *, 'unchanged' FROM (FROM edition INTERSECT FROM zones)
         UNION ALL

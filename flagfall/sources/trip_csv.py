@@ -10,7 +10,7 @@ from flagfall.schema import TRIP_SCHEMA
 from flagfall.sources.lines import open_lines
 from flagfall.storage.files import replacing
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -28,13 +28,13 @@ _WRITE_OPTIONS = {
 def write_trips_csv(trips: DataFrame, path: str) -> None:
     """Replace `path` with CSV files of the 19 trip columns. Null is an empty field."""
     with replacing(trips.sparkSession, path) as target:
-        trips.select(TRIP_SCHEMA.names).write.options(**_DIALECT, **_WRITE_OPTIONS).csv(target)
+        trips.select(TRIP_SCHEMA.names).write.options(**DIALECT, **_WRITE_OPTIONS).csv(target)
 
 
 def read_exported_trips(spark: SparkSession, path: str) -> DataFrame:
     """Read back exactly what `write_trips_csv` wrote, failing on a damaged row."""
     # A null marker that no field equals keeps a quoted empty string apart from null.
-    reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**DIALECT, nullValue=uuid.uuid4().hex)
     return reader.csv(path, schema=TRIP_SCHEMA, multiLine=True, mode="FAILFAST")
 
 

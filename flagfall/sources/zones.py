@@ -1,23 +1,60 @@
 """The zone lookup, from Parquet, from CSV, or as bare names from raw lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.errors import BadZoneLine
-from flagfall.functions.fields import parse_fields, parse_integer, split_csv, unquote
+from flagfall.errors import BadZoneLine, SchemaError
+from flagfall.functions.fields import parse_fields, parse_integer, parse_text, split_csv, unquote
 from flagfall.schema import ZONE_SCHEMA, ZONE_TEXTS, conform
 from flagfall.sources.lines import open_lines
 from flagfall.sources.parquet import holds_parquet
+from flagfall.sources.trip_csv import DIALECT
+from flagfall.storage.files import replacing
 
-# A line that contains this text is a header, wherever it stands.
+# Where columns go by position, a line that contains this text is a header, wherever it stands.
 _HEADER_MARK = "LocationID"
+_OPTIONAL_COLUMNS = ("service_zone",)
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """Read the lookup for joining, with one row per id, from a Parquet table or a CSV file."""
     if holds_parquet(spark, path):
         return conform(spark.read.parquet(path), ZONE_SCHEMA, f"zones at {path}")
-    return read_zone_edition(spark, path)
+    return read_zones_by_header(spark, path)
+
+
+def read_zones_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lookup CSV whose first line names its columns, in any order and any case.
+
+    Blank lines and repeats of the header are skipped, and an id's last line wins. Raises
+    `SchemaError` at once if a needed column is not named exactly once or an id is no integer.
+    """
+    source, label = open_lines(spark, path), f"zones at {path}"
+    header = source.header() or ""
+    names = [name.strip().lower() for name in next(csv.reader([header]), [])]
+    faults = [
+        f"column {name} is {'named twice' if name in names else 'missing'}"
+        for name in ZONE_SCHEMA.names
+        if names.count(name) != 1 and (name in names or name not in _OPTIONAL_COLUMNS)
+    ]
+    if faults:
+        raise SchemaError(f"{label}: {'; '.join(faults)}")
+
+    def field(name: str) -> Column:
+        return F.get("fields", names.index(name)) if name in names else F.lit("")
+
+    rows = (
+        _placed(source.lines())
+        .where((F.col("line") != header) & (F.trim("line") != ""))
+        .withColumn("fields", split_csv(F.col("line")))
+        .withColumn("locationid", parse_integer(field("locationid")))
+        .withColumns({name: parse_text(field(name)) for name in ZONE_TEXTS})
+    )
+    if bad := rows.where(F.isnull("locationid")).select(field("locationid"), "line").first():
+        raise SchemaError(f"{label}: the id {bad[0]!r} in {bad.line!r} is not an integer")
+    return _last_line_of_each_id(rows)
 
 
 def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -25,14 +62,14 @@ def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Empty fields and unreadable ids are null, and repeated ids stay.
     """
-    return _csv_rows(spark, path).drop("place")
+    lines = _lines_without_headers(spark, path).where(F.trim("line") != "")
+    return _by_position(lines).drop("place")
 
 
 def read_zone_edition(spark: SparkSession, path: str) -> DataFrame:
     """Read a hand-edited lookup CSV: lines without an id are ignored and an id's last line wins."""
-    rows = _csv_rows(spark, path).where(F.col("locationid").isNotNull())
-    latest = rows.groupBy("locationid").agg(F.max_by(F.struct(*ZONE_TEXTS), "place").alias("texts"))
-    return latest.select("locationid", "texts.*")
+    rows = _by_position(_placed(open_lines(spark, path).lines()))
+    return _last_line_of_each_id(rows.where(F.col("locationid").isNotNull()))
 
 
 def read_zone_names(spark: SparkSession, path: str) -> DataFrame:
@@ -50,12 +87,26 @@ def read_zone_names(spark: SparkSession, path: str) -> DataFrame:
     return rows.groupBy("locationid").agg(F.max_by("zone", "place").alias("zone"))
 
 
-def _csv_rows(spark: SparkSession, path: str) -> DataFrame:
-    lines = _lines_without_headers(spark, path).where(F.trim("line") != "")
+def write_zones_csv(zones: DataFrame, path: str) -> None:
+    """Replace `path` with the lookup as CSV under its usual header. Null is an empty field."""
+    headed = zones.select(ZONE_SCHEMA.names).toDF(_HEADER_MARK, "Borough", "Zone", "service_zone")
+    with replacing(zones.sparkSession, path) as target:
+        headed.write.options(**DIALECT).csv(target)
+
+
+def _by_position(lines: DataFrame) -> DataFrame:
     fields = lines.select("place", split_csv(F.col("line")).alias("fields"))
     return fields.select(*parse_fields(F.col("fields"), ZONE_SCHEMA), "place")
 
 
+def _last_line_of_each_id(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("locationid").agg(F.max_by(F.struct(*ZONE_TEXTS), "place").alias("texts"))
+    return latest.select("locationid", "texts.*")
+
+
 def _lines_without_headers(spark: SparkSession, path: str) -> DataFrame:
-    lines = open_lines(spark, path).lines().where(~F.col("line").contains(_HEADER_MARK))
+    return _placed(open_lines(spark, path).lines()).where(~F.col("line").contains(_HEADER_MARK))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
     return lines.select("line", F.struct("file_name", "position").alias("place"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.storage.files import Files
-from flagfall.tuning import MEGABYTE, planned_bytes
 
 # A day, also as ISO text. None stands for the rows without a date.
 Day = date | str | None
@@ -16,8 +15,6 @@ Day = date | str | None
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _SALTS = 8
-_UNSHUFFLED_TASKS = 16
-UNSHUFFLED_LIMIT_BYTES = _UNSHUFFLED_TASKS * 128 * MEGABYTE
 
 
 def day_folder(day_column: str, day: Day) -> str:
@@ -37,18 +34,20 @@ def on_days(day_column: str, days: Sequence[Day]) -> Column:
     return F.when(F.isnull(day_column), None in days).otherwise(on_a_date)
 
 
-def day_writer(rows: DataFrame, day_column: str) -> DataFrameWriter:
+def day_writer(rows: DataFrame, day_column: str, slot_column: str | None = None) -> DataFrameWriter:
     """A writer that stores `rows` in one folder per day, without a flood of small files.
 
-    Each task writes one file per day that it holds. Up to two gigabytes, a few tasks can write
-    everything where it is. Beyond that the rows are rebalanced, which gathers a quiet day in a
-    few tasks and splits a busy one over many. Rebalancing goes by compressed size and would
-    underrate a day full of copies, so days are also salted.
+    Rebalancing gathers a quiet day in a few tasks and splits a busy one over many. It goes by
+    compressed size and would underrate a day full of copies, so days are also salted.
+
+    Rows without copies can name a `slot_column` that numbers the parts of a day. Days are then
+    split and files sorted by it, so that a reader who wants a few slots skips most files and pages.
     """
-    if planned_bytes(rows) <= UNSHUFFLED_LIMIT_BYTES:
-        return rows.coalesce(_UNSHUFFLED_TASKS).write.partitionBy(day_column)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.hint("rebalance", day_column, "_salt").drop("_salt").write.partitionBy(day_column)
+    salt = F.col(slot_column) if slot_column else F.spark_partition_id() % _SALTS
+    balanced = rows.withColumn("_salt", salt).hint("rebalance", day_column, "_salt").drop("_salt")
+    if slot_column:
+        balanced = balanced.sortWithinPartitions(day_column, slot_column)
+    return balanced.write.partitionBy(day_column)
 
 
 def read_days(

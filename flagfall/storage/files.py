@@ -2,12 +2,15 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from flagfall.errors import InputError
 
+_MOVES_AT_ONCE = 8
+
 
 class Files:
     """The Hadoop file system that holds `location`, with the session's credentials."""
@@ -46,6 +49,16 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Do independent moves side by side, as each one waits for the storage to answer."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda move: self.move(*move), list(moves)))
+
+    def modified(self, pattern: str) -> dict[str, int]:
+        """The full URI of everything that matches the glob, with the time of its last change."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        return {entry.getPath().toString(): entry.getModificationTime() for entry in found}
+
     def remove(self, path: str) -> None:
         """Delete a folder that the caller itself made in this run."""
         self._system.delete(self._path(path), True)

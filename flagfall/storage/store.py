@@ -9,11 +9,15 @@ that moment it will be completed: its files are moved into the tables, by this r
     <root>/_changes/applied/<id>       done; holds the folders that the change superseded
 
 A store has one writer at a time and needs storage that renames folders atomically.
+
+A job that rewrites a day again and again, as a stream does, removes its own older versions of it.
+What earlier jobs wrote is never removed; `flagfall.storage.retention` lists what can go.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +28,20 @@ from flagfall.storage.days import Day, day_folder, day_writer, days_in, read_day
 from flagfall.storage.files import Files
 from flagfall.storage.scratch import cached
 
+KEEP_VERSIONS = 1
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table in a folder of the store, or at its root if `name` is empty."""
+    """A table in a folder of the store, or at its root if `name` is empty.
+
+    It has one folder per value of `day_column`, and files sorted by `slot_column`, if it has these.
+    """
 
     name: str
     schema: StructType | str
     day_column: str | None = None
+    slot_column: str | None = None
 
 
 class Change:
@@ -53,6 +63,10 @@ class Change:
         for day in days:
             self._files.make_folder(f"{path}/{day_folder(table.day_column, day)}")
 
+    def rewrite_days(self, table: Table, files: DataFrame) -> None:
+        """Like `replace_days`, but each partition of `files` becomes one file for each day in it."""
+        files.write.partitionBy(table.day_column).parquet(f"{self._stage}/replace/{table.name}")
+
     def upsert(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -63,19 +77,25 @@ class Change:
 
     @staticmethod
     def _write(table: Table, rows: DataFrame, path: str) -> None:
-        writer = day_writer(rows, table.day_column) if table.day_column else rows.write
-        writer.parquet(path)
+        if table.day_column:
+            day_writer(rows, table.day_column, table.slot_column).parquet(path)
+        else:
+            rows.write.parquet(path)
 
 
 class Store:
     """A folder of Parquet tables that change together."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int = KEEP_VERSIONS):
         self._spark = spark
         self._root = root
         self._files = Files(spark, root)
         self._pending = f"{root}/_changes/pending"
         self._applied = f"{root}/_changes/applied"
+        self._keep_versions = keep_versions
+        # The day folders that this object wrote in full, and its superseded versions of each.
+        self._own_days: set[str] = set()
+        self._own_versions: dict[str, deque[str]] = defaultdict(deque)
 
     def is_unwritten(self, table: Table) -> bool:
         """Whether no change has put anything into the table yet."""
@@ -104,18 +124,23 @@ class Store:
         for folder in (stage, self._pending, self._applied):
             self._files.make_folder(folder)
         write(Change(self, self._files, stage))
+        replaced = {*self._days_below(f"{stage}/replace")}
         self._files.move(stage, f"{self._pending}/{change_id}")
         self._complete(change_id)
+        for day in replaced & self._own_days:
+            self._retire(day, f"{self._applied}/{change_id}/superseded{day}")
+        self._own_days |= replaced
 
     def recover(self) -> None:
         """Complete the change that a stopped run left pending, if there is one."""
         for change_id in self._files.names(self._pending):
+            self._own_days.clear()
             self._complete(change_id)
 
     def _complete(self, change_id: str) -> None:
         change = f"{self._pending}/{change_id}"
         self._swap_days(f"{change}/replace", self._root, f"{change}/superseded")
-        self._add_files(f"{change}/append", self._root)
+        self._files.move_all(self._additions(f"{change}/append", self._root))
         self._files.move(change, f"{self._applied}/{change_id}")
 
     def _swap_days(self, source: str, target: str, superseded: str) -> None:
@@ -131,10 +156,25 @@ class Store:
             else:
                 self._swap_days(new, old, aside)
 
-    def _add_files(self, source: str, target: str) -> None:
-        """Move in whatever is still below `source`, by the folder where that is new."""
-        for name in self._files.names(source):
-            if self._files.exists(f"{target}/{name}"):
-                self._add_files(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self._files.move(f"{source}/{name}", f"{target}/{name}")
+    def _additions(self, source: str, target: str) -> Iterator[tuple[str, str]]:
+        """The moves for whatever is still below `source`, by the folder where that is new."""
+        names = self._files.names(source)
+        present = {*self._files.names(target)} if names else set()
+        for name in names:
+            move = f"{source}/{name}", f"{target}/{name}"
+            yield from self._additions(*move) if name in present else [move]
+
+    def _days_below(self, folder: str, within: str = "") -> Iterator[str]:
+        """The paths of the day folders below `folder`, from there."""
+        for name in self._files.names(folder + within):
+            if "=" in name:
+                yield f"{within}/{name}"
+            elif not name.endswith(".parquet"):
+                yield from self._days_below(folder, f"{within}/{name}")
+
+    def _retire(self, day: str, version: str) -> None:
+        """Note a superseded version that this object wrote, and remove its surplus older ones."""
+        versions = self._own_versions[day]
+        versions.append(version)
+        while len(versions) > self._keep_versions:
+            self._files.remove(versions.popleft())

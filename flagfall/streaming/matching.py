@@ -1,29 +1,44 @@
-"""Streams that compare each arriving trip with all that came before it."""
+"""Streams that compare each arriving trip with all that came before it.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+Trips that match share their pickup time, and so their `slot`, the quarter of an hour in which it
+falls. Stored files are sorted by slot, so a batch reads only the pages of its own slots, however
+late it is and however long the history. The slot is stored as a number because Spark does not
+skip Parquet pages by wall-clock times.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flagfall.joins import is_small, join_null_safe
+from flagfall.functions.times import pickup_date
 from flagfall.operators.refunds import ledger_entries, newly_refunded
 from flagfall.operators.repeats import distinct_new_rows
-from flagfall.schema import PICKUP_TIME
-from flagfall.sources.parquet import DATED_TRIP_SCHEMA, with_pickup_date
-from flagfall.storage.days import days_in
+from flagfall.schema import PICKUP_TIME, TRIP_SCHEMA
+from flagfall.sources.parquet import with_pickup_date
 from flagfall.storage.files import check_apart
-from flagfall.storage.scratch import cached
 from flagfall.storage.store import Change, Store, Table
 from flagfall.streaming.runner import CATCH_UP, Pace, apply_batches, trip_stream
 
+_SLOT_MINUTES = 15
 _RIDE_SCHEMA = (
     "vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
     "pulocationid bigint, dolocationid bigint"
 )
 
-DISTINCT_TRIPS = Table("trips", DATED_TRIP_SCHEMA, "pickup_date")
-LEDGER = Table("ledger", f"{_RIDE_SCHEMA}, total_amount double, pickup_date date", "pickup_date")
+DISTINCT_TRIPS = Table(
+    "trips",
+    StructType([*TRIP_SCHEMA]).add("slot", "long").add("pickup_date", "date"),
+    day_column="pickup_date",
+    slot_column="slot",
+)
+LEDGER = Table(
+    "ledger",
+    f"{_RIDE_SCHEMA}, total_amount double, slot bigint, pickup_date date",
+    day_column="pickup_date",
+    slot_column="slot",
+)
 REFUNDED = Table("refunded", f"{_RIDE_SCHEMA}, amount double")
 
 
@@ -32,9 +47,9 @@ def stream_distinct_trips(
 ) -> DataFrame:
     """Append each arriving trip record to `<output>/trips` unless it is already there."""
     check_apart(spark, trips_path, output)
-    trips = with_pickup_date(trip_stream(spark, trips_path, pace))
+    trips = with_slot(trip_stream(spark, trips_path, pace))
     store = apply_batches("distinct", trips, _append_unseen, output, pace)
-    return store.read(DISTINCT_TRIPS).drop("pickup_date")
+    return store.read(DISTINCT_TRIPS).drop("slot", "pickup_date")
 
 
 def stream_refunded_charges(
@@ -42,36 +57,53 @@ def stream_refunded_charges(
 ) -> DataFrame:
     """Append a ride to `<output>/refunded` once both its charge and its refund have arrived.
 
-    Either may come first, any time apart, so `<output>/ledger` remembers all that was seen.
+    Either may come first, any time apart, so `<output>/ledger` holds each entry seen, once.
     """
     check_apart(spark, trips_path, output)
-    entries = with_pickup_date(ledger_entries(trip_stream(spark, trips_path, pace)))
+    entries = with_slot(ledger_entries(trip_stream(spark, trips_path, pace)))
     return apply_batches("refunds", entries, _append_refunded, output, pace).read(REFUNDED)
 
 
+def with_slot(trips: DataFrame) -> DataFrame:
+    """Add `slot`, counted from 1970, and `pickup_date`. Both are null without a pickup time."""
+    hours = F.unix_date(pickup_date()).cast("long") * 24 + F.hour(PICKUP_TIME)
+    slot = F.floor((hours * 60 + F.minute(PICKUP_TIME)) / _SLOT_MINUTES)
+    return with_pickup_date(trips.withColumn("slot", slot))
+
+
+def possible_partners(batch: DataFrame, store: Store, table: Table) -> DataFrame:
+    """The stored rows from the time slots in which the batch has a pickup."""
+    if store.is_unwritten(table):
+        return store.read(table)
+    # This list grows with the calendar, not with the rows.
+    days = dict(batch.select("slot", F.col("pickup_date").cast("string")).distinct().collect())
+    tests = [F.col("slot").between(*span) for span in _joined_slots(days.keys() - {None})]
+    # Files from before slots were stored are read in full, and their rows get a slot here.
+    return with_slot(store.read(table, days.values()).where(_any_of([*tests, F.isnull("slot")])))
+
+
 def _append_unseen(batch: DataFrame, change: Change) -> None:
-    with _possible_partners(batch, change.store, DISTINCT_TRIPS) as stored:
-        change.append(DISTINCT_TRIPS, distinct_new_rows(batch, stored))
+    stored = possible_partners(batch, change.store, DISTINCT_TRIPS)
+    change.append(DISTINCT_TRIPS, distinct_new_rows(batch, stored))
 
 
 def _append_refunded(batch: DataFrame, change: Change) -> None:
-    with _possible_partners(batch, change.store, LEDGER) as earlier:
-        change.append(REFUNDED, newly_refunded(earlier, batch))
-    change.append(LEDGER, batch)
+    earlier = possible_partners(batch, change.store, LEDGER)
+    change.append(REFUNDED, newly_refunded(earlier, batch))
+    change.append(LEDGER, distinct_new_rows(batch, earlier))
 
 
-@contextmanager
-def _possible_partners(batch: DataFrame, store: Store, table: Table) -> Iterator[DataFrame]:
-    """The stored rows that could match a row of the batch, since partners share a pickup time.
+def _joined_slots(slots: Iterable[int]) -> list[list[int]]:
+    """The first and the last slot of each unbroken stretch of them."""
+    spans = []
+    for slot in sorted(slots):
+        if not spans or spans[-1][1] != slot - 1:
+            spans.append([slot, slot])
+        spans[-1][1] = slot
+    return spans
 
-    Only the batch's days are read. If its times are few enough to broadcast, rows with other
-    times are dropped during the scan, so a small batch does not shuffle whole days.
-    """
-    if store.is_unwritten(table):
-        yield store.read(table)
-        return
-    with cached(batch.select("pickup_date", PICKUP_TIME).distinct()) as times:
-        stored = store.read(table, days_in(times, "pickup_date"))
-        if is_small(times):
-            stored = join_null_safe(stored, F.broadcast(times), [PICKUP_TIME], "left_semi")
-        yield stored
+
+def _any_of(tests: Sequence[Column]) -> Column:
+    """The tests joined by "or" as a balanced tree, which stays shallow for thousands of them."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]

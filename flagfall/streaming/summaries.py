@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.demand import daily_trips, with_moving_avg
@@ -98,15 +98,25 @@ def _upsert_hours(batch: DataFrame, change: Change) -> None:
 def _extend_spells(batch: DataFrame, change: Change) -> None:
     """Merge the batch into the stored spells, rewriting only the days on which one may change."""
     with cached(_with_end_date(spell_pieces(batch))) as pieces:
-        neighbours = _within_reach(change.store.read(SPELLS), pieces)
+        neighbours = _within_reach(_ending_in_time(change.store.read(SPELLS), pieces), pieces)
         days = days_in(pieces.unionByName(neighbours), "end_date")
         spells = join_spells(pieces.unionByName(change.store.read(SPELLS, days)))
         change.replace_days(SPELLS, _with_end_date(spells), days)
 
 
+def _ending_in_time(spells: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Leave unread the folders of spells that ended too early for any of the pieces to join."""
+    earliest = pieces.agg((F.min("first_pickup") - _gap()).cast("date").cast("string")).first()[0]
+    return spells.where(F.col("end_date") >= F.lit(earliest).cast("date"))
+
+
+def _gap() -> Column:
+    return F.lit(timedelta(seconds=LONG_GAP_SECONDS))
+
+
 def _within_reach(spells: DataFrame, pieces: DataFrame) -> DataFrame:
     """The spells that run through, or nearly touch, a day on which their zone has a new piece."""
-    gap = F.lit(timedelta(seconds=LONG_GAP_SECONDS))
+    gap = _gap()
     ends = (F.col("first_pickup") - gap).cast("date"), (F.col("last_pickup") + gap).cast("date")
     reached = spells.withColumn("day", F.explode(F.sequence(*ends)))
     arrived = pieces.select("pulocationid", F.col("end_date").alias("day")).distinct()

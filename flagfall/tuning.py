@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MEGABYTE = 1024 * 1024
-# Below this size, starting a further stage takes longer than the work that it would share out.
-TINY_BYTES = MEGABYTE
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -13,14 +11,6 @@ def planned_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def unsplit_if_tiny(summary: DataFrame) -> DataFrame:
-    """Keep a tiny stored summary in one partition, where it is grouped and sorted without shuffles.
-
-    A larger one stays distributed.
-    """
-    return summary.coalesce(1) if planned_bytes(summary) <= TINY_BYTES else summary
-
-
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a step that filters cannot be pushed through.
 

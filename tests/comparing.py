@@ -51,13 +51,22 @@ def plan_of(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> int:
     """Run the query and return the most rows that any one of its shuffles moved."""
+    return _largest_metric(frame, "Exchange", "shuffleRecordsWritten")
 
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run the query, which must have a shuffle, and return the most rows that any one scan read."""
+    return _largest_metric(frame, "Scan", "numOutputRows")
+
+
+def _largest_metric(frame: DataFrame, step: str, metric: str) -> int:
     def most(node) -> int:
         if node.nodeName().endswith("QueryStage"):
             return most(node.plan())
         children = [most(node.children().apply(at)) for at in range(node.children().size())]
-        written = node.metrics().get("shuffleRecordsWritten")
-        return max([written.get().value() if written.isDefined() else 0, *children])
+        value = node.metrics().get(metric)
+        is_wanted = node.nodeName().startswith(step) and value.isDefined()
+        return max([value.get().value() if is_wanted else 0, *children])
 
     frame.collect()
     return most(frame._jdf.queryExecution().executedPlan().executedPlan())

@@ -69,9 +69,7 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Let nothing pass a size check, so that small tables take the paths meant for huge ones."""
+def without_broadcasts(configure, monkeypatch):
+    """Let no join side pass as small, so that every checked broadcast falls back on a shuffle."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("flagfall.joins.BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr("flagfall.storage.days.UNSHUFFLED_LIMIT_BYTES", -1)
-    monkeypatch.setattr("flagfall.tuning.TINY_BYTES", -1)

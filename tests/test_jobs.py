@@ -1,22 +1,23 @@
 """What the batch jobs write, and how they behave when run again or after a stop."""
 
-import time
 from datetime import date
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
 from flagfall.errors import BadZoneLine, SchemaError
 from flagfall.functions.rules import FraudRule
-from flagfall.plans import all_reports
+from flagfall.plans import all_reports, views
 from flagfall.plans.audits import validate_delivery
-from flagfall.plans.comparison import compare_caching, run_comparison
+from flagfall.plans.comparison import compare_caching, run_comparison, time_trials
 from flagfall.plans.conversion import store_by_date
 from flagfall.plans.deliveries import merge_delivery, upsert_daily_zone_totals
 from flagfall.plans.loading import load_trip_files, quarantine_lines
 from flagfall.plans.lookup import refresh_zone_lookup
 from flagfall.plans.report import read_report
-from flagfall.plans.sql_report import run_sql_report
+from flagfall.plans.sql_report import run_sql, run_sql_report
 from flagfall.plans.text_report import run_text_report
 from flagfall.plans.trip_report import run_trip_report
 from flagfall.plans.views import cached_trips, register_views
@@ -87,17 +88,51 @@ def test_a_report_follows_the_given_fraud_rule(spark, tmp_path, zones_path, outp
     assert spark.read.parquet(f"{output}/questions/suspicious_preview").count() == 3
 
 
-def test_the_comparison_times_each_variant_on_its_own(spark, trips_path, zones_path, output):
-    started = time.perf_counter()
-    report = run_comparison(spark, trips_path, zones_path, output, steps_at_once=1).collect()
-    seconds = [row.seconds for row in report]
-    assert len(seconds) == 15 and min(seconds) > 0 and sum(seconds) < time.perf_counter() - started
+def test_trials_are_timed_one_after_another(spark, trips_path, zones_path, output):
+    trials = time_trials(spark, trips_path, zones_path, output).orderBy("run_order").collect()
+    tests = ["filter", "aggregation", "join", "window", "complex", "format", "partitions", "cache"]
+    variants = [*["api", "sql"] * 5, "parquet", "csv", "4", "8", "16", "uncached", "cached"]
+    assert [(row.run_order, row.variant) for row in trials] == list(enumerate(variants, start=1))
+    assert [(row.test, row.slowdown) for row in trials if row.winner] == [(t, 1) for t in tests]
+    assert [row.row_count for row in trials[10:]] == [13, 13, 12, 12, 12, 0, 0]
+    assert all(0 < a.seconds <= b.start_seconds - a.start_seconds for a, b in pairwise(trials))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [run_trip_report, run_sql_report, run_comparison, partial(validate_delivery, month=FIFTH)],
+)
+@pytest.mark.parametrize(
+    ("lines", "fault"),
+    [
+        (["LocationID,Zone,zone", "1,Quay,Quay"], "borough is missing; column zone is named twice"),
+        ([ZONE_HEADER, "North,1,Quay,Core"], "the id 'North'"),
+    ],
+)
+def test_a_bad_lookup_stops_a_job_at_once(spark, tmp_path, trips_path, output, job, lines, fault):
+    with pytest.raises(SchemaError, match=fault):
+        job(spark, trips_path, write_text(tmp_path / "bad.csv", lines), output)
+    assert not Path(output).exists()
+
+
+def test_the_cache_of_the_sql_report_holds_whole_trips(spark, make_trips, monkeypatch):
+    register_views(make_trips([trip(fare_amount=21.0, vendorid=7), trip()]))
+    asked = "SELECT vendorid FROM cached_trips"
+    monkeypatch.setattr(views, "run_statement", lambda *_, **__: spark.sql(asked))
+    assert rows_of(views.cached_table_counts(spark)) == [(7,)]
+
+
+def test_own_sql_sees_only_the_cache_of_its_own_run(spark, tmp_path, trips_path, zones_path, output):
+    others = write_trips(tmp_path / "others", [trip(fare_amount=20.0), trip(fare_amount=20.01)])
+    for path, count in [(trips_path, 12), (others, 1)]:
+        answer = run_sql(spark, path, zones_path, "SELECT count(extra) FROM cached_trips", output)
+        assert rows_of(answer) == [(count,)] and nothing_is_cached(spark)
 
 
 def test_counts_are_the_same_with_and_without_a_cache(spark, tmp_path, output):
     rows = [trip(), *(trip(fare_amount=21.0, trip_distance=miles) for miles in (5.0, 5.1, None))]
     report = compare_caching(spark, write_trips(tmp_path / "trips", rows), output)
-    assert_rows(report.select("test", "row_count"), [("expensive", 3), ("expensive_long", 1)] * 2)
+    assert_rows(report.select("variant", "row_count"), [("uncached", 1), ("cached", 1)])
     assert nothing_is_cached(spark)
 
 

@@ -37,6 +37,7 @@ STATED_IN_SQL = {
     files.load_trip_files: files.LOAD_TRIP_FILES_SQL,
     deliveries.merge_next_delivery: deliveries.MERGE_NEXT_DELIVERY_SQL,
     deliveries.upsert_daily_zone_totals: deliveries.UPSERT_DAILY_ZONE_TOTALS_SQL,
+    reuse.cached_trips_sql: reuse.LONG_EXPENSIVE_TRIPS_SQL,
     reuse.sql_over_views: reuse.REVENUE_PER_ZONE_NAME_SQL,
     reuse.dated_trips_view: reuse.DATED_TRIPS_VIEW_SQL,
     reuse.cached_subset_counts: reuse.EXPENSIVE_TRIP_COUNTS_SQL,
@@ -99,6 +100,7 @@ STATED_IN_SQL = {
     quality.trip_table_size: quality.TRIP_TABLE_SIZE_SQL,
     quality.trip_column_profile: quality.TRIP_COLUMN_PROFILE_SQL,
     quality.validate_trips: quality.VALIDATE_TRIPS_SQL,
+    quality.curate_month_trips: quality.CURATED_TRIPS_SQL,
     quality.repeated_trips: quality.REPEATED_TRIPS_SQL,
     quality.refund_matching: quality.REFUND_MATCHING_SQL,
     quality.charge_reconciliation: quality.CHARGE_RECONCILIATION_SQL,
@@ -112,7 +114,13 @@ STATED_IN_SQL = {
     streams.stream_distinct_trips: streams.DISTINCT_TRIPS_SQL,
     streams.stream_refunded_charges: streams.REFUNDED_CHARGES_SQL,
 }
-NOT_STATED = [query for query in QUERIES.values() if query not in STATED_IN_SQL]
+# These have their rows whatever the tables hold.
+FIXED_ROWS = {
+    reports.compare_report_editions,
+    reports.report_question_plans,
+    reports.timed_comparison,
+}
+NOT_STATED = [query for query in QUERIES.values() if query not in {*STATED_IN_SQL, *FIXED_ROWS}]
 ORDERED = [
     demand.first_days_moving_avg,
     revenue.top_zone_payments,
@@ -127,18 +135,7 @@ ORDERED = [
     zones.top_pickup_zones,
     zones.zone_activity,
 ]
-# These choose between two plans by the size of their data.
-SIZE_DEPENDENT = [
-    deliveries.merge_next_delivery,
-    deliveries.upsert_daily_zone_totals,
-    quality.refund_matching,
-    quality.repeated_trips,
-    quality.validate_trips,
-    reports.sql_analysis_report,
-    reports.trip_analysis_report,
-    streams.stream_distinct_trips,
-    streams.stream_suspicious_alerts,
-]
+JOINING_THE_LOOKUP = [quality.validate_trips, streams.stream_suspicious_alerts]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -152,8 +149,8 @@ def test_query_matches_its_sql(spark, request, query, folder):
     assert nothing_is_cached(spark)
 
 
-@pytest.mark.parametrize("query", SIZE_DEPENDENT)
-def test_the_plan_for_large_data_gives_the_same_rows(spark, odd_dir, as_if_large, query):
+@pytest.mark.parametrize("query", JOINING_THE_LOOKUP)
+def test_a_shuffled_lookup_gives_the_same_rows(spark, odd_dir, without_broadcasts, query):
     assert_matches_sql(query(spark, odd_dir), STATED_IN_SQL[query], odd_dir)
 
 

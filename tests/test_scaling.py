@@ -5,20 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.functions.rules import STRICT_RULE
-from flagfall.functions.times import pickup_date
-from flagfall.joins import mark_possible_matches
 from flagfall.operators import demand, refunds, repeats, revenue, routes, screening, timeline, zones
 from flagfall.operators.billing import net_revenue_bridge
 from flagfall.operators.reuse import expensive_subset
 from flagfall.operators.tips import zones_above_mean_tip
-from flagfall.operators.totals import TripTotals
-from flagfall.plans.views import register_views, run_statement
-from flagfall.queries.folder import trips_in, zones_in
+from flagfall.plans.trip_report import main_questions
+from flagfall.plans.views import register_totals, register_views, run_statement
+from flagfall.queries.folder import table_path, trips_in, zones_in
 from flagfall.queries.routes import ROUTE_FARE_OUTLIERS_SQL
 from flagfall.sources.parquet import read_trips, write_trips_by_date
-from flagfall.storage.days import UNSHUFFLED_LIMIT_BYTES
-from tests.builders import odd_trips, refund_of, trip, write_trips
+from tests.builders import odd_trips, trip, write_trips
 from tests.comparing import (
     assert_matches_sql,
     assert_rows,
@@ -41,11 +37,9 @@ def test_the_fraud_rule_and_its_columns_reach_the_scan(trips):
     assert "struct<passenger_count:bigint,trip_distance:double,fare_amount:double>" in plan
 
 
-def test_chosen_days_reach_the_scan_as_time_ranges(spark, trips):
+def test_chosen_days_reach_the_scan_as_time_ranges(trips):
     pushed = "GreaterThanOrEqual(tpep_pickup_datetime,2024-01-15T00:00)"
     assert pushed in plan_of(demand.trips_on_days(trips, [date(2024, 1, 1), date(2024, 1, 15)]))
-    register_views(trips)
-    assert pushed in plan_of(run_statement(spark, "trips_on_day", day=date(2024, 1, 15)))
 
 
 def test_a_top_list_is_not_a_full_sort(trips):
@@ -71,38 +65,25 @@ def test_the_lookup_is_broadcast_only_while_it_is_small(spark, small_dir, config
     assert "Broadcast" not in plan_of(revenue.zone_revenue_by_id(*tables))
 
 
-def test_results_are_the_same_without_any_broadcast(spark, odd_dir, as_if_large):
+def test_results_are_the_same_without_any_broadcast(spark, odd_dir, without_broadcasts):
     outliers = routes.route_fare_outliers(trips_in(spark, odd_dir))
     assert_matches_sql(outliers, ROUTE_FARE_OUTLIERS_SQL, odd_dir)
     assert "Broadcast" not in plan_of(outliers)
 
 
-def test_rows_that_cannot_match_are_marked_only_while_the_keys_are_few(make_trips, monkeypatch):
-    rows = make_trips([trip(vendorid=vendor, extra=-0.0) for vendor in (1, 2, None)])
-    others = make_trips([trip(vendorid=vendor, extra=0.0) for vendor in (2, 2, 3, None)])
-
-    def marks():
-        marked = mark_possible_matches(rows, others, ["vendorid", "extra"])
-        return marked.select("vendorid", "may_match")
-
-    assert_rows(marks(), [(1, False), (2, True), (None, True)])
-    monkeypatch.setattr("flagfall.joins.BROADCAST_LIMIT_BYTES", -1)
-    assert_rows(marks(), [(1, True), (2, True), (None, True)])
-
+def test_only_the_preview_reads_the_trips_after_the_shared_passes(spark, small_dir, tmp_path):
+    paths = table_path(small_dir, "trips"), table_path(small_dir, "zones")
+    with main_questions(spark, *paths, str(tmp_path / "report")) as questions:
+        reading = [name for name, table in questions.items() if paths[0] in str(table.inputFiles())]
+    assert reading == ["suspicious_preview"]
 
-def test_charges_without_a_refund_are_not_shuffled(make_trips):
-    charges = [trip(seconds=seconds) for seconds in range(500)]
-    matching = refunds.refund_matching(make_trips([*charges, refund_of(charges[7])]))
-    assert shuffled_rows(matching) <= 4 and rows_of(matching) == [(1, 500, 1, 1, 0, 13.7)]
 
-
-def test_totals_are_shuffled_only_if_they_are_large(trips, monkeypatch):
-    def plan():
-        return plan_of(TripTotals.compute(trips, pickup_date(), STRICT_RULE).revenue_by_zone())
-
-    assert "Exchange" not in plan()
-    monkeypatch.setattr("flagfall.tuning.TINY_BYTES", 100)
-    assert "Exchange" in plan()
+@pytest.mark.parametrize("statement", ["trips_on_day", "zone_activity"])
+def test_sql_questions_are_answered_from_the_totals(spark, trips, statement):
+    register_views(trips)
+    register_totals(spark)
+    files = run_statement(spark, statement, day=date(2024, 1, 15)).inputFiles()
+    assert files and all("trip-totals" in file for file in files)
 
 
 def test_the_copies_of_a_hot_delivered_row_are_split_over_tasks(spark, tmp_path, configure):
@@ -117,22 +98,14 @@ def test_the_copies_of_a_hot_delivered_row_are_split_over_tasks(spark, tmp_path,
     assert rows_of(added) == [(30_000,)] and "skew=true" in plan_of(added)
 
 
-@pytest.mark.parametrize("unshuffled_limit", [-1, UNSHUFFLED_LIMIT_BYTES])
-def test_a_day_spread_over_many_inputs_gets_few_files(
-    spark, tmp_path, configure, monkeypatch, unshuffled_limit
-):
-    monkeypatch.setattr("flagfall.storage.days.UNSHUFFLED_LIMIT_BYTES", unshuffled_limit)
+def test_a_day_spread_over_many_inputs_gets_few_files(spark, tmp_path, configure):
     configure("spark.sql.files.minPartitionNum", "40")
     trips = read_trips(spark, write_trips(tmp_path / "spread", [trip()] * 40, files=40))
     write_trips_by_date(trips, str(tmp_path / "stored"))
     assert 0 < len(list(tmp_path.glob("stored/pickup_date=2024-01-10/*.parquet"))) <= 16
 
 
-@pytest.mark.parametrize("unshuffled_limit", [-1, UNSHUFFLED_LIMIT_BYTES])
-def test_a_day_full_of_copies_is_written_by_several_tasks(
-    spark, tmp_path, configure, monkeypatch, unshuffled_limit
-):
-    monkeypatch.setattr("flagfall.storage.days.UNSHUFFLED_LIMIT_BYTES", unshuffled_limit)
+def test_a_day_full_of_copies_is_written_by_several_tasks(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     trips = read_trips(spark, write_trips(tmp_path / "copies", [trip()] * 800, files=8))
     configure("spark.sql.files.minPartitionNum", "8")

@@ -12,7 +12,7 @@ from flagfall.sources.lines import open_lines
 from flagfall.sources.parquet import read_trips, read_trips_by_date
 from flagfall.sources.trip_csv import read_trips_csv
 from flagfall.sources.trip_records import inspect_lines, parse_records
-from flagfall.sources.zones import read_zone_names, read_zones, read_zones_csv
+from flagfall.sources.zones import read_zone_edition, read_zone_names, read_zones, read_zones_csv
 from tests.builders import (
     TRIP_HEADER,
     ZONE_HEADER,
@@ -159,7 +159,22 @@ def test_zone_csv_is_read_as_it_is_or_with_one_row_per_id(spark, tmp_path, line_
     latest = (1, "A", "Bay, upper ", None)
     earlier = [(1, "A", "Old", "S"), (None, "N/A", None, None)]
     assert_rows(read_zones_csv(spark, path), [*earlier, latest])
-    assert_rows(read_zones(spark, path), [latest])
+    assert_rows(read_zone_edition(spark, path), [latest])
+    with pytest.raises(SchemaError, match="the id 'x'"):
+        read_zones(spark, path)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_the_lookup_is_read_by_its_header(spark, tmp_path, line_end):
+    header = 'ZONE,"Note",borough,"LocationID"'
+    lines = ["Old,,A,1", "  ", header, '"Bay, upper",x,"", +1 ', "LocationID pending,,N/A,2"]
+    zones = read_zones(spark, write_text(tmp_path / "zones.csv", [header, *lines], line_end))
+    assert_rows(zones, [(1, None, "Bay, upper", None), (2, "N/A", "LocationID pending", None)])
+
+
+def test_an_edition_may_use_the_name_of_the_id_column_in_a_zone_name(spark, tmp_path):
+    path = write_text(tmp_path / "zones.csv", [ZONE_HEADER, '900,"X","LocationID pending","y"'])
+    assert_rows(read_zone_edition(spark, path), [(900, "X", "LocationID pending", "y")])
 
 
 def test_the_last_line_of_an_id_names_it(spark, tmp_path):

@@ -1,12 +1,15 @@
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from flagfall.sources.parquet import save_table
 from flagfall.storage.files import check_locations
-from flagfall.storage.scratch import materialize, scratch_path
+from flagfall.storage.retention import expired_versions
+from flagfall.storage.scratch import discard, materialize, scratch_path
 from flagfall.storage.store import Store, Table
 from tests.comparing import assert_rows
 from tests.stopping import stopped_at_move
@@ -52,6 +55,32 @@ def test_a_stop_at_any_step_neither_loses_nor_doubles_rows(spark, tmp_path, move
     assert_rows(store.read(LOG).select("amount"), [(1,), (2,), (10,), (20,), (100,)])
 
 
+def test_a_job_removes_its_own_surplus_versions_and_no_others(spark, tmp_path):
+    Store(spark, str(tmp_path)).apply("earlier", booking(spark, {FIRST: 1}))
+    store = Store(spark, str(tmp_path), keep_versions=1)
+    for change_id in "abcd":
+        store.apply(change_id, booking(spark, {FIRST: 1}))
+    kept = tmp_path.glob("_changes/applied/*/superseded/totals/*")
+    assert sorted(spark.read.parquet(str(day)).first().amount for day in kept) == [1, 4]
+    (expired,) = expired_versions(spark, str(tmp_path)).collect()
+    assert expired.path.endswith("/applied/a/superseded/totals/day=2024-01-01")
+
+
+def test_all_but_the_newest_versions_of_a_replaced_table_expire(spark, tmp_path):
+    for run in range(4):
+        save_table(spark.range(run, run + 1), str(tmp_path / "table"))
+    (tmp_path / "_replaced" / "table-by-hand").mkdir()
+    expired = [row.path for row in expired_versions(spark, str(tmp_path / "table")).collect()]
+    assert_rows(spark.read.parquet(*expired), [(0,), (1,)])
+
+
+def test_only_tables_that_were_materialized_can_be_discarded(spark, tmp_path):
+    own, saved = materialize(spark.range(3), "own"), save_table(spark.range(3), f"{tmp_path}/saved")
+    folder = Path(urlparse(own.inputFiles()[0]).path).parent
+    discard(own, saved)
+    assert not folder.exists() and saved.count() == 3
+
+
 def test_a_replaced_day_can_become_empty(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.apply("a", booking(spark, {FIRST: 1, SECOND: 2}))

@@ -7,13 +7,21 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall.errors import InputError, SchemaError
 from flagfall.queries import streams
 from flagfall.queries.folder import table_path
+from flagfall.storage.store import Store
 from flagfall.streaming.alerts import stream_alerts
 from flagfall.streaming.ingest import stream_records
-from flagfall.streaming.matching import stream_distinct_trips, stream_refunded_charges
+from flagfall.streaming.matching import (
+    DISTINCT_TRIPS,
+    possible_partners,
+    stream_distinct_trips,
+    stream_refunded_charges,
+    with_slot,
+)
 from flagfall.streaming.runner import Pace
 from flagfall.streaming.summaries import (
     stream_busy_spells,
@@ -33,7 +41,7 @@ from tests.builders import (
     write_trips,
     write_zones,
 )
-from tests.comparing import assert_matches_sql, assert_rows, nothing_is_cached
+from tests.comparing import assert_matches_sql, assert_rows, nothing_is_cached, scanned_rows
 from tests.stopping import stopped_at_move
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -94,13 +102,24 @@ def test_late_pickups_join_spells_across_midnight_and_spare_other_days(spark, tm
     assert set(Path(output).glob("spells/*2024-01-01/*")) == finished_day != set()
 
 
-def test_a_refund_may_come_first_and_is_reported_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("flagfall.joins.BROADCAST_LIMIT_BYTES", -1)
+def test_a_refund_may_come_first_and_is_reported_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     charge, refund = trip(), refund_of(trip())
     for arriving, reported in [([refund], 0), ([charge], 1), ([charge, refund], 1)]:
         refunded = stream_refunded_charges(spark, write_trips(inbox, arriving), output)
         assert refunded.count() == reported
+    assert spark.read.parquet(f"{output}/ledger").count() == 2
+
+
+def test_one_late_row_does_not_read_its_whole_stored_day(spark, tmp_path, make_trips):
+    moment = F.expr("TIMESTAMP_NTZ '2024-01-10' + make_dt_interval(0, 0, 0, step * 7919 % 86400)")
+    busy_day = make_trips([trip()]).withColumn("step", F.expr("explode(sequence(0L, 172799L))"))
+    busy_day = busy_day.withColumns({"tpep_pickup_datetime": moment, "vendorid": F.col("step")})
+    busy_day.drop("step").write.parquet(f"{tmp_path}/inbox")
+    stream_distinct_trips(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    late = with_slot(make_trips([trip("2024-01-10 03:20")]))
+    partners = possible_partners(late, Store(spark, f"{tmp_path}/output"), DISTINCT_TRIPS)
+    assert partners.count() == 1800 and scanned_rows(partners.distinct()) < 172_800 / 4
 
 
 def test_two_jobs_may_take_turns_on_one_output(spark, tmp_path):
