@@ -83,7 +83,7 @@ _DETECTORS = [
             "secret",
             _SECRET_LABELS,
             r"""(?ai)(?:(?:api|access|secret|private)[ _-]?key|passw(?:or)?d|secret|token)"""
-            r"""["']? ?[=:] ?["']?([\w+/-]{8,})""",
+            r"""["']? ?[=:] ?["']?([\w+/-]{8,}(?:\.[\w+/-]{8,})*)""",
             _secret,
         ),
         (
@@ -115,7 +115,8 @@ _DETECTORS = [
         (
             "card",
             _DIGITS,
-            r"(?a)(?<![\w+])(?<!\d[.,])(\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{5}))\b",
+            r"(?a)(?<![\w+])(?<!\d[.,])"
+            r"(\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{5}))\b",
             _card,
         ),
         ("phone", ("+",), r"(?a)(?<![\w+])(\+[1-9](?:[ .()-]{0,2}\d){7,14})(?!\d)", _phone),

@@ -25,6 +25,10 @@ def _has_type(value, names: str | list[str]) -> bool:
     return any(_TYPES[name](value) for name in ([names] if isinstance(names, str) else names))
 
 
+def _all_differ(values: list) -> bool:
+    return len({*map(canonical, values)}) == len(values)
+
+
 def _fitting(value, schemas: list) -> int:
     return sum(not any(violations(value, schema)) for schema in schemas)
 
@@ -46,7 +50,7 @@ _RULES = {
     "pattern": ("string", lambda value, pattern: re.search(pattern, value)),
     "minItems": ("array", lambda value, least: len(value) >= least),
     "maxItems": ("array", lambda value, most: len(value) <= most),
-    "uniqueItems": ("array", lambda value, on: not on or len({*map(canonical, value)}) == len(value)),
+    "uniqueItems": ("array", lambda value, wanted: not wanted or _all_differ(value)),
 }
 _NESTING = {"required", "properties", "additionalProperties", "items"}
 _REMARKS = {"$schema", "title", "description", "default", "examples", "format"}

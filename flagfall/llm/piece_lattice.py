@@ -70,9 +70,11 @@ class PieceModel:
         flat = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._model.unk_id())
         data, bounds = unpack(self._surfaces.take(flat))
         ends = bounds[np.cumsum(ids.value_lengths().fill_null(0).to_numpy())]
-        texts = (text.tobytes().removeprefix(self._prefix) for text in np.split(data, ends)[:-1])
-        missing = ids.is_null().to_numpy(zero_copy_only=False)
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string(), mask=missing)
+        texts = [
+            text.tobytes().removeprefix(self._prefix).decode(errors="replace")
+            for text in np.split(data, ends)[:-1]
+        ]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     def _log_probabilities(self) -> np.ndarray:
         size = self._model.get_piece_size()

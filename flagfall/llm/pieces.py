@@ -25,10 +25,8 @@ from flagfall.llm.piece_lattice import NO_RUNNER_UP, SCORE_UNIT, Lattice, PieceM
 from flagfall.llm.tasks import add_columns
 
 _EDIT = "struct<start: int, end: int, ids: array<int>>"
-_ENCODED = (
-    f"ids array<int>, score double, alternatives array<struct<score: double, edits: array<{_EDIT}>>>,"
-    " round_trip boolean"
-)
+_ALTERNATIVE = f"struct<score: double, edits: array<{_EDIT}>>"
+_ENCODED = f"ids array<int>, score double, alternatives array<{_ALTERNATIVE}>, round_trip boolean"
 
 
 def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:

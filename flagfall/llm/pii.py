@@ -80,8 +80,8 @@ def _assign(entities: DataFrame, key: bytes, private: list[DataFrame]) -> DataFr
     taken = pending.select("kind", F.col("value").alias("surrogate"))
     assigned = None
     for attempt in range(_MAX_ATTEMPTS):
-        inputs = ["value", "kind", "gender"]
-        proposals = add_columns(pending, inputs, partial(_propose, key, attempt), "surrogate string")
+        draw = partial(_propose, key, attempt)
+        proposals = add_columns(pending, ["value", "kind", "gender"], draw, "surrogate string")
         free = proposals.join(taken, ["kind", "surrogate"], "left_anti")
         won = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         private.append(won := staged(won, "surrogates"))
@@ -91,7 +91,7 @@ def _assign(entities: DataFrame, key: bytes, private: list[DataFrame]) -> DataFr
         taken = taken.union(won.select("kind", "surrogate"))
         pending = staged(pending.join(won, ["kind", "value"], "left_anti"), "entities")
         private.append(pending)
-    raise InputError("the corpus holds most values of one format, so too few are free as surrogates")
+    raise InputError("the corpus holds most values of one format, leaving too few for surrogates")
 
 
 def _strings(cells: pa.Array) -> list[str | None]:
@@ -112,15 +112,20 @@ def _propose(key: bytes, attempt: int, *columns: pa.Array) -> list[list[str]]:
     return [[propose(key, kind, value, gender, attempt) for value, kind, gender in entities]]
 
 
-def _rewrite(cells: pa.Array, edits: pa.Array) -> tuple[list, list]:
-    texts, entities = _strings(cells), [[] for _ in range(len(cells))]
-    for row, own_edits in enumerate(edits.to_pylist()):
-        if own_edits:
-            text, parts, read, written = texts[row], [], 0, 0
-            for start, end, kind, surrogate in map(dict.values, own_edits):
-                dressed = dress(kind, surrogate, text[start:end])
-                parts += [text[read:start], dressed]
-                read, written = end, written + start - read + len(dressed)
-                entities[row].append({"start": written - len(dressed), "end": written, "kind": kind})
-            texts[row] = "".join([*parts, text[read:]])
-    return texts, entities
+def _rewrite(cells: pa.Array, edits: pa.Array) -> list[list]:
+    rewritten = (
+        _with_edits(text, own_edits) if own_edits else (text, [])
+        for text, own_edits in zip(_strings(cells), edits.to_pylist())
+    )
+    return [*map(list, zip(*rewritten))]
+
+
+def _with_edits(text: str, edits: list[dict]) -> tuple[str, list[dict]]:
+    """The text with its surrogates, and where each of them now stands."""
+    parts, entities, read, written = [], [], 0, 0
+    for start, end, kind, surrogate in map(dict.values, edits):
+        dressed = dress(kind, surrogate, text[start:end])
+        parts += [text[read:start], dressed]
+        read, written = end, written + start - read + len(dressed)
+        entities.append({"start": written - len(dressed), "end": written, "kind": kind})
+    return "".join([*parts, text[read:]]), entities

@@ -73,6 +73,18 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+    SELECT
+        page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+        if(payload_bytes >= 1000 AND page_id < last_id, 'revisit', 'response') AS record_type,
+        if(record_type = 'revisit', last_id, NULL) AS refers_to
+    FROM (
+        SELECT *, max(page_id) OVER (PARTITION BY payload) AS last_id
+        FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+    )
+"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as read back from web archives that store repeated payloads once."""
     folder = scratch_path(spark, "archives")
@@ -80,6 +92,30 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_index(read_warc(spark, folder)).drop("url")
 
 
+REPEATED_PASSAGES_SQL = r"""
+    WITH words AS (
+        SELECT doc_id, unnest(found) AS word, generate_subscripts(found, 1) AS place
+        FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS found FROM documents)
+    ), runs AS (
+        SELECT *, string_agg(word, ' ') OVER fifty AS run, count(*) OVER fifty AS size
+        FROM words
+        WINDOW fifty AS (PARTITION BY doc_id ORDER BY place DESC ROWS 49 PRECEDING)
+    ), judged AS (
+        SELECT *, size = 50 AND min(doc_id) OVER (PARTITION BY run) < doc_id AS is_later FROM runs
+    ), covered AS (
+        SELECT *, bool_or(is_later) OVER fifty AS is_removed
+        FROM judged
+        WINDOW fifty AS (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)
+    )
+    SELECT
+        doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+            AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id)
+    GROUP BY doc_id
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of 50 words from earlier documents."""
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))

@@ -71,8 +71,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     is_first, is_repeated = F.col("key") == F.col("first"), F.col("rows") > 1
     single = with_findings(docs, members.where(~is_first | is_repeated).select("key"), "left_anti")
     repeated = with_findings(docs, members.where(is_first & is_repeated).select("key"), "left_semi")
-    one_each = repeated.groupBy("key").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
-    return unboxed(single.unionByName(one_each))
+    one_row = F.min_by("row", F.col("row").cast("string")).alias("row")
+    return unboxed(single.unionByName(repeated.groupBy("key").agg(one_row)))
 
 
 def fingerprints(texts: pa.Array, settings: SimHash) -> np.ndarray:
@@ -95,7 +95,7 @@ def fingerprints(texts: pa.Array, settings: SimHash) -> np.ndarray:
 
 
 def close_links(prints: DataFrame, settings: SimHash) -> DataFrame:
-    """Links (`node`, `parent`) that connect the distinct `fingerprint` values as all close pairs do."""
+    """Links (`node`, `parent`) that connect distinct fingerprints just as all close pairs do."""
     tiles = _tiles(prints, settings)
     partners = tiles.select("cell", F.col("tile").alias("partner"), F.col("prints").alias("right"))
     later = F.explode(F.sequence(F.col("tile") + 1, "last_partner")).alias("partner")
@@ -142,12 +142,11 @@ def _cell_masks(settings: SimHash) -> list[int]:
 
 
 def _tiles(prints: DataFrame, settings: SimHash) -> DataFrame:
-    """The `prints` of each `cell` and `tile`, and the last tile within reach of their bit counts."""
+    """The `prints` of each `cell` and `tile`, and the last tile that their bit counts reach."""
     fingerprint, radius = F.col("fingerprint"), settings.radius
-    cells = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in _cell_masks(settings)]
-    placed = prints.select(
-        fingerprint, F.bit_count(fingerprint).alias("ones"), F.explode(F.array(*cells)).alias("cell")
-    )
+    masks = map(F.lit, _cell_masks(settings))
+    cell = F.explode(F.array(*(F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in masks)))
+    placed = prints.select(fingerprint, F.bit_count(fingerprint).alias("ones"), cell.alias("cell"))
 
     def count_between(lowest: int, highest: int):
         by_ones = Window.partitionBy("cell").orderBy("ones")

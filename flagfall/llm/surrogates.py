@@ -12,6 +12,7 @@ from flagfall.llm.person_names import script_of
 # Later attempts leave the closest likeness, whose few values may all be taken, for a wider choice.
 _LISTED_NAME_ATTEMPTS = 2
 _SAME_LENGTH_ATTEMPTS = 4
+_OCTETS_BY_DIGITS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255), None: range(1, 255)}
 
 
 class _Dice:
@@ -79,10 +80,8 @@ def propose(key: bytes, kind: str, value: str, gender: str, attempt: int) -> str
             account = dice.like(value[4:], string.digits, string.ascii_uppercase)
             return f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + account):02}{account}"
         case "ipv4":
-            by_size = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
-            same_size = attempt < _SAME_LENGTH_ATTEMPTS
-            octets = (by_size[len(part)] if same_size else range(1, 255) for part in value.split("."))
-            return ".".join(str(dice.pick(choices)) for choices in octets)
+            sizes = map(len, value.split(".")) if attempt < _SAME_LENGTH_ATTEMPTS else [None] * 4
+            return ".".join(str(dice.pick(_OCTETS_BY_DIGITS[size])) for size in sizes)
         case "ipv6":
             network, *groups = ipaddress.IPv6Address(value).exploded.split(":")
             drawn = (f"{dice.pick(range(1, 1 << 16)) if int(g, 16) else 0:x}" for g in groups[:-1])

@@ -26,7 +26,8 @@ def read_turn(role: str | None, text: str | None, tools: Mapping[str, Mapping])
             _message({"role": role, **result}, answers=result["tool_call_id"]) for result in results
         ]
         if rest or not results:
-            messages.append(_message({"role": role, "content": rest}, problems or ["orphan_result"]))
+            problems = problems or ["orphan_result"]
+            messages.append(_message({"role": role, "content": rest}, problems))
         return messages
     return [_message({"role": role, "content": text}, [] if role in ROLES else ["unknown_role"])]
 

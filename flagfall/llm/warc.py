@@ -30,10 +30,12 @@ from flagfall.storage.files import Files, check_locations, replacing
 from flagfall.storage.scratch import discard
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _ENTRY = (
-    "file string, start long, end long, gap_reason string, record_type string, record_id string,"
-    " refers_to string, page_id long, url string, date string, payload binary, payload_digest string"
+    "file string, start long, end long, gap_reason string, record_type string, record_id string, "
+    "refers_to string, page_id long, url string, date string, payload binary, payload_digest string"
 )
 
 
@@ -50,11 +52,9 @@ def write_warc(
     """
     spark = pages.sparkSession
     payload = or_empty("html").cast("binary")
-    rows = pages.select(
-        F.struct(F.col("page_id").cast("long").alias("id"), F.col("url").alias("url")).alias("page"),
-        payload.alias("payload"),
-        F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256))).alias("content"),
-    )
+    page = F.struct(F.col("page_id").cast("long").alias("id"), F.col("url").alias("url"))
+    content = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))
+    rows = pages.select(page.alias("page"), payload.alias("payload"), content.alias("content"))
     repeated = staged(
         rows.groupBy("content")
         .agg(F.max("page").alias("response"), F.count("content").alias("copies"))
@@ -176,7 +176,7 @@ def _read_archives(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[li
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with open_file(path) as file:
             for entry in salvage(file, limit):
-                rows.append({"file": path, "start": entry.start, "end": entry.end, **_fields(entry)})
+                rows.append(dict(_fields(entry), file=path, start=entry.start, end=entry.end))
                 held += len(rows[-1].get("payload", b"")) + len(path)
                 if held >= BLOCK_BYTES:
                     yield [[row.get(name) for row in rows] for name in names]

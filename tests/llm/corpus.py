@@ -3,6 +3,8 @@
 import random
 import re
 
+import duckdb
+
 DOCUMENTS = "doc_id long, text string"
 _SYLLABLES = "ba be do du fa fi go ka ki lo lu ma me no pa pi ra ro sa su ta te vi zo é ñu".split()
 _COMMON = "the of and to a in is that it for was on".split()
@@ -49,3 +51,10 @@ def table(spark, rows, schema=DOCUMENTS, partitions=2):
 
 def as_bag(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+def stated_rows(sql, data_dir, name):
+    """The rows that DuckDB gives for a statement over one of the folder's tables."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").to_view(name)
+        return as_bag(connection.sql(sql).fetchall())

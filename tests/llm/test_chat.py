@@ -51,7 +51,9 @@ def test_canonical_json_keeps_the_value(value):
     assert json.loads(canonical(value)) == value
 
 
-@pytest.mark.parametrize("text", ["NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=len)
+@pytest.mark.parametrize(
+    "text", ["NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=len
+)
 def test_json_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         parse(text)

@@ -36,7 +36,7 @@ def best_scores(library, model, text, n_best):
     text, kept = library.normalize(text), [[0]]
     for end in range(1, len(text) + 1):
         edges = [(start, library.piece_to_id(text[start:end])) for start in range(end)]
-        gains = [(start, model.scores[piece]) for start, piece in edges if piece != library.unk_id()]
+        gains = [(start, model.scores[i]) for start, i in edges if i != library.unk_id()]
         fallback = sum(model.scores[model.byte_ids[byte]] for byte in text[end - 1].encode())
         totals = [s + gain for start, gain in gains or [(end - 1, fallback)] for s in kept[start]]
         kept.append(sorted(totals, reverse=True)[:n_best])

@@ -61,7 +61,7 @@ def test_a_surrogate_has_the_kind_and_format_of_its_original(kind, original):
     "text",
     [
         "Released under the General Public License, version 3.0.1, on 2024-01-15 at 12:30:45.",
-        "The ratio 3.1415926535897932 and 999.1.2.3 and 1.2.3.4.5 and std::vector are no addresses.",
+        "Pi, 3.1415926535897932 and 999.1.2.3 and 1.2.3.4.5 and std::vector are no addresses.",
         "A token: something. Maria is a name, and a password = required.",
     ],
 )
@@ -81,8 +81,8 @@ def test_names_keep_their_gender_script_and_coreference(spark):
     )
     anna, quill, brandt, *again = story
     assert again == [quill, anna] and other[1] == quill != brandt
-    for name, gender in [(anna, FEMALE), (other[0], MALE), (russian[0], FEMALE), (russian[2], MALE)]:
-        assert GENDER_OF_NAME[name.lower()] == gender
+    given_names = [anna, other[0], russian[0], russian[2]]
+    assert [GENDER_OF_NAME[name.lower()] for name in given_names] == [FEMALE, MALE] * 2
     assert russian[1].lower() in SCRIPTS["CYRILLIC"].family[FEMALE]
     assert {script_of(name[0]).vowels for name in greek} == {SCRIPTS["GREEK"].vowels}
 
@@ -108,12 +108,13 @@ def test_entities_stay_distinct_where_few_look_alikes_exist(spark):
 def test_awkward_rows_and_nothing_private_is_left_in_scratch(spark):
     secret = 'token = "0123456789abcdef0123456789abcdef"'
     private = [(4, secret), (None, secret), (None, secret), (9, f"{prose(1, 40_000)} 🚕 {secret}")]
-    docs = table(spark, awkward_rows() + private).withColumns({"entities": F.lit(1), "key": F.lit(2)})
+    clean = awkward_rows()
+    docs = table(spark, clean + private).withColumns({"entities": F.lit(1), "key": F.lit(2)})
     rows = replace_personal_data(docs, KEY).collect()
-    assert as_bag((row.doc_id, row.text) for row in rows if not row.entities) == as_bag(awkward_rows())
+    assert as_bag((row.doc_id, row.text) for row in rows if not row.entities) == as_bag(clean)
     (ending,) = {row.text[-len(secret) :] for row in rows if row.entities}
     assert ending != secret and re.fullmatch('token = "[0-9a-f]{32}"', ending)
-    assert len(rows) == len(awkward_rows()) + 4 and {row.key for row in rows} == {2}
+    assert len(rows) == len(clean) + 4 and {row.key for row in rows} == {2}
     scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
     assert not [path for name in ("mentions", "entities") for path in scratch.glob(f"{name}-*")]
 

@@ -16,7 +16,7 @@ from flagfall.llm.fm_index import FMIndex
 from flagfall.llm.smaller_values import next_smaller, previous_smaller
 from flagfall.llm.substring_dedup import WordSearch, remove_repeated_passages
 from flagfall.llm.suffix_dedup import ByteSearch, longest_previous_factors, remove_repeated_bytes
-from tests.llm.corpus import as_bag, awkward_rows, prose, table, words_of
+from tests.llm.corpus import as_bag, awkward_rows, prose, stated_rows, table, words_of
 
 short_lists = st.lists(st.integers(0, 2), min_size=1, max_size=12)
 owned_lists = st.lists(st.tuples(st.integers(0, 3), short_lists), min_size=1, max_size=6)
@@ -37,7 +37,7 @@ def brute_force(rows, split, window):
         for at in range(len(symbols) - window + 1):
             if doc_id is not None and first[symbols[at : at + window]] < doc_id:
                 gone[at : at + window] = [True] * window
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        runs = [[*run] for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
         kept = [symbol for symbol, is_gone in zip(symbols, gone) if not is_gone]
         yield doc_id, len(symbols), [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -134,8 +134,9 @@ def test_bytes_over_many_blocks_shards_and_crowded_anchors(spark, monkeypatch):
 
 def test_fifty_shared_words_go_and_forty_nine_stay_with_their_layout(spark):
     run = [f"w{number}" for number in range(50)]
-    rows = [(1, " ".join(run)), (2, f"A\n\nB {' '.join(run)} C\tD"), (3, "\n".join(run[1:] + ["E"]))]
-    docs = table(spark, rows).withColumns({name: F.lit("mine") for name in ("removed", "row", "kept")})
+    texts = [" ".join(run), f"A\n\nB {' '.join(run)} C\tD", "\n".join(run[1:] + ["E"])]
+    rows = list(enumerate(texts))
+    docs = table(spark, rows).withColumns(dict.fromkeys(["removed", "row", "kept"], F.lit("mine")))
     found = remove_repeated_passages(docs).orderBy("doc_id").collect()
     assert [row.kept_text for row in found] == [rows[0][1], "A\n\nB C\tD", rows[2][1]]
     assert (found[1].row, found[1].kept, tuple(found[1].removed[0])) == ("mine", "mine", (2, 52))
@@ -160,7 +161,9 @@ def test_the_queries_match_brute_force(spark, small_dir):
     def sha256(content):
         return hashlib.sha256(content).hexdigest()
 
-    assert as_bag(queries.repeated_passages(spark, small_dir).collect()) == as_bag(
+    by_words = as_bag(queries.repeated_passages(spark, small_dir).collect())
+    assert by_words == stated_rows(queries.REPEATED_PASSAGES_SQL, small_dir, "documents")
+    assert by_words == as_bag(
         (doc_id, size, size - len(kept), sha256(" ".join(kept).encode()))
         for doc_id, size, _, kept in brute_force(rows, word_tuple, 50)
     )

@@ -42,7 +42,8 @@ def signed(value):
 
 
 def test_awkward_rows_match_brute_force(spark):
-    rows = [*awkward_rows(), (8, "One"), (9, "one TWO three"), (10, "É"), (11, "é"), (None, "alone")]
+    rows = [*awkward_rows(), (8, "One"), (9, "one TWO three"), (10, "É"), (11, "é")]
+    rows.append((None, "alone"))
     docs = table(spark, rows).withColumns({"fingerprint": F.lit("x"), "key": F.lit("mine")})
     found = simhash_groups(docs).collect()
     assert as_bag((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == as_bag(

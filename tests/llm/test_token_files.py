@@ -58,16 +58,18 @@ def test_encoding_by_words_equals_encoding_whole_texts(library, by_words, texts)
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     text = "It's  a Cab, isn't it?"
-    assert BlockTokenizer(library.to_str()).encode(pa.array([text]))[0].as_py() == ids_of(library, text)
+    encoded = BlockTokenizer(library.to_str()).encode(pa.array([text]))
+    assert encoded.to_pylist() == [ids_of(library, text)]
 
 
-def test_awkward_rows_come_back_in_order_from_several_files(spark, configure, tmp_path, path, library):
+def test_awkward_rows_come_back_in_order(spark, configure, tmp_path, path, library):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     docs = table(spark, awkward_rows()).withColumns({"start": F.lit("x"), "key": F.lit("y")})
     write_token_files(docs, f"{tmp_path}/token files", path, end_id=70_000)
     found = read_token_files(spark, f"{tmp_path}/token files").orderBy("start").collect()
     expected = [(doc_id, [*ids_of(library, text), 70_000]) for doc_id, text in awkward_rows()]
-    assert as_bag((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in found) == as_bag(expected)
+    decoded = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found]
+    assert as_bag(decoded) == as_bag(expected)
     assert [row.doc_id for row in found] == [-5, 1, 2, 3, 4, 4, 4, 6, 7, 2**62, None, None]
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found)][:-1]
 
@@ -93,5 +95,6 @@ def test_the_query_matches_the_library(spark, small_dir, library):
     encoded = [np.array([*ids_of(library, doc.text), 2], "<u4") for doc in docs]
     starts = accumulate(map(len, encoded), initial=0)
     assert as_bag(queries.token_file_index(spark, small_dir).collect()) == as_bag(
-        (doc.doc_id, start, len(ids), zlib.crc32(ids)) for doc, start, ids in zip(docs, starts, encoded)
+        (doc.doc_id, start, len(ids), zlib.crc32(ids))
+        for doc, start, ids in zip(docs, starts, encoded)
     )
