@@ -37,7 +37,7 @@ def refund_matching(trips: DataFrame) -> DataFrame:
 
 
 def with_refunded(trips: DataFrame, all_trips: DataFrame) -> DataFrame:
-    """Add whether a trip is `refunded`: whether `all_trips` has its ride with the opposite total."""
+    """Add `refunded`: whether `all_trips` has the same ride with the opposite total."""
     refunds = all_trips.where(_is_refund()).withColumn("total_amount", -F.col("total_amount"))
     marks = ledger_entries(refunds).distinct().withColumn("refunded", F.lit(True))
     marked = trips.join(marks, [*RIDE, "total_amount"], "left")

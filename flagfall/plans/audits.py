@@ -34,7 +34,8 @@ def validate_delivery(
     """
     check_locations(spark, [trips_path, zones_path], output)
     judged = with_verdict(read_trips(spark, trips_path), read_zones(spark, zones_path), month)
-    valid, quarantine = _save_by_verdict(judged, judged.write.partitionBy("verdict"), output, "valid")
+    writer = judged.write.partitionBy("verdict")
+    valid, quarantine = _save_by_verdict(judged, writer, output, "valid")
     return verdicts_by_vendor(valid.withColumn("verdict", F.lit(VALID)).unionByName(quarantine))
 
 

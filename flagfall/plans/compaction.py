@@ -66,7 +66,9 @@ def _stored_table(spark: SparkSession, store: Store, path: str) -> Table:
 
 def _per_day(rows: DataFrame) -> DataFrame:
     files = rows.groupBy("pickup_date", "_metadata.file_path").agg(*count_and_revenue())
-    return files.groupBy("pickup_date").agg(*summed_count_and_revenue(), F.count("*").alias("files"))
+    return files.groupBy("pickup_date").agg(
+        *summed_count_and_revenue(), F.count("*").alias("files")
+    )
 
 
 def _dealt_into_files(rows: DataFrame, crowded: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def unify_deliveries(
     deliveries = list(deliveries)
     check_locations(spark, [path for _, path in deliveries], output)
     named = [
-        read_any_layout(spark, path).withColumn("delivery", F.lit(name)) for name, path in deliveries
+        read_any_layout(spark, path).withColumn("delivery", F.lit(name))
+        for name, path in deliveries
     ]
     return save_table(reduce(DataFrame.union, named), output)

@@ -36,10 +36,10 @@ def read_any_layout(spark: SparkSession, path: str) -> DataFrame:
         and all(isinstance(kind, T.NumericType) for kind in (types.get(field.name), field.dataType))
     ]
     if retyped:
-        changed = stored.agg(*(_changed_value(field, types[field.name]) for field in retyped)).first()
+        changed = stored.agg(*(_changed_value(field, types[field.name]) for field in retyped))
         faults = [
             f"column {field.name} holds {value}, which is no {field.dataType.simpleString()}"
-            for field, value in zip(retyped, changed)
+            for field, value in zip(retyped, changed.first())
             if value is not None
         ]
         if faults:

@@ -64,7 +64,7 @@ class Change:
             self._files.make_folder(f"{path}/{day_folder(table.day_column, day)}")
 
     def rewrite_days(self, table: Table, files: DataFrame) -> None:
-        """Like `replace_days`, but each partition of `files` becomes one file for each day in it."""
+        """Like `replace_days`, but each partition of `files` becomes one file per day in it."""
         files.write.partitionBy(table.day_column).parquet(f"{self._stage}/replace/{table.name}")
 
     def upsert(

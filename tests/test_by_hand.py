@@ -27,7 +27,8 @@ def suspicious(fare=60.0, **changes):
 def test_the_threshold_sweep_is_strict_on_both_limits(ask):
     trips = [suspicious(50.0), suspicious(50.01, trip_distance=1.0, passenger_count=None)]
     found = ask("suspicious_threshold_sweep", [*trips, suspicious(None)])
-    hits = [(20, 1, 1, 1, 50), (20, 2, 2, 1, 50), (20, 5, 2, 1, 50), (50, 2, 1, 0, 0), (50, 5, 1, 0, 0)]
+    hits = [(20, 1, 1, 1, 50), (20, 2, 2, 1, 50), (20, 5, 2, 1, 50)]
+    hits += [(50, 2, 1, 0, 0), (50, 5, 1, 0, 0)]
     assert len(found) == 12
     assert_rows([row for row in found if row[2:] != (0, 0, 0)], hits)
 
@@ -59,7 +60,8 @@ def test_the_mean_fare_counts_refunds_and_tells_zero_from_null(ask):
 
 
 def test_top_payments_put_null_keys_first_and_null_revenue_last(ask):
-    totals = [(1, 1, 5.0), (1, 1, None), (1, None, 5.0), (None, 2, 7.0), (None, 2, -2.0), (0, 0, None)]
+    totals = [(1, 1, 5.0), (1, 1, None), (1, None, 5.0)]
+    totals += [(None, 2, 7.0), (None, 2, -2.0), (0, 0, None)]
     trips = [trip(pulocationid=a, payment_type=b, total_amount=c) for a, b, c in totals]
     expected = [(None, 2, 5, 2, 2.5), (1, None, 5, 1, 5), (1, 1, 5, 2, 5), (0, 0, None, 1, None)]
     assert ask("top_zone_payments", trips) == expected
@@ -93,7 +95,8 @@ def test_unlisted_and_unnamed_boroughs_flow_as_null(ask):
     trips = route_trips(1, 2) + route_trips(2, 4, 2) + route_trips(1, 99)
     assert_rows(
         ask("borough_flow_matrix", trips + route_trips(None, 3, total_amount=None)),
-        [("North", "North", 1, 13.7, 0.25), ("North", None, 3, 41.1, 0.75), (None, "north", 1, None, 1)],
+        [("North", "North", 1, 13.7, 0.25), ("North", None, 3, 41.1, 0.75)]
+        + [(None, "north", 1, None, 1)],
     )
 
 
@@ -112,7 +115,8 @@ def test_zones_without_trips_share_a_rank_above_one_with_a_loss(ask):
 
 def test_coverage_names_the_side_on_which_an_id_was_seen(ask):
     trips = route_trips(1, 1, 2) + route_trips(99, None) + route_trips(None, 4)
-    seen = [(1, True, 2, 2, "both"), (99, False, 1, 0, "pickup_only"), (4, True, 0, 1, "dropoff_only")]
+    seen = [(1, True, 2, 2, "both"), (99, False, 1, 0, "pickup_only")]
+    seen += [(4, True, 0, 1, "dropoff_only")]
     never = [(zone, True, 0, 0, "never") for zone in (2, 3)]
     assert_rows(ask("zone_lookup_coverage", trips), seen + never)
 

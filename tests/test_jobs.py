@@ -122,7 +122,7 @@ def test_the_cache_of_the_sql_report_holds_whole_trips(spark, make_trips, monkey
     assert rows_of(views.cached_table_counts(spark)) == [(7,)]
 
 
-def test_own_sql_sees_only_the_cache_of_its_own_run(spark, tmp_path, trips_path, zones_path, output):
+def test_sql_sees_only_the_cache_of_its_own_run(spark, tmp_path, trips_path, zones_path, output):
     others = write_trips(tmp_path / "others", [trip(fare_amount=20.0), trip(fare_amount=20.01)])
     for path, count in [(trips_path, 12), (others, 1)]:
         answer = run_sql(spark, path, zones_path, "SELECT count(extra) FROM cached_trips", output)

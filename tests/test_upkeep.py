@@ -59,7 +59,7 @@ def test_compacting_both_deliveries_keeps_their_totals(spark, odd_dir):
     assert_matches_sql(compact_trip_store(spark, odd_dir).drop("files_before"), sql, odd_dir)
 
 
-def test_curation_sets_every_other_record_aside_with_its_reason(spark, tmp_path, zones_path, output):
+def test_curation_sets_other_records_aside_with_a_reason(spark, tmp_path, zones_path, output):
     kept, cancelled = trip(vendorid=None), trip()
     first = write_trips(tmp_path / "first", [kept, kept, cancelled, cancelled | {"extra": 9.0}])
     second = write_trips(tmp_path / "second", [kept, refund_of(kept), refund_of(cancelled)])
@@ -88,7 +88,8 @@ def test_a_delivery_that_cannot_be_unified(spark, tmp_path, make_trips, output,
 
 def test_the_editions_differ_where_their_rules_do(spark, tmp_path, zones_path, output):
     trips_path = write_trips(tmp_path / "trips", [trip(), trip(tip_amount=None)])
-    rows = {row[:2]: row[2:] for row in compare_editions(spark, trips_path, zones_path, output).collect()}
+    comparison = compare_editions(spark, trips_path, zones_path, output)
+    rows = {row[:2]: row[2:] for row in comparison.collect()}
     assert rows["rows", 1] == ("", 2, "", 2, "", 1, False)
     assert rows["max_fare", 1] == ("", 10, "", 10, "", 10, True)
     assert rows["columns", 1] == ("", 19, None, None, None, None, None)
