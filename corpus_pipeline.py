@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 the last return the columns that they were given, extra ones included. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from flagfall.llm.quality import drop_low_quality
 from flagfall.llm.queries import PIECE_MODEL, surrogate_key, table_in
 from flagfall.llm.simhash import drop_near_duplicates
 from flagfall.llm.tokenizing import tokenizer_file
+from flagfall.session import build_session
+from flagfall.sources.parquet import save_table
+from flagfall.storage.files import check_locations
 from flagfall.storage.scratch import discard
 
 
@@ -68,3 +73,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, staged(stage(spark, docs, sf_dir), name)
         discard(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and save its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder to write to")
+    arguments = parser.parse_args()
+    spark = build_session()
+    check_locations(spark, [arguments.data_dir], arguments.output)
+    encoded = run(spark, arguments.data_dir)
+    save_table(encoded, arguments.output)
+    discard(encoded)
+
+
+if __name__ == "__main__":
+    main()
