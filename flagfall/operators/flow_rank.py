@@ -13,7 +13,7 @@ from flagfall.functions.literals import array_literal
 from flagfall.joins import broadcast_if_small
 from flagfall.operators.routes import zone_flows
 from flagfall.schema import ROUTE
-from flagfall.storage.scratch import discard, materialize
+from flagfall.storage.scratch import discard, materialize, supersede
 
 # The number of steps after which the state is stored and extrapolated.
 _STEPS = 8
@@ -33,9 +33,10 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     zones = edges.where("pulocationid = dolocationid").selectExpr(
         "pulocationid AS zone_id", "0D AS visits", "1D AS moving"
     )
-    steps = broadcast_if_small(edges)
+    walked, steps = zones, broadcast_if_small(edges)
     while True:
-        zones, visits, moving = _skip_ahead(materialize(_walk(zones, steps), "flow-rank"))
+        walked = supersede(walked, _walk(zones, steps), "flow-rank")
+        zones, visits, moving = _skip_ahead(walked)
         visits_to_come = moving / (1 - damping)
         if 2 * visits_to_come <= tolerance * visits:
             discard(edges)

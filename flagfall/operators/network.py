@@ -12,7 +12,7 @@ from flagfall.joins import broadcast_if_small
 from flagfall.operators.ranking import MEDIAN, exact_quantiles
 from flagfall.operators.routes import zone_flows
 from flagfall.schema import ROUTE
-from flagfall.storage.scratch import materialize
+from flagfall.storage.scratch import materialize, supersede
 
 
 def zone_fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -27,7 +27,7 @@ def zone_fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     paths = materialize(direct.toDF("from_zone", "to_zone", "seconds", "legs"), "paths")
     reach = 1
     while not paths.where(paths.legs == reach).isEmpty():
-        paths = materialize(_double_reach(paths, reach), "paths")
+        paths = supersede(paths, _double_reach(paths, reach), "paths")
         reach *= 2
     return paths
 
@@ -45,7 +45,7 @@ def zone_markets(trips: DataFrame) -> DataFrame:
     start = {"ahead": F.coalesce("top_destination", itself), "lowest": itself, "anchor": itself}
     walks = materialize(links.withColumns(start), "markets")
     while not _linked_zones_share_anchor(walks):
-        walks = materialize(_double_walks(walks), "markets")
+        walks = supersede(walks, _double_walks(walks), "markets")
     market = Window.partitionBy("anchor")
     return walks.select(
         "zone_id",

@@ -50,6 +50,13 @@ def discard(*tables: DataFrame) -> None:
             Files(table.sparkSession, path).remove(path)
 
 
+def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialize the next state of a loop and free the `earlier` one that it came from."""
+    table = materialize(rows, label)
+    discard(earlier)
+    return table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in executor memory and disk from their first use to the end of the block."""
