@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.joins import broadcast_if_small, join_null_safe
-from flagfall.llm.frames import or_empty, staged
+from flagfall.joins import join_null_safe
+from flagfall.llm.frames import broadcast_if_few, or_empty, staged
 from flagfall.llm.json_rules import check_schema
 from flagfall.llm.tasks import add_columns
 from flagfall.llm.tool_messages import ROLES, read_turn
@@ -184,6 +184,6 @@ def _numbered(placed: DataFrame) -> DataFrame:
     )
     before = F.sum("size").over(Window.partitionBy("conv_id").orderBy("slice")) - F.col("size")
     shifts = slices.select("conv_id", "slice", (before - F.col("first_row")).alias("shift"))
-    shifts = broadcast_if_small(staged(shifts, "position-shifts"))
+    shifts = broadcast_if_few(staged(shifts, "position-shifts"))
     shifted = join_null_safe(ordered, shifts, ["conv_id", "slice"], "inner")
     return shifted.withColumn("position", F.col("row") + F.col("shift"))

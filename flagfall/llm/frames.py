@@ -9,6 +9,7 @@ from flagfall.joins import broadcast_if_small
 from flagfall.storage.scratch import materialize
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BROADCAST_LIMIT_ROWS = 200_000
 
 
 def or_empty(name: str) -> Column:
@@ -54,9 +55,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return keyed(docs).select("key", or_empty("row.text").alias("text"))
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a staged table for broadcast if it has both few bytes and few rows.
+
+    Bytes alone are no bound here, as rows about copies of one text compress to almost nothing.
+    """
+    return broadcast_if_small(table) if table.count() <= _BROADCAST_LIMIT_ROWS else table
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Boxed documents joined to `findings`, a staged table with at most one row per `key`."""
-    return keyed(docs).join(broadcast_if_small(findings), "key", how)
+    return keyed(docs).join(broadcast_if_few(findings), "key", how)
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:

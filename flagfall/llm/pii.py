@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.errors import InputError
-from flagfall.joins import broadcast_if_small
 from flagfall.llm.entities import find_mentions
-from flagfall.llm.frames import keyed_texts, staged, unboxed, with_findings
+from flagfall.llm.frames import broadcast_if_few, keyed_texts, staged, unboxed, with_findings
 from flagfall.llm.person_names import FEMALE, MALE, UNKNOWN
 from flagfall.llm.surrogates import dress, propose
 from flagfall.llm.tasks import BLOCK_BYTES, add_columns, blocks, map_batches
@@ -48,7 +47,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     private = [staged(map_batches(texts, _detect, f"key {key_type}, {columns}"), "mentions")]
     try:
         mentions = private[0]
-        surrogates = broadcast_if_small(_assign(_entities(mentions), key, private))
+        surrogates = broadcast_if_few(_assign(_entities(mentions), key, private))
         edit = F.struct("start", "end", "kind", "surrogate")
         edits = staged(
             mentions.join(surrogates, ["kind", "value"])

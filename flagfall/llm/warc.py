@@ -14,8 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.joins import broadcast_if_small
-from flagfall.llm.frames import or_empty, staged
+from flagfall.llm.frames import broadcast_if_few, or_empty, staged
 from flagfall.llm.task_files import create_file, list_files, open_file
 from flagfall.llm.tasks import BLOCK_BYTES, blocks, map_batches
 from flagfall.llm.warc_records import (
@@ -62,7 +61,7 @@ def write_warc(
         .drop("copies"),
         "repeated-payloads",
     )
-    planned = rows.join(broadcast_if_small(repeated), "content", "left").drop("content")
+    planned = rows.join(broadcast_if_few(repeated), "content", "left").drop("content")
     date = fetched_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     with replacing(spark, folder) as target:
         files = Files(spark, target)
@@ -118,7 +117,7 @@ def page_index(entries: DataFrame) -> DataFrame:
         .dropDuplicates(["record_id"]),
         "revisited-responses",
     )
-    resolved = revisits.join(broadcast_if_small(revisited), "record_id", "left")
+    resolved = revisits.join(broadcast_if_few(revisited), "record_id", "left")
     return (
         responses.withColumn("refers_to", F.lit(None).cast("long"))
         .unionByName(resolved)
