@@ -58,10 +58,17 @@ def with_verdict(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
 
 
 def curated_records(trips: DataFrame, zones: DataFrame, month: date) -> DataFrame:
-    """Each different record once, with its `ROUTE_NAMES` and a `verdict` that can be `refunded`."""
+    """Each different record once, with its `ROUTE_NAMES` and its `verdict`.
+
+    Beyond those of `with_verdict`, the verdicts are `bad_total` and `refunded`.
+    """
     records = with_verdict(with_refunded(trips.distinct(), trips), zones, month)
-    is_cancelled = (F.col("verdict") == VALID) & F.col("refunded")
-    verdict = F.when(is_cancelled, "refunded").otherwise(F.col("verdict"))
+    verdict = (
+        F.when(F.col("verdict") != VALID, F.col("verdict"))
+        .when(F.col("total_amount") <= 0, "bad_total")
+        .when(F.col("refunded"), "refunded")
+        .otherwise(VALID)
+    )
     for key, names in zip(ROUTE, (ROUTE_NAMES[:2], ROUTE_NAMES[2:])):
         lookup = zones.select("locationid", "zone", "borough").toDF("locationid", *names)
         records = with_zone_names(records, lookup, names, key)
