@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.errors import InputError
-from flagfall.llm.frames import bind, keyed_texts, or_empty, staged, unboxed, with_findings
+from flagfall.llm.frames import (
+    bind,
+    broadcast_if_few,
+    keyed_texts,
+    or_empty,
+    staged,
+    unboxed,
+    with_findings,
+)
 from flagfall.storage.scratch import discard
 from flagfall.tuning import computed_once
 
@@ -87,7 +95,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         .agg(F.min("item_id").alias("item_id")),
         "benchmark-seeds",
     )
-    hits = _sieved(_seeded(keyed_texts(docs), seeds), item_seeds).join(item_seeds, "seed")
+    doc_seeds = _sieved(_seeded(keyed_texts(docs), seeds), item_seeds)
+    hits = doc_seeds.join(broadcast_if_few(item_seeds), "seed")
     matches = hits.select("key", "item_id", F.explode(_verified_tokens(seeds)).alias("token"))
     per_item = (
         matches.distinct()
