@@ -88,7 +88,8 @@ def test_decoding_odd_ids(spark, path, library):
     cab = library.encode("a cab")
     rows = [(None,), ([],), ([1, *cab, 2],), ([*cab, None, 10**6, -1],), ([258],)]
     decoded = decode_pieces(table(spark, rows, "ids array<long>", 1), path).collect()
-    assert [row.text for row in decoded] == [None, "", "a cab", library.decode([*cab, 0, 0, 0]), "�"]
+    with_unknowns = library.decode([*cab, 0, 0, 0])
+    assert [row.text for row in decoded] == [None, "", "a cab", with_unknowns, "�"]
 
 
 def test_a_text_that_normalisation_changes_does_not_round_trip(model):
