@@ -2,15 +2,26 @@
 
 import os
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from flagfall.errors import InputError
-from flagfall.llm.arrays import SPACE, even_slices, spell_out, split_at, unpack
+from flagfall.llm.arrays import even_slices, lists, spell_out, split_at, terminated, unpack
 
 _BYTES_PER_CALL = 1 << 15
+_BYTES_PER_STRING = 256
+_IDS = pa.list_(pa.uint32())
+# In UTF-8, an optional space and then Latin or Cyrillic letters. Byte-level BPE never splits this.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4\xC5\xD0\xD1][\x80-\xBF])+$"
+# No UTF-8 text has this byte.
+_SEPARATOR = 0xFF
+# Byte-level vocabularies write a visible byte as itself and number the others from U+0100.
+_BYTE_SIGNS = np.arange(256, dtype="<u2")
+_BYTE_SIGNS[[*range(0x21), *range(0x7F, 0xA1), 0xAD]] = np.arange(0x100, 0x144)
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,7 +32,11 @@ def tokenizer_file(name: str) -> str:
 
 
 class BlockTokenizer:
-    """Gives exactly the ids that the library gives for whole texts, without special tokens."""
+    """Gives exactly the ids that the library gives for whole texts, without special tokens.
+
+    Only plain byte-level BPE is known to start afresh at each word. Any other tokenizer is handed
+    whole texts.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -29,43 +44,68 @@ class BlockTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _safe_cuts(self._tokenizer)
+        self._by_words = _is_plain_byte_level(self._tokenizer)
+        self._merges_only = Tokenizer(self._tokenizer.model)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null is empty."""
+        if not self._by_words:
+            return self._encode_each(texts.cast(pa.binary()).fill_null(b""))
         data, bounds = unpack(texts)
-        symbols = split_at(data, bounds, self._may_cut[data[:-1], data[1:]])
+        symbols = split_at(data, bounds, _word_ends(data.tobytes()))
         words, codes = symbols.distinct()
-        sizes = np.diff(unpack(words)[1])
-        ids = [self._encode_each(words[some]) for some in even_slices(sizes, _BYTES_PER_CALL)]
-        return spell_out(pa.concat_arrays(ids or [self._encode_each(words)]), codes, symbols.rows)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = [self._encode_each(words.filter(~is_plain)), self._merge_each(words.filter(is_plain))]
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return spell_out(pa.concat_arrays(ids).take(places), codes, symbols.rows)
 
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        spellings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encoded = [pa.array([], _IDS)]
+        for some in even_slices(np.diff(unpack(texts)[1]), _BYTES_PER_CALL):
+            strings = [text.decode(errors="replace") for text in texts[some].to_pylist()]
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encoded.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.concat_arrays(encoded)
 
+    def _merge_each(self, words: pa.Array) -> pa.ListArray:
+        """Encode words that need no splitting, many to a string, as each call is costly."""
+        data, bounds = unpack(terminated(words, bytes([_SEPARATOR])))
+        signs = _BYTE_SIGNS[data].tobytes().decode("utf-16-le")
+        groups = even_slices(np.diff(bounds), _BYTES_PER_STRING)
+        strings = (signs[bounds[some.start] : bounds[some.stop]] for some in groups)
+        encoded = (self._merges_only.encode_batch_fast([one])[0].ids for one in strings)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(chr(_SEPARATOR)))
+        return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
-    """For each pair of bytes, whether the tokenizer is sure to start afresh between them.
 
-    Byte-level BPE does so before a space that follows a visible character, and where punctuation
-    or a line end follows a letter. The texts of any other tokenizer stay uncut.
-    """
-    cuts, splitter = np.zeros((256, 256), bool), tokenizer.pre_tokenizer
+def _word_ends(text: bytes) -> np.ndarray:
+    """For each byte but the last, whether byte-level BPE is sure to start afresh after it."""
+
+    def among(members: bytes | range) -> np.ndarray:
+        return np.frombuffer(text.translate(bytes(byte in members for byte in range(256))), bool)
+
+    ends_visible = among(range(0x21, 0x7F)).copy()
+    # Of the two-byte characters, only some that start with 0xC2 are white space.
+    ends_visible[1:] |= among(range(0xC3, 0xE0))[:-1]
+    before_space = ends_visible[:-1] & among(b" ")[1:]
+    before_sign = among(string.ascii_letters.encode())[:-1] & among(b'\n\r.,:;!?")#$%&*')[1:]
+    return before_space | before_sign
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
-    if (
+    with_separator = [token for token in tokenizer.get_vocab() if chr(_SEPARATOR) in token]
+    return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and isinstance(tokenizer.model, models.BPE)
-        and not tokenizer.model.dropout
         and tokenizer.normalizer is None
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.ignore_merges)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and with_separator == [chr(_SEPARATOR)]
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-    ):
-        cuts[ord("!") : ord("~") + 1, SPACE] = True
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(b"\n\r.,:;!?\")"))] = True
-        for token in added:
-            content = list(token.content.encode())
-            cuts[content[:-1], content[1:]] = False
-    return cuts
+        and not any(_word_ends(token.content.encode()).any() for token in added)
+    )
