@@ -49,20 +49,24 @@ def language_profiles(docs: DataFrame, common_words: int = 24) -> DataFrame:
 
     The columns are `lang`, `profile_words` (how many words it rests on), `class_counts`,
     `common_words` (most frequent first, ties by spelling) and `word_counts`, whose last entry
-    counts all other words. A text that floods the table with copies counts once.
+    counts all other words. The end of a text counts as white space, and a text that floods the
+    table with copies counts once.
     """
-    texts = _without_floods(docs)
-    classes = _with_words_and_classes(texts).groupBy("lang")
-    totals = classes.agg(
-        F.sum(F.size("words")).alias("profile_words"),
-        F.array(*(F.sum(F.col("classes")[i]) for i in range(len(_RARE_CLASSES) + 3))).alias(
-            "class_counts"
-        ),
+    fields = _without_floods(docs).select("lang", F.explode(_fields("text")).alias("word"))
+    spellings = computed_once(fields.groupBy("lang", "word").count())
+    count, n_classes = F.col("count"), len(_RARE_CLASSES) + 3
+    totals = (
+        spellings.withColumn("classes", _class_counts(F.concat("word", F.lit(" ")), F.lit(1)))
+        .groupBy("lang")
+        .agg(
+            F.sum(F.when(F.col("word") != "", count).otherwise(0)).alias("profile_words"),
+            F.array(*(F.sum(count * F.col("classes")[i]) for i in range(n_classes))).alias(
+                "class_counts"
+            ),
+        )
     )
-    spellings = texts.select("lang", F.explode(_fields("text")).alias("word"))
     counts = (
-        computed_once(spellings.groupBy("lang", "word").count())
-        .where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
+        spellings.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
         .groupBy("lang", F.lower("word").alias("word"))
         .agg(F.sum("count").alias("count"))
     )
@@ -123,11 +127,22 @@ def _judged(docs: DataFrame, profiles: DataFrame | None, rules: QualityRules) ->
     profiles = language_profiles(docs) if profiles is None else profiles
     usable = broadcast_if_small(profiles.where(F.col("profile_words") >= rules.min_profile_words))
     texts = boxed(docs).select("row", "row.lang", or_empty("row.text").alias("text"))
-    split = _with_words_and_classes(join_null_safe(texts, usable, ["lang"], "left"))
+    split = computed_once(
+        join_null_safe(texts, usable, ["lang"], "left")
+        .withColumns({"fields": _fields("text"), "n_chars": F.length("text").cast("long")})
+        .withColumns(
+            {
+                "words": F.array_remove("fields", ""),
+                "word_chars": F.col("n_chars") - F.size("fields") + 1,
+                "classes": _class_counts(F.concat("text", F.lit(" ")), F.size("fields")),
+            }
+        )
+        .drop("fields")
+    )
 
     n_words, n_chars = F.size("words").cast("long"), F.col("n_chars")
     has_profile = F.col("profile_words").isNotNull()
-    lines = F.filter(F.split("text", r"\n"), lambda line: line.rlike(f"[^{_BLANK}]"))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_BLANK}]"))
     measured = split.withColumns(
         {
             "n_words": n_words,
@@ -182,45 +197,52 @@ def _fields(text: str) -> Column:
     return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
-def _with_words_and_classes(texts: DataFrame) -> DataFrame:
-    """Add `words`, `n_chars`, `word_chars` and `classes`, the count of each character class."""
-    parts = {
-        "fields": _fields("text"),
-        "n_chars": F.length("text").cast("long"),
-        "rare": F.regexp_replace("text", f"[a-z{_BLANK}]+", ""),
-    }
-    blanks = F.size("fields") - 1
-    word_chars = F.col("n_chars") - blanks
-    rare = [F.length(F.regexp_replace("rare", f"[^{members}]+", "")) for members in _RARE_CLASSES]
-    classes = F.array(*rare, word_chars - F.length("rare"), blanks)
-    derived = {
-        "words": F.array_remove("fields", ""),
-        "word_chars": word_chars,
-        "classes": _with_remainder(classes, F.col("n_chars")),
-    }
-    return computed_once(texts.withColumns(parts).withColumns(derived).drop("fields", "rare"))
+def _class_counts(text: Column, blanks: Column) -> Column:
+    """How many characters of each class a text with that much white space has."""
+
+    def count(rare: Column, n_chars: Column) -> Column:
+        counts = [F.regexp_count(rare, F.lit(f"[{members}]")) for members in _RARE_CLASSES]
+        return _with_remainder(F.array(*counts, n_chars - blanks - F.length(rare), blanks), n_chars)
+
+    rest = F.regexp_replace(text, f"[a-z{_BLANK}]+", "")
+    return bind(rest, lambda rare: bind(F.length(text).cast("long"), lambda n: count(rare, n)))
 
 
 def _common_word_counts() -> Column:
     """How often each of the `common_words` is among the `words`, and how many others are."""
-    common = F.col("common_words")
-
-    def count(longest: Column) -> Column:
-        short = F.filter("words", lambda word: F.length(word) <= longest)
-        places = F.transform(short, lambda word: F.array_position(common, F.lower(word)))
-        return bind(
-            F.array_remove(places, 0),
-            lambda found: F.transform(
-                common, lambda _, i: F.size(found) - F.size(F.array_remove(found, i + 1))
-            ),
-        )
 
-    longest = F.array_max(F.transform(common, lambda word: F.length(word)))
-    return _with_remainder(bind(longest, count).cast("array<long>"), F.size("words"))
+    def short_words(longest: Column) -> Column:
+        short = F.filter("words", lambda word: F.octet_length(word) <= longest)
+        return F.lower(F.concat_ws("  ", F.lit(""), short, F.lit("")))
+
+    def occurrences(listed: Column, word: Column) -> Column:
+        spaced = F.concat(F.lit(" "), word, F.lit(" "))
+        removed = F.octet_length(listed) - F.octet_length(F.replace(listed, spaced))
+        return (removed / F.octet_length(spaced)).cast("long")
+
+    longest = F.array_max(F.transform("common_words", lambda word: F.octet_length(word)))
+    counts = bind(
+        bind(longest, short_words),
+        lambda listed: F.transform("common_words", lambda word: occurrences(listed, word)),
+    )
+    return _with_remainder(counts, F.size("words"))
+
+
+def _window_hashes(hashes: Column, width: int, window: int) -> Column:
+    """From the hashes of all runs of `width` words, those of all runs of `window` words."""
+    if width == window:
+        return hashes
+    step = min(width, window - width)
+
+    def widened(known: Column) -> Column:
+        halves = (F.slice(known, first, F.size(known) - step) for first in (1, step + 1))
+        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
+
+    return _window_hashes(bind(hashes, widened), width + step, window)
 
 
 def _repeated_words(words: Column, window: int) -> Column:
-    """How many words lie in a window whose words occur twice or more in that order."""
+    """How many words lie in a window that the text has twice or more, going by 64-bit hashes."""
 
     def has_twin(ordered: Column) -> Column:
         def twin(entry: Column, i: Column) -> Column:
@@ -239,10 +261,7 @@ def _repeated_words(words: Column, window: int) -> Column:
         repeated = bind(bind(F.sort_array(placed), has_twin), reach)
         return F.when(_surplus_copies(windows) > 0, repeated).otherwise(0)
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - window),
-        lambda start: F.concat_ws(" ", *(words[start + step] for step in range(window))),
-    )
+    windows = _window_hashes(F.transform(words, lambda word: F.xxhash64(word)), 1, window)
     return F.when(F.size(words) > window, bind(windows, covered)).otherwise(0).cast("long")
 
 

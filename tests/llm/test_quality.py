@@ -83,7 +83,7 @@ def test_a_flood_of_copies_does_not_bend_a_profile(spark, profiles):
     counts = Counter(word for _, text, _ in CLEAN for word in text.split())
     assert profile.word_counts[:-1] == [counts[word] for word in profile.common_words]
     assert sum(profile.word_counts) == profile.profile_words == counts.total()
-    assert sum(profile.class_counts) == sum(len(text) for _, text, _ in CLEAN)
+    assert sum(profile.class_counts) == sum(len(text) + 1 for _, text, _ in CLEAN)
 
 
 def test_an_empty_table(spark):
@@ -98,7 +98,7 @@ def test_the_query_agrees_with_brute_force_and_with_the_labels(spark, medium_dir
     assert as_bag([row[name] for name in BASE] for row in rows) == as_bag(
         base_measures(*row) for row in texts
     )
-    labels = dict(queries.table_in(spark, medium_dir, "labels").select("doc_id", "quality").collect())
+    labels = {r.doc_id: r.quality for r in queries.table_in(spark, medium_dir, "labels").collect()}
     good = [row.kept for row in rows if labels.get(row.doc_id) == 1 and not row.base_failed]
     bad = [row.kept for row in rows if labels.get(row.doc_id) == 0]
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)
