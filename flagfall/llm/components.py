@@ -28,9 +28,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The root is the smallest node of a component and has no row. The number of steps grows with
     the logarithm of the component size. Only minima are aggregated, so no task gathers the
-    neighbours of a node.
+    neighbours of a node. A staged table of links is freed once a step has replaced it.
     """
-    links = staged(links.distinct(), "links")
     while not _are_stars(links):
         earlier, links = links, staged(_small_star(_large_star(links)), "links")
         discard(earlier)

@@ -46,20 +46,18 @@ class SimHash:
 
 
 def simhash_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Add to each document its `fingerprint` and `component_id`, the smallest id linked to it.
+    """Per document: `doc_id`, `fingerprint` and `component_id`, the smallest id linked to it.
 
     Words are the runs between ASCII white space, with A-Z in lower case. A fingerprint bit is set
     if it is set in the XXH64 of over half the shingles. A text too short for a shingle is one
     shingle; a null or blank one has fingerprint zero and is linked like any other.
 
     Rows are grouped by their texts, so rows that share an id can be in different components, and
-    `component_id` is null where no member has an id. Result columns replace their namesakes.
+    `component_id` is null where no member has an id. Other columns are ignored.
     """
-    return unboxed(
-        with_findings(docs, _memberships(docs, settings)),
-        fingerprint=F.col("fingerprint"),
-        component_id=F.col("first.doc_id"),
-    )
+    members = _memberships(docs, settings)
+    each_row = members.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
+    return each_row.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -96,17 +94,20 @@ def fingerprints(texts: pa.Array, settings: SimHash) -> np.ndarray:
 
 def close_links(prints: DataFrame, settings: SimHash) -> DataFrame:
     """Links (`node`, `parent`) that connect distinct fingerprints just as all close pairs do."""
-    tiles = _tiles(prints, settings)
+    tiles = staged(_tiles(prints, settings), "tiles")
     partners = tiles.select("cell", F.col("tile").alias("partner"), F.col("prints").alias("right"))
     later = F.explode(F.sequence(F.col("tile") + 1, "last_partner")).alias("partner")
     across = (
         tiles.where(F.col("last_partner") > F.col("tile"))
         .select("cell", later, F.col("prints").alias("left"))
-        .join(partners, ["cell", "partner"])
+        .join(partners.hint("shuffle_hash"), ["cell", "partner"])
     )
     within = tiles.select(F.col("prints").alias("left"), F.col("prints").alias("right"))
     pairs = within.unionByName(across.select("left", "right"))
-    return map_batches(pairs, partial(_compare_tiles, settings.radius), "node long, parent long")
+    found = map_batches(pairs, partial(_compare_tiles, settings.radius), "node long, parent long")
+    links = staged(found.distinct(), "links")
+    discard(tiles)
+    return links
 
 
 def _memberships(docs: DataFrame, settings: SimHash) -> DataFrame:

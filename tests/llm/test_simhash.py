@@ -49,7 +49,6 @@ def test_awkward_rows_match_brute_force(spark):
     assert as_bag((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == as_bag(
         brute_force(rows)
     )
-    assert {row.key for row in found} == {"mine"}
 
 
 def test_small_tiles_lose_no_link_in_crowded_cells(spark):
