@@ -24,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -244,7 +245,7 @@ def owner_ranges(anchors: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
 
 def _pack_blocks(search: WindowSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     first = TaskContext.get().partitionId() << 32
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for number, block in enumerate(blocks(map(_with_text, batches), "text", search.block_bytes)):
         rows, sink = block.select(["row"]), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
@@ -303,6 +304,7 @@ def _send_passages(
     search: WindowSearch, buckets: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
     """Per block and shard, the passages to search. Settled ones go to a negative shard."""
+    compressor = zstandard.ZstdCompressor()
     for batch in batches:
         for number, cell, found in zip(batch["block"].to_pylist(), batch["rows"], batch["found"]):
             block = _Block.load(search, cell)
@@ -324,7 +326,7 @@ def _send_passages(
                     targets[some][rows[:-1]],
                     np.full(len(rows) - 1, number),
                     pack(passages[some], rows),
-                    pack(data, bounds[rows]),
+                    [*map(compressor.compress, np.split(data, bounds[rows[1:-1]]))],
                 )
 
 
@@ -373,7 +375,8 @@ def _search_shard(search: WindowSearch, shard: pa.Table) -> tuple:
     if shard["shard"][0].as_py() < 0:
         return shard["block"], shard["passages"]
     passages, rows = unpack(shard["passages"], PASSAGE)
-    repeated = search.repeated(unpack(shard["data"])[0], passages)
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, shard["data"].to_pylist()))
+    repeated = search.repeated(np.frombuffer(data, np.uint8), passages)
     homes = np.repeat(shard["block"].to_numpy(), np.diff(bounds_of(passages["windows"])[rows]))
     homes = homes[repeated]
     runs, firsts = _runs(ranges(passages["start"], passages["windows"])[repeated], homes)
