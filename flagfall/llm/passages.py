@@ -129,7 +129,7 @@ def remove_repeats(docs: DataFrame, search: WindowSearch) -> DataFrame:
     sent = map_batches(
         _beside_blocks(packed, shared, "inner"),
         partial(_send_passages, search, buckets, shards),
-        "shard long, block long, passages binary, data binary",
+        "shard long, block long, passages binary, data binary, settled binary",
     )
     repeats = staged(
         map_groups(sent, "shard", partial(_search_shard, search), "block long, found binary"),
@@ -303,7 +303,7 @@ def _shared_anchors(search: WindowSearch, bucket: pa.Table) -> tuple:
 def _send_passages(
     search: WindowSearch, buckets: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
-    """Per block and shard, the passages to search. Settled ones go to a negative shard."""
+    """Per block and shard, the passages to search. Settled runs ride along with one shard."""
     compressor = zstandard.ZstdCompressor()
     for batch in batches:
         for number, cell, found in zip(batch["block"].to_pylist(), batch["rows"], batch["found"]):
@@ -311,7 +311,7 @@ def _send_passages(
             places, anchors = _candidates(block, unpack(found.values, _SHARED)[0], buckets)
             is_settled = _repeated_within(block, block.passages(places, anchors)[0])[places]
             settled, _ = _runs(places[is_settled])
-            yield [-1 - number], [number], [settled.tobytes()], [b""]
+            yield [number % shards], [number], [None], [None], [settled.tobytes()]
 
             passages, anchors = block.passages(places[~is_settled], anchors[~is_settled])
             targets = (_mixed(anchors) % np.uint64(shards)).astype(np.int64)
@@ -327,6 +327,7 @@ def _send_passages(
                     np.full(len(rows) - 1, number),
                     pack(passages[some], rows),
                     [*map(compressor.compress, np.split(data, bounds[rows[1:-1]]))],
+                    [None] * (len(rows) - 1),
                 )
 
 
@@ -372,8 +373,14 @@ def _runs(places: np.ndarray, *groups: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _search_shard(search: WindowSearch, shard: pa.Table) -> tuple:
     """Per block, the runs of its windows in this shard that an earlier document holds."""
-    if shard["shard"][0].as_py() < 0:
-        return shard["block"], shard["passages"]
+    settled = shard.filter(shard["settled"].is_valid())
+    found = [(settled["block"].combine_chunks(), settled["settled"].combine_chunks())]
+    if len(settled) < len(shard):
+        found.append(_repeated_runs(search, shard.filter(shard["settled"].is_null())))
+    return tuple(map(pa.concat_arrays, zip(*found)))
+
+
+def _repeated_runs(search: WindowSearch, shard: pa.Table) -> tuple[pa.Array, pa.Array]:
     passages, rows = unpack(shard["passages"], PASSAGE)
     data = b"".join(map(zstandard.ZstdDecompressor().decompress, shard["data"].to_pylist()))
     repeated = search.repeated(np.frombuffer(data, np.uint8), passages)
@@ -381,7 +388,7 @@ def _search_shard(search: WindowSearch, shard: pa.Table) -> tuple:
     homes = homes[repeated]
     runs, firsts = _runs(ranges(passages["start"], passages["windows"])[repeated], homes)
     rows = run_bounds(homes[firsts])
-    return homes[firsts[rows[:-1]]], pack(runs, rows)
+    return pa.array(homes[firsts[rows[:-1]]]), pack(runs, rows)
 
 
 def _cut_blocks(
