@@ -45,7 +45,14 @@ def _card(text: str) -> str | None:
 
 def _iban(text: str) -> str | None:
     compact = text.replace(" ", "")
-    return compact if iban_remainder(compact) == 1 else None
+    return compact if 15 <= len(compact) <= 34 and iban_remainder(compact) == 1 else None
+
+
+def _leading_iban(text: str) -> str:
+    """The text without the groups, such as a currency or a year, that follow its account number."""
+    while text and not _iban(text):
+        text = text.rpartition(" ")[0]
+    return text
 
 
 def _phone(text: str) -> str | None:
@@ -95,7 +102,7 @@ _DETECTORS = [
         (
             "iban",
             _DIGITS,
-            r"(?a)\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?)\b",
+            r"(?a)\b(?=([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)\b)",
             _iban,
         ),
         ("ipv4", _DIGITS, r"(?a)(?<!\w)(?<!\d\.)(\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)", _ip_address),
@@ -125,6 +132,8 @@ _DETECTORS = [
 
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?\b"
 _CAPITALISED = regex.compile(rf"\b{_NAME}")
+_IN_CAPITALS = r"(?:O')?\p{Lu}{2,34}(?:-\p{Lu}{2,31})?\b"
+_POSSIBLE_USE = regex.compile(rf"\b(?:{_NAME}|{_IN_CAPITALS})")
 _NAME_AFTER = regex.compile(rf"(?: \p{{Lu}}\.)? ({_NAME})(?: ({_NAME}))?")
 _NAME_STARTS = {name.capitalize() for name in GENDER_OF_NAME} | GENDER_OF_TITLE.keys()
 _INITIALS = "".join(sorted({word[0] for word in _NAME_STARTS}))
@@ -146,23 +155,23 @@ def _formatted(text: str) -> Iterator[Mention]:
     for kind, hints, pattern, entity in _DETECTORS:
         if any(hint in lower for hint in hints):
             for match in pattern.finditer(text):
-                if value := entity(match[1]):
-                    yield Mention(*match.span(1), kind, value)
+                found = _leading_iban(match[1]) if kind == "iban" else match[1]
+                if value := entity(found):
+                    yield Mention(match.start(1), match.start(1) + len(found), kind, value)
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """Every use of a name that the text once gives in full or after a form of address."""
+    """Every use, also in capitals, of a name once given in full or after a form of address."""
     if _NAME_STARTS.isdisjoint(_POSSIBLE_START.findall(text)):
         return
-    roles = {}
+    known = {}
     for word in _CAPITALISED.finditer(text):
         if word[0] in _NAME_STARTS:
-            for name, role in _introduced(text, word):
-                roles.setdefault(name, role)
-    for word in _CAPITALISED.finditer(text):
-        if word[0] in roles and script_of(word[0][0]):
-            kind, gender = roles[word[0]]
-            yield Mention(*word.span(), kind, word[0].lower(), gender)
+            for name, (kind, gender) in _introduced(text, word):
+                known.setdefault(name.upper(), (kind, name.lower(), gender))
+    for word in _POSSIBLE_USE.finditer(text):
+        if (entity := known.get(word[0].upper())) and script_of(word[0][0]):
+            yield Mention(*word.span(), *entity)
 
 
 def _introduced(text: str, first: regex.Match) -> Iterator[tuple[str, tuple[str, str]]]:

@@ -108,10 +108,10 @@ def _name(dice: _Dice, kind: str, value: str, gender: str, attempt: int) -> str:
 def dress(kind: str, surrogate: str, original: str) -> str:
     """Write the surrogate with the capitals and the separators of one mention."""
     match kind:
+        case "given_name" | "family_name" | "email" if original.isupper():
+            return surrogate.upper()
         case "given_name" | "family_name":
             return "-".join(part.capitalize() for part in surrogate.split("-"))
-        case "email" if original.isupper():
-            return surrogate.upper()
         case "email" if len(original) == len(surrogate):
             pairs = zip(surrogate, original)
             return "".join(new.upper() if old.isupper() else new for new, old in pairs)

@@ -87,6 +87,23 @@ def test_names_keep_their_gender_script_and_coreference(spark):
     assert {script_of(name[0]).vowels for name in greek} == {SCRIPTS["GREEK"].vowels}
 
 
+def test_a_name_in_capitals_is_the_same_person(spark):
+    text = "ANNA QUILL RESIGNS\nAnna Quill and Mr McAdoo left. Signed, MCADOO"
+    ((*heading, anna, quill, mcadoo, signature),) = replaced(spark, [text])
+    assert [*heading, signature] == [anna.upper(), quill.upper(), mcadoo.upper()]
+
+
+@pytest.mark.parametrize("after", [" EUR", " 2024", " 2024 PAID 12"])
+def test_an_account_number_ends_where_its_check_digits_say(after):
+    account = "ES91 2100 0418 4502 0005 1332"
+    assert [one[:3] for one in find_mentions(account + after)] == [(0, len(account), "iban")]
+
+
+def test_account_numbers_side_by_side_are_both_found():
+    found = find_mentions("BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32")
+    assert [one.value for one in found] == ["BE68539007547034", "GB82WEST12345698765432"]
+
+
 def test_ways_of_writing_one_entity_get_one_surrogate_that_only_the_key_decides(spark):
     texts = ["jo@example.com +1 (212) 555-0101", "JO@EXAMPLE.COM 212-555-0101 al@example.com"]
     first, second = found = replaced(spark, texts)
