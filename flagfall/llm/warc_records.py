@@ -13,6 +13,9 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_PARTIAL = {"warc-truncated", "warc-segment-number"}
+# Some web servers end their lines without a carriage return.
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
 _READ_BYTES = 1 << 20
 _STEP_BYTES = 1 << 14
 _MAX_HEADER_BYTES = 1 << 16
@@ -26,12 +29,18 @@ class Record(NamedTuple):
     headers: dict[str, str]
     block: bytes
 
+    @property
+    def http_head(self) -> bytes:
+        """The HTTP headers at the start of the block with their blank line, if it has any."""
+        if not self.headers.get("content-type", "").startswith("application/http"):
+            return b""
+        blank_line = _END_OF_HTTP_HEAD.search(self.block)
+        return self.block[: blank_line.end()] if blank_line else self.block
+
     @property
     def payload(self) -> bytes:
-        """The block without its HTTP headers, if it has any."""
-        if self.headers.get("content-type", "").startswith("application/http"):
-            return self.block.partition(_BLANK_LINE)[2]
-        return self.block
+        """The block without its HTTP headers."""
+        return self.block[len(self.http_head) :]
 
 
 class Gap(NamedTuple):
@@ -158,11 +167,29 @@ def _parse(source: _Window | bytes, start: int, limit: int) -> Record:
     end = first + length + len(_BLANK_LINE)
     if (trailer := source[first + length : end]) != _BLANK_LINE:
         raise _Damage("bad_length" if len(trailer) == len(_BLANK_LINE) else "truncated")
-    block = source[first : first + length]
-    claimed = digest_bytes(headers.get("warc-block-digest", ""))
-    if claimed and hashlib.new(claimed[0], block).digest() != claimed[1]:
+    record = Record(start, end, headers, source[first : first + length])
+    if not _fits_its_digest(record):
         raise _Damage("bad_digest")
-    return Record(start, end, headers, block)
+    return record
+
+
+def _fits_its_digest(record: Record) -> bool:
+    """Check the block's digest or else, as many crawlers write no other, that of the payload."""
+    if claimed := digest_bytes(record.headers.get("warc-block-digest", "")):
+        return hashlib.new(claimed[0], record.block).digest() == claimed[1]
+    claimed = digest_bytes(record.headers.get("warc-payload-digest", ""))
+    if claimed and _holds_plain_payload(record):
+        return hashlib.new(claimed[0], record.payload).digest() == claimed[1]
+    return True
+
+
+def _holds_plain_payload(record: Record) -> bool:
+    """Whether the record has all the bytes that its payload digest covers, and no others."""
+    return (
+        record.headers["warc-type"] in ("response", "resource")
+        and _PARTIAL.isdisjoint(record.headers)
+        and b"\ntransfer-encoding:" not in record.http_head.lower()
+    )
 
 
 def _headers(head: bytes) -> dict[str, str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm import queries
 from flagfall.llm.warc import page_index, read_warc, salvage_archives, write_warc
-from flagfall.llm.warc_records import Gap, Record, format_record, salvage
+from flagfall.llm.warc_records import Gap, Record, format_record, labelled_sha1, salvage
 from tests.llm.corpus import as_bag, prose, stated_rows, table
 
 PAGES = "page_id long, url string, html string"
@@ -65,6 +65,39 @@ def test_every_untouched_record_is_recovered(zipped, start, size, noise):
     assert {str(n) for n, member in enumerate(members) if member in damaged} <= {*scan(damaged)}
 
 
+def without_block_digest(payload, http_header="Server: test", **others):
+    headers = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": 1,
+        "WARC-Date": "2024-01-15",
+        "WARC-Payload-Digest": labelled_sha1(hashlib.sha1(b"page").digest()),
+        "Content-Type": "application/http; msgtype=response",
+    }
+    block = f"HTTP/1.1 200 OK\r\n{http_header}\r\n\r\n".encode() + payload
+    return format_record(headers | others, block).replace(b"WARC-Block-Digest", b"Remark")
+
+
+def test_the_payload_digest_stands_in_for_a_missing_block_digest():
+    assert scan(without_block_digest(b"page") + record(2)) == ["1", "2"]
+    assert scan(without_block_digest(b"pagE") + record(2)) == ["bad_digest", "2"]
+
+
+def test_http_headers_may_end_without_carriage_returns():
+    archive = without_block_digest(b"ge", "Server: test\n\npa", **{"WARC-Payload-Digest": None})
+    (found,) = salvage(io.BytesIO(archive), 1 << 20)
+    assert found.payload == b"pa\r\n\r\nge"
+
+
+def test_a_payload_that_is_not_stored_whole_and_plain_is_not_held_to_its_digest():
+    records = [
+        without_block_digest(b"4\r\npage\r\n0\r\n\r\n", "Transfer-Encoding: chunked"),
+        without_block_digest(b"", **{"WARC-Type": "revisit"}),
+        without_block_digest(b"pa", **{"WARC-Truncated": "length"}),
+        without_block_digest(b"pa", **{"WARC-Segment-Number": 1}),
+    ]
+    assert scan(b"".join(records)) == ["1"] * 4
+
+
 def test_a_payload_that_looks_like_an_archive_is_just_a_payload():
     assert scan(record(1, record(2) + gzip.compress(record(3))) + record(4)) == ["1", "4"]
 
