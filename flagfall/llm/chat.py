@@ -49,9 +49,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     conversation. Turns without a number come last; ties go by role and then by a hash of the text.
     Other columns are ignored, and an empty table gives no rows.
     """
-    for schema in tools.values():
-        check_schema(schema)
-    messages = staged(_messages(turns, dict(tools)), "messages")
+    schemas = {name: check_schema(schema) for name, schema in tools.items()}
+    messages = staged(_messages(turns, schemas), "messages")
     links = staged(_links(messages), "tool-links")
     notes = _link_notes(messages, links)
     placed = messages.join(notes, "at", "left").select(

@@ -6,6 +6,7 @@ import operator
 import re
 from collections.abc import Iterator, Mapping
 from decimal import Decimal
+from urllib.parse import unquote
 
 from flagfall.errors import InputError
 
@@ -52,14 +53,25 @@ _RULES = {
     "maxItems": ("array", lambda value, most: len(value) <= most),
     "uniqueItems": ("array", lambda value, wanted: not wanted or _all_differ(value)),
 }
-_NESTING = {"required", "properties", "additionalProperties", "items"}
+_NESTING = {"$ref", "required", "properties", "additionalProperties", "items"}
+_DEFINITIONS = {"$defs", "definitions"}
 _REMARKS = {"$schema", "title", "description", "default", "examples", "format"}
 
 
+def _members(pairs: list[tuple]) -> dict:
+    # Readers differ in which of two values they take, so neither can be called the valid one.
+    if len(members := dict(pairs)) < len(pairs):
+        raise ValueError("an object has a name twice")
+    return members
+
+
+_DECODER = json.JSONDecoder(object_pairs_hook=_members)
+
+
 def parse(text: str):
     """The value of a JSON text. Raises `ValueError` unless it also has a canonical form."""
     try:
-        value = json.loads(text)
+        value = _DECODER.decode(text)
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
     canonical(value).encode()
@@ -84,18 +96,50 @@ def canonical(value, depth: int = 0) -> str:
     return json.dumps(value, ensure_ascii=False)
 
 
-def check_schema(schema: Mapping | bool) -> None:
-    """Fail if the schema has a keyword that `violations` would overlook."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - _RULES.keys() - _NESTING - _REMARKS:
-        raise InputError(f"schema keywords that are not supported: {', '.join(sorted(unknown))}")
-    for inner in (
-        *schema.get("properties", {}).values(),
-        *(schema.get(keyword, True) for keyword in ("additionalProperties", "items")),
-        *(one for keyword in ("allOf", "anyOf", "oneOf") for one in schema.get(keyword, [])),
-    ):
-        check_schema(inner)
+def check_schema(schema: Mapping | bool) -> dict | bool:
+    """The schema as `violations` takes it: each `$ref` holds the schema that it pointed to.
+
+    Fails for a keyword that `violations` would overlook, and for a reference that is circular or
+    does not point into the schema itself.
+    """
+
+    def checked(part: Mapping | bool, trail: tuple[str, ...]) -> dict | bool:
+        if isinstance(part, bool):
+            return part
+        if unknown := part.keys() - _RULES.keys() - _NESTING - _DEFINITIONS - _REMARKS:
+            names = ", ".join(sorted(unknown))
+            raise InputError(f"schema keywords that are not supported: {names}")
+        return {keyword: inside(keyword, setting, trail) for keyword, setting in part.items()}
+
+    def inside(keyword: str, setting, trail: tuple[str, ...]):
+        match keyword:
+            case "properties":
+                return {name: checked(inner, trail) for name, inner in setting.items()}
+            case "additionalProperties" | "items":
+                return checked(setting, trail)
+            case "allOf" | "anyOf" | "oneOf":
+                return [checked(inner, trail) for inner in setting]
+            case "$ref" if setting in trail:
+                raise InputError(f"the reference {setting} is circular")
+            case "$ref":
+                return checked(_pointed_at(schema, setting), (*trail, setting))
+        return setting
+
+    return checked(schema, ())
+
+
+def _pointed_at(schema: Mapping, reference: str) -> Mapping | bool:
+    """The part of the schema that a JSON Pointer such as `#/$defs/fare` names."""
+    document, *steps = unquote(reference).split("/")
+    part = schema if document == "#" else None
+    for step in steps:
+        if isinstance(part, list):
+            part = {str(place): item for place, item in enumerate(part)}
+        name = step.replace("~1", "/").replace("~0", "~")
+        part = part.get(name) if isinstance(part, Mapping) else None
+    if not isinstance(part, Mapping | bool):
+        raise InputError(f"the reference {reference} names no part of its schema")
+    return part
 
 
 def violations(value, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
@@ -103,6 +147,8 @@ def violations(value, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path}: not allowed"]
         return
+    if "$ref" in schema:
+        yield from violations(value, schema["$ref"], path)
     for keyword in sorted(schema.keys() & _RULES.keys()):
         kind, holds = _RULES[keyword]
         if (kind is None or _has_type(value, kind)) and not holds(value, schema[keyword]):

@@ -5,9 +5,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
+import regex
+
 from flagfall.llm.json_rules import canonical, parse, violations
 
 ROLES = ("system", "user", "assistant", "tool")
+_UP_TO_A_TAG = regex.compile(r'(?:[^"<]++|"(?:[^"\\]++|\\.)*+")*+')
 
 
 def read_turn(role: str | None, text: str | None, tools: Mapping[str, Mapping]) -> list[dict]:
@@ -91,12 +94,24 @@ def _tagged(text: str, tag: str, read) -> tuple[str, list[dict], list[str]]:
 
 def _blocks(text: str, opening: str, closing: str) -> Iterator[tuple[str, str | None]]:
     at = 0
-    while (start := text.find(opening, at)) >= 0 and (end := text.find(closing, start)) >= 0:
+    while (start := text.find(opening, at)) >= 0:
+        if (end := _block_end(text, start + len(opening), closing)) < 0:
+            break
         yield text[at:start], text[start + len(opening) : end]
         at = end + len(closing)
     yield text[at:], None
 
 
+def _block_end(text: str, start: int, closing: str) -> int:
+    """The place of the first closing tag that is not inside well-formed JSON, or -1."""
+    first, unquoted = text.find(closing, start), _UP_TO_A_TAG.match(text, start).end()
+    if first < unquoted and text.startswith(closing, unquoted):
+        with suppress(ValueError):
+            parse(text[start:unquoted])
+            return unquoted
+    return first
+
+
 def _call(value) -> dict:
     match value:
         case {"id": str(call_id), "name": str(name)}:

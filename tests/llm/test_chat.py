@@ -72,6 +72,43 @@ def test_arguments_are_checked_against_their_schema():
         check_schema({"properties": {"miles": {"multipleOf": 2}}})
 
 
+def test_a_name_given_twice_is_refused_at_any_depth():
+    with pytest.raises(ValueError, match="twice"):
+        parse('[{"miles": -1, "\\u006diles": 2}]')
+
+
+def test_references_inside_a_schema_are_followed():
+    legs = {"type": "array", "items": {"$ref": "#/$defs/one~1fare", "required": ["tariff"]}}
+    back = {"anyOf": [{"$ref": "#/properties/legs"}, {"type": "null"}]}
+    schema = check_schema({"$defs": {"one/fare": FARE}, "properties": {"legs": legs, "back": back}})
+    assert list(violations({"legs": [{"miles": 1, "tariff": "day"}], "back": None}, schema)) == []
+    assert list(violations({"legs": [{"miles": 0}], "back": [{}]}, schema)) == [
+        "$.back: anyOf",
+        "$.legs[0].miles: exclusiveMinimum",
+        "$.legs[0].tariff: required",
+    ]
+
+
+@pytest.mark.parametrize("reference", ["#", "#/$defs/missing", "#/type", "other.json#/items"])
+def test_a_circular_missing_or_outside_reference_is_refused(reference):
+    with pytest.raises(InputError, match="reference"):
+        check_schema({"type": "array", "items": {"$ref": reference}})
+
+
+def test_a_closing_tag_inside_a_json_string_does_not_end_its_block():
+    quoted = 'write "</tool_call>" or \\ </tool_result>'
+    (message,) = read_turn("assistant", call("a", arguments={"note": quoted}) + call("b"), TOOLS)
+    assert (message["calls"], message["problems"]) == (["a", "b"], [])
+    (message,) = read_turn("tool", result("a", quoted), TOOLS)
+    assert (json.loads(message["json"])["content"], message["problems"]) == (quoted, [])
+
+
+def test_stray_quotes_do_not_swallow_the_call_between_them():
+    broken = '<tool_call>{"cut</tool_call>'
+    (message,) = read_turn("assistant", broken + call("a") + broken, TOOLS)
+    assert (message["calls"], message["problems"]) == (["a"], ["malformed_tool_call"])
+
+
 def test_calls_are_put_in_running_order_and_cycles_come_last():
     needs = {"d": ["b", "c"], "x": ["y"], "y": ["x"], "c": ["a"], "b": ["a", "earlier"], "a": []}
     text = "".join(call(call_id, depends_on=others) for call_id, others in needs.items())
