@@ -1,3 +1,4 @@
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -31,6 +32,19 @@ def library(path):
     return SentencePieceProcessor(model_file=path)
 
 
+@pytest.fixture(scope="module")
+def unigram(path, model):
+    """The same pieces as a unigram model with log-probabilities, for us and for the library."""
+    content, at = bytearray(Path(path).read_bytes()), 0
+    for score in model.scores:
+        # An entry is a tag and a size, the piece with its own tag and size, and a tagged score.
+        struct.pack_into("<f", content, at + 5 + content[at + 3], score * SCORE_UNIT)
+        at += 2 + content[at + 1]
+    type_is_unigram = b"\x12\x02\x18\x01"
+    serialized = bytes(content) + type_is_unigram
+    return PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
+
+
 def best_scores(library, model, text, n_best):
     """The best scores over the uncut lattice, by keeping the best few at every character."""
     text, kept = library.normalize(text), [[0]]
@@ -66,6 +80,24 @@ def test_the_n_best_are_those_of_the_whole_lattice(library, model, texts, n_best
         assert {library.decode(path) for path in paths} == {text}
 
 
+@settings(deadline=None, max_examples=150)
+@given(
+    text=st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=12).map("".join),
+    n_best=st.integers(2, 9),
+)
+def test_a_unigram_model_gives_the_n_best_of_the_library(unigram, text, n_best):
+    model, library = unigram
+    ids, _, (others,), _ = encode_block(model, pa.array([text]), n_best)
+    (best,) = ids.to_pylist()
+    paths = [best, *(edited(best, other["edits"]) for other in others)]
+
+    def scores(found):
+        return [sum(map(library.get_score, path)) for path in found]
+
+    expected = scores(library.nbest_encode_as_ids(text, n_best))
+    assert scores(paths) == pytest.approx(expected, abs=1e-3)
+
+
 def test_a_long_run_of_ties_is_searched_in_one_pass(library, model):
     ids, _, alternatives, _ = encode_block(model, pa.array(["a" * 5001]), 4)
     paths = [edited(ids[0].as_py(), other["edits"]) for other in alternatives[0]]
