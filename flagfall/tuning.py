@@ -1,10 +1,15 @@
 """Steering the optimizer where its default choice is costly."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MEGABYTE = 1024 * 1024
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def planned_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of `rows`, from the files or cache behind them. Runs no job."""
@@ -18,3 +23,18 @@ def computed_once(rows: DataFrame) -> DataFrame:
     is a loss where deriving is the expensive part, as in parsing.
     """
     return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Within the block, a task writes to up to `folders` partition folders side by side.
+
+    Spark otherwise sorts all rows of a task by folder first, and holds them in memory to do so.
+    """
+    earlier = spark.conf.get(_OPEN_FILES)
+    # Spark goes back to sorting as soon as it has opened this many files.
+    spark.conf.set(_OPEN_FILES, folders + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, earlier)
