@@ -1,18 +1,39 @@
 """Rows that were delivered more than once.
 
-Rows are the same if all their columns are equal, with null equal to null. Copies collapse inside
-each task before any shuffle, so one record repeated without end does no harm.
+Rows are the same if all their columns are equal, with null equal to null.
+
+Most rows come once, so grouping them where they are read would hold a whole input split in memory
+and save nothing. They are dealt into tasks of bounded size first and grouped there. Only the copies
+of hot records collapse before that shuffle, so one record repeated without end does no harm. The
+call that builds a result makes one pass to count the rows and find the hot records.
 """
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.joins import join_null_safe
 
+ROWS_PER_TASK = 250_000
+MOST_ROWS_PER_TASK = 1_500_000
+
+# Up to this many partitions Spark streams rows into a shuffle; beyond, it sorts each split first.
+_STREAMED_PARTITIONS = 200
+_HOT_COPIES = 1000
+_MOST_HOT_RECORDS = 5000
+
+
+def counted_rows(rows: DataFrame) -> DataFrame:
+    """Each different row once, with its number of `copies`."""
+    together = _gathered(rows, rows.columns)
+    return together.groupBy(*rows.columns).agg(F.sum("_copies").alias("copies"))
+
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
     """Each row that comes at least twice, with its number of `copies`."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    counted = counted_rows(rows)
     return counted.where(counted.copies > 1)
 
 
@@ -32,3 +53,29 @@ def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """
     columns = delivered.columns
     return join_null_safe(delivered, stored.select(columns).distinct(), columns, "left_anti")
+
+
+def _gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, each standing for some `_copies`, dealt so that grouping by `keys` is local.
+
+    Hashes only choose a row's way, so neither a collision nor a missed hot record changes a result.
+    """
+    hashable = [name for name, kind in rows.dtypes if name in keys and "map<" not in kind]
+    fingerprint = F.xxhash64(*hashable)
+    commonest = F.call_function("approx_top_k", F.col("hash"), F.lit(_MOST_HOT_RECORDS))
+    frequent = F.filter(commonest, lambda record: record["count"] >= _HOT_COPIES)
+    n_rows, hot = rows.select(fingerprint.alias("hash")).agg(F.count("*"), frequent["item"]).first()
+
+    weighted = rows.withColumn("_copies", F.lit(1))
+    if hot:
+        is_hot = fingerprint.isin(hot)
+        collapsed = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*"))
+        weighted = weighted.where(~is_hot).union(collapsed)
+    n_tasks = max(_tasks_for(n_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return weighted.repartition(n_tasks, *hashable)
+
+
+def _tasks_for(n_rows: int) -> int:
+    """Tasks get `ROWS_PER_TASK`, or up to `MOST_ROWS_PER_TASK` to keep the shuffle streamed."""
+    streamed = min(ceil(n_rows / ROWS_PER_TASK), _STREAMED_PARTITIONS)
+    return max(streamed, ceil(n_rows / MOST_ROWS_PER_TASK))

@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.operators import repeats
 from flagfall.plans.audits import validate_delivery
 from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_SCHEMA
 from flagfall.sources.parquet import read_trips
 from tests.builders import trip, write_trips, write_zones
+from tests.comparing import assert_rows, rows_of
 from tests.measuring import measured
 
 JANUARY = date(2024, 1, 1)
@@ -44,9 +46,40 @@ def zones_path(tmp_path):
     return write_zones(tmp_path / "zones", [(1, "North", "Quay"), (2, "East", "Bay")])
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 5000)
+
+
 def test_validation_does_not_hold_its_split(spark, tmp_path, one_split, zones_path):
     with measured(spark, tmp_path) as usage:
         report = validate_delivery(spark, one_split, zones_path, f"{tmp_path}/output", JANUARY)
     assert sorted(row.trip_count for row in report.collect()) == [2] * len(FAULTY) + [N_VALID]
     assert usage.task_memory < SPLIT_BYTES / 2
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_finding_repeats_does_not_hold_a_split(spark, tmp_path, one_split, small_tasks):
+    with measured(spark, tmp_path) as usage:
+        found = rows_of(repeats.repeated_rows(read_trips(spark, one_split)))
+    assert_rows(found, [(*row.values(), 2) for row in FAULTY])
+    assert usage.task_memory < SPLIT_BYTES / 2
+
+
+@pytest.mark.parametrize("n_rows", [1, 10**6, 10**8, 10**9, 10**12])
+def test_the_rows_of_a_task_are_bounded_for_any_input(n_rows):
+    assert n_rows / repeats._tasks_for(n_rows) <= repeats.MOST_ROWS_PER_TASK
+
+
+def test_rows_that_share_a_hot_hash_are_counted_apart(make_trips):
+    # Spark's hashes skip nulls, so these two get the same one.
+    hot, other = trip(extra=None, mta_tax=0.5), trip(extra=0.5, mta_tax=None)
+    counted = repeats.counted_rows(make_trips([hot] * 2000 + [other, trip(), trip()]))
+    assert_rows(counted, [(*hot.values(), 2000), (*other.values(), 1), (*trip().values(), 2)])
+
+
+def test_equal_rows_meet_despite_signed_zeros_nan_and_maps(make_trips):
+    extras = (0.0, -0.0, float("nan"), -float("nan"))
+    trips = make_trips([trip(vendorid=n, extra=extra) for n in range(20) for extra in extras])
+    noted = trips.withColumn("notes", F.create_map("vendorid", "fare_amount"))
+    assert [row.copies for row in repeats.repeated_rows(noted).collect()] == [2] * 40
