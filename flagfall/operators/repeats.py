@@ -41,7 +41,7 @@ def distinct_new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each delivered row that is not stored yet."""
     columns = delivered.columns
     both = delivered.withColumn("old", F.lit(False)).union(stored.select(*columns, F.lit(True)))
-    records = both.groupBy(*columns).agg(F.bool_or("old").alias("is_stored"))
+    records = _gathered(both, columns).groupBy(*columns).agg(F.bool_or("old").alias("is_stored"))
     return records.where(~records.is_stored).drop("is_stored")
 
 
@@ -52,7 +52,8 @@ def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     on the left side over many tasks.
     """
     columns = delivered.columns
-    return join_null_safe(delivered, stored.select(columns).distinct(), columns, "left_anti")
+    records = _gathered(stored.select(columns), columns).select(columns).distinct()
+    return join_null_safe(delivered, records, columns, "left_anti")
 
 
 def _gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from flagfall.operators import repeats
 from flagfall.plans.audits import validate_delivery
 from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_SCHEMA
 from flagfall.sources.parquet import read_trips
+from flagfall.streaming.matching import stream_distinct_trips
 from tests.builders import trip, write_trips, write_zones
 from tests.comparing import assert_rows, rows_of
 from tests.measuring import measured
@@ -83,3 +84,11 @@ def test_equal_rows_meet_despite_signed_zeros_nan_and_maps(make_trips):
     trips = make_trips([trip(vendorid=n, extra=extra) for n in range(20) for extra in extras])
     noted = trips.withColumn("notes", F.create_map("vendorid", "fare_amount"))
     assert [row.copies for row in repeats.repeated_rows(noted).collect()] == [2] * 40
+
+
+def test_a_stream_batch_does_not_hold_a_split(spark, tmp_path, one_split, small_tasks, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with measured(spark, tmp_path) as usage:
+        stored = stream_distinct_trips(spark, one_split, f"{tmp_path}/output")
+    assert stored.count() == N_VALID + len(FAULTY)
+    assert usage.task_memory < SPLIT_BYTES / 2
