@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.money import cents, money_sum
+from flagfall.operators.repeats import counted_rows
 from flagfall.schema import CHARGE_PARTS
 
 
@@ -29,7 +30,7 @@ def net_revenue_bridge(trips: DataFrame) -> DataFrame:
     The reports count every row. `net_revenue` counts each record once, so it equals both
     `reported` minus `repeated`, and `charged` minus `refunded`.
     """
-    records = _with_total(trips).groupBy(*trips.columns).agg(F.count("*").alias("copies"))
+    records = counted_rows(_with_total(trips))
     total = F.col("total_amount")
     return records.groupBy("pulocationid").agg(
         money_sum(records.copies * cents(total) / 100).alias("reported"),

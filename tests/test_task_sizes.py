@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.operators import repeats
+from flagfall.operators.billing import net_revenue_bridge
 from flagfall.plans.audits import validate_delivery
 from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_SCHEMA
 from flagfall.sources.parquet import read_trips
@@ -92,3 +93,11 @@ def test_a_stream_batch_does_not_hold_a_split(spark, tmp_path, one_split, small_
         stored = stream_distinct_trips(spark, one_split, f"{tmp_path}/output")
     assert stored.count() == N_VALID + len(FAULTY)
     assert usage.task_memory < SPLIT_BYTES / 2
+
+
+def test_net_revenue_does_not_hold_a_split(spark, tmp_path, one_split, small_tasks):
+    with measured(spark, tmp_path) as usage:
+        bridge = rows_of(net_revenue_bridge(read_trips(spark, one_split)))
+    net, repeated = 13.7 * (N_VALID + len(FAULTY)), 13.7 * len(FAULTY)
+    assert_rows(bridge, [(1, net + repeated, repeated, net, 0.0, net)])
+    assert usage.task_memory < SPLIT_BYTES / 2
