@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from flagfall.functions.rules import has_fare
 from flagfall.functions.times import ends_after_start, month_bounds, picked_up_between
-from flagfall.operators.refunds import with_refunded
+from flagfall.operators.refunds import records_with_refunded
 from flagfall.operators.revenue import count_and_revenue
 from flagfall.operators.zones import with_zone_names
 from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, ROUTE
@@ -62,7 +62,7 @@ def curated_records(trips: DataFrame, zones: DataFrame, month: date) -> DataFram
 
     Beyond those of `with_verdict`, the verdicts are `bad_total` and `refunded`.
     """
-    records = with_verdict(with_refunded(trips.distinct(), trips), zones, month)
+    records = with_verdict(records_with_refunded(trips), zones, month)
     verdict = (
         F.when(F.col("verdict") != VALID, F.col("verdict"))
         .when(F.col("total_amount") <= 0, "bad_total")

@@ -7,11 +7,12 @@ per ride and amount instead of being joined, so repeated rows never multiply.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.money import cents, money_sum_or_zero
-from flagfall.schema import RIDE
+from flagfall.operators.repeats import counted_rows
+from flagfall.schema import PICKUP_TIME, RIDE
 
 
 def refund_matching(trips: DataFrame) -> DataFrame:
@@ -36,12 +37,19 @@ def refund_matching(trips: DataFrame) -> DataFrame:
     )
 
 
-def with_refunded(trips: DataFrame, all_trips: DataFrame) -> DataFrame:
-    """Add `refunded`: whether `all_trips` has the same ride with the opposite total."""
-    refunds = all_trips.where(_is_refund()).withColumn("total_amount", -F.col("total_amount"))
-    marks = ledger_entries(refunds).distinct().withColumn("refunded", F.lit(True))
-    marked = trips.join(marks, [*RIDE, "total_amount"], "left")
-    return marked.select(*trips.columns, F.col("refunded").isNotNull().alias("refunded"))
+def records_with_refunded(trips: DataFrame) -> DataFrame:
+    """Each different record once, with `refunded`: whether it is a charge that a refund fits.
+
+    One shuffle brings a record, its copies and its refunds together. Each partition of the result
+    holds one stretch of pickup times.
+    """
+    amount = F.abs("total_amount")
+    # This splits a crowded pickup time. Records that can match nothing need not stay together.
+    lot = F.when(_is_matchable(), F.hash(*RIDE, amount)).otherwise(F.hash(*trips.columns))
+    records = counted_rows(trips.withColumn("_lot", lot), ranges_of=[PICKUP_TIME, "_lot"])
+    fitting = Window.partitionBy(PICKUP_TIME, "_lot", *RIDE, amount)
+    refunded = _is_matchable() & _is_charge() & F.bool_or(_is_refund()).over(fitting)
+    return records.select(*trips.columns, refunded.alias("refunded"))
 
 
 def ledger_entries(trips: DataFrame) -> DataFrame:
@@ -65,6 +73,10 @@ def newly_refunded(earlier: DataFrame, latest: DataFrame) -> DataFrame:
     return rides.where("is_new").drop("is_new")
 
 
+def _is_matchable() -> Column:
+    return reduce(and_, map(F.isnotnull, (*RIDE, "total_amount")))
+
+
 def _is_charge() -> Column:
     return F.col("total_amount") > 0
 

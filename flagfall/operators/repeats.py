@@ -25,9 +25,13 @@ _HOT_COPIES = 1000
 _MOST_HOT_RECORDS = 5000
 
 
-def counted_rows(rows: DataFrame) -> DataFrame:
-    """Each different row once, with its number of `copies`."""
-    together = _gathered(rows, rows.columns)
+def counted_rows(rows: DataFrame, ranges_of: Sequence[str] = ()) -> DataFrame:
+    """Each different row once, with its number of `copies`.
+
+    With `ranges_of`, each partition holds one range of those columns, so that later steps by them
+    need no shuffle of their own. Together they must have few different rows per value.
+    """
+    together = _gathered(rows, rows.columns, ranges_of)
     return together.groupBy(*rows.columns).agg(F.sum("_copies").alias("copies"))
 
 
@@ -56,7 +60,7 @@ def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return join_null_safe(delivered, records, columns, "left_anti")
 
 
-def _gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _gathered(rows: DataFrame, keys: Sequence[str], ranges_of: Sequence[str] = ()) -> DataFrame:
     """The rows, each standing for some `_copies`, dealt so that grouping by `keys` is local.
 
     Hashes only choose a row's way, so neither a collision nor a missed hot record changes a result.
@@ -73,6 +77,8 @@ def _gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         collapsed = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*"))
         weighted = weighted.where(~is_hot).union(collapsed)
     n_tasks = max(_tasks_for(n_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    if ranges_of:
+        return weighted.repartitionByRange(n_tasks, *ranges_of)
     return weighted.repartition(n_tasks, *hashable)
 
 

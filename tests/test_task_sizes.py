@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from flagfall.operators import repeats
 from flagfall.operators.billing import net_revenue_bridge
-from flagfall.plans.audits import validate_delivery
+from flagfall.operators.refunds import records_with_refunded
+from flagfall.plans.audits import curate_month, validate_delivery
 from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_SCHEMA
 from flagfall.sources.parquet import read_trips
 from flagfall.streaming.matching import stream_distinct_trips
-from tests.builders import trip, write_trips, write_zones
+from tests.builders import refund_of, trip, write_trips, write_zones
 from tests.comparing import assert_rows, rows_of
 from tests.measuring import measured
 
@@ -101,3 +102,23 @@ def test_net_revenue_does_not_hold_a_split(spark, tmp_path, one_split, small_tas
     net, repeated = 13.7 * (N_VALID + len(FAULTY)), 13.7 * len(FAULTY)
     assert_rows(bridge, [(1, net + repeated, repeated, net, 0.0, net)])
     assert usage.task_memory < SPLIT_BYTES / 2
+
+
+def test_curation_shuffles_each_trip_once(spark, tmp_path, one_split, zones_path, small_tasks):
+    late = write_trips(tmp_path / "late", [refund_of(trip("2024-01-10 12:00:07"))])
+    with measured(spark, tmp_path) as usage:
+        kept = curate_month(spark, [one_split, late], zones_path, f"{tmp_path}/output", JANUARY)
+    assert kept.count() == N_VALID - 1 and len(kept.inputFiles()) < 100
+    assert N_VALID < usage.shuffled_rows < 1.01 * N_VALID
+    assert usage.task_memory < SPLIT_BYTES
+
+
+@pytest.mark.parametrize("pickup", ["2024-01-10", None])
+def test_records_of_one_pickup_time_are_spread_and_still_matched(make_trips, monkeypatch, pickup):
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 50)
+    charges = [trip(pickup, total_amount=float(total)) for total in range(1, 401)]
+    records = records_with_refunded(make_trips(charges + [*map(refund_of, charges[:100])]))
+    rows = records.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 500 and len({row.task for row in rows}) >= 10
+    refunded = sorted(row.total_amount for row in rows if row.refunded)
+    assert refunded == ([*range(1, 101)] if pickup else [])
