run_all_reports: sum up the report totals once

Symptom: Nearly every question of the main and SQL reports read the totals per zone, payment type and day again, and shuffled them to sum away the days or the zones.
Evidence: On 4 million trips the job ran 65 shuffles and read 81,231,235 rows, in 64 and 70 CPU seconds over two runs. No question needs zones and days at once.
Fix: Sum the totals once to a few rows per zone and one per day, and answer the questions from those 1,835 rows without a shuffle. The trip_totals view keeps its rows and columns.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1095 -> 1097 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 10.02 -> 9.72 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4180 -> 2793 s, shuffle 12.81 -> 12.81 GB, spill 0.00 -> 0.00 GB, read 59.94 -> 58.26 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1148 -> 1068 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 9.70 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,12 +11,24 @@ from flagfall.functions.rules import FraudRule, if_positive, is_expensive, is_lo
 from flagfall.operators.revenue import ZONE_PAYMENT, count_and_revenue
 from flagfall.storage.scratch import materialize
 
+_COUNTS = (
+    "trip_count",
+    "amount_count",
+    "fraud_count",
+    "expensive_count",
+    "long_trip_count",
+    "fare_count",
+    "pct_count",
+)
+
 
 @dataclass(frozen=True)
 class TripTotals:
-    """Additive figures in one cell per pickup zone, payment type and day, and per drop-off zone.
+    """Additive figures per pickup zone and payment type, per day, and per drop-off zone.
 
     Each method gives the same table as the operator of the same name, without reading a trip.
+    A zone has a few rows however many trips and days there are, so one task groups and joins them
+    without a shuffle.
     """
 
     table: DataFrame
@@ -25,7 +37,8 @@ class TripTotals:
     @classmethod
     def compute(cls, trips: DataFrame, day: Column, rule: FraudRule) -> "TripTotals":
         """Read the trips once and store their totals in the scratch space."""
-        return cls(materialize(cls.plan(trips, day, rule), "trip-totals"), len(trips.columns))
+        totals = _rolled_up(cls.plan(trips, day, rule))
+        return cls(materialize(totals, "trip-totals"), len(trips.columns))
 
     @staticmethod
     def plan(trips: DataFrame, day: Column, rule: FraudRule) -> DataFrame:
@@ -54,10 +67,10 @@ class TripTotals:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return self.table.where("NOT is_dropoff")
+        return self.table.where("NOT is_dropoff AND NOT is_day").coalesce(1)
 
     def dropoffs_by_zone(self) -> DataFrame:
-        counted = self.table.where("is_dropoff")
+        counted = self.table.where("is_dropoff").coalesce(1)
         return counted.select("dolocationid", F.col("trip_count").alias("dropoff_count"))
 
     def table_size(self) -> DataFrame:
@@ -95,7 +108,8 @@ class TripTotals:
         return self.cells.groupBy("pulocationid").agg(money_sum("revenue").alias("revenue"))
 
     def daily_trips(self) -> DataFrame:
-        return self.cells.groupBy("trip_date").agg(_total("trip_count").alias("daily_trips"))
+        counted = self.table.where("is_day")
+        return counted.select("trip_date", F.col("trip_count").alias("daily_trips"))
 
     def zone_tip_sums(self) -> DataFrame:
         charged = self.cells.where(F.col("fare_count") > 0)
@@ -106,6 +120,20 @@ class TripTotals:
         )
 
 
+def _rolled_up(totals: DataFrame) -> DataFrame:
+    """Sum the rows of `TripTotals.plan` over days and over zones, as no question needs both."""
+    keys = ("is_dropoff", *ZONE_PAYMENT, "dolocationid")
+    per_zone, per_day = [key for key in keys if key in totals.columns], ["is_dropoff", "trip_date"]
+    summed = totals.groupingSets([per_zone, per_day], *per_zone, "trip_date").agg(
+        (F.grouping("trip_date") == 0).alias("is_day"),
+        *(F.sum(name).alias(name) for name in (*_COUNTS, "pct_sum")),
+        *(money_sum(name).alias(name) for name in ("revenue", "total_fare")),
+        F.max("max_fare").alias("max_fare"),
+        F.min("min_fare").alias("min_fare"),
+    )
+    return summed.where("NOT (is_dropoff AND is_day)")
+
+
 def _total(count: str) -> Column:
     return F.zeroifnull(F.sum(count)).alias(count)
 

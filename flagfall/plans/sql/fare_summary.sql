@@ -5,4 +5,4 @@ SELECT
     zeroifnull(sum(fares)) AS trip_count,
     max(highest_fare) AS max_fare,
     min(lowest_fare) AS min_fare
-FROM trip_totals
+FROM zone_totals

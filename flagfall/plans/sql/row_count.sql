@@ -1,3 +1,3 @@
 -- The number of trips.
 SELECT zeroifnull(sum(trips)) AS row_count
-FROM trip_totals
+FROM zone_totals

@@ -1,3 +1,3 @@
 -- The number of suspicious trips.
 SELECT zeroifnull(sum(suspicious_trips)) AS fraud_count
-FROM trip_totals
+FROM zone_totals

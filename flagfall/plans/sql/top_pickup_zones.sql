@@ -1,6 +1,6 @@
 -- The busiest pickup zones.
 SELECT pulocationid, sum(trips) AS trip_count
-FROM trip_totals
+FROM zone_totals
 GROUP BY pulocationid
 ORDER BY trip_count DESC, pulocationid
 LIMIT :top

@@ -5,7 +5,7 @@ SELECT
     sum(total_cents) / 100 AS revenue,
     sum(trips) AS trip_count,
     try_divide(revenue, sum(totals)) AS avg_fare
-FROM trip_totals
+FROM zone_totals
 GROUP BY pulocationid, payment_type
 ORDER BY revenue DESC, pulocationid, payment_type
 LIMIT :top

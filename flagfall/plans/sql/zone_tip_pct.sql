@@ -3,6 +3,6 @@ SELECT
     pulocationid,
     try_divide(sum(tip_pct_sum), sum(tip_pcts)) AS tip_pct,
     sum(fares) AS trip_count
-FROM trip_totals
+FROM zone_totals
 WHERE fares > 0
 GROUP BY pulocationid

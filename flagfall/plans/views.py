@@ -7,7 +7,10 @@
 After `register_totals`:
 
     trip_totals       additive figures per pickup zone, payment type and pickup date
+    zone_totals       the same per pickup zone and payment type
+    day_totals        the same per pickup date
     zone_dropoffs     the number of trips per drop-off zone
+    all_totals        the rows of `trip_totals` and of `zone_dropoffs`
     zone_tips         `tip_pct` and `trip_count` per pickup zone
 
 Inside a `cached_trips` block:
@@ -43,10 +46,18 @@ def register_views(trips: DataFrame, zones: DataFrame | None = None) -> None:
 
 
 def register_totals(spark: SparkSession, rule: FraudRule = STRICT_RULE) -> None:
-    """Compute `trip_totals` in one pass over the trips, for the statements that build on it."""
+    """Compute the totals in one pass over the trips, for the statements that build on them."""
     totals = materialize(run_statement(spark, "trip_totals", rule), "trip-totals")
+    totals.createOrReplaceTempView("all_totals")
     totals.where("NOT is_dropoff").createOrReplaceTempView("trip_totals")
-    totals.where("is_dropoff").createOrReplaceTempView("zone_dropoffs")
+    # A few rows per zone and one per day, which one task groups and joins without a shuffle.
+    summed = materialize(run_statement(spark, "rolled_up_totals"), "summed-trip-totals").coalesce(1)
+    for view, rows in (
+        ("zone_totals", "NOT is_dropoff AND NOT is_day"),
+        ("day_totals", "is_day"),
+        ("zone_dropoffs", "is_dropoff"),
+    ):
+        summed.where(rows).drop("is_day").createOrReplaceTempView(view)
     run_statement(spark, "zone_tip_pct").createOrReplaceTempView("zone_tips")
 
 
