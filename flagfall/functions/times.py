@@ -59,7 +59,7 @@ def interval_seconds(interval: Column) -> Column:
     return interval.cast("decimal(18,6)").cast("double")
 
 
-def slot_start(time: str, seconds: int) -> Column:
+def slot_start(time: Column | str, seconds: int) -> Column:
     """The start of the slot of the given length that holds the time in column `time`.
 
     As with any Spark time window, rows whose time is null leave the DataFrame.

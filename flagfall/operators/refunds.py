@@ -4,6 +4,7 @@ A refund repeats the ride of its charge with the opposite total. Charges and ref
 per ride and amount instead of being joined, so repeated rows never multiply.
 """
 
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.money import cents, money_sum_or_zero
-from flagfall.operators.repeats import counted_rows
+from flagfall.functions.times import HOUR_SECONDS, midnight, slot_start
+from flagfall.operators.repeats import Slots, counted_rows
 from flagfall.schema import PICKUP_TIME, RIDE
 
 
@@ -41,13 +43,15 @@ def records_with_refunded(trips: DataFrame) -> DataFrame:
     """Each different record once, with `refunded`: whether it is a charge that a refund fits.
 
     One shuffle brings a record, its copies and its refunds together. Each partition of the result
-    holds one stretch of pickup times.
+    holds one stretch of pickup hours.
     """
     amount = F.abs("total_amount")
-    # This splits a crowded pickup time. Records that can match nothing need not stay together.
-    lot = F.when(_is_matchable(), F.hash(*RIDE, amount)).otherwise(F.hash(*trips.columns))
-    records = counted_rows(trips.withColumn("_lot", lot), ranges_of=[PICKUP_TIME, "_lot"])
-    fitting = Window.partitionBy(PICKUP_TIME, "_lot", *RIDE, amount)
+    # Records without a pickup time share the calendar's first hour.
+    hour = slot_start(F.greatest(PICKUP_TIME, midnight(date.min)), HOUR_SECONDS)
+    # This splits a crowded hour. Records that can match nothing need not stay together.
+    lot = F.when(_is_matchable(), F.xxhash64(*RIDE, amount)).otherwise(F.xxhash64(*trips.columns))
+    records = counted_rows(trips, ranges_of=Slots(hour, lot))
+    fitting = Window.partitionBy(PICKUP_TIME, lot, *RIDE, amount, "_range")
     refunded = _is_matchable() & _is_charge() & F.bool_or(_is_refund()).over(fitting)
     return records.select(*trips.columns, refunded.alias("refunded"))
 

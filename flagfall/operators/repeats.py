@@ -9,12 +9,15 @@ call that builds a result makes one pass to count the rows and find the hot reco
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.joins import join_null_safe
+from flagfall.storage.scratch import materialize
+from flagfall.tuning import fetched
 
 ROWS_PER_TASK = 250_000
 MOST_ROWS_PER_TASK = 1_500_000
@@ -23,16 +26,30 @@ MOST_ROWS_PER_TASK = 1_500_000
 _STREAMED_PARTITIONS = 200
 _HOT_COPIES = 1000
 _MOST_HOT_RECORDS = 5000
+# The sizes of this many slots are broadcast. Any further slots are small and go by their hash.
+_MOST_SIZED_SLOTS = 100_000
 
 
-def counted_rows(rows: DataFrame, ranges_of: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class Slots:
+    """A row's slot, such as its hour, and its lot, a hash by which a crowded slot is split.
+
+    Neither may be null. Together they must have few different rows per value.
+    """
+
+    slot: Column
+    lot: Column
+
+
+def counted_rows(rows: DataFrame, ranges_of: Slots | None = None) -> DataFrame:
     """Each different row once, with its number of `copies`.
 
-    With `ranges_of`, each partition holds one range of those columns, so that later steps by them
-    need no shuffle of their own. Together they must have few different rows per value.
+    With `ranges_of`, each partition holds one range of slots, numbered in `_range`. Rows of equal
+    slot and lot share a range, and later steps by `_range` need no shuffle of their own.
     """
     together = _gathered(rows, rows.columns, ranges_of)
-    return together.groupBy(*rows.columns).agg(F.sum("_copies").alias("copies"))
+    keys = together.drop("_copies").columns
+    return together.groupBy(*keys).agg(F.sum("_copies").alias("copies"))
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
@@ -60,26 +77,68 @@ def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return join_null_safe(delivered, records, columns, "left_anti")
 
 
-def _gathered(rows: DataFrame, keys: Sequence[str], ranges_of: Sequence[str] = ()) -> DataFrame:
+def _gathered(rows: DataFrame, keys: Sequence[str], ranges_of: Slots | None = None) -> DataFrame:
     """The rows, each standing for some `_copies`, dealt so that grouping by `keys` is local.
 
     Hashes only choose a row's way, so neither a collision nor a missed hot record changes a result.
     """
     hashable = [name for name, kind in rows.dtypes if name in keys and "map<" not in kind]
     fingerprint = F.xxhash64(*hashable)
-    commonest = F.call_function("approx_top_k", F.col("hash"), F.lit(_MOST_HOT_RECORDS))
-    frequent = F.filter(commonest, lambda record: record["count"] >= _HOT_COPIES)
-    n_rows, hot = rows.select(fingerprint.alias("hash")).agg(F.count("*"), frequent["item"]).first()
+    census = _census(rows, fingerprint, ranges_of)
+    n_rows, hot = census.select("n_rows", "hot").first()
 
     weighted = rows.withColumn("_copies", F.lit(1))
     if hot:
         is_hot = fingerprint.isin(hot)
-        collapsed = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*"))
+        collapsed = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        if ranges_of:
+            # The sizes of the slots need these few rows too.
+            collapsed = materialize(collapsed, "hot-records")
         weighted = weighted.where(~is_hot).union(collapsed)
     n_tasks = max(_tasks_for(n_rows), rows.sparkSession.sparkContext.defaultParallelism)
-    if ranges_of:
-        return weighted.repartitionByRange(n_tasks, *ranges_of)
-    return weighted.repartition(n_tasks, *hashable)
+    if not ranges_of:
+        return weighted.repartition(n_tasks, *hashable)
+
+    sizes = census.select(F.inline("slots").alias("slot", "size"))
+    if hot:
+        # Of a hot record's copies only one is left to deal.
+        sizes = sizes.union(collapsed.select(ranges_of.slot, 1 - F.col("_copies")))
+    return _in_even_ranges(weighted, ranges_of, sizes, n_tasks)
+
+
+def _census(rows: DataFrame, fingerprint: Column, slots: Slots | None) -> DataFrame:
+    """One row from one pass: `n_rows`, the `hot` fingerprints and the sizes of any `slots`."""
+    commonest = F.call_function("approx_top_k", F.col("hash"), F.lit(_MOST_HOT_RECORDS))
+    frequent = F.filter(commonest, lambda record: record["count"] >= _HOT_COPIES)
+    marks = [fingerprint.alias("hash")]
+    figures = [F.count("*").alias("n_rows"), frequent["item"].alias("hot")]
+    if slots:
+        most = F.lit(_MOST_SIZED_SLOTS)
+        marks.append(slots.slot.alias("slot"))
+        figures.append(F.call_function("approx_top_k", F.col("slot"), most, most).alias("slots"))
+    return fetched(rows.select(marks).agg(*figures))
+
+
+def _in_even_ranges(rows: DataFrame, slots: Slots, sizes: DataFrame, n_tasks: int) -> DataFrame:
+    """Line up the slots, whose `sizes` are known, and cut the line into `n_tasks` equal ranges.
+
+    `repartitionByRange` would read all rows once more, just to sample its bounds.
+    """
+    # Spark broadcasts a far smaller table for an integer key than for any other.
+    by_slot = sizes.coalesce(1).groupBy(F.xxhash64("slot").alias("_key"))
+    summed = by_slot.agg(F.min("slot").alias("_slot"), F.sum("size").alias("_size"))
+    spans = summed.where("_size > 0").withColumns(
+        {
+            "_start": F.sum("_size").over(Window.orderBy("_slot")) - F.col("_size"),
+            "_total": F.sum("_size").over(Window.partitionBy()),
+        }
+    )
+    keyed = rows.withColumn("_key", F.xxhash64(slots.slot))
+    placed = keyed.join(F.broadcast(spans), "_key", "left")
+    share = (F.col("_start") + F.pmod(slots.lot, "_size")) / F.col("_total")
+    number = F.coalesce(F.floor(share * n_tasks), F.pmod("_key", n_tasks))
+    numbered = placed.select(*rows.columns, number.cast("int").alias("_range"))
+    return numbered.repartitionById(n_tasks, "_range")
 
 
 def _tasks_for(n_rows: int) -> int:

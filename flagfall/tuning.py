@@ -25,6 +25,13 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
+def fetched(rows: DataFrame) -> DataFrame:
+    """Collect a few rows now and return them as a constant table. They never enter Python."""
+    spark, table = rows.sparkSession, rows._jdf
+    constant = spark._jsparkSession.createDataFrame(table.collectAsList(), table.schema())
+    return DataFrame(constant, spark)
+
+
 @contextmanager
 def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
     """Within the block, a task writes to up to `folders` partition folders side by side.

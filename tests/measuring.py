@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
-    """The most bytes of memory that any one task held, and the rows that all tasks shuffled."""
+    """The most bytes of memory that one task held, and the rows all tasks read and shuffled."""
 
     task_memory: int = 0
+    read_rows: int = 0
     shuffled_rows: int = 0
 
 
@@ -41,5 +42,6 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Usage]:
     events = map(json.loads, (logs / "log").read_text().splitlines())
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     usage.task_memory = max(task["Peak Execution Memory"] for task in tasks)
+    usage.read_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     shuffles = (task["Shuffle Write Metrics"] for task in tasks)
     usage.shuffled_rows = sum(shuffle["Shuffle Records Written"] for shuffle in shuffles)

@@ -1,5 +1,6 @@
 """Jobs on whole trips must not hold an input split in one task."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from flagfall.plans.audits import curate_month, validate_delivery
 from flagfall.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_SCHEMA
 from flagfall.sources.parquet import read_trips
 from flagfall.streaming.matching import stream_distinct_trips
-from tests.builders import refund_of, trip, write_trips, write_zones
+from tests.builders import SKIPPED_TIME, refund_of, trip, write_trips, write_zones
 from tests.comparing import assert_rows, rows_of
 from tests.measuring import measured
 
@@ -122,3 +123,30 @@ def test_records_of_one_pickup_time_are_spread_and_still_matched(make_trips, mon
     assert len(rows) == 500 and len({row.task for row in rows}) >= 10
     refunded = sorted(row.total_amount for row in rows if row.refunded)
     assert refunded == ([*range(1, 101)] if pickup else [])
+
+
+def test_curation_reads_the_trips_only_twice(spark, tmp_path, one_split, zones_path):
+    with measured(spark, tmp_path) as usage:
+        curate_month(spark, [one_split], zones_path, f"{tmp_path}/output", JANUARY)
+    assert usage.read_rows < 2.01 * N_VALID
+
+
+def test_a_hot_record_costs_one_more_read_and_leaves_tasks_even(spark, tmp_path, make_trips):
+    others = [trip(f"2024-01-{1 + n % 20:02}", seconds=n) for n in range(4000)]
+    trips = make_trips(others + [trip()] * 4000)
+    with measured(spark, tmp_path) as usage:
+        rows = records_with_refunded(trips).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 4001 and usage.read_rows < 3.01 * 8000
+    largest = max(Counter(row.task for row in rows).values())
+    assert largest < 4000 / spark.sparkContext.defaultParallelism + 100
+
+
+@pytest.mark.parametrize("sized_hours", [2, 1000])
+def test_odd_records_meet_their_copies_and_refunds(make_trips, monkeypatch, sized_hours):
+    monkeypatch.setattr(repeats, "_MOST_SIZED_SLOTS", sized_hours)
+    pickups = ["1600-01-01", "1969-12-31 23:59:59.999999", SKIPPED_TIME, "9999-12-31 23:00"]
+    charges = [*map(trip, pickups), *(trip(f"2024-01-10 {hour:02}:00") for hour in range(24))]
+    unmatchable = [trip(None), trip(vendorid=None), dict.fromkeys(trip())]
+    others = [*unmatchable, *map(refund_of, charges + unmatchable)]
+    records = records_with_refunded(make_trips((charges + others) * 2 + [trip(None)] * 1500))
+    assert_rows(records, [(*row.values(), row in charges) for row in charges + others])
