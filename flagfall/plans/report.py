@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from flagfall.operators.revenue import ZONE_PAYMENT
 from flagfall.plans.steps import save_tables
 from flagfall.sources.parquet import save_table
+from flagfall.tuning import fetched
 
 REPORT_DAYS = (date(2024, 1, 1), date(2024, 1, 15))
 
+_PREVIEW = "suspicious_preview"
 # The sections that hold a single figure: question -> {section: column of its table}.
 _FIGURES = {
     "size": {"rows": "row_count", "columns": "column_count"},
@@ -45,6 +47,9 @@ def save_report(
     The editions rank revenue at different grains. `revenue_keys` break its ties and, unless a
     `revenue_label` is given, also label its rows.
     """
+    if _PREVIEW in questions:
+        # Writing a limit reads from every split of the trips. Collecting it stops once it is full.
+        questions = {**questions, _PREVIEW: fetched(questions[_PREVIEW]).coalesce(1)}
     tables = save_tables(spark, questions, f"{output}/questions")
     sections = [
         *(_figures(tables[question], columns) for question, columns in _FIGURES.items()),

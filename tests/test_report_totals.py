@@ -7,8 +7,10 @@ import pytest
 from flagfall.plans.sql_report import run_sql_report
 from flagfall.plans.trip_report import main_questions, run_trip_report
 from flagfall.plans.views import register_totals, register_views, run_statement
-from tests.builders import trip, write_trips, write_zones
+from flagfall.schema import PICKUP_TIME
+from tests.builders import SKIPPED_TIME, trip, write_trips, write_zones
 from tests.comparing import assert_rows, plan_of
+from tests.measuring import measured
 
 N_ZONES, N_DAYS = 12, 20
 EVERY_ZONE_EVERY_DAY = [
@@ -70,3 +72,27 @@ def test_null_keys_and_repeats_are_not_mixed_up_with_subtotals(spark, tmp_path,
     ]
     answers = report.where(report.section.isin([row[0] for row in expected]))
     assert_rows(answers.drop("pos"), expected)
+
+
+@pytest.mark.parametrize("job", [run_trip_report, run_sql_report])
+def test_a_full_preview_leaves_the_other_splits_unread(spark, tmp_path, zones_path, configure, job):
+    configure("spark.sql.files.minPartitionNum", "8")
+    rows = [trip(fare_amount=60.0, trip_distance=0.1)] * 4000
+    trips_path = write_trips(tmp_path / "trips", rows, files=8)
+    with measured(spark, tmp_path) as usage:
+        job(spark, trips_path, zones_path, f"{tmp_path}/output")
+    assert spark.read.parquet(f"{tmp_path}/output/questions/suspicious_preview").count() == 10
+    assert usage.read_rows < 2.25 * len(rows)
+
+
+@pytest.mark.parametrize("job", [run_trip_report, run_sql_report])
+@pytest.mark.parametrize("pickups", [[], [None, None, SKIPPED_TIME, "1600-01-01 00:00:00.000001"]])
+def test_a_short_preview_misses_no_trip(spark, tmp_path, zones_path, configure, job, pickups):
+    configure("spark.sql.files.minPartitionNum", "8")
+    flagged = [trip(time, vendorid=None, fare_amount=60.0, trip_distance=0.1) for time in pickups]
+    trips_path = write_trips(tmp_path / "trips", [trip()] * 12 + flagged, files=8)
+    job(spark, trips_path, zones_path, f"{tmp_path}/output")
+    preview = spark.read.parquet(f"{tmp_path}/output/questions/suspicious_preview")
+    columns = ["vendorid", PICKUP_TIME, "fare_amount", "trip_distance", "passenger_count"]
+    assert preview.columns == columns
+    assert_rows(preview, [tuple(row[name] for name in columns) for row in flagged])
