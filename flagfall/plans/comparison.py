run_all_reports: run a comparison test's variants in one query

Symptom: The call and SQL variants of the filter and window tests have the same plan, yet each scanned and shuffled the trips by itself.
Evidence: On 4 million trips the job read 80,338,419 rows in 110 stages and 318 tasks, and took 52 and 62 CPU seconds over two runs. Spark reuses a stage only within one query, and every variant was a query of its own.
Fix: Run the variants of a test as one query. Each keeps its own plan, and only equal stages are shared. Timed trials still run alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1095 -> 1097 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 10.02 -> 9.72 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4180 -> 2793 s, shuffle 12.81 -> 12.81 GB, spill 0.00 -> 0.00 GB, read 59.94 -> 58.26 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1148 -> 1068 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 9.70 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,8 +1,10 @@
 """Comparing the answers and speed of calls and SQL, file formats, partition counts and caching."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,25 +40,21 @@ class _Trial:
     result: DataFrame
     measure: str | None = None
 
-    @property
-    def name(self) -> str:
-        return f"{self.test} ({self.variant})"
+    def summary(self) -> DataFrame:
+        """The variant's row of the report."""
+        if self.measure:
+            figures = self.result.agg(F.count("*"), money_sum(self.measure))
+        else:
+            figures = self.result.select(self.result[0], F.lit(None).cast("double"))
+        named = figures.select(F.lit(self.test), F.lit(self.variant), "*")
+        return named.toDF("test", "variant", "row_count", "total")
 
     def run(self) -> dict[str, object]:
         """Compute the result in a query of its own, and return its row of the report."""
+        summary = self.summary()
         started = time.perf_counter()
-        if self.measure:
-            row_count, total = self.result.agg(F.count("*"), money_sum(self.measure)).first()
-        else:
-            row_count, total = self.result.first()[0], None
-        return {
-            "test": self.test,
-            "variant": self.variant,
-            "row_count": row_count,
-            "total": total,
-            "started": started,
-            "seconds": time.perf_counter() - started,
-        }
+        row = summary.first().asDict()
+        return {**row, "started": started, "seconds": time.perf_counter() - started}
 
 
 def run_comparison(spark: SparkSession, trips_path: str, zones_path: str, output: str) -> DataFrame:
@@ -64,22 +62,23 @@ def run_comparison(spark: SparkSession, trips_path: str, zones_path: str, output
 
     Saves one row per `test` and `variant` to `<output>/report`: the `row_count` that it counted
     or returned, and the `total` of its measure. All variants of a test agree, except that the SQL
-    join merges zones of the same name. The CSV copy goes to `<output>/trips_csv`. The trials run
-    side by side; `time_trials` times them.
+    join merges zones of the same name. The CSV copy goes to `<output>/trips_csv`. The tests run
+    side by side, each as one query; `time_trials` times every variant alone.
     """
     check_locations(spark, [trips_path, zones_path], output)
     trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
     register_views(trips, zones)
     csv_path = f"{output}/trips_csv"
 
-    def export_and_count() -> dict[str, object]:
+    def export_and_count() -> list[dict]:
         write_trips_csv(trips, csv_path)
-        return _csv_trial(spark, csv_path).run()
+        return [_csv_trial(spark, csv_path).run()]
 
     steps = {"format (csv, with its export)": export_and_count}
-    for trial in (*_layout_trials(trips), *_call_and_sql_trials(trips, zones)):
-        steps[trial.name] = trial.run
-    rows = run_steps(spark, steps).values()
+    trials = (*_layout_trials(trips), *_call_and_sql_trials(trips, zones))
+    for test, variants in groupby(trials, key=lambda trial: trial.test):
+        steps[test] = partial(_run_together, spark, list(variants))
+    rows = chain.from_iterable(run_steps(spark, steps).values())
     return save_table(literal_table(spark, rows, _REPORT_SCHEMA), f"{output}/report")
 
 
@@ -107,6 +106,18 @@ def compare_caching(spark: SparkSession, trips_path: str, output: str) -> DataFr
     return _save_timings(spark, began, _cache_trials(read_trips(spark, trips_path)), output)
 
 
+def _run_together(spark: SparkSession, trials: Sequence[_Trial]) -> list[dict]:
+    """Compute the trials' rows of the report in one query.
+
+    Each trial keeps its own plan. Where two plans are the same up to a shuffle, Spark scans and
+    shuffles once for both.
+    """
+    # A union of one-row summaries alone would finish all trials in a single task.
+    empty = literal_table(spark, [], _REPORT_SCHEMA)
+    summaries = reduce(DataFrame.union, (trial.summary() for trial in trials), empty)
+    return [row.asDict() for row in summaries.collect()]
+
+
 def _save_timings(spark: SparkSession, began: float, rows: list[dict], output: str) -> DataFrame:
     numbered = (
         {**row, "run_order": run_order, "start_seconds": row["started"] - began}
